@@ -1,0 +1,112 @@
+"""Rounding Form 101 for filing so that it still adds up.
+
+Rounding every figure to the nearest thousand breaks lines (closing no longer equals opening plus movement)
+and column totals. Controlled rounding (Cox and Ernst, 1982) sends every figure to one of its two neighbouring
+whole units such that both survive; this module finds such a rounding that stays close to the nearest one.
+"""
+
+import sys
+from decimal import Decimal
+from itertools import pairwise, permutations
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from ledgerspark.functions.accounts import PASSIVE
+from ledgerspark.schema import REPORT, REPORT_CLASSES, REPORT_SECTIONS
+
+# Tasks then receive these functions themselves, and executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_DECIMALS = 10
+_STRONG_PREFERENCE = 100
+
+
+def round_report(report: DataFrame, unit: int = 1000) -> DataFrame:
+    """The report's 29 columns, with each ``r_`` column holding its measure in whole ``unit``s.
+
+    Every rounded figure, and every column's total per month and side, is less than one unit from the exact
+    one. A line that balances exactly still balances, and zeros and nulls stay as they are. A month's side
+    is rounded in one task: it has a line per ledger account, however many accounts and postings there are.
+    """
+
+    def round_side(lines: pd.DataFrame) -> pd.DataFrame:
+        return _round_side(lines.sort_values("ledger_account", ignore_index=True), unit)
+
+    return report.groupBy("from_date", "characteristic").applyInPandas(round_side, REPORT.ddl)
+
+
+def _round_side(lines: pd.DataFrame, unit: int) -> pd.DataFrame:
+    step = unit * 10**_DECIMALS
+    debit = -1 if lines["characteristic"].iloc[0] == PASSIVE else 1
+    signs = np.array([1, debit, -debit, -1], dtype=object)
+    done = {}
+    for measure in REPORT_CLASSES:
+        columns = [f"{section}_{measure}" for section in REPORT_SECTIONS]
+        terms = np.vectorize(_scaled, otypes=[object])(lines[columns].to_numpy()) * signs
+        # A fifth term takes up whatever a line is out by, so that every row sums to zero.
+        terms = np.column_stack([terms, -terms.sum(axis=1)])
+        remainders = (terms % step).astype(np.int64)
+        cost = step - 2 * remainders
+        if measure == "total":
+            # Where a line has rouble accounts only, its total should be rounded the way its roubles were.
+            rouble_terms, rouble_ups = done["rub"]
+            cost = np.where(terms == rouble_terms, np.where(rouble_ups, -1, 1) * _STRONG_PREFERENCE * step, cost)
+        ups = choose_round_ups(remainders, step, cost)
+        done[measure] = terms, ups
+        rounded = (terms // step + ups)[:, :-1] * signs
+        for column, figures in zip(columns, rounded.T):
+            lines[f"r_{column}"] = [
+                None if pd.isna(exact) else Decimal(figure) for exact, figure in zip(lines[column], figures)
+            ]
+    return lines
+
+
+def _scaled(figure: Decimal | None) -> int:
+    numerator, denominator = (0, 1) if pd.isna(figure) else figure.as_integer_ratio()
+    return numerator * 10**_DECIMALS // denominator
+
+
+def choose_round_ups(remainders: np.ndarray, step: int, cost: np.ndarray) -> np.ndarray:
+    """Pick the cells to round up so that row sums are kept and column sums move by less than one step.
+
+    Each row of ``remainders`` sums to a whole number of steps. Every row first rounds up its cheapest cells;
+    round-ups are then passed from columns with too many to columns with too few, along the cheapest chain.
+    """
+    movable = remainders > 0
+    rank = np.where(movable, cost, np.iinfo(np.int64).max).argsort(axis=1, kind="stable").argsort(axis=1)
+    ups = rank < remainders.sum(axis=1, keepdims=True) // step
+    column_sums = remainders.astype(object).sum(axis=0)
+    fewest, most = column_sums // step, -(-column_sums // step)
+    while True:
+        counts = ups.sum(axis=0)
+        if (counts > most).any():
+            _pass_one_on(ups, movable, cost, givers=counts > most, takers=counts < most)
+        elif (counts < fewest).any():
+            _pass_one_on(ups, movable, cost, givers=counts > fewest, takers=counts < fewest)
+        else:
+            return ups
+
+
+def _pass_one_on(
+    ups: np.ndarray, movable: np.ndarray, cost: np.ndarray, givers: np.ndarray, takers: np.ndarray
+) -> None:
+    """Move one round-up from a giving to a taking column by swaps that each stay within a row."""
+    columns = range(ups.shape[1])
+    swaps = {}
+    for source, target in permutations(columns, 2):
+        rows = np.flatnonzero(ups[:, source] & ~ups[:, target] & movable[:, target])
+        if rows.size:
+            prices = cost[rows, target] - cost[rows, source]
+            swaps[source, target] = (prices.min(), rows[prices.argmin()])
+    chains = (
+        list(pairwise(route))
+        for length in range(2, len(columns) + 1)
+        for route in permutations(columns, length)
+        if givers[route[0]] and takers[route[-1]] and all(hop in swaps for hop in pairwise(route))
+    )
+    for source, target in min(chains, key=lambda chain: sum(swaps[hop][0] for hop in chain)):
+        row = swaps[source, target][1]
+        ups[row, source], ups[row, target] = False, True
