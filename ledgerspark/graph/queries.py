@@ -6,6 +6,7 @@ from ledgerspark.defaults import MONTH
 from ledgerspark.functions.dates import on_days
 from ledgerspark.graph import groups, rank, rings, tracing
 from ledgerspark.marts.books import Books
+from ledgerspark.marts.turnover import posting_legs
 from ledgerspark.periods import Period
 
 
@@ -22,8 +23,8 @@ def account_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
 def trace_funds(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """Where money from accounts that are missing from the register could have gone."""
     books = Books.open(spark, folder)
-    payers = books.postings.where(on_days("oper_date", period)).selectExpr("debet_account_rk AS account_rk")
-    unregistered = payers.distinct().join(books.accounts.rows, "account_rk", "left_anti")
+    in_use = posting_legs(books.postings.where(on_days("oper_date", period))).select("account_rk")
+    unregistered = in_use.distinct().join(books.accounts.rows, "account_rk", "left_anti")
     return tracing.trace_funds(books.postings, unregistered, period)
 
 

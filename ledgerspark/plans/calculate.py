@@ -5,6 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
+from ledgerspark.functions.dates import day_array
+from ledgerspark.functions.money import rub_total
 from ledgerspark.marts import balances
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.form101 import form101
@@ -126,6 +128,27 @@ def first_incomplete_day(warehouse: Warehouse, period: Period) -> date | None:
     return next((day for day in period if not is_complete.get(_day_message(day))), None)
 
 
+def daily_totals(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Row counts and rouble sums of both stored marts for every day, by which two runs can be compared."""
+    turnover = warehouse.read_days(TURNOVER, period).selectExpr("*", "true AS is_turnover")
+    closings = warehouse.read_days(BALANCES, period).selectExpr("*", "true AS is_balance")
+    return (
+        warehouse.spark.sql(f"SELECT explode({day_array(period)}) AS on_date")
+        .unionByName(turnover, allowMissingColumns=True)
+        .unionByName(closings, allowMissingColumns=True)
+        .groupBy("on_date")
+        .agg(
+            *exprs(
+                "count(is_turnover) AS turnover_rows",
+                "count(is_balance) AS balance_rows",
+                f"{rub_total('debet_amount_rub')} AS debet_rub",
+                f"{rub_total('credit_amount_rub')} AS credit_rub",
+                f"{rub_total('balance_out_rub')} AS balance_rub",
+            )
+        )
+    )
+
+
 def _replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, days: Days) -> None:
     with audited(warehouse, mart.name) as messages:
         warehouse.replace_partitions(mart, rows, days)

@@ -1,0 +1,4 @@
+-- The accounts behind each line of January's Form 101.
+SELECT account_rk, ledger_account, characteristic
+FROM $version_measures SEMI JOIN $reported_chart USING (ledger_account)
+WHERE is_reported AND from_date = DATE '2018-01-01'
