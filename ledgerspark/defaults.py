@@ -4,6 +4,7 @@ from datetime import date, datetime, time
 
 from ledgerspark.periods import Period
 
+DAY = date(2018, 1, 15)
 RUN_DATE = date(2018, 2, 1)
 MONTH = Period.month_before(RUN_DATE)
 CUT_OFF = datetime.combine(RUN_DATE, time.min)

@@ -1,5 +1,7 @@
 """Segments of accounts with similar posting behaviour."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,9 +9,10 @@ from pyspark.sql import DataFrame
 from ledgerspark.functions import exprs
 from ledgerspark.marts.turnover import posting_legs
 from ledgerspark.models.training import in_fixed_order
-from ledgerspark.runtime import materialize_counting
+from ledgerspark.runtime import materialize, materialize_counting
 
 _COUNTS = ("debet_legs", "credit_legs", "active_days", "counterparties")
+_AXES = [f"log1p({count})" for count in _COUNTS]
 _SEED = 101
 
 
@@ -35,18 +38,21 @@ def segment_accounts(postings: DataFrame, segments: int = 6) -> DataFrame:
     Segments are numbered from the quietest to the busiest. Accounts with equal counts train as one weighted
     point, and most accounts are quiet and alike, so the training set grows far slower than the ledger.
     """
-    behaviour, accounts = materialize_counting(account_behaviour(postings))
-    if not accounts:
-        return behaviour.selectExpr("*", "0 AS segment")
-    point = [f"log1p({count})" for count in _COUNTS]
-    points = behaviour.groupBy(*_COUNTS).agg(*exprs("count(1) AS accounts"))
-    features = array_to_vector(*exprs(f"array({', '.join(point)})"))
-    with in_fixed_order(points, _COUNTS, accounts) as training:
-        learner = KMeans(k=segments, weightCol="accounts", seed=_SEED, maxIter=40, tol=0.01)
-        centres = sorted(learner.fit(training.withColumn("features", features)).clusterCenters(), key=sum)
+    behaviour = materialize(account_behaviour(postings))
+    points = behaviour.groupBy(*_COUNTS).agg(*exprs("count(1) AS accounts", f"array({', '.join(_AXES)}) AS point"))
 
-    def distance(centre: list[float]) -> str:
-        return " + ".join(f"pow({axis} - {value:.9f}D, 2)" for axis, value in zip(point, centre))
+    def distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({axis} - {value:.9f}D, 2)" for axis, value in zip(_AXES, centre))
 
+    centres = sorted(_learn_centres(points, segments), key=lambda centre: (sum(centre), *centre))
     choices = ", ".join(f"struct({distance(centre)} AS d, {n} AS segment)" for n, centre in enumerate(centres))
-    return behaviour.selectExpr("*", f"array_min(array({choices})).segment AS segment")
+    return behaviour.selectExpr("*", f"array_min(array({choices})).segment AS segment" if centres else "0 AS segment")
+
+
+def _learn_centres(points: DataFrame, segments: int) -> list[Sequence[float]]:
+    points, size = materialize_counting(points)
+    if size <= segments:
+        return [row.point for row in points.collect()]
+    with in_fixed_order(points, _COUNTS, size) as training:
+        learner = KMeans(k=segments, weightCol="accounts", seed=_SEED, maxIter=40, tol=0.01)
+        return learner.fit(training.withColumn("features", array_to_vector("point"))).clusterCenters()

@@ -14,6 +14,7 @@ from ledgerspark.marts.sheet import sheet_from_marts
 from ledgerspark.operators.days import distinct_days
 from ledgerspark.periods import Days, Period
 from ledgerspark.plans.audit import audited
+from ledgerspark.reports.rounding import round_report
 from ledgerspark.runtime import run_together
 from ledgerspark.schema import AUDIT_LOG, BALANCES, REPORT, REPORT_LINE, REPORT_MEASURES, TURNOVER, Table
 from ledgerspark.sources.warehouse import Warehouse
@@ -84,6 +85,14 @@ def fill_form101_months(warehouse: Warehouse, first_month: date, last_month: dat
         messages += [f"Computed the month from {month.first} to {month.last}" for month in period.months()]
 
 
+def fill_rounded_figures(warehouse: Warehouse, run_date: date, unit: int = 1000) -> None:
+    """Fill the ``r_`` columns of the stored report for the month before ``run_date``."""
+    month = Period.month_before(run_date)
+    with audited(warehouse, REPORT.name) as messages:
+        warehouse.replace_partitions(REPORT, round_report(stored_report(warehouse, month), unit), [month.first])
+        messages.append(f"Rounded the month from {month.first} to {month.last} to units of {unit}")
+
+
 def stored_sheet(warehouse: Warehouse, period: Period) -> DataFrame:
     """The turnover sheet of whole months as the marts hold it; of the balances it reads only month ends."""
     boundaries = [period.eve, *(month.last for month in period.months())]

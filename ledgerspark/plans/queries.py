@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark import schema
-from ledgerspark.defaults import CUT_OFF, MONTH, QUARTER, RUN_DATE
+from ledgerspark.defaults import CUT_OFF, DAY, MONTH, QUARTER, RUN_DATE
 from ledgerspark.periods import Period
 from ledgerspark.plans import audit, calculate, close, exchange, load, restate, setup
 from ledgerspark.runtime import scratch_folder
@@ -88,7 +88,7 @@ def seed_balances(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(schema.BALANCES)
 
 
-def daily_turnover(spark: SparkSession, folder: str, day: date = date(2018, 1, 15)) -> DataFrame:
+def daily_turnover(spark: SparkSession, folder: str, day: date = DAY) -> DataFrame:
     """One stored day of the turnover mart."""
     return turnover_range(spark, folder, Period.day(day))
 

@@ -5,13 +5,14 @@ from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark import schema
+from ledgerspark import Warehouse, schema
 from ledgerspark.sources.extracts import EXTRACTS, LineTables
 
 INPUT_TABLES = {
@@ -79,6 +80,23 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def data_files(warehouse: Warehouse, table: schema.Table, pattern: str = "*") -> set[Path]:
+    """The files of the partitions that match ``pattern``. Every write gives its files new names."""
+    return set(Path(urlparse(warehouse.location(table)).path).glob(f"*={pattern}/*.parquet"))
+
+
+def logged(warehouse: Warehouse) -> Counter:
+    """The number of audit rows per table name."""
+    return Counter(name for (name,) in rows_of(warehouse.read(schema.AUDIT_LOG), "table_name"))
+
+
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """``rows`` and one more, whose task fails with "disk full" while the others are being written."""
+    name, kind = rows.dtypes[0]
+    bad = rows.sparkSession.range(1).selectExpr(f"CAST(raise_error('disk full ' || id) AS {kind}) AS {name}")
+    return rows.unionByName(bad, allowMissingColumns=True)
+
+
 def ask_duckdb(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the sorted rows of a statement on a table folder."""
     with duckdb.connect() as connection:
