@@ -1,80 +1,87 @@
 """Monetary-unit sampling: evenly spaced roubles of a month pick the postings that contain them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark.functions import exprs
 from ledgerspark.functions.dates import month_start
-from ledgerspark.functions.money import applied_rate, native, native_total, rub, rub_total, to_rub
+from ledgerspark.functions.money import native_total, rub_total, to_rub
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.rates import with_day_rate
 from ledgerspark.operators.running import running_totals
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.runtime import materialize
 
+# A cell is all that one account was debited on one day.
+_CELL = ["oper_date", "debet_account_rk"]
+
+# Positions are roubles times twice the number of draws, so that placing a draw needs no division.
+_POSITION = "decimal(36,10)"
+
 
 def monetary_unit_sample(books: Books, draws: int = 200) -> DataFrame:
     """Per month, the postings at the midpoints of ``draws`` equal slices of its positive rouble debits.
 
     Postings are laid end to end by day, debited account, credited account and amount. Rather than sorting
-    them all, the draws are first placed among the daily totals of accounts; only the postings behind the
-    totals that were hit, at most ``draws`` totals per month, are then put in order.
+    them all, each draw is narrowed down: to its day, to its account, and only then to its posting.
     """
     if not 0 < draws < 5000:
         raise ValueError("Positions stay exact only for 1 to 4999 draws")
-    cell = ["on_date", "account_rk"]
-    debits = books.postings.selectExpr(
-        "oper_date AS on_date", "debet_account_rk AS account_rk", "credit_account_rk", "debet_amount"
+    cells = materialize(_cells(books))
+    days = cells.groupBy("from_date", "oper_date").agg(*exprs(f"{rub_total('debet_rub')} AS debet_rub"))
+    marks = (
+        days.groupBy("from_date")
+        .agg(*exprs(f"{rub_total('debet_rub')} AS month_rub"))
+        .selectExpr("*", f"explode(sequence(1, {draws})) AS draw_no")
+        .selectExpr("from_date", "draw_no", "CAST(2 * draw_no - 1 AS decimal(4,0)) * month_rub AS mark")
     )
+    marks = _narrow(marks, days, ["from_date"], ["oper_date"], draws)
+    marks = materialize(_narrow(marks, cells, ["oper_date"], ["debet_account_rk"], draws))
+    candidates = (
+        join_lookup(books.postings, marks.select(*_CELL, "from_date", "rate").distinct(), _CELL, "inner")
+        .selectExpr("from_date", *_CELL, "credit_account_rk", "debet_amount", f"{to_rub('debet_amount')} AS debet_rub")
+        .where("debet_rub > 0")
+    )
+    chosen = _narrow(marks, candidates, _CELL, ["credit_account_rk", "debet_amount"], draws, sized_like=books.postings)
+    return chosen.select("from_date", "draw_no", *candidates.columns[1:])
 
-    def draws_up_to(position: str) -> str:
-        return f"CAST(({2 * draws} * {rub(position)} + month_rub) DIV (2 * month_rub) AS int)"
 
-    totals = debits.groupBy(*cell).agg(
-        *exprs(
-            f"{native_total('greatest(debet_amount, 0)')} AS above_zero",
-            f"{native_total('least(debet_amount, 0)')} AS below_zero",
-        )
-    )
-    cells = materialize(
+def _cells(books: Books) -> DataFrame:
+    """Each cell's rate and ``debet_rub``, counting only the debits that are worth more than nothing."""
+    totals = books.postings.groupBy(
+        *exprs("oper_date AS on_date", "debet_account_rk AS account_rk", "debet_amount > 0 AS is_positive")
+    ).agg(*exprs(f"{native_total('debet_amount')} AS debet_amount"))
+    return (
         with_day_rate(totals, books.snapshots, books.rates, books.posting_days)
         .selectExpr(
             f"{month_start('on_date')} AS from_date",
-            *cell,
+            "on_date AS oper_date",
+            "account_rk AS debet_account_rk",
             "rate",
-            f"{to_rub(f'IF({applied_rate()} > 0, above_zero, below_zero)')} AS cell_rub",
+            f"{to_rub('debet_amount')} AS debet_rub",
         )
-        .where("cell_rub > 0")
-    )
-    months = cells.groupBy("from_date").agg(*exprs(f"{rub_total('cell_rub')} AS month_rub"))
-    placed = running_totals(cells, ["from_date"], cell, {"cell_end": "cell_rub"})
-    hit = materialize(
-        join_lookup(placed, months, ["from_date"], "inner")
-        .selectExpr("*", f"{rub('cell_end - cell_rub')} AS cell_start")
-        .where(f"{draws_up_to('cell_end')} > {draws_up_to('cell_start')}")
+        .where("debet_rub > 0")
     )
 
-    order = ["credit_account_rk", "debet_amount"]
-    candidates = (
-        join_lookup(debits, hit, cell, "inner")
-        .groupBy("from_date", *cell, "rate", "cell_start", "month_rub", *order)
-        .agg(*exprs(f"{to_rub(native('sum(debet_amount)'))} AS copies_rub"))
-        .where("copies_rub > 0")
-    )
+
+def _narrow(
+    marks: DataFrame,
+    parts: DataFrame,
+    within: Sequence[str],
+    order: Sequence[str],
+    draws: int,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """The part that each mark falls in, with the mark now counted from the start of that part."""
+    sized = parts.selectExpr("*", f"CAST({2 * draws} * debet_rub AS {_POSITION}) AS extent")
+    # There are only ``draws`` marks per month, whatever the number of postings.
+    few_marks = F.broadcast(marks.select(*within, "draw_no", "mark"))
     return (
-        running_totals(candidates, cell, order, {"so_far": "copies_rub"})
-        .selectExpr(
-            "*",
-            f"{draws_up_to('cell_start + so_far - copies_rub')} + 1 AS first_draw",
-            f"{draws_up_to('cell_start + so_far')} AS last_draw",
-        )
-        .where("first_draw <= last_draw")
-        .selectExpr(
-            "from_date",
-            "explode(sequence(first_draw, last_draw)) AS draw_no",
-            "on_date AS oper_date",
-            "account_rk AS debet_account_rk",
-            "credit_account_rk",
-            "debet_amount",
-            f"{to_rub('debet_amount')} AS debet_rub",
-        )
+        running_totals(sized, within, order, {"ends_at": "extent"}, sized_like)
+        .selectExpr("*", f"CAST(ends_at - extent AS {_POSITION}) AS starts_at")
+        .join(few_marks, list(within))
+        .where("mark <= ends_at AND mark > starts_at")
+        .selectExpr(*parts.columns, "draw_no", f"CAST(mark - starts_at AS {_POSITION}) AS mark")
     )

@@ -6,10 +6,9 @@ from ledgerspark.functions import exprs
 from ledgerspark.functions.money import rub_total
 from ledgerspark.marts.books import Books
 from ledgerspark.operators.skew import LookupJoin, join_lookup, shuffle_partitions
-from ledgerspark.runtime import cached, materialize, materialize_counting
+from ledgerspark.runtime import cached, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
-_EDGES_PER_TASK = 100_000
 
 
 def money_flows(books: Books) -> DataFrame:
@@ -26,37 +25,46 @@ def money_flows(books: Books) -> DataFrame:
 def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Every account's ``score`` after a fixed number of iterations. Scores add up to 1.
 
-    Accounts without outflow pay all accounts equally, so until the last iteration they can be lumped into
-    one node (Ipsen and Selee, 2007) that has an edge to every account. An iteration is then a single join
-    and sum over edges that stay where they are; only the scores are shuffled.
+    An iteration is a single join and sum over edges that stay where they are; only the scores travel.
     """
-    flows, pairs = materialize_counting(flows)
+    flows = materialize(flows)
     accounts = materialize(
         flows.selectExpr("stack(2, source, weight, target, CAST(NULL AS double)) AS (account_rk, weight)")
         .groupBy("account_rk")
         .agg(*exprs("sum(weight) AS outflow"))
     )
-    size, sink = accounts.agg(*exprs("count(1)", "min(IF(outflow IS NULL, account_rk, NULL))")).first()
-    lump = "CAST(NULL AS bigint)" if sink is None else f"{sink}L"
-    even_share = f"1D / {max(size, 1)}"
-    targets = accounts.selectExpr("account_rk AS target", f"IF(outflow IS NULL, {lump}, account_rk) AS node")
+    edges = _transitions(flows, accounts)
+    by_source = LookupJoin.plan(edges, ["source"], accounts)
+    if not by_source.broadcast:
+        edges = by_source.salted(edges).repartition(shuffle_partitions(edges), *by_source.join_keys)
+        edges = edges.sortWithinPartitions(*by_source.join_keys)
 
-    outflows = accounts.selectExpr("account_rk AS source", "outflow")
-    paying = join_lookup(flows.where("weight IS NOT NULL"), outflows, ["source"], "inner")
-    edges = (
-        join_lookup(paying, targets, ["target"], "inner")
-        .selectExpr("source", "target", "node", "weight / outflow AS share", "0D AS restart")
-        .union(targets.selectExpr(lump, "target", "node", even_share, even_share))
-    )
-    by_source = LookupJoin.shuffled(edges, ["source"])
-    tasks = min(shuffle_partitions(edges), (pairs + size) // _EDGES_PER_TASK + 1)
     (received,) = exprs(f"sum({1 - damping}D * restart + {damping}D * share * coalesce(score, 0)) AS score")
-
-    scores = targets.groupBy("node").agg(*exprs(f"count(1) * {even_share} AS score"))
-    with cached(by_source.salted(edges).repartition(tasks, *by_source.join_keys)) as placed:
+    with cached(edges):
+        scores = edges.groupBy("node").agg(*exprs("sum(restart) AS score"))
         for done in range(1, iterations + 1):
-            paid = by_source.join(placed, scores.toDF("source", "score").hint("shuffle_hash"))
+            paid = by_source.join(edges, scores.toDF("source", "score"))
             scores = paid.groupBy("node" if done < iterations else "target").agg(received)
             if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = materialize(scores)
     return scores.toDF("account_rk", "score")
+
+
+def _transitions(flows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``source`` node passes to each ``target`` account and its ``node``.
+
+    Accounts without outflow pay all accounts equally, so they can be lumped into one node (Ipsen and Selee,
+    2007), named after the first of them. Its edges reach every account once and also carry the ``restart``.
+    """
+    size, dead_end = accounts.agg(*exprs("count(1)", "min(IF(outflow IS NULL, account_rk, NULL))")).first()
+    lump = "CAST(NULL AS bigint)" if dead_end is None else f"{dead_end}L"
+    even_share = f"1D / {max(size, 1)}"
+    sources = accounts.selectExpr("account_rk AS source", "outflow")
+    targets = accounts.selectExpr("account_rk AS target", f"IF(outflow IS NULL, {lump}, account_rk) AS node")
+    paying = join_lookup(flows.where("weight IS NOT NULL"), sources, ["source"], "inner")
+    return (
+        LookupJoin.plan(flows, ["target"], targets)
+        .join(paying, targets, "inner")
+        .selectExpr("source", "target", "node", "weight / outflow AS share", "0D AS restart")
+        .union(targets.selectExpr(lump, "target", "node", even_share, even_share))
+    )

@@ -20,7 +20,7 @@ def circular_flows(postings: DataFrame) -> DataFrame:
         .agg(*exprs("count(1) AS postings"))
     )
     # Only an account that both pays and is paid on a day can be part of a ring.
-    relays = (
+    relays = materialize(
         edges.selectExpr("oper_date", "stack(2, payer, true, payee, false) AS (account_rk, pays)")
         .groupBy("oper_date", "account_rk")
         .agg(*exprs("count(1) AS degree", "min(pays) != max(pays) AS is_relay"))

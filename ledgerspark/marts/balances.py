@@ -73,25 +73,21 @@ def moved_rub(opening: str, net_debit: str) -> str:
     return rub(f"coalesce({opening}, 0) + sign * {rub(f'coalesce({net_debit}, 0)')}")
 
 
-def movements(opened: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
-    """What moves each known account's balance: its opening, dated the period's eve, and its daily turnover.
+def movements(accounts: DataFrame, opening: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
+    """What moves each account's balance: its opening, dated the period's eve, and its daily turnover.
 
-    ``change`` and ``change_rub`` add up to the balance. Summing them by any group of accounts first gives
-    that group's daily balance without one row per account and day.
+    ``accounts`` has a row per account, with its ``sign`` and any columns to group by. ``change`` and
+    ``change_rub`` add up to the balance, so a group's daily balance needs no row per account and day.
     """
-    openings = opened.selectExpr(
-        "account_rk",
-        "sign",
-        "currency_rk",
+    openings = accounts.join(opening.drop("currency_rk"), "account_rk", "left").selectExpr(
+        *accounts.columns,
         f"{date_literal(period.eve)} AS on_date",
         "true AS is_opening",
-        "opening AS change",
-        "opening_rub AS change_rub",
+        "balance_out AS change",
+        "balance_out_rub AS change_rub",
     )
-    days = turnover.join(opened, "account_rk").selectExpr(
-        "account_rk",
-        "sign",
-        "currency_rk",
+    days = turnover.join(accounts, "account_rk").selectExpr(
+        *accounts.columns,
         "on_date",
         "false AS is_opening",
         f"{native('sign * (debet_amount - credit_amount)')} AS change",
@@ -108,21 +104,35 @@ def balance_spans(opened: DataFrame, turnover: DataFrame, period: Period) -> Dat
     null for the span that merely continues the opening. An account has at most one row per day here, so the
     window is bounded by the calendar.
     """
-    timeline = (
-        opened.where("sign IS NOT NULL")
-        .selectExpr("*", f"{date_literal(period.eve)} AS on_date")
-        .unionByName(turnover.selectExpr("on_date", "account_rk", *TURNOVER_AMOUNTS), allowMissingColumns=True)
+    # The opening is the first movement of all, and its row tells the later ones the account's side.
+    openings = opened.where("sign IS NOT NULL").selectExpr(
+        "account_rk",
+        f"{date_literal(period.eve)} AS on_date",
+        "sign",
+        "currency_rk",
+        f"{native('sign * coalesce(opening, 0)')} AS net_debit",
+        f"{rub('sign * coalesce(opening_rub, 0)')} AS net_debit_rub",
+    )
+    days = turnover.selectExpr(
+        "account_rk",
+        "on_date",
+        "debet_amount",
+        "credit_amount",
+        "debet_amount - credit_amount AS net_debit",
+        "debet_amount_rub - credit_amount_rub AS net_debit_rub",
     )
     by_day = "PARTITION BY account_rk ORDER BY on_date"
     so_far = f"OVER ({by_day} ROWS UNBOUNDED PRECEDING)"
     return (
-        timeline.selectExpr(
+        days.unionByName(openings, allowMissingColumns=True)
+        .selectExpr(
             "account_rk",
             "debet_amount",
             "credit_amount",
-            *(f"first({name}) {so_far} AS {name}" for name in ("sign", "currency_rk", "opening", "opening_rub")),
-            f"sum(debet_amount - credit_amount) {so_far} AS net_debit",
-            f"sum(debet_amount_rub - credit_amount_rub) {so_far} AS net_debit_rub",
+            f"first(sign) {so_far} AS sign",
+            f"first(currency_rk) {so_far} AS currency_rk",
+            f"{native(f'sum(net_debit) {so_far}')} AS debit_balance",
+            f"{rub(f'sum(net_debit_rub) {so_far}')} AS debit_balance_rub",
             f"greatest(on_date, {date_literal(period.first)}) AS first_day",
             f"coalesce(lead(on_date) OVER ({by_day}) - 1, {date_literal(period.last)}) AS last_day",
         )
@@ -134,8 +144,8 @@ def balance_spans(opened: DataFrame, turnover: DataFrame, period: Period) -> Dat
             "last_day",
             "debet_amount",
             "credit_amount",
-            f"{moved('opening', 'net_debit')} AS balance_out",
-            f"{moved_rub('opening_rub', 'net_debit_rub')} AS balance_out_rub",
+            f"{native('sign * debit_balance')} AS balance_out",
+            f"{rub('sign * debit_balance_rub')} AS balance_out_rub",
         )
     )
 

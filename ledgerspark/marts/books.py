@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark import schema
 from ledgerspark.functions.money import to_rub
-from ledgerspark.marts.balances import balance_spans, movements, opened_accounts, seed_balances
+from ledgerspark.marts.balances import account_sides, balance_spans, movements, opened_accounts, seed_balances
 from ledgerspark.marts.form101 import form101
 from ledgerspark.marts.rates import account_currencies, daily_rates, with_leg_details
 from ledgerspark.marts.sheet import sheet_from_turnover
@@ -100,7 +100,7 @@ class Books:
         return opened_accounts(self.accounts, self.opening(period))
 
     def movements(self, period: Period) -> DataFrame:
-        return movements(self.opened_accounts(period), self.turnover(period), period)
+        return movements(account_sides(self.accounts), self.opening(period), self.turnover(period), period)
 
     def balance_spans(self, period: Period) -> DataFrame:
         return balance_spans(self.opened_accounts(period), self.turnover(period), period)

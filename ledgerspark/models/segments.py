@@ -18,7 +18,7 @@ _SEED = 101
 
 def account_behaviour(postings: DataFrame) -> DataFrame:
     """Per account in use, its numbers of debits, credits, active days and counterparties."""
-    return (
+    activity = (
         posting_legs(postings)
         .groupBy("account_rk")
         .agg(
@@ -26,10 +26,16 @@ def account_behaviour(postings: DataFrame) -> DataFrame:
                 "count_if(is_debet) AS debet_legs",
                 "count_if(NOT is_debet) AS credit_legs",
                 "count(DISTINCT on_date) AS active_days",
-                "count(DISTINCT nullif(other_account_rk, account_rk)) AS counterparties",
             )
         )
     )
+    # A second distinct count in the same aggregation would make Spark triple every row.
+    contacts = (
+        posting_legs(postings)
+        .groupBy("account_rk")
+        .agg(*exprs("count(DISTINCT nullif(other_account_rk, account_rk)) AS counterparties"))
+    )
+    return activity.join(contacts, "account_rk")
 
 
 def segment_accounts(postings: DataFrame, segments: int = 6) -> DataFrame:

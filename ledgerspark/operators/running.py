@@ -15,14 +15,19 @@ from ledgerspark.runtime import materialize
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, str],
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each ``name: column`` of ``totals``, the column's sum up to and including each row.
 
     Rows are grouped by ``keys`` and taken in ascending ``order``, nulls first. A total has its column's
-    type and counts nulls as 0. Only hot groups pay for being cut into blocks.
+    type and counts nulls as 0. Only hot groups pay for being cut into blocks. They are looked for in
+    ``sized_like`` if that is given: a table with at least as many rows per key that is cheaper to read.
     """
-    is_hot = hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows if sized_like is None else sized_like, keys)
     if is_hot is None:
         return _windowed(rows, keys, order, totals)
     ordinary = _windowed(rows.where(f"NOT ({is_hot})"), keys, order, totals)

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.runtime import planned_bytes
+
 BROADCAST_ROWS = "spark.ledgerspark.broadcastRows"
 HOT_KEY_ROWS = "spark.ledgerspark.hotKeyRows"
 
@@ -32,8 +34,7 @@ def hot_key_rows(rows: DataFrame) -> int:
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Check a narrow table's size: from file sizes where those settle it, else by counting its rows."""
     limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS, _DEFAULT_ROWS))
-    planned_bytes = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return planned_bytes <= limit * _KEY_BYTES or lookup.count() <= limit
+    return planned_bytes(lookup) <= limit * _KEY_BYTES or lookup.count() <= limit
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
@@ -77,10 +78,6 @@ class LookupJoin:
     def plan(cls, facts: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> LookupJoin:
         if all(fits_broadcast(lookup) for lookup in lookups):
             return cls(tuple(keys), broadcast=True)
-        return cls.shuffled(facts, keys)
-
-    @classmethod
-    def shuffled(cls, facts: DataFrame, keys: Sequence[str]) -> LookupJoin:
         salts = min(4 * shuffle_partitions(facts), _MAX_SALTS)
         return cls(tuple(keys), is_hot=hot_key_test(facts, keys), salts=salts)
 

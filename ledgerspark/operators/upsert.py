@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark.functions import exprs
+from ledgerspark.operators.skew import fits_broadcast
 from ledgerspark.schema import Table
 
 
@@ -17,9 +19,18 @@ def upsert(stored: DataFrame, changes: DataFrame, table: Table, order: Sequence[
     """Apply ``changes`` to ``stored`` as if one after the other, in ascending ``order``.
 
     A change overwrites exactly the columns in its ``delivered`` mask, even with null. The result has the
-    table's columns and ``changes_applied``, the number of changes to each key. Stored rows take part as the
-    oldest change of all, which makes the merge one aggregation whose map side absorbs much-repeated keys.
+    table's columns and ``changes_applied``, the number of changes to each key.
     """
+    keys = changes.select(*table.key)
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return _merge(stored, changes, table, order)
+    # Few changes to a large table: the rows that they do not touch pass through without a shuffle.
+    touched, untouched = (stored.join(F.broadcast(keys), list(table.key), how) for how in ("left_semi", "left_anti"))
+    return _merge(touched, changes, table, order).union(untouched.selectExpr(*table.columns, "0"))
+
+
+def _merge(stored: DataFrame, changes: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:
+    """Stored rows count as the oldest changes, so this is one aggregation whose map side absorbs hot keys."""
     latest = (
         f"max_by({column}, IF(delivered IS NULL OR delivered & {column_bit(table, column)} != 0, _turn, NULL))"
         f" AS {column}"

@@ -104,6 +104,7 @@ def statements(books: Books, period: Period) -> DataFrame:
             keys=["account_rk"],
             order=["on_date", "received_at", "is_debet", "other_account_rk", "amount"],
             totals={"entry_no": "one", "account_sign": "sign", "debit_balance": "net_debit"},
+            sized_like=entries,
         )
         .where("entry_no > 0 AND account_sign != 0")
         .selectExpr(

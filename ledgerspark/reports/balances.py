@@ -19,29 +19,41 @@ AGE_BANDS = {"age_0_7": 7, "age_8_30": 30, "age_31_89": 89}
 def average_balances(books: Books, period: Period) -> DataFrame:
     """Average, lowest and highest daily balance per account and month; a span weighs as many days as it has."""
     months = f"sequence({month_start('first_day')}, last_day, INTERVAL 1 MONTH)"
-    days = "CAST(datediff(least(last_day, last_day(from_date)), since) + 1 AS decimal(2,0))"
+    # The day rides on the balance, below half a kopeck: one minimum then finds the balance and its first day.
+    day_tag = "CAST(day(since) AS decimal(2,0)) * 0.0001"
 
-    def mean(balance: str, kind: str) -> str:
+    def tagged_day(extreme: str) -> str:
+        return f"from_date - 1 + CAST(abs({extreme} - round({extreme}, 2)) * 10000 AS int)"
+
+    def mean(total: str, kind: str) -> str:
         # These types leave the quotient 13 decimals, which is enough for it to be rounded only once.
-        total = f"CAST(sum({balance} * days) AS decimal(34,10))"
-        return f"CAST(round({total} / CAST(sum(days) AS decimal(2,0)), 2) AS {kind})"
+        return f"CAST(round(CAST({total} AS decimal(34,10)) / CAST(days AS decimal(2,0)), 2) AS {kind})"
 
     return (
         books.balance_spans(period)
         .selectExpr("*", f"explode({months}) AS from_date")
         .selectExpr("*", "greatest(first_day, from_date) AS since")
-        .selectExpr("*", f"{days} AS days")
+        .selectExpr("*", "CAST(datediff(least(last_day, last_day(from_date)), since) + 1 AS tinyint) AS days")
         .groupBy("account_rk", "from_date")
         .agg(
             *exprs(
-                f"{mean('balance_out', 'decimal(20,2)')} AS average_balance",
-                f"{mean('balance_out_rub', 'decimal(24,2)')} AS average_balance_rub",
-                "min(balance_out) AS min_balance",
-                "min(struct(balance_out, since)).since AS min_date",
-                "max(balance_out) AS max_balance",
-                "min(struct(-balance_out, since)).since AS max_date",
+                "sum(days) AS days",
+                "sum(balance_out * days) AS total",
+                "sum(balance_out_rub * days) AS total_rub",
+                f"min(balance_out + {day_tag}) AS lowest",
+                f"max(balance_out - {day_tag}) AS highest",
             )
         )
+        .selectExpr(
+            "account_rk",
+            "from_date",
+            f"{mean('total', 'decimal(20,2)')} AS average_balance",
+            f"{mean('total_rub', 'decimal(24,2)')} AS average_balance_rub",
+            f"{native('round(lowest, 2)')} AS min_balance",
+            f"{tagged_day('lowest')} AS min_date",
+            f"{native('round(highest, 2)')} AS max_balance",
+            f"{tagged_day('highest')} AS max_date",
+        )
     )
 
 

@@ -78,6 +78,8 @@ def match_reversals(postings: DataFrame) -> DataFrame:
             )
         )
         .agg(*exprs("count(1) AS copies"))
+        .selectExpr("*", f"bit_or(IF(debits_low, 1, 2)) OVER ({in_group}) = 3 AS goes_both_ways")
+        .where("goes_both_ways")
         .selectExpr(
             "*",
             f"""IF(debits_low,

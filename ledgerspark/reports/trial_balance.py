@@ -6,7 +6,7 @@ from ledgerspark.functions import exprs
 from ledgerspark.functions.accounts import side_sign
 from ledgerspark.functions.dates import date_literal, on_days
 from ledgerspark.functions.money import rub, rub_total
-from ledgerspark.marts.balances import moved_rub
+from ledgerspark.marts.balances import account_sides, moved_rub, movements
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.form101 import in_chart, report_accounts, report_chart
 from ledgerspark.operators.days import daily_levels
@@ -86,9 +86,9 @@ def amendment(filed: DataFrame, amended: DataFrame) -> DataFrame:
 
 def daily_trial_balance(books: Books, month: Period) -> DataFrame:
     """Each line's opening, turnover and closing in roubles for every day of a month."""
+    accounts = report_accounts(books.accounts, month).join(account_sides(books.accounts), "account_rk")
     changes = (
-        books.movements(month)
-        .join(report_accounts(books.accounts, month), "account_rk")
+        movements(accounts, books.opening(month), books.turnover(month), month)
         .groupBy(*_LINE, "on_date")
         .agg(
             *exprs(

@@ -22,6 +22,10 @@ SESSION_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A month end compiles several hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Decimal arithmetic costs much per byte, so even small shuffles are worth reading with many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -61,6 +65,17 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return stored, seen.get["matches"]
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects ``rows`` to have, judging by the sizes of their files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are computed from; huge where it is unknown. Runs no job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lost blocks are recomputed from their lineage."""

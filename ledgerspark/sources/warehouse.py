@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from ledgerspark.functions import exprs, text_literal
 from ledgerspark.functions.dates import on_days
 from ledgerspark.periods import Days
-from ledgerspark.runtime import scratch_folder
+from ledgerspark.runtime import input_bytes, scratch_folder
 from ledgerspark.schema import DETAIL_TABLES, Table
 from ledgerspark.sources.files import Files
 from ledgerspark.sources.folder import TableFolder
@@ -26,6 +26,7 @@ from ledgerspark.sources.folder import TableFolder
 _WHOLE_COLUMN, _WHOLE_VALUE = "part", "all"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILL_STARTED, _FILL_DONE = "_FILL_STARTED", "_FILL_DONE"
+_SMALL_INPUT_BYTES, _SMALL_INPUT_TASKS = 16 * 2**20, 8
 
 
 class Warehouse:
@@ -176,8 +177,7 @@ class Warehouse:
             for field in table.fields
         ]
         if table.partition_by:
-            # Rebalancing gives a small day one file and splits a large day among many tasks.
-            rows = rows.selectExpr(*typed, f"{tally} AS _tally").hint("rebalance", partition)
+            rows = _clustered(rows.selectExpr(*typed, f"{tally} AS _tally"), partition)
         else:
             rows = rows.selectExpr(*typed, f"{tally} AS _tally", f"'{_WHOLE_VALUE}' AS {partition}")
         # Observed in the writing stage, where Spark counts a retried task only once.
@@ -199,3 +199,11 @@ class Warehouse:
             nothing.write.mode("overwrite").parquet(self._partition(table, value))
         self.register(table)
         return written["tally"]
+
+
+def _clustered(rows: DataFrame, partition: str) -> DataFrame:
+    """Lay rows out so that a small partition becomes one file and a large one is split among many tasks."""
+    if input_bytes(rows) > _SMALL_INPUT_BYTES:
+        return rows.hint("rebalance", partition)
+    # Rebalancing so little data would leave a single task to open every file.
+    return rows.repartition(_SMALL_INPUT_TASKS, partition)
