@@ -13,6 +13,7 @@ from ledgerspark.sources.database import Database
 from ledgerspark.sources.extracts import CsvFolder, ExtractSource, LineTables
 from ledgerspark.sources.folder import TableFolder
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.staging import temporary_stages
 
 _DATE = {"type": date.fromisoformat}
 _ARGUMENTS = {
@@ -43,6 +44,7 @@ _COMMANDS = {
     "balances": ("compute days of the balance mart", "first", "last"),
     "backfill": ("fill both marts from the first incomplete day", "first", "last"),
     "restate": ("bring late postings into both marts", "cut_off", "first", "last"),
+    "resync": ("recompute the days whose turnover no longer follows from the detail tables", "first", "last"),
     "form101": ("compute a month of Form 101", "run_date"),
     "round-form101": ("fill a month's rounded figures", "run_date", "--unit"),
     "close": ("load, compute and export a month", "extracts", "run_date", "exports", "--run-id", "--line-tables"),
@@ -59,7 +61,9 @@ _COMMANDS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(arguments)
     prefix = "" if given.command == "sql" and given.catalog_prefix is None else given.catalog_prefix
-    _run(Warehouse(session_builder().getOrCreate(), given.warehouse, catalog_prefix=prefix), given)
+    spark = session_builder().getOrCreate()
+    with temporary_stages(spark):
+        _run(Warehouse(spark, given.warehouse, catalog_prefix=prefix), given)
 
 
 def _parser() -> ArgumentParser:
@@ -98,6 +102,8 @@ def _run(warehouse: Warehouse, given: Namespace) -> None:
             calculate.backfill(warehouse, period())
         case "restate":
             print(restate.restate_late_postings(warehouse, period(), given.cut_off).count(), "balances changed")
+        case "resync":
+            restate.restate_stale_days(warehouse, period()).orderBy("on_date").show(len(period()))
         case "form101":
             calculate.fill_form101(warehouse, given.run_date)
         case "round-form101":

@@ -12,7 +12,7 @@ from ledgerspark.marts.books import Books
 from ledgerspark.marts.rates import with_day_rate
 from ledgerspark.operators.running import running_totals
 from ledgerspark.operators.skew import join_lookup
-from ledgerspark.runtime import materialize
+from ledgerspark.staging import materialize
 
 # A cell is all that one account was debited on one day.
 _CELL = ["oper_date", "debet_account_rk"]

@@ -1,43 +1,44 @@
 """Estimates from mergeable sketches. Tasks summarise their own rows, so only the sketches are shuffled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
 from ledgerspark.functions.accounts import ledger_prefix
 from ledgerspark.functions.dates import date_literal, day_array, month_start
+from ledgerspark.functions.money import AMOUNT
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.turnover import posting_legs
-from ledgerspark.operators.running import running_totals
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.periods import Period
-from ledgerspark.runtime import materialize_counting
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# 2^15 registers give a standard error of about 0.6%.
+# HyperLogLog with 2^15 registers has a standard error of about 0.6%.
 _HLL_BITS = 15
-# Ranks are off by at most the group's size divided by this.
-_QUANTILE_ACCURACY = 2000
-# Counts are off by less than the month's legs divided by this.
+# A KLL sketch of this size is within 0.07% of the true rank, 99 times in 100.
+_KLL_SIZE = 4096
+# Frequent-item counts are off by less than the month's legs divided by this.
 _TRACKED_ACCOUNTS = 4000
-# The quantile sketch holds doubles, which represent every amount below this to the kopeck.
-_EXACT_AS_DOUBLE = 10**13
+
+_TASKS_PER_MERGE = 1000
 
 
-def active_accounts(postings: DataFrame, period: Period, windows: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+def active_accounts(postings: DataFrame, period: Period, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For each day, the estimated number of different accounts posted to in the trailing ``windows`` of days."""
     reach = max(windows) - 1
     first, last = date_literal(period.first), date_literal(period.last)
-    estimates = (
-        posting_legs(postings.where(f"oper_date BETWEEN {first} - {reach} AND {last}"))
-        .groupBy("on_date")
-        .agg(*exprs(f"hll_sketch_agg(account_rk, {_HLL_BITS}) AS sketch"))
+    legs = posting_legs(postings.where(f"oper_date BETWEEN {first} - {reach} AND {last}"))
+    merge = "hll_union_agg(sketch, true)"
+    trailing = (
+        _sketch(legs, ["on_date"], f"hll_sketch_agg(account_rk, {_HLL_BITS})", merge)
         .selectExpr("sketch", f"posexplode(sequence(on_date, on_date + {reach})) AS (age, on_date)")
         .groupBy("on_date")
-        .agg(*exprs(*(f"hll_union_agg(sketch, true) FILTER (WHERE age < {n}) AS last_{n}" for n in windows)))
+        .agg(*exprs(*(f"{merge} FILTER (WHERE age < {n}) AS last_{n}" for n in windows)))
     )
     calendar = postings.sparkSession.sql(f"SELECT explode({day_array(period)}) AS on_date")
-    return calendar.join(estimates, "on_date", "left").selectExpr(
+    return calendar.join(trailing, "on_date", "left").selectExpr(
         "on_date", *(f"coalesce(hll_sketch_estimate(last_{n}), 0) AS active_{n}d" for n in windows)
     )
 
@@ -47,47 +48,57 @@ def busiest_accounts(postings: DataFrame, share: float = 0.005) -> DataFrame:
     threshold = share - 1 / _TRACKED_ACCOUNTS
     if threshold < 1 / _TRACKED_ACCOUNTS:
         raise ValueError(f"The sketch cannot resolve a share as small as {share}")
-    return (
-        posting_legs(postings)
-        .groupBy(*exprs(f"{month_start('on_date')} AS from_date"))
-        .agg(
-            *exprs(
-                f"approx_top_k(account_rk, {_TRACKED_ACCOUNTS}, {_TRACKED_ACCOUNTS}) AS busiest",
-                "count(1) AS month_legs",
-            )
-        )
-        .selectExpr("from_date", "inline(busiest) AS (account_rk, estimated_legs)", "month_legs")
-        .where(f"estimated_legs >= {threshold}D * month_legs")
+    months = _sketch(
+        posting_legs(postings).selectExpr("account_rk", f"{month_start('on_date')} AS from_date"),
+        ["from_date"],
+        build=f"approx_top_k_accumulate(account_rk, {_TRACKED_ACCOUNTS})",
+        merge=f"approx_top_k_combine(sketch, {_TRACKED_ACCOUNTS})",
     )
+    return months.selectExpr(
+        "from_date",
+        f"inline(approx_top_k_estimate(sketch, {_TRACKED_ACCOUNTS})) AS (account_rk, estimated_legs)",
+        "row_count AS month_legs",
+    ).where(f"estimated_legs >= {threshold}D * month_legs")
 
 
 def amount_quantiles(books: Books) -> DataFrame:
-    """Quantiles of the native debit amount per ledger account and currency; each is an amount that occurs."""
+    """Quantiles of the native debit amount per ledger account and currency.
+
+    Amounts are sketched as whole hundredths, so every estimate is an amount that really occurs.
+    """
     group = ["ledger_account", "currency_code"]
     classes = books.accounts.latest("account_number", "currency_code").selectExpr(
         "account_rk", f"{ledger_prefix()} AS ledger_account", "currency_code"
     )
-    debits = books.postings.selectExpr("debet_account_rk AS account_rk", "debet_amount AS amount")
-    amounts = join_lookup(debits.where("amount IS NOT NULL"), classes, ["account_rk"], "inner")
-
-    fits = f"abs(amount) < {_EXACT_AS_DOUBLE}"
-    sketch = f"percentile_approx(IF({fits}, amount, NULL), array{tuple(QUANTILES.values())}, {_QUANTILE_ACCURACY})"
-    sketched, oversized = materialize_counting(
-        amounts.groupBy(*group).agg(*exprs("count(1) AS postings", f"{sketch} AS found", f"every({fits}) AS fits")),
-        "NOT fits",
+    debits = books.postings.where("debet_amount IS NOT NULL").selectExpr(
+        "debet_account_rk AS account_rk", "CAST(debet_amount * 100 AS bigint) AS hundredths"
+    )
+    sketches = _sketch(
+        join_lookup(debits, classes, ["account_rk"], "inner"),
+        group,
+        build=f"kll_sketch_agg_bigint(hundredths, {_KLL_SIZE})",
+        merge=f"kll_merge_agg_bigint(sketch, {_KLL_SIZE})",
     )
-    estimated = sketched.where("fits").selectExpr(
-        *group, "postings", *(f"found[{index}] AS {name}" for index, name in enumerate(QUANTILES))
+    return sketches.selectExpr(
+        *group,
+        "row_count AS postings",
+        *(
+            f"CAST(kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01 AS {AMOUNT}) AS {name}"
+            for name, rank in QUANTILES.items()
+        ),
     )
-    if not oversized:
-        return estimated
-    unfit = join_lookup(amounts, sketched.where("NOT fits").select(*group, "postings"), group, "inner")
-    return estimated.unionByName(_exact_quantiles(unfit, group))
 
 
-def _exact_quantiles(amounts: DataFrame, group: list[str]) -> DataFrame:
-    counted = amounts.groupBy(*group, "postings", "amount").agg(*exprs("count(1) AS copies"))
-    reached = (f"min(IF(so_far >= {q} * postings, amount, NULL)) AS {name}" for name, q in QUANTILES.items())
-    return running_totals(counted, group, ["amount"], {"so_far": "copies"}).groupBy(*group, "postings").agg(
-        *exprs(*reached)
+def _sketch(rows: DataFrame, group: Sequence[str], build: str, merge: str) -> DataFrame:
+    """Each group's ``sketch`` and exact ``row_count``.
+
+    Every input task may have a sketch for a group, which is too many for one task to merge on a large table.
+    They are merged in two steps instead.
+    """
+    return (
+        rows.selectExpr("*", f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS branch")
+        .groupBy(*group, "branch")
+        .agg(*exprs(f"{build} AS sketch", "count(1) AS row_count"))
+        .groupBy(*group)
+        .agg(*exprs(f"{merge} AS sketch", "sum(row_count) AS row_count"))
     )

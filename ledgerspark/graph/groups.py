@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
 from ledgerspark.operators.skew import join_lookup
-from ledgerspark.runtime import materialize, materialize_counting
+from ledgerspark.staging import materialize, materialize_counting
 
 # Tasks then receive these functions themselves, and executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,8 @@ from ledgerspark.functions import exprs
 from ledgerspark.functions.money import rub_total
 from ledgerspark.marts.books import Books
 from ledgerspark.operators.skew import LookupJoin, join_lookup, shuffle_partitions
-from ledgerspark.runtime import cached, materialize
+from ledgerspark.runtime import cached
+from ledgerspark.staging import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
 from ledgerspark.operators.skew import LookupJoin, join_lookup
-from ledgerspark.runtime import materialize
+from ledgerspark.staging import materialize
 
 
 def circular_flows(postings: DataFrame) -> DataFrame:

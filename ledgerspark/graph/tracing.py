@@ -6,7 +6,7 @@ from ledgerspark.functions import exprs
 from ledgerspark.functions.dates import date_literal, on_days
 from ledgerspark.operators.skew import LookupJoin
 from ledgerspark.periods import Period
-from ledgerspark.runtime import materialize, materialize_counting
+from ledgerspark.staging import materialize, materialize_counting
 
 
 def trace_funds(postings: DataFrame, sources: DataFrame, period: Period) -> DataFrame:

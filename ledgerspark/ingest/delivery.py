@@ -12,8 +12,8 @@ from ledgerspark.functions import exprs
 from ledgerspark.ingest.parsing import bad_lines, parse_lines
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.operators.upsert import upsert
-from ledgerspark.runtime import materialize
 from ledgerspark.sources.extracts import Extract
+from ledgerspark.staging import materialize
 
 
 class Totals(NamedTuple):

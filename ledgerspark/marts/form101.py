@@ -13,8 +13,8 @@ from ledgerspark.functions.money import native, rub, rub_total
 from ledgerspark.marts.sheet import SHEET_FIGURES
 from ledgerspark.operators.versions import Versions
 from ledgerspark.periods import Period
-from ledgerspark.runtime import materialize
-from ledgerspark.schema import REPORT_LINE, REPORT_MEASURES, REPORT_SECTIONS
+from ledgerspark.schema import REPORT, REPORT_LINE, REPORT_MEASURES, REPORT_SECTIONS
+from ledgerspark.staging import materialize
 
 _LINE_OF_ACCOUNT = (
     f"{ledger_prefix()} AS ledger_account",
@@ -68,12 +68,13 @@ def section_sums(*sections: str) -> list[str]:
 
 def form101(chart: Versions, accounts: Versions, sheet: DataFrame, period: Period) -> DataFrame:
     """The report for each month of the period. Accounts outside the chart are left out."""
-    lines = (
-        report_accounts(accounts, period)
-        .join(sheet, ["account_rk", "from_date"], "left")
-        .groupBy("from_date", "ledger_account", "characteristic")
-        .agg(*exprs(*section_sums(*REPORT_SECTIONS)))
-    )
+    placed = report_accounts(accounts, period).join(sheet, ["account_rk", "from_date"], "left")
+    return roll_up(chart, placed, period)
+
+
+def roll_up(chart: Versions, placed: DataFrame, period: Period) -> DataFrame:
+    """The report from sheet rows that already carry the columns of :func:`report_accounts`."""
+    lines = placed.groupBy(*REPORT.key).agg(*exprs(*section_sums(*REPORT_SECTIONS)))
     return _on_chart(report_chart(chart, period, "chapter"), lines, ["from_date", "ledger_account"])
 
 

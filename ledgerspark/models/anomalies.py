@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Row
 from ledgerspark.functions import exprs
 from ledgerspark.marts.books import Books
 from ledgerspark.operators.skew import LookupJoin
-from ledgerspark.runtime import materialize
 from ledgerspark.schema import STAMPED_POSTINGS
+from ledgerspark.staging import materialize
 
 # The bank-wide profile counts for as much as this many of the account's own postings.
 _PRIOR_POSTINGS = 5

@@ -10,7 +10,7 @@ from ledgerspark.marts.books import Books
 from ledgerspark.marts.turnover import posting_legs
 from ledgerspark.models.training import in_fixed_order
 from ledgerspark.periods import Period
-from ledgerspark.runtime import materialize
+from ledgerspark.staging import materialize
 
 _TRAITS = ("legs", "active_days", "idle_days", "is_closed")
 

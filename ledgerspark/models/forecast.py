@@ -9,7 +9,7 @@ from ledgerspark.functions.money import native_total, rub_total, to_rub
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.rates import with_day_rate
 from ledgerspark.periods import Period
-from ledgerspark.runtime import materialize
+from ledgerspark.staging import materialize
 
 # Working days behave alike; Saturdays and Sundays each have a level of their own.
 _DAY_KIND = "greatest(weekday(on_date), 4) AS day_kind"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerspark.functions import exprs
 from ledgerspark.marts.turnover import posting_legs
 from ledgerspark.models.training import in_fixed_order
-from ledgerspark.runtime import materialize, materialize_counting
+from ledgerspark.staging import materialize, materialize_counting
 
 _COUNTS = ("debet_legs", "credit_legs", "active_days", "counterparties")
 _AXES = [f"log1p({count})" for count in _COUNTS]

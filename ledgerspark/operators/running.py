@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import exprs
-from ledgerspark.operators.skew import hot_key_test
-from ledgerspark.runtime import materialize
+from ledgerspark.operators.skew import salts_needed
+from ledgerspark.staging import materialize
 
 
 def running_totals(
@@ -27,11 +27,11 @@ def running_totals(
     type and counts nulls as 0. Only hot groups pay for being cut into blocks. They are looked for in
     ``sized_like`` if that is given: a table with at least as many rows per key that is cheaper to read.
     """
-    is_hot = hot_key_test(rows if sized_like is None else sized_like, keys)
-    if is_hot is None:
+    salts = salts_needed(rows if sized_like is None else sized_like, keys)
+    if salts is None:
         return _windowed(rows, keys, order, totals)
-    ordinary = _windowed(rows.where(f"NOT ({is_hot})"), keys, order, totals)
-    return ordinary.unionByName(blockwise_totals(rows.where(is_hot), keys, order, totals))
+    ordinary = _windowed(rows.where(f"{salts} = 1"), keys, order, totals)
+    return ordinary.unionByName(blockwise_totals(rows.where(f"{salts} > 1"), keys, order, totals))
 
 
 def blockwise_totals(

@@ -6,6 +6,8 @@ broadcast, and ``spark.ledgerspark.hotKeyRows`` the size from which a key is too
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +22,6 @@ HOT_KEY_ROWS = "spark.ledgerspark.hotKeyRows"
 _DEFAULT_ROWS = "1000000"
 _KEY_BYTES = 8
 _SIGHTINGS_OF_A_HOT_KEY = 200
-_MAX_SALTS = 1024
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -37,28 +38,32 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return planned_bytes(lookup) <= limit * _KEY_BYTES or lookup.count() <= limit
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A SQL condition that holds for the keys too large for one task, or ``None`` if there are none.
+def salts_needed(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL for the number of pieces into which a key should be split, or ``None`` if no key is hot.
 
-    Key sizes are estimated from a thin sample, and there is at most one hot key per shuffle partition: any
-    further key is smaller than an average partition. The answer only decides where rows are processed, so a
-    key that is missed, or that shares a hash with a hot one, cannot change a result.
+    Key sizes are estimated from a thin sample. The answer only decides where rows are processed, so a key
+    that is missed, or that shares a hash with a hot one, cannot change a result.
     """
-    threshold = hot_key_rows(rows)
+    threshold, partitions = hot_key_rows(rows), shuffle_partitions(rows)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / threshold)
     key_hash = f"xxhash64({', '.join(keys)})"
-    largest = (
+    # Any key beyond these is smaller than an average shuffle partition, and so no outlier.
+    hot_keys = (
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(F.expr(f"{key_hash} AS key_hash"))
+        .groupBy(F.expr(key_hash))
         .count()
         .where(f"count >= {threshold * fraction}")
         .orderBy(F.desc("count"))
-        .take(shuffle_partitions(rows))
+        .take(partitions)
     )
-    if not largest:
-        return None
-    return f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in largest)})"
+    # Sizes are rounded up to powers of four, which keeps the test to a few set lookups per row.
+    by_salts = defaultdict(list)
+    for hashed, sightings in hot_keys:
+        salts = 4 ** math.ceil(1 + math.log(sightings / fraction / threshold, 4))
+        by_salts[min(salts, 4 * partitions)].append(f"{hashed}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in by_salts.items()]
+    return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None
 
 
 @dataclass(frozen=True)
@@ -66,20 +71,18 @@ class LookupJoin:
     """Attaches lookups, which have few rows per key, to facts, which may have any number.
 
     Lookups of a checked size are broadcast. Larger ones are shuffled, with the facts of each hot key spread
-    over many salts and that key's lookup rows repeated for each.
+    over as many salts as its size calls for and that key's lookup rows repeated for each.
     """
 
     keys: tuple[str, ...]
     broadcast: bool = False
-    is_hot: str | None = None
-    salts: int = 1
+    salts: str | None = None
 
     @classmethod
     def plan(cls, facts: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> LookupJoin:
         if all(fits_broadcast(lookup) for lookup in lookups):
             return cls(tuple(keys), broadcast=True)
-        salts = min(4 * shuffle_partitions(facts), _MAX_SALTS)
-        return cls(tuple(keys), is_hot=hot_key_test(facts, keys), salts=salts)
+        return cls(tuple(keys), salts=salts_needed(facts, keys))
 
     @property
     def salt(self) -> str:
@@ -87,24 +90,22 @@ class LookupJoin:
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.keys, self.salt] if self.is_hot else list(self.keys)
+        return [*self.keys, self.salt] if self.salts else list(self.keys)
 
     def salted(self, facts: DataFrame) -> DataFrame:
         """Salt hot rows by their input partition, which also parts identical rows and is stable on retry."""
-        if not self.is_hot or self.salt in facts.columns:
+        if not self.salts or self.salt in facts.columns:
             return facts
-        return facts.selectExpr(
-            "*", f"IF({self.is_hot}, pmod(spark_partition_id(), {self.salts}), 0) AS {self.salt}"
-        )
+        return facts.selectExpr("*", f"pmod(spark_partition_id(), {self.salts}) AS {self.salt}")
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "left", where: str = "true") -> DataFrame:
         """Join on the keys and ``where``. The salt stays, so that the next lookup reuses the shuffle."""
-        if self.is_hot:
-            salts = f"IF({self.is_hot}, sequence(0, {self.salts - 1}), array(0))"
-            lookup = lookup.selectExpr("*", f"explode({salts}) AS {self.salt}")
+        if self.salts:
+            lookup = lookup.selectExpr("*", f"explode(sequence(0, {self.salts} - 1)) AS {self.salt}")
         renamed = {key: f"_lookup_{key}" for key in self.join_keys}
         lookup = lookup.withColumnsRenamed(renamed)
-        condition = F.expr(" AND ".join([*(f"{key} = {other}" for key, other in renamed.items()), f"({where})"]))
+        same_keys = " AND ".join(f"{key} = {other}" for key, other in renamed.items())
+        condition = F.expr(f"{same_keys} AND ({where})")
         joined = self.salted(facts).join(F.broadcast(lookup) if self.broadcast else lookup, condition, how)
         return joined.drop(*renamed.values())
 

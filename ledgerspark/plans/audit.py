@@ -34,6 +34,7 @@ def purge_log(warehouse: Warehouse, patterns: Sequence[str]) -> None:
     """Delete the rows whose message matches any of the SQL ``LIKE`` patterns. Rows without one stay."""
     if patterns:
         matches = " OR ".join(f"message LIKE {text_literal(pattern)}" for pattern in patterns)
+        warehouse.recover(AUDIT_LOG)
         warehouse.replace(AUDIT_LOG, warehouse.read(AUDIT_LOG).where(f"({matches}) IS NOT TRUE"))
 
 

@@ -16,6 +16,7 @@ from ledgerspark.runtime import run_together
 from ledgerspark.schema import AUDIT_LOG, QUARANTINE, table_named
 from ledgerspark.sources.extracts import EXTRACTS, Extract, ExtractSource
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.staging import temporary_stages
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +49,8 @@ def load_detail_layer(
     run_id = _checked(run_id)
 
     def load(extract: Extract) -> LoadResult:
-        return load_table(warehouse, extract, source.lines(extract), run_id)
+        with temporary_stages(warehouse.spark):
+            return load_table(warehouse, extract, source.lines(extract), run_id)
 
     def report_unclaimed() -> None:
         headers = source.unclaimed_headers().selectExpr("*", "'header' AS reason")
@@ -80,7 +82,7 @@ def load_delivery(
 ) -> LoadResult:
     """:func:`load_table` with any repeatable way to ``write`` the delivery and count the rows loaded."""
     name, run_id = extract.table.name, _checked(run_id)
-    with audited(warehouse, name) as messages:
+    with audited(warehouse, name) as messages, temporary_stages(warehouse.spark):
         delivery = _with_retries(f"Checking {name}", lambda: Delivery.check(lines, extract, lenient))
 
         def set_aside() -> None:
@@ -105,6 +107,7 @@ def load_delivery(
 def store(warehouse: Warehouse, delivery: Delivery) -> int:
     """Refresh a table without a key, or upsert a keyed one, rewriting only the partitions delivered."""
     table = delivery.extract.table
+    warehouse.recover(table)
     if not table.key:
         return warehouse.replace(table, delivery.rows())
     if not table.partition_by:

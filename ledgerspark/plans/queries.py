@@ -13,13 +13,13 @@ from ledgerspark import schema
 from ledgerspark.defaults import CUT_OFF, DAY, MONTH, QUARTER, RUN_DATE
 from ledgerspark.periods import Period
 from ledgerspark.plans import audit, calculate, close, exchange, load, restate, setup
-from ledgerspark.runtime import scratch_folder
 from ledgerspark.sources import extracts
 from ledgerspark.sources.csv_files import read_csv
 from ledgerspark.sources.database import Database
 from ledgerspark.sources.extracts import Extract, LineTables
 from ledgerspark.sources.folder import TableFolder
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.staging import scratch_folder
 
 # Messages of routine steps: exports, imports of the 18-line report, daily mart loads and report runs.
 ROUTINE_MESSAGES = ("%экспортир%", "%18 строк%", "Загрузка данных%", "Расчет%")
@@ -136,6 +136,13 @@ def restate_late_postings(spark: SparkSession, folder: str) -> DataFrame:
     return restate.restate_late_postings(warehouse, MONTH, CUT_OFF)
 
 
+def restate_after_refresh(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
+    """Store the marts, refresh the postings from the waiting files, and restate and list the days that changed."""
+    warehouse = _with_marts(spark, folder, period)
+    load.load_table(warehouse, extracts.POSTING_EXTRACT, LineTables(spark, folder).lines(extracts.POSTING_EXTRACT))
+    return restate.restate_stale_days(warehouse, period)
+
+
 def restate_rate_corrections(spark: SparkSession, folder: str, month: Period = MONTH) -> DataFrame:
     """Load the waiting rate files, reprice the month and list the effect on each account."""
     rate_lines = LineTables(spark, folder).lines(extracts.RATE_EXTRACT)

@@ -1,22 +1,25 @@
-"""Correcting marts that are already stored, after late postings or corrected rates."""
+"""Correcting marts that are already stored, after late or amended postings or corrected rates."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from ledgerspark.functions import exprs
 from ledgerspark.functions.dates import on_days
-from ledgerspark.functions.money import rub
+from ledgerspark.functions.money import rub, rub_total
 from ledgerspark.marts.books import Books
-from ledgerspark.marts.turnover import posting_legs
+from ledgerspark.marts.turnover import TURNOVER_AMOUNTS, posting_legs
 from ledgerspark.operators.days import distinct_days
 from ledgerspark.periods import Period
-from ledgerspark.plans.calculate import fill_balances, fill_turnover, stored_sheet
+from ledgerspark.plans.calculate import fill_balances, fill_turnover, first_incomplete_day, stored_sheet
 from ledgerspark.plans.load import load_table
-from ledgerspark.runtime import materialize, run_together
-from ledgerspark.schema import BALANCES
+from ledgerspark.runtime import run_together
+from ledgerspark.schema import BALANCES, TURNOVER
 from ledgerspark.sources.extracts import RATE_EXTRACT
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.staging import materialize
 
+_AMOUNTS = f"struct({', '.join(TURNOVER_AMOUNTS)})"
 _RATE_EFFECTS = {
     "opening_delta": "balance_in_rub",
     "debet_delta": "debet_amount_rub",
@@ -25,6 +28,42 @@ _RATE_EFFECTS = {
 }
 
 
+def stale_turnover(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The days whose stored turnover no longer follows from the detail tables, and by how much it is off.
+
+    This needs no arrival stamps, so it also catches postings that a refresh has amended or withdrawn.
+    """
+    stored = warehouse.read_days(TURNOVER, period).selectExpr(*TURNOVER.key, f"{_AMOUNTS} AS stored")
+    current = Books(warehouse).turnover(period).selectExpr(*TURNOVER.key, f"{_AMOUNTS} AS due")
+
+    def shortfall(amount: str) -> str:
+        return rub(f"{rub_total(f'due.{amount}')} - {rub_total(f'stored.{amount}')}")
+
+    return (
+        stored.join(current, list(TURNOVER.key), "full")
+        .where("NOT stored <=> due")
+        .groupBy("on_date")
+        .agg(
+            *exprs(
+                "count(1) AS accounts",
+                f"{shortfall('debet_amount_rub')} AS debet_delta",
+                f"{shortfall('credit_amount_rub')} AS credit_delta",
+            )
+        )
+    )
+
+
+def restate_stale_days(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Recompute the days of :func:`stale_turnover`, which is returned, and the balances that follow them."""
+    stale = materialize(stale_turnover(warehouse, period))
+    if days := distinct_days(stale, "on_date"):
+        fill_turnover(warehouse, days)
+    # Asking the audit trail also finishes an earlier restatement that stopped between the two marts.
+    if resume := first_incomplete_day(warehouse, period):
+        fill_balances(warehouse, Period(resume, period.last))
+    return stale
+
+
 def restate_late_postings(warehouse: Warehouse, period: Period, cut_off: datetime) -> DataFrame:
     """Bring the postings received since ``cut_off`` into the period's marts; return the balances that changed.
 

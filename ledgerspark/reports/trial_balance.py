@@ -12,8 +12,8 @@ from ledgerspark.marts.form101 import in_chart, report_accounts, report_chart
 from ledgerspark.operators.days import daily_levels
 from ledgerspark.operators.versions import Versions
 from ledgerspark.periods import Period
-from ledgerspark.runtime import materialize
 from ledgerspark.schema import REPORT_CLASSES, REPORT_MEASURES, REPORT_SECTIONS
+from ledgerspark.staging import materialize
 
 _LINE = ["ledger_account", "characteristic"]
 

@@ -1,18 +1,15 @@
-"""Sessions, shared scratch space and running independent Spark jobs side by side."""
+"""Sessions, size estimates and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from ledgerspark.functions import exprs
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -26,7 +23,6 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Decimal arithmetic costs much per byte, so even small shuffles are worth reading with many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -35,36 +31,6 @@ def session_builder(app_name: str = "ledgerspark") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ledgerspark-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where the loss of an executor cannot reach them."""
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows that meet ``condition`` in the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *exprs(f"count(IF({condition}, 1, NULL)) AS matches")))
-    return stored, seen.get["matches"]
-
-
 def planned_bytes(rows: DataFrame) -> int:
     """The size that Spark expects ``rows`` to have, judging by the sizes of their files. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -105,5 +71,5 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once. All of them finish before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

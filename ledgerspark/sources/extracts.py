@@ -15,10 +15,10 @@ from ledgerspark import schema
 from ledgerspark.functions import exprs
 from ledgerspark.functions.fields import decode, matches
 from ledgerspark.operators.skew import join_lookup
-from ledgerspark.runtime import materialize
 from ledgerspark.schema import Field, Table
 from ledgerspark.sources.files import Files
 from ledgerspark.sources.folder import TableFolder
+from ledgerspark.staging import materialize
 
 
 @dataclass(frozen=True)

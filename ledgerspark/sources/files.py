@@ -33,3 +33,10 @@ class Files:
 
     def touch(self, path: str) -> None:
         self._system.createNewFile(self._path(path))
+
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}")
+
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)

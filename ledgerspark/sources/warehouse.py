@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from ledgerspark.functions import exprs, text_literal
 from ledgerspark.functions.dates import on_days
 from ledgerspark.periods import Days
-from ledgerspark.runtime import input_bytes, scratch_folder
+from ledgerspark.runtime import input_bytes
 from ledgerspark.schema import DETAIL_TABLES, Table
 from ledgerspark.sources.files import Files
 from ledgerspark.sources.folder import TableFolder
+from ledgerspark.staging import scratch_folder
 
 _WHOLE_COLUMN, _WHOLE_VALUE = "part", "all"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SPARK_STAGING = ".spark-staging-*"
 _FILL_STARTED, _FILL_DONE = "_FILL_STARTED", "_FILL_DONE"
 _SMALL_INPUT_BYTES, _SMALL_INPUT_TASKS = 16 * 2**20, 8
 
@@ -123,6 +125,19 @@ class Warehouse:
         self.register(table)
         return seen.get["tally"]
 
+    def recover(self, table: Table) -> None:
+        """Repair a swap that was killed halfway. Call it before reading a table in order to rewrite it.
+
+        Spark drops an old partition just before it renames the new one into place. If the application dies
+        in between, the new partition is complete but still in Spark's staging folder.
+        """
+        folder = self.location(table)
+        for staging in self._files.names(f"{folder}/{_SPARK_STAGING}"):
+            if self._files.exists(f"{folder}/{staging}/_SUCCESS"):
+                for partition in self._files.names(f"{folder}/{staging}/*=*"):
+                    if not self._files.exists(f"{folder}/{partition}"):
+                        self._files.rename(f"{folder}/{staging}/{partition}", f"{folder}/{partition}")
+
     def catalog_name(self, table: Table) -> str:
         return f"{self.catalog_prefix}{table.qualified_name}"
 

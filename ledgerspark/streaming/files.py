@@ -4,14 +4,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions import exprs
 from ledgerspark.functions.dates import on_days
 from ledgerspark.ingest.delivery import Delivery
 from ledgerspark.operators.days import distinct_days
+from ledgerspark.operators.skew import fits_broadcast
 from ledgerspark.plans.load import load_delivery, store
-from ledgerspark.schema import POSTINGS
+from ledgerspark.schema import POSTINGS, STAMPED_POSTINGS
 from ledgerspark.sources.extracts import POSTING_EXTRACT, Extract, ExtractSource
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.streaming.sinks import for_each_batch
@@ -49,8 +51,11 @@ def _load_batches(
 
 def _append_new_postings(warehouse: Warehouse, delivery: Delivery) -> int:
     """The table itself remembers what was seen: a repeat can only be among the stored rows of its own day."""
-    days = distinct_days(delivery.usable, "oper_date")
-    stored = warehouse.read(POSTINGS).where(on_days("oper_date", days))
+    stored = warehouse.read(POSTINGS).where(on_days("oper_date", distinct_days(delivery.usable, "oper_date")))
+    parties = ["oper_date", "credit_account_rk", "debet_account_rk"]
+    if fits_broadcast(delivery.usable.select(*parties)):
+        # A small batch then shuffles only the stored rows that could be its repeats, not their whole days.
+        stored = stored.join(F.broadcast(delivery.usable.select(*parties)), parties, "left_semi")
     unseen = (
         delivery.usable.selectExpr(*POSTINGS.columns, "false AS is_stored")
         .union(stored.selectExpr(*POSTINGS.columns, "true AS is_stored"))
@@ -58,4 +63,4 @@ def _append_new_postings(warehouse: Warehouse, delivery: Delivery) -> int:
         .agg(*exprs("max(is_stored) AS is_stored"))
         .where("NOT is_stored")
     )
-    return warehouse.append(POSTINGS, unseen)
+    return warehouse.append(STAMPED_POSTINGS, unseen.selectExpr("*", "localtimestamp() AS received_at"))

@@ -1,4 +1,7 @@
-"""Marts and monitors that follow a stream of postings. Rates and accounts are read anew for every batch."""
+"""Marts and monitors that follow a stream of postings.
+
+Rates are read anew for every batch. Balances and Form 101 prepare the account register once, when they start.
+"""
 
 from datetime import date
 
@@ -7,17 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions import exprs
 from ledgerspark.functions.dates import date_literal, month_start, on_days
-from ledgerspark.marts.balances import account_sides, moved, moved_rub
+from ledgerspark.functions.money import to_rub
+from ledgerspark.marts.balances import moved, moved_rub
 from ledgerspark.marts.books import Books
-from ledgerspark.marts.form101 import form101, in_chart, report_accounts, section_sums
-from ledgerspark.marts.sheet import figure_sums, sheet_from_turnover
-from ledgerspark.marts.turnover import daily_turnover
+from ledgerspark.marts.form101 import in_chart, report_accounts, roll_up, section_sums
+from ledgerspark.marts.rates import account_currencies, daily_rates
+from ledgerspark.marts.sheet import figure_sums
+from ledgerspark.marts.turnover import TURNOVER_AMOUNTS, daily_turnover, native_turnover
 from ledgerspark.operators.days import distinct_days
 from ledgerspark.periods import Days, Period
 from ledgerspark.runtime import session_settings
 from ledgerspark.schema import ARRIVALS, CURRENT_BALANCES, REPORT, TURNOVER
 from ledgerspark.sources.files import Files
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.staging import materialize
 from ledgerspark.streaming.sinks import accumulate, for_each_batch
 
 # The monitor's state is one row per hour, summed before its shuffle, so a few partitions hold it.
@@ -40,24 +46,16 @@ def follow_balances(
     warehouse: Warehouse, postings: DataFrame, first_day: date, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each account's live balance: the snapshots of the eve of ``first_day``, plus all postings since."""
+    accounts = materialize(_priced_accounts(Books(warehouse), Period.day(first_day)).where("sign IS NOT NULL"))
     if _is_new(warehouse, checkpoint):
-        opened = Books(warehouse).opened_accounts(Period.day(first_day)).where("sign IS NOT NULL")
-        warehouse.replace(
-            CURRENT_BALANCES,
-            opened.selectExpr(
-                "account_rk",
-                "coalesce(opening, 0) AS balance_out",
-                "coalesce(opening_rub, 0) AS balance_out_rub",
-                "0 AS legs",
-                "NULL AS last_oper_date",
-            ),
-        )
+        opening = ("coalesce(opening, 0) AS balance_out", "coalesce(opening_rub, 0) AS balance_out_rub")
+        warehouse.replace(CURRENT_BALANCES, accounts.selectExpr("account_rk", *opening, "0 AS legs"))
 
     def add(batch: DataFrame, batch_name: str) -> None:
-        changes = _account_changes(Books(warehouse), batch, distinct_days(batch, "oper_date"))
-        accumulate(
-            warehouse, CURRENT_BALANCES, changes.where("sign IS NOT NULL"), batch_name, maxima=["last_oper_date"]
-        )
+        if days := distinct_days(batch, "oper_date"):
+            sums = exprs(*figure_sums("balance_out"), "sum(legs) AS legs", "max(on_date) AS last_oper_date")
+            changes = _daily_changes(warehouse, accounts, batch, days).groupBy("account_rk").agg(*sums)
+            accumulate(warehouse, CURRENT_BALANCES, changes, batch_name, maxima=["last_oper_date"])
 
     return for_each_batch(postings.where(f"oper_date >= {date_literal(first_day)}"), add, checkpoint, every)
 
@@ -66,21 +64,23 @@ def follow_form101(
     warehouse: Warehouse, postings: DataFrame, month: Period, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the month's stored report equal to Form 101 over the postings seen so far."""
+    books = Books(warehouse)
+    accounts = materialize(_priced_accounts(books, month).join(report_accounts(books.accounts, month), "account_rk"))
     if _is_new(warehouse, checkpoint):
-        books = Books(warehouse)
-        idle = sheet_from_turnover(books.opened_accounts(month), warehouse.read_days(TURNOVER, []), month)
-        report = form101(books.chart, books.accounts, idle, month)
-        warehouse.replace_partitions(REPORT, report, [month.first])
+        idle = accounts.selectExpr(
+            "*",
+            "opening AS balance_in",
+            "opening_rub AS balance_in_rub",
+            *(f"0 AS {amount}" for amount in TURNOVER_AMOUNTS),
+            f"{moved('opening', '0')} AS balance_out",
+            f"{moved_rub('opening_rub', '0')} AS balance_out_rub",
+        )
+        warehouse.replace_partitions(REPORT, roll_up(books.chart, idle, month), [month.first])
 
     def add(batch: DataFrame, batch_name: str) -> None:
-        books = Books(warehouse)
-        lines = (
-            _account_changes(books, batch, month)
-            .join(report_accounts(books.accounts, month), "account_rk")
-            .groupBy(*REPORT.key)
-            .agg(*exprs(*section_sums("turn_deb", "turn_cre", "balance_out")))
-        )
-        accumulate(warehouse, REPORT, in_chart(lines, books.chart), batch_name, [month.first])
+        sums = exprs(*section_sums("turn_deb", "turn_cre", "balance_out"))
+        lines = _daily_changes(warehouse, accounts, batch, month).groupBy(*REPORT.key).agg(*sums)
+        accumulate(warehouse, REPORT, in_chart(lines, Books(warehouse).chart), batch_name, [month.first])
 
     return for_each_batch(postings.where(on_days("oper_date", month)), add, checkpoint, every)
 
@@ -109,17 +109,19 @@ def monitor_arrivals(
         return for_each_batch(hourly, show, checkpoint, every, output_mode="complete")
 
 
-def _account_changes(books: Books, batch: DataFrame, days: Days) -> DataFrame:
-    """Per known account in the batch, its turnover and what that adds to its balance."""
+def _priced_accounts(books: Books, period: Period) -> DataFrame:
+    """Every known account's sign, opening and the currency in which its turnover is priced."""
+    opened = books.opened_accounts(period).drop("currency_rk")
+    return opened.join(account_currencies(books.snapshots), "account_rk", "left")
+
+
+def _daily_changes(warehouse: Warehouse, accounts: DataFrame, batch: DataFrame, days: Days) -> DataFrame:
+    """The batch's turnover per day for ``accounts``, with what it adds to their ``balance_out``."""
     return (
-        daily_turnover(batch, books.snapshots, books.rates, days)
-        .groupBy("account_rk")
-        .agg(
-            *exprs(
-                *figure_sums("debet_amount", "credit_amount"), "sum(legs) AS legs", "max(on_date) AS last_oper_date"
-            )
-        )
-        .join(account_sides(books.accounts), "account_rk")
+        native_turnover(batch)
+        .join(accounts, "account_rk")
+        .join(daily_rates(Books(warehouse).rates, days), ["currency_rk", "on_date"], "left")
+        .selectExpr("*", *(f"{to_rub(amount)} AS {amount}_rub" for amount in ("debet_amount", "credit_amount")))
         .selectExpr(
             "*",
             f"{moved('0', 'debet_amount - credit_amount')} AS balance_out",

@@ -11,10 +11,10 @@ from ledgerspark import schema
 from ledgerspark.defaults import MONTH
 from ledgerspark.periods import Period
 from ledgerspark.plans.calculate import stored_report
-from ledgerspark.runtime import scratch_folder
 from ledgerspark.sources.extracts import SNAPSHOT_EXTRACT, LineTables
 from ledgerspark.sources.folder import TableFolder
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.staging import scratch_folder
 from ledgerspark.streaming import files, postings
 
 _BATCH_BYTES = 512 * 2**30

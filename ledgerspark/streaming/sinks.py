@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.periods import Days
 from ledgerspark.schema import Field, Table
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.staging import temporary_stages
 
 # Stored beside a table's own columns, where readers of the table do not see it.
 _LAST_BATCH = Field("last_batch", "string")
@@ -27,7 +28,8 @@ def for_each_batch(
 
     def write_named(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}.{batch_id}")
+        with temporary_stages(batch.sparkSession):
+            write(batch, f"{query_id}.{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -48,6 +50,7 @@ def accumulate(
     row is stamped with the batch's name and a stamped row is not changed again, which holds even if a stop
     let only some of the partitions through.
     """
+    warehouse.recover(table)
     stamped = table.with_field(_LAST_BATCH)
     stored = warehouse.read(stamped) if days is None else warehouse.read_days(stamped, days)
     changing = [column for column in table.value_columns if column in increments.columns]
@@ -55,8 +58,8 @@ def accumulate(
     def updated(column: str) -> str:
         if column not in changing:
             return column
-        more = f"more_{column}"
-        combined = f"greatest({column}, {more})" if column in maxima else f"coalesce({column} + {more}, {column}, {more})"
+        both = f"{column}, more_{column}"
+        combined = f"greatest({both})" if column in maxima else f"coalesce({column} + more_{column}, {both})"
         return f"IF({_LAST_BATCH.name} = '{batch_name}', {column}, {combined}) AS {column}"
 
     more = increments.selectExpr(*table.key, *(f"{column} AS more_{column}" for column in changing))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from ledgerspark import Period
+from ledgerspark import Period, schema
 from ledgerspark.marts.balances import NoValidAccountError
 from ledgerspark.plans import calculate, restate
 from ledgerspark.plans.audit import audited, purge_log
@@ -98,6 +98,17 @@ def test_late_postings_are_carried_forward_from_the_day_they_touch(bank):
     assert marts(closed) == marts(complete)
 
 
+def test_a_withdrawn_posting_makes_its_day_stale(bank):
+    warehouse, expected = bank(ft_posting_f=EARLY_POSTINGS), bank(ft_posting_f=EARLY_POSTINGS[:2] + EARLY_POSTINGS[3:])
+    calculate.fill_marts(warehouse, THREE_DAYS)
+    warehouse.replace(schema.POSTINGS, expected.read(schema.POSTINGS))
+    assert rows_of(restate.restate_stale_days(warehouse, THREE_DAYS)) == [(day("2018-01-03"), 2, -115, -115)]
+    assert restate.restate_stale_days(warehouse, THREE_DAYS).isEmpty()
+    assert logged(warehouse) == {TURNOVER.name: 4, BALANCES.name: 4}
+    calculate.fill_marts(expected, THREE_DAYS)
+    assert marts(warehouse) == marts(expected)
+
+
 def test_audit_rows_are_timed_and_purged_by_pattern(bank):
     warehouse = bank()
     with audited(warehouse, "t") as messages:

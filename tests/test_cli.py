@@ -11,7 +11,9 @@ FILES = {
         "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;ACCOUNT_RK;ACCOUNT_NUMBER;CHAR_TYPE;CURRENCY_RK;CURRENCY_CODE\r\n"
         "2018-01-01;2018-01-31;1;30114840000000000001;А;35;840\r\n"
     ),
-    "md_exchange_rate_d": "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE\n2017-12-30;2018-01-31;35;57.5",
+    "md_exchange_rate_d": (
+        "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_RK;REDUCED_COURCE\n2017-12-30;2018-01-31;35;57.5"
+    ),
     "md_ledger_account_s": "CHAPTER;LEDGER_ACCOUNT;START_DATE\nА;30114;2014-01-01\n",
 }
 

@@ -9,7 +9,9 @@ import pytest
 from ledgerspark import Books, Period
 from ledgerspark.operators.running import blockwise_totals, running_totals
 from ledgerspark.operators.skew import BROADCAST_ROWS, LookupJoin
+from ledgerspark.operators.upsert import upsert
 from ledgerspark.runtime import session_settings
+from ledgerspark.schema import Field, Table
 from tests.support import day, rows_of
 
 
@@ -23,7 +25,7 @@ def facts(at_scale):
 def test_a_salted_join_equals_a_plain_one(at_scale, facts, how):
     lookup = at_scale.range(0, 1200, 3).selectExpr("id AS key", "id * 10 AS value")
     planned = LookupJoin.plan(facts, ["key"], lookup)
-    assert planned.is_hot and not planned.broadcast
+    assert planned.salts and not planned.broadcast
     assert rows_of(planned.join(facts, lookup, how).drop(planned.salt)) == rows_of(facts.join(lookup, "key", how))
 
 
@@ -65,4 +67,18 @@ def test_version_spans_say_what_each_day_says(spark, awkward):
     expected = sorted((*key, number) for key, number in in_force.items())
     assert rows_of(accounts.by_day(period, "account_number")) == expected
     spans = rows_of(accounts.spans(period, "account_number"))
-    assert sorted((key, d, number) for key, start, end, number in spans for d in period if start <= d <= end) == expected
+    spelled_out = [(key, d, number) for key, start, end, number in spans for d in period if start <= d <= end]
+    assert sorted(spelled_out) == expected
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10], ids=["merging all rows", "passing untouched rows through"])
+def test_an_upsert_gives_the_same_table_either_way(spark, broadcast_rows):
+    table = Table("ds", "t", (Field("id", "bigint"), Field("a", "bigint"), Field("b", "bigint")), key=("id",))
+    changes = spark.sql(
+        """VALUES (1, 7L, 70L, 70L, 7), (2, 7L, NULL, NULL, 3), (3, 8L, NULL, 80L, 5), (4, 99L, 1L, NULL, 3)
+           AS changes(turn, id, a, b, delivered)"""
+    )
+    with session_settings(spark, {BROADCAST_ROWS: str(broadcast_rows)}):
+        merged = upsert(spark.range(50).selectExpr("id", "id AS a", "id AS b"), changes, table, ["turn"])
+    changed = [(7, None, 70, 2), (8, 8, 80, 1), (99, 1, None, 1)]
+    assert rows_of(merged) == sorted(changed + [(n, n, n, 0) for n in range(50) if n not in (7, 8)])
