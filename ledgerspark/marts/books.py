@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,25 +19,18 @@ from ledgerspark.operators.days import distinct_days
 from ledgerspark.operators.versions import Versions
 from ledgerspark.periods import Days, Period
 from ledgerspark.sources.folder import TableFolder
-
-
-class Tables(Protocol):
-    """Anything that holds tables, such as a ``Warehouse`` or a ``TableFolder``."""
-
-    spark: SparkSession
-
-    def read(self, table: schema.Table) -> DataFrame: ...
+from ledgerspark.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Books:
     """The detail tables as they were when first read, and marts derived from them without storing anything.
 
-    A period opens with the snapshots of the day before it. With ``received_before``, postings that arrived
-    at or after that moment are left out, which shows the books as they stood at a close.
+    With ``received_before``, postings that arrived at or after that moment are left out, which shows the
+    books as they stood at a close.
     """
 
-    tables: Tables
+    tables: TableFolder | Warehouse
     received_before: datetime | None = None
 
     @classmethod
@@ -94,6 +86,11 @@ class Books:
         return daily_turnover(self.postings, self.snapshots, self.rates, days)
 
     def opening(self, period: Period) -> DataFrame:
+        """The balances of the period's eve: the stored mart's if it has that day, else those of the snapshots."""
+        if isinstance(self.tables, Warehouse):
+            stored = self.tables.read_days(schema.BALANCES, [period.eve])
+            if not stored.isEmpty():
+                return stored
         return seed_balances(self.snapshots, self.rates, [period.eve])
 
     def opened_accounts(self, period: Period) -> DataFrame:

@@ -18,10 +18,11 @@ _PRIOR_POSTINGS = 5
 
 # Traits are whole numbers, so that their sums, and with them the scores, do not depend on the row order.
 # ``size`` is in hundredths of the logarithm of the rouble value; ``minute`` is the time of arrival.
+# Null, zero and negative values have no size: they are ``irregular``, and as surprising as they are rare.
 _TRAITS = {
-    "size": "CAST(round(100 * log1p(abs(debet_rub))) AS bigint)",
+    "size": "CAST(100 * log1p(IF(debet_rub > 0, debet_rub, NULL)) AS bigint)",
     "minute": "CAST(60 * hour(received_at) + minute(received_at) AS bigint)",
-    "negative": "CAST(debet_amount < 0 AS bigint)",
+    "irregular": "CAST((debet_rub > 0) IS NOT TRUE AS bigint)",
     "weekend": "CAST(weekday(oper_date) >= 5 AS bigint)",
     "late": "CAST(CAST(received_at AS date) > oper_date AS bigint)",
 }
@@ -54,7 +55,7 @@ def score_postings(books: Books) -> DataFrame:
     return profiled.selectExpr(
         *STAMPED_POSTINGS.columns,
         "debet_rub",
-        f"{_deviation('size', bank)} + {_rarity('negative', bank)} AS amount_score",
+        f"{_deviation('size', bank)} + {_rarity('irregular', bank)} AS amount_score",
         f"{new_payee} AS counterparty_score",
         f"{' + '.join(timing)} AS timing_score",
     ).selectExpr(

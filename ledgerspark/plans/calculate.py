@@ -10,11 +10,11 @@ from ledgerspark.functions.money import rub_total
 from ledgerspark.marts import balances
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.form101 import form101
+from ledgerspark.marts.rounding import round_report
 from ledgerspark.marts.sheet import sheet_from_marts
 from ledgerspark.operators.days import distinct_days
 from ledgerspark.periods import Days, Period
 from ledgerspark.plans.audit import audited
-from ledgerspark.reports.rounding import round_report
 from ledgerspark.runtime import run_together
 from ledgerspark.schema import AUDIT_LOG, BALANCES, REPORT, REPORT_LINE, REPORT_MEASURES, TURNOVER, Table
 from ledgerspark.sources.warehouse import Warehouse

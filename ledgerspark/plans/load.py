@@ -45,8 +45,8 @@ def load_detail_layer(
     Starting again with the same ``run_id`` skips the tables that the run has already finished. The tables
     are independent, so they load side by side unless ``parallel`` is off.
     """
-    finished = _finished_tables(warehouse, _checked(run_id)) if run_id else set()
-    run_id = _checked(run_id)
+    run_id = _usable_run_id(run_id)
+    finished = _finished_tables(warehouse, run_id)
 
     def load(extract: Extract) -> LoadResult:
         with temporary_stages(warehouse.spark):
@@ -81,7 +81,7 @@ def load_delivery(
     lenient: bool = False,
 ) -> LoadResult:
     """:func:`load_table` with any repeatable way to ``write`` the delivery and count the rows loaded."""
-    name, run_id = extract.table.name, _checked(run_id)
+    name, run_id = extract.table.name, _usable_run_id(run_id)
     with audited(warehouse, name) as messages, temporary_stages(warehouse.spark):
         delivery = _with_retries(f"Checking {name}", lambda: Delivery.check(lines, extract, lenient))
 
@@ -109,12 +109,12 @@ def store(warehouse: Warehouse, delivery: Delivery) -> int:
     table = delivery.extract.table
     warehouse.recover(table)
     if not table.key:
-        return warehouse.replace(table, delivery.rows())
+        return warehouse.replace(table, delivery.rows(), tally="1")
     if not table.partition_by:
-        return warehouse.replace(table, delivery.merged_into(warehouse.read(table)), "changes_applied")
+        return warehouse.replace(table, delivery.merged_into(warehouse.read(table)), tally="changes_applied")
     days = distinct_days(delivery.usable, table.partition_by)
     merged = delivery.merged_into(warehouse.read_days(table, days))
-    return warehouse.replace_partitions(table, merged, days, "changes_applied")
+    return warehouse.replace_partitions(table, merged, days, tally="changes_applied")
 
 
 def summarize(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFrame:
@@ -142,7 +142,7 @@ def _with_retries(what: str, step: Callable[[], T]) -> T:
     return step()
 
 
-def _checked(run_id: str | None) -> str:
+def _usable_run_id(run_id: str | None) -> str:
     """The given run id, which must be fit for a folder name, or a new one."""
     if run_id is None:
         return uuid.uuid4().hex

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerspark.functions import exprs
 from ledgerspark.functions.dates import on_days
 from ledgerspark.functions.money import rub, rub_total
+from ledgerspark.marts.balances import seed_balances
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.turnover import TURNOVER_AMOUNTS, posting_legs
 from ledgerspark.operators.days import distinct_days
@@ -102,7 +103,11 @@ def restate_late_postings(warehouse: Warehouse, period: Period, cut_off: datetim
 
 
 def restate_rate_corrections(warehouse: Warehouse, rate_lines: DataFrame, month: Period) -> DataFrame:
-    """Load corrected rates and reprice a month that opens from snapshots; return the effect per account."""
+    """Load corrected rates and reprice a month in the marts; return the effect on each account's roubles.
+
+    An opening that was seeded from snapshots is repriced too. One that closed an earlier month is left as it is.
+    """
+    opens_from_snapshots = first_incomplete_day(warehouse, Period.day(month.eve)) is not None
     before = materialize(
         Books(warehouse)
         .sheet(month)
@@ -110,11 +115,13 @@ def restate_rate_corrections(warehouse: Warehouse, rate_lines: DataFrame, month:
         .selectExpr("account_rk", *(f"{figure} AS old_{figure}" for figure in _RATE_EFFECTS.values()))
     )
     load_table(warehouse, RATE_EXTRACT, rate_lines)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace_partitions(BALANCES, Books(warehouse).opening(month), [month.eve]),
-        lambda: fill_turnover(warehouse, month),
-    )
+
+    def reprice_opening() -> None:
+        if opens_from_snapshots:
+            books, eve = Books(warehouse), [month.eve]
+            warehouse.replace_partitions(BALANCES, seed_balances(books.snapshots, books.rates, eve), eve)
+
+    run_together(warehouse.spark, reprice_opening, lambda: fill_turnover(warehouse, month))
     fill_balances(warehouse, month)
     deltas = (
         f"{rub(f'coalesce({figure}, 0) - coalesce(old_{figure}, 0)')} AS {name}"

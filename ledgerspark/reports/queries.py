@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.defaults import CUT_OFF, MONTH, QUARTER
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.form101 import literal_form101
+from ledgerspark.marts.rounding import round_report
 from ledgerspark.periods import Period
 from ledgerspark.reports import accounts, balances, postings, trial_balance
-from ledgerspark.reports.rounding import round_report
 
 
 def accounts_as_of(spark: SparkSession, folder: str, day: date = MONTH.last) -> DataFrame:

@@ -28,6 +28,11 @@ class Files:
         """How many files and folders match a glob pattern."""
         return len(self._system.globStatus(self._path(pattern)) or ())
 
+    def any_data_file(self, folder: str) -> str | None:
+        """One of the folder's files other than markers and hidden ones."""
+        entries = self._system.globStatus(self._path(f"{folder}/[^_.]*"))
+        return entries[0].getPath().toString() if entries else None
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -13,7 +13,7 @@ import threading
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgerspark.functions import exprs, text_literal
 from ledgerspark.functions.dates import on_days
@@ -25,26 +25,23 @@ from ledgerspark.sources.folder import TableFolder
 from ledgerspark.staging import scratch_folder
 
 _WHOLE_COLUMN, _WHOLE_VALUE = "part", "all"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SPARK_STAGING = ".spark-staging-*"
 _FILL_STARTED, _FILL_DONE = "_FILL_STARTED", "_FILL_DONE"
 _SMALL_INPUT_BYTES, _SMALL_INPUT_TASKS = 16 * 2**20, 8
 
 
 class Warehouse:
-    """Tables stored as ``<root>/<layer>/<table name>``. Writes bind by name; a missing column is null.
+    """Tables stored as ``<root>/<layer>/<table name>``.
 
     With a ``base``, detail tables are read from there until they are first written here, so trying a job
     on a large ledger copies only what it changes. With a ``catalog_prefix`` (which may be empty), written
     tables are also kept registered for SQL as ``<prefix><layer>.<table name>``.
+
+    Writes bind columns by name and store a missing one as null. Given a ``tally``, a write returns the sum
+    of that SQL expression over its rows without a second pass; ``"1"`` counts them.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        base: TableFolder | None = None,
-        catalog_prefix: str | None = None,
+        self, spark: SparkSession, root: str, base: TableFolder | None = None, catalog_prefix: str | None = None
     ) -> None:
         self.spark = spark
         self.base = base
@@ -64,10 +61,9 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table is stored here. One whose first fill was cut off counts as absent."""
-        folder = self.location(table)
-        if self._files.exists(f"{folder}/{_FILL_DONE}"):
-            return True
-        return self._files.exists(self._data(table)) and not self._files.exists(f"{folder}/{_FILL_STARTED}")
+        if self._is_marked(table, _FILL_STARTED):
+            return self._is_marked(table, _FILL_DONE)
+        return self._files.exists(self._data(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it is absent. Read it again after writing to it."""
@@ -80,7 +76,7 @@ class Warehouse:
         if not self.exists(table):
             return self.read(table).where(on_days(table.partition_by, days))
         pattern = self._partition_pattern(table, days)
-        return self._scan(table, pattern) if days and self._files.count(pattern) else self._empty(table)
+        return self._scan(table, pattern) if self._files.count(pattern) else self._empty(table)
 
     def create(self, table: Table) -> None:
         """Create the table unless it exists."""
@@ -89,41 +85,36 @@ class Warehouse:
         self._files.make_folder(self._data(table))
         self.register(table)
 
-    def fill(self, table: Table, rows: DataFrame, tally: str = "1") -> int:
+    def fill(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
         """Give an absent or empty table its first rows: all of them or, after a stop, none."""
         self._files.touch(f"{self.location(table)}/{_FILL_STARTED}")
-        written = self._overwrite(table, rows, ["*"], tally)
+        total = self._overwrite(table, rows, ["*"], tally)
         self._files.make_folder(self._data(table))
         self._files.touch(f"{self.location(table)}/{_FILL_DONE}")
-        return written
+        return total
 
-    def replace(self, table: Table, rows: DataFrame, tally: str = "1") -> int:
-        """Replace all rows. Returns the sum of ``tally`` over the new ones, by default their number."""
-        if not self.exists(table):
-            return self.fill(table, rows, tally)
-        return self._overwrite(table, rows, ["*"], tally)
+    def replace(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
+        """Replace all rows."""
+        return self._overwrite(table, rows, ["*"], tally) if self.exists(table) else self.fill(table, rows, tally)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, values: Collection[date | str], tally: str = "1"
-    ) -> int:
+        self, table: Table, rows: DataFrame, values: Collection[date | str], tally: str | None = None
+    ) -> int | None:
         """Replace the partitions with these values, clearing those that ``rows`` has nothing for."""
         if self._awaits_fill(table):
             others = self.read(table).where(f"NOT ({on_days(table.partition_by, values)})")
-            counted = rows.selectExpr(*table.columns, f"{tally} AS _tally")
-            return self.fill(table, counted.unionByName(others, allowMissingColumns=True), "_tally")
+            return self._fill_beside(others, table, rows, tally)
         return self._overwrite(table, rows, values, tally)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows and return their number."""
+    def append(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
+        """Add rows, creating the table if it is absent."""
         # Appends to one folder share Spark's temporary directory, so they must take turns.
         with self._append_lock:
-            if not self.exists(table):
-                counted = rows.selectExpr("*", "1 AS _tally")
-                return self.fill(table, counted.unionByName(self.read(table), True), "_tally")
-            writer, seen = self._writer(table, rows, "1")
-            writer.mode("append").parquet(self.location(table))
-        self.register(table)
-        return seen.get["tally"]
+            if self._awaits_fill(table):
+                return self._fill_beside(self.read(table), table, rows, tally)
+            total = self._write(table, rows, "append", tally)
+        self.create(table)
+        return total
 
     def recover(self, table: Table) -> None:
         """Repair a swap that was killed halfway. Call it before reading a table in order to rewrite it.
@@ -132,7 +123,7 @@ class Warehouse:
         in between, the new partition is complete but still in Spark's staging folder.
         """
         folder = self.location(table)
-        for staging in self._files.names(f"{folder}/{_SPARK_STAGING}"):
+        for staging in self._files.names(f"{folder}/.spark-staging-*"):
             if self._files.exists(f"{folder}/{staging}/_SUCCESS"):
                 for partition in self._files.names(f"{folder}/{staging}/*=*"):
                     if not self._files.exists(f"{folder}/{partition}"):
@@ -145,14 +136,11 @@ class Warehouse:
         """Show the table's current files in the session catalog, if this warehouse uses the catalog."""
         if self.catalog_prefix is None:
             return
-        name = self.catalog_name(table)
+        name, layer_folder = self.catalog_name(table), text_literal(f"{self.root}/{table.layer}")
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         self._files.make_folder(self._data(table))
         with self._catalog_lock:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.catalog_prefix}{table.layer} "
-                f"LOCATION {text_literal(f'{self.root}/{table.layer}')}"
-            )
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_prefix}{table.layer} LOCATION {layer_folder}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {partitioning} "
                 f"LOCATION {text_literal(self._data(table))}"
@@ -160,21 +148,19 @@ class Warehouse:
             self.spark.sql(f"REPAIR TABLE {name}" if table.partition_by else f"REFRESH TABLE {name}")
 
     def _inherits(self, table: Table) -> bool:
-        return self.base is not None and any(table.name == detail.name for detail in DETAIL_TABLES)
+        return self.base is not None and any(table.qualified_name == t.qualified_name for t in DETAIL_TABLES)
+
+    def _is_marked(self, table: Table, marker: str) -> bool:
+        return self._files.exists(f"{self.location(table)}/{marker}")
 
     def _awaits_fill(self, table: Table) -> bool:
-        if self.exists(table):
-            return False
-        return self._inherits(table) or self._files.exists(f"{self.location(table)}/{_FILL_STARTED}")
+        return (self._inherits(table) or self._is_marked(table, _FILL_STARTED)) and not self.exists(table)
 
     def _data(self, table: Table) -> str:
-        return self.location(table) if table.partition_by else self._partition(table, _WHOLE_VALUE)
-
-    def _partition(self, table: Table, value: str) -> str:
-        return f"{self.location(table)}/{table.partition_by or _WHOLE_COLUMN}={value}"
+        return self.location(table) + ("" if table.partition_by else f"/{_WHOLE_COLUMN}={_WHOLE_VALUE}")
 
     def _partition_pattern(self, table: Table, values: Collection[date | str]) -> str:
-        return self._partition(table, "{" + ",".join(map(str, values)) + "}")
+        return f"{self.location(table)}/{table.partition_by or _WHOLE_COLUMN}={{{','.join(map(str, values))}}}"
 
     def _scan(self, table: Table, path: str) -> DataFrame:
         reader = self.spark.read.schema(table.ddl).option("basePath", self._data(table))
@@ -184,36 +170,42 @@ class Warehouse:
         nulls = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _writer(self, table: Table, rows: DataFrame, tally: str) -> tuple[DataFrameWriter, Observation]:
-        partition = table.partition_by or _WHOLE_COLUMN
+    def _fill_beside(self, kept: DataFrame, table: Table, rows: DataFrame, tally: str | None) -> int | None:
+        """The first write to an inherited table, which has to bring the ``kept`` rows along uncounted."""
+        counted = rows.selectExpr("*", f"{tally or 0} AS _counted")
+        return self.fill(table, counted.unionByName(kept, allowMissingColumns=True), tally and "_counted")
+
+    def _overwrite(
+        self, table: Table, rows: DataFrame, values: Collection[date | str], tally: str | None
+    ) -> int | None:
+        folder = self.location(table)
+        stored = [f"{folder}/{name}" for name in self._files.names(self._partition_pattern(table, values))]
+        old_files = {partition: self._files.any_data_file(partition) for partition in stored}
+        total = self._write(table, rows, "overwrite", tally)
+        # Spark swaps only the partitions that it has rows for. One that kept an old file still has to be emptied.
+        for partition, old_file in old_files.items():
+            if old_file and self._files.exists(old_file):
+                self._empty(table).drop(table.partition_by or _WHOLE_COLUMN).write.parquet(partition, "overwrite")
+        self.register(table)
+        return total
+
+    def _write(self, table: Table, rows: DataFrame, mode: str, tally: str | None) -> int | None:
         given = set(rows.columns)
-        typed = [
-            f"CAST({field.name if field.name in given else 'NULL'} AS {field.type}) AS {field.name}"
-            for field in table.fields
-        ]
-        if table.partition_by:
-            rows = _clustered(rows.selectExpr(*typed, f"{tally} AS _tally"), partition)
+        rows = rows.selectExpr(
+            *(f"CAST({f.name if f.name in given else 'NULL'} AS {f.type}) AS {f.name}" for f in table.fields),
+            f"{tally or 0} AS _tally",
+        )
+        if partition := table.partition_by:
+            rows = _clustered(rows, partition)
         else:
-            rows = rows.selectExpr(*typed, f"{tally} AS _tally", f"'{_WHOLE_VALUE}' AS {partition}")
-        # Observed in the writing stage, where Spark counts a retried task only once.
+            partition, rows = _WHOLE_COLUMN, rows.selectExpr("*", f"'{_WHOLE_VALUE}' AS {_WHOLE_COLUMN}")
         seen = Observation()
-        measures = exprs(
-            "coalesce(sum(_tally), 0) AS tally",
-            f"collect_set(coalesce(CAST({partition} AS string), '{_NULL_PARTITION}')) AS partitions",
-        )
-        rows = rows.observe(seen, *measures).drop("_tally").sortWithinPartitions(partition, *table.sort_by)
-        return rows.write.partitionBy(partition), seen
-
-    def _overwrite(self, table: Table, rows: DataFrame, values: Collection[date | str], tally: str) -> int:
-        stored = self._files.names(self._partition_pattern(table, values)) if values else []
-        writer, seen = self._writer(table, rows, tally)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location(table))
-        written = seen.get
-        for value in {name.split("=", 1)[1] for name in stored} - set(written["partitions"]):
-            nothing = self._empty(table).drop(table.partition_by or _WHOLE_COLUMN)
-            nothing.write.mode("overwrite").parquet(self._partition(table, value))
-        self.register(table)
-        return written["tally"]
+        if tally:
+            # Observed in the writing stage, where Spark counts a retried task only once.
+            rows = rows.observe(seen, *exprs("coalesce(sum(_tally), 0) AS total"))
+        writer = rows.drop("_tally").sortWithinPartitions(partition, *table.sort_by).write.partitionBy(partition)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location(table), mode)
+        return seen.get["total"] if tally else None
 
 
 def _clustered(rows: DataFrame, partition: str) -> DataFrame:

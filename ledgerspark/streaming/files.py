@@ -63,4 +63,4 @@ def _append_new_postings(warehouse: Warehouse, delivery: Delivery) -> int:
         .agg(*exprs("max(is_stored) AS is_stored"))
         .where("NOT is_stored")
     )
-    return warehouse.append(STAMPED_POSTINGS, unseen.selectExpr("*", "localtimestamp() AS received_at"))
+    return warehouse.append(STAMPED_POSTINGS, unseen.selectExpr("*", "localtimestamp() AS received_at"), tally="1")

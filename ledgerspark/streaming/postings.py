@@ -45,7 +45,7 @@ def follow_turnover(
 def follow_balances(
     warehouse: Warehouse, postings: DataFrame, first_day: date, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each account's live balance: the snapshots of the eve of ``first_day``, plus all postings since."""
+    """Keep each account's live balance: that of the eve of ``first_day``, plus all postings since."""
     accounts = materialize(_priced_accounts(Books(warehouse), Period.day(first_day)).where("sign IS NOT NULL"))
     if _is_new(warehouse, checkpoint):
         opening = ("coalesce(opening, 0) AS balance_out", "coalesce(opening_rub, 0) AS balance_out_rub")

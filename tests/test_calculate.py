@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from ledgerspark import Period, schema
+from ledgerspark import Books, Period, schema
 from ledgerspark.marts.balances import NoValidAccountError
 from ledgerspark.plans import calculate, restate
 from ledgerspark.plans.audit import audited, purge_log
@@ -14,6 +14,7 @@ from tests.support import data_files, day, failing_midway, logged, rows_of
 
 EARLY_POSTINGS = [(f"2018-01-0{1 + n % 3}", *posting[1:]) for n, posting in enumerate(POSTINGS)]
 THREE_DAYS = Period(day("2018-01-01"), day("2018-01-03"))
+FEBRUARY = Period.month_of(day("2018-02-01"))
 
 
 def marts(warehouse):
@@ -53,6 +54,19 @@ def test_months_of_the_report_chain_and_are_replaced_singly(bank):
         (day("2018-02-01"), 825, 832, 8),
     ]
     assert january and data_files(warehouse, REPORT, "2018-01-01") == january
+    assert rows_of(Books(warehouse).form101(FEBRUARY)) == rows_of(calculate.stored_report(warehouse, FEBRUARY))
+
+
+def test_repricing_a_later_month_leaves_its_computed_opening_alone(spark, bank):
+    warehouse = bank(ft_posting_f=[("2018-02-05", 1, 3, 120, 2)], ft_balance_f=[("2018-01-30", 3, 35, 10)])
+    calculate.fill_marts(warehouse, Period.day(FEBRUARY.eve))
+    opening = data_files(warehouse, BALANCES, "2018-01-31")
+    rate_lines = spark.sql(
+        """VALUES (1, 'rates.csv', 'currency_rk;data_actual_date;data_actual_end_date;reduced_cource'),
+                  (2, 'rates.csv', '35;2018-01-31;2018-02-28;60') AS lines(line_id, file_name, line_text)"""
+    )
+    assert rows_of(restate.restate_rate_corrections(warehouse, rate_lines, FEBRUARY)) == [(3, 0, 118, 0, 118)]
+    assert opening and data_files(warehouse, BALANCES, "2018-01-31") == opening
 
 
 def test_a_backfill_resumes_at_the_first_incomplete_day(bank, monkeypatch):

@@ -120,11 +120,11 @@ def test_currencies_are_read_as_windows_1252(bank, inbox):
 def break_posting_writes(monkeypatch, warehouse, times):
     attempts, replace = [], warehouse.replace
 
-    def flaky(table, rows, *more):
+    def flaky(table, rows, **options):
         if table == schema.POSTINGS:
             attempts.append(table)
             rows = failing_midway(rows) if len(attempts) <= times else rows
-        return replace(table, rows, *more)
+        return replace(table, rows, **options)
 
     monkeypatch.setattr(warehouse, "replace", flaky)
     return attempts

@@ -5,8 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerspark.marts.rounding import choose_round_ups
 from ledgerspark.reports.queries import form101_rounded
-from ledgerspark.reports.rounding import choose_round_ups
 from ledgerspark.schema import REPORT, REPORT_CLASSES, REPORT_SECTIONS
 
 

@@ -18,8 +18,8 @@ from tests.support import assert_matches_sql, day, rows_of
 def stop_after_next_write(monkeypatch, warehouse, method, table):
     write = getattr(warehouse, method)
 
-    def write_and_stop(target, *arguments):
-        written = write(target, *arguments)
+    def write_and_stop(target, *arguments, **options):
+        written = write(target, *arguments, **options)
         if target.name == table.name:
             raise OSError("power cut")
         return written

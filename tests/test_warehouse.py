@@ -18,13 +18,13 @@ def warehouse(spark, tmp_path):
 
 @pytest.mark.parametrize("table", [schema.SNAPSHOTS, UNPARTITIONED], ids=["partitioned", "unpartitioned"])
 def test_replacing_a_table_is_all_or_nothing(spark, warehouse, table):
-    assert warehouse.replace(table, frame(spark, table, TWO_DAYS)) == 2
+    assert warehouse.replace(table, frame(spark, table, TWO_DAYS), tally="1") == 2
     with pytest.raises(Exception, match="disk full"):
         warehouse.replace(table, failing_midway(frame(spark, table, [("2018-01-01", 9)])))
     assert rows_of(warehouse.read(table), "balance_out") == [(1,), (2,)]
     warehouse.replace(table, warehouse.read(table).where("balance_out = 2"))
     assert rows_of(warehouse.read(table)) == [(day("2018-01-02"), 1, 34, 2)]
-    assert warehouse.replace(table, warehouse.read(table).where("balance_out = 3")) == 0
+    assert warehouse.replace(table, warehouse.read(table).where("balance_out = 3"), tally="1") == 0
     assert warehouse.read(table).isEmpty()
 
 
@@ -34,6 +34,9 @@ def test_replacing_a_day_with_nothing_clears_only_that_day(spark, warehouse):
     other_day = data_files(warehouse, table, "2018-01-02")
     warehouse.replace_partitions(table, frame(spark, table, []), [day("2018-01-01"), day("2018-01-05")])
     assert rows_of(warehouse.read(table), "on_date") == [(day("2018-01-02"),)]
+    warehouse.replace_partitions(table, frame(spark, table, TWO_DAYS[:1]), [day("2018-01-01")])
+    warehouse.replace_partitions(table, frame(spark, table, []), [])
+    assert warehouse.read(table).count() == 2
     assert other_day and data_files(warehouse, table, "2018-01-02") == other_day
 
 
@@ -76,7 +79,7 @@ def test_only_stages_made_inside_a_block_are_removed_with_it(spark):
 
 def test_appends_from_several_threads_all_arrive(spark, warehouse):
     rows = frame(spark, UNPARTITIONED, TWO_DAYS)
-    assert run_together(spark, *[lambda: warehouse.append(UNPARTITIONED, rows)] * 4) == [2] * 4
+    assert run_together(spark, *[lambda: warehouse.append(UNPARTITIONED, rows, tally="1")] * 4) == [2] * 4
     assert warehouse.read(UNPARTITIONED).count() == 8
 
 
