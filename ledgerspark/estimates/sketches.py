@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.functions.accounts import ledger_prefix
 from ledgerspark.functions.dates import date_literal, day_array, month_start
 from ledgerspark.functions.money import AMOUNT
 from ledgerspark.marts.books import Books
@@ -67,14 +66,11 @@ def amount_quantiles(books: Books) -> DataFrame:
     Amounts are sketched as whole hundredths, so every estimate is an amount that really occurs.
     """
     group = ["ledger_account", "currency_code"]
-    classes = books.accounts.latest("account_number", "currency_code").selectExpr(
-        "account_rk", f"{ledger_prefix()} AS ledger_account", "currency_code"
-    )
     debits = books.postings.where("debet_amount IS NOT NULL").selectExpr(
         "debet_account_rk AS account_rk", "CAST(debet_amount * 100 AS bigint) AS hundredths"
     )
     sketches = _sketch(
-        join_lookup(debits, classes, ["account_rk"], "inner"),
+        join_lookup(debits, books.accounts.latest(*group), ["account_rk"], "inner"),
         group,
         build=f"kll_sketch_agg_bigint(hundredths, {_KLL_SIZE})",
         merge=f"kll_merge_agg_bigint(sketch, {_KLL_SIZE})",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ledgerspark.functions import exprs
 from ledgerspark.functions.money import rub_total
 from ledgerspark.marts.books import Books
-from ledgerspark.operators.skew import LookupJoin, join_lookup, shuffle_partitions
+from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup, shuffle_partitions
 from ledgerspark.runtime import cached
 from ledgerspark.staging import materialize
 
@@ -35,7 +35,7 @@ def page_rank(flows: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .agg(*exprs("sum(weight) AS outflow"))
     )
     edges = _transitions(flows, accounts)
-    by_source = LookupJoin.plan(edges, ["source"], accounts)
+    by_source = LookupJoin.plan(edges, ["source"], fits_broadcast(accounts))
     if not by_source.broadcast:
         edges = by_source.salted(edges).repartition(shuffle_partitions(edges), *by_source.join_keys)
         edges = edges.sortWithinPartitions(*by_source.join_keys)
@@ -64,7 +64,7 @@ def _transitions(flows: DataFrame, accounts: DataFrame) -> DataFrame:
     targets = accounts.selectExpr("account_rk AS target", f"IF(outflow IS NULL, {lump}, account_rk) AS node")
     paying = join_lookup(flows.where("weight IS NOT NULL"), sources, ["source"], "inner")
     return (
-        LookupJoin.plan(flows, ["target"], targets)
+        LookupJoin.plan(flows, ["target"], fits_broadcast(targets))
         .join(paying, targets, "inner")
         .selectExpr("source", "target", "node", "weight / outflow AS share", "0D AS restart")
         .union(targets.selectExpr(lump, "target", "node", even_share, even_share))

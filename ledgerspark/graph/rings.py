@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.operators.skew import LookupJoin, join_lookup
+from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup
 from ledgerspark.staging import materialize
 
 
@@ -26,10 +26,10 @@ def circular_flows(postings: DataFrame) -> DataFrame:
         .agg(*exprs("count(1) AS degree", "min(pays) != max(pays) AS is_relay"))
         .where("is_relay")
     )
-    ranked = edges
+    ranked, relays_fit = edges, fits_broadcast(relays)
     for end in ("payer", "payee"):
         degrees = relays.selectExpr("oper_date", f"account_rk AS {end}", f"degree AS {end}_degree")
-        ranked = LookupJoin.plan(edges, ["oper_date", end], degrees).join(ranked, degrees, "inner")
+        ranked = LookupJoin.plan(edges, ["oper_date", end], relays_fit).join(ranked, degrees, "inner")
     ranked = materialize(
         ranked.selectExpr(*edges.columns, "(payer_degree, payer) < (payee_degree, payee) AS uphill")
     )

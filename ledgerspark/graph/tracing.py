@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
 from ledgerspark.functions.dates import date_literal, on_days
-from ledgerspark.operators.skew import LookupJoin
+from ledgerspark.operators.skew import LookupJoin, fits_broadcast
 from ledgerspark.periods import Period
 from ledgerspark.staging import materialize, materialize_counting
 
@@ -30,7 +30,7 @@ def trace_funds(postings: DataFrame, sources: DataFrame, period: Period) -> Data
         if not improved:
             break
         frontier = reached.where("improved").select("account_rk", "first_reached")
-        onward = LookupJoin.plan(transfers, ["account_rk"], frontier).join(
+        onward = LookupJoin.plan(transfers, ["account_rk"], fits_broadcast(frontier)).join(
             transfers, frontier, "left_semi", where="oper_date > first_reached"
         )
         reached, improved = materialize_counting(

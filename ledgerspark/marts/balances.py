@@ -14,6 +14,7 @@ from ledgerspark.functions.dates import date_literal, on_days
 from ledgerspark.functions.money import native, rub, to_rub
 from ledgerspark.marts.rates import daily_rates, quoted_currencies
 from ledgerspark.marts.turnover import TURNOVER_AMOUNTS
+from ledgerspark.operators.skew import join_lookup
 from ledgerspark.operators.versions import Versions
 from ledgerspark.periods import Days, Period
 
@@ -30,8 +31,8 @@ def seed_balances(snapshots: DataFrame, rates: DataFrame, days: Days) -> DataFra
     """
     return (
         snapshots.where(on_days("on_date", days))
-        .join(daily_rates(rates, days), ["currency_rk", "on_date"], "left")
-        .join(quoted_currencies(rates), "currency_rk", "left")
+        .transform(join_lookup, daily_rates(rates, days), ["currency_rk", "on_date"])
+        .transform(join_lookup, quoted_currencies(rates), ["currency_rk"])
         .where("day_is_quoted OR currency_is_quoted IS NULL")
         .selectExpr(
             "on_date",

@@ -9,6 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark import schema
+from ledgerspark.functions import exprs
+from ledgerspark.functions.accounts import ledger_prefix
 from ledgerspark.functions.money import to_rub
 from ledgerspark.marts.balances import account_sides, balance_spans, movements, opened_accounts, seed_balances
 from ledgerspark.marts.form101 import form101
@@ -65,7 +67,9 @@ class Books:
 
     @cached_property
     def accounts(self) -> Versions:
-        return Versions(self.tables.read(schema.ACCOUNTS), "account_rk")
+        """The account versions, each with the ``ledger_account`` that its number names."""
+        rows = self.tables.read(schema.ACCOUNTS).selectExpr("*", f"{ledger_prefix()} AS ledger_account")
+        return Versions(rows, "account_rk")
 
     @cached_property
     def currencies(self) -> Versions:
@@ -73,13 +77,15 @@ class Books:
 
     @cached_property
     def chart(self) -> Versions:
-        return Versions(self.tables.read(schema.CHART), "ledger_account", "start_date", "end_date")
+        """The chart's versions, with ``ledger_account`` as text so that it matches the accounts'."""
+        rows = self.tables.read(schema.CHART).withColumn("ledger_account", *exprs("CAST(ledger_account AS string)"))
+        return Versions(rows, "ledger_account", "start_date", "end_date")
 
     def priced_debits(self) -> DataFrame:
-        """All postings with ``debet_rub``, the rouble value of their debit leg."""
+        """All postings with the currency, rate and rouble value (``debet_rub``) of their debit leg."""
         currencies, rates = account_currencies(self.snapshots), daily_rates(self.rates, self.posting_days)
         return with_leg_details(self.postings, currencies, rates, legs=["debet"]).selectExpr(
-            *self.postings.columns, f"{to_rub('debet_amount', 'debet_rate')} AS debet_rub"
+            "*", f"{to_rub('debet_amount', 'debet_rate')} AS debet_rub"
         )
 
     def turnover(self, days: Days) -> DataFrame:

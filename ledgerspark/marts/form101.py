@@ -7,44 +7,36 @@ accounts, whatever their currencies, and ``_total`` the rouble values of every a
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.functions.accounts import is_rouble, ledger_prefix
+from ledgerspark.functions.accounts import is_rouble
 from ledgerspark.functions.dates import date_literal, month_start
 from ledgerspark.functions.money import native, rub, rub_total
-from ledgerspark.marts.sheet import SHEET_FIGURES
+from ledgerspark.marts.sheet import SHEET_FIGURES, join_account_months
 from ledgerspark.operators.versions import Versions
 from ledgerspark.periods import Period
 from ledgerspark.schema import REPORT, REPORT_LINE, REPORT_MEASURES, REPORT_SECTIONS
 from ledgerspark.staging import materialize
 
-_LINE_OF_ACCOUNT = (
-    f"{ledger_prefix()} AS ledger_account",
-    "char_type AS characteristic",
-    f"{is_rouble()} AS is_rouble",
-)
+_LINE_OF_ACCOUNT = ("ledger_account", "char_type AS characteristic", f"{is_rouble()} AS is_rouble")
 
 
 def report_accounts(accounts: Versions, period: Period) -> DataFrame:
     """Per month, the line that each account is reported on, by the one version known at the month's end."""
     month_ends = [month.last for month in period.months()]
-    return accounts.known_by(month_ends, "account_number", "char_type", "currency_code").selectExpr(
+    return accounts.known_by(month_ends, "ledger_account", "char_type", "currency_code").selectExpr(
         f"{month_start('on_date')} AS from_date", "account_rk", *_LINE_OF_ACCOUNT
     )
 
 
 def report_chart(chart: Versions, period: Period, *columns: str) -> DataFrame:
-    """Per month, every ledger account (as text) with ``columns`` of its version known at the month's end."""
+    """Per month, every ledger account with ``columns`` of its version known at the month's end."""
     return chart.known_by([month.last for month in period.months()], *columns).selectExpr(
-        f"{month_start('on_date')} AS from_date",
-        "on_date AS to_date",
-        "CAST(ledger_account AS string) AS ledger_account",
-        *columns,
+        f"{month_start('on_date')} AS from_date", "on_date AS to_date", "ledger_account", *columns
     )
 
 
 def in_chart(lines: DataFrame, chart: Versions) -> DataFrame:
     """Keep the rows whose ``ledger_account`` the chart knows in any version."""
-    charted = chart.rows.selectExpr("CAST(ledger_account AS string) AS ledger_account")
-    return lines.join(charted, "ledger_account", "left_semi")
+    return lines.join(chart.rows, "ledger_account", "left_semi")
 
 
 def section_sums(*sections: str) -> list[str]:
@@ -68,8 +60,7 @@ def section_sums(*sections: str) -> list[str]:
 
 def form101(chart: Versions, accounts: Versions, sheet: DataFrame, period: Period) -> DataFrame:
     """The report for each month of the period. Accounts outside the chart are left out."""
-    placed = report_accounts(accounts, period).join(sheet, ["account_rk", "from_date"], "left")
-    return roll_up(chart, placed, period)
+    return roll_up(chart, join_account_months(report_accounts(accounts, period), sheet), period)
 
 
 def roll_up(chart: Versions, placed: DataFrame, period: Period) -> DataFrame:
@@ -98,7 +89,7 @@ def literal_form101(
         f"{date_literal(month.first)} AS from_date",
         f"{date_literal(month.last)} AS to_date",
         "chapter",
-        "CAST(ledger_account AS string) AS ledger_account",
+        "ledger_account",
     )
     pairs = materialize(_on_chart(chart_versions, lines, ["ledger_account"], "is_opened"))
 

@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.operators.skew import LookupJoin
+from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup
 from ledgerspark.operators.versions import Versions
 from ledgerspark.periods import Days
 
 
 def daily_rates(rates: DataFrame, days: Days) -> DataFrame:
-    """The ``rate`` per currency and ``on_date`` for which a rate row is valid; the value itself may be null.
-
-    With at most a row per currency and day this is small, and Spark broadcasts it without being told to.
-    """
+    """The ``rate`` per currency and ``on_date`` for which a rate row is valid; the value itself may be null."""
     return (
         Versions(rates, "currency_rk")
         .by_day(days, "reduced_cource")
@@ -38,9 +35,8 @@ def account_currencies(snapshots: DataFrame) -> DataFrame:
 
 def with_day_rate(account_days: DataFrame, snapshots: DataFrame, rates: DataFrame, days: Days) -> DataFrame:
     """Add ``currency_rk`` and ``rate`` to rows that are already reduced to one per account and day."""
-    return account_days.join(account_currencies(snapshots), "account_rk", "left").join(
-        daily_rates(rates, days), ["currency_rk", "on_date"], "left"
-    )
+    with_currency = account_days.join(account_currencies(snapshots), "account_rk", "left")
+    return join_lookup(with_currency, daily_rates(rates, days), ["currency_rk", "on_date"])
 
 
 def with_leg_details(
@@ -55,20 +51,23 @@ def with_leg_details(
     ``details`` has a row per ``account_rk`` and includes ``currency_rk``, which brings the leg's ``rate``.
     ``spans`` adds the account's attributes that were valid on the posting's day.
     """
-    lookups = [details] if spans is None else [details, spans]
+    lookups_fit = fits_broadcast(details) and (spans is None or fits_broadcast(spans))
     described = postings
     for leg in legs:
-        by_account = LookupJoin.plan(postings, [f"{leg}_account_rk"], *lookups)
+        by_account = LookupJoin.plan(postings, [f"{leg}_account_rk"], lookups_fit)
         described = by_account.join(described, _prefixed(details, leg))
         if spans is not None:
             valid = f"oper_date BETWEEN {leg}_valid_from AND {leg}_valid_to"
             described = by_account.join(described, _prefixed(spans, leg), where=valid)
-        leg_rates = day_rates.selectExpr(
-            f"currency_rk AS {leg}_currency_rk", "on_date AS oper_date", f"rate AS {leg}_rate"
-        )
-        described = described.drop(by_account.salt).join(leg_rates, [f"{leg}_currency_rk", "oper_date"], "left")
+        described = with_leg_rate(described.drop(by_account.salt), day_rates, leg)
     return described
 
 
+def with_leg_rate(postings: DataFrame, day_rates: DataFrame, leg: str) -> DataFrame:
+    """Add ``<leg>_rate`` to postings that have ``<leg>_currency_rk``."""
+    rates = day_rates.selectExpr(f"currency_rk AS {leg}_currency_rk", "on_date AS oper_date", f"rate AS {leg}_rate")
+    return join_lookup(postings, rates, [f"{leg}_currency_rk", "oper_date"])
+
+
 def _prefixed(rows: DataFrame, leg: str) -> DataFrame:
     return rows.toDF(*(f"{leg}_{column}" for column in rows.columns))

@@ -26,6 +26,17 @@ def figure_sums(*figures: str) -> list[str]:
     ]
 
 
+def join_account_months(rows: DataFrame, more: DataFrame) -> DataFrame:
+    """Left-join two tables that have a row per account and month.
+
+    The month is matched as a range, so the account is the only join key. Both sides are already partitioned
+    by account, and an equality on the month would make Spark shuffle them again.
+    """
+    (same,) = exprs("account_rk = _account_rk AND _month BETWEEN from_date AND last_day(from_date)")
+    more = more.withColumnsRenamed({"account_rk": "_account_rk", "from_date": "_month"})
+    return rows.join(more, same, "left").drop("_account_rk", "_month")
+
+
 def sheet_from_marts(turnover: DataFrame, balances: DataFrame, period: Period) -> DataFrame:
     """The sheet for a period of whole months, from its turnover and the balances around each month."""
     months = period.months()
@@ -33,10 +44,12 @@ def sheet_from_marts(turnover: DataFrame, balances: DataFrame, period: Period) -
         "account_rk", "on_date + 1 AS on_date", "balance_out AS balance_in", "balance_out_rub AS balance_in_rub"
     )
     closings = balances.where(on_days("on_date", [month.last for month in months])).drop("currency_rk")
+    # A stored day has one row per account, so there is nothing to sum before the shuffle, and no hot key.
     return (
         turnover.selectExpr("account_rk", "on_date", *TURNOVER_AMOUNTS)
         .unionByName(openings, allowMissingColumns=True)
         .unionByName(closings, allowMissingColumns=True)
+        .repartition("account_rk")
         .groupBy("account_rk", *exprs(f"{month_start('on_date')} AS from_date"))
         .agg(*exprs(*figure_sums(*SHEET_FIGURES)))
     )
@@ -48,11 +61,9 @@ def sheet_from_turnover(opened: DataFrame, turnover: DataFrame, period: Period)
         *exprs(*figure_sums("debet_amount", "credit_amount"), "count(1) AS active_days")
     )
     starts = [month.first for month in period.months()]
-    rows = opened.selectExpr("*", f"explode({day_array(starts)}) AS from_date").join(
-        monthly, ["account_rk", "from_date"], "left"
-    )
     by_month = "OVER (PARTITION BY account_rk ORDER BY from_date)"
 
+    # A single month needs no window.
     def net_debit(suffix: str) -> str:
         net = f"debet_amount{suffix} - credit_amount{suffix}"
         return f"sum({net}) {by_month}" if len(starts) > 1 else net
@@ -62,7 +73,8 @@ def sheet_from_turnover(opened: DataFrame, turnover: DataFrame, period: Period)
         return f"IF(from_date = {date_literal(period.first)}, opening{suffix}, {previous}) AS balance_in{suffix}"
 
     return (
-        rows.selectExpr(
+        join_account_months(opened.selectExpr("*", f"explode({day_array(starts)}) AS from_date"), monthly)
+        .selectExpr(
             "*",
             f"{moved('opening', net_debit(''))} AS balance_out",
             f"{moved_rub('opening_rub', net_debit('_rub'))} AS balance_out_rub",

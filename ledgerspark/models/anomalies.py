@@ -8,8 +8,11 @@ are blended with the bank-wide one, so an account with few postings is judged mo
 from pyspark.sql import DataFrame, Row
 
 from ledgerspark.functions import exprs
+from ledgerspark.functions.money import to_rub
 from ledgerspark.marts.books import Books
-from ledgerspark.operators.skew import LookupJoin
+from ledgerspark.marts.rates import daily_rates, with_leg_rate
+from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup
+from ledgerspark.runtime import run_together
 from ledgerspark.schema import STAMPED_POSTINGS
 from ledgerspark.staging import materialize
 
@@ -27,6 +30,12 @@ _TRAITS = {
     "late": "CAST(CAST(received_at AS date) > oper_date AS bigint)",
 }
 _LEAST_SPREAD = {"size": 25, "minute": 30}
+_MOMENTS = {
+    "postings": "count(1)",
+    **{f"{trait}_n": f"count({trait})" for trait in _TRAITS},
+    **{f"{trait}_sum": f"sum({trait})" for trait in _TRAITS},
+    **{f"{trait}_squares": f"sum({trait} * {trait})" for trait in _LEAST_SPREAD},
+}
 
 
 def score_postings(books: Books) -> DataFrame:
@@ -34,21 +43,23 @@ def score_postings(books: Books) -> DataFrame:
 
     Scores are surprise in nats: one more point means e times less likely for this account.
     """
-    postings = books.priced_debits().selectExpr("*", *(f"{sql} AS {trait}" for trait, sql in _TRAITS.items()))
-    moments = {"postings": "count(1)"}
-    for trait in _TRAITS:
-        moments |= {f"{trait}_n": f"count({trait})", f"{trait}_sum": f"sum({trait})"}
-    moments |= {f"{trait}_squares": f"sum({trait} * {trait})" for trait in _LEAST_SPREAD}
-    summed = exprs(*(f"sum({name}) AS {name}" for name in moments))
-
     pair = ["debet_account_rk", "credit_account_rk"]
-    pairs = materialize(postings.groupBy(*pair).agg(*exprs(*(f"{sql} AS {name}" for name, sql in moments.items()))))
-    bank = pairs.agg(*summed).first()
-    accounts = pairs.groupBy("debet_account_rk").agg(*summed, *exprs("count_if(postings = 1) AS one_off_payees"))
-    one_offs = pairs.where("postings = 1").selectExpr(*pair, "true AS is_one_off")
-
-    profiled = LookupJoin.plan(books.postings, pair, one_offs).join(postings, one_offs)
-    profiled = LookupJoin.plan(books.postings, pair[:1], accounts).join(profiled, accounts)
+    one_offs, profiles = run_together(
+        books.spark,
+        lambda: materialize(books.postings.groupBy(*pair).count().where("count = 1").select(*pair)),
+        lambda: materialize(_profiles(books)),
+    )
+    bank = profiles.agg(*exprs(*(f"sum({name}) AS {name}" for name in _MOMENTS))).first()
+    payees = one_offs.groupBy("debet_account_rk").agg(*exprs("count(1) AS one_off_payees"))
+    accounts = profiles.join(payees, "debet_account_rk", "left")
+
+    flagged = join_lookup(books.postings, one_offs.selectExpr("*", "true AS is_one_off"), pair)
+    by_account = LookupJoin.plan(books.postings, ["debet_account_rk"], fits_broadcast(profiles))
+    profiled = (
+        with_leg_rate(by_account.join(flagged, accounts), daily_rates(books.rates, books.posting_days), "debet")
+        .selectExpr("*", f"{to_rub('debet_amount', 'debet_rate')} AS debet_rub")
+        .transform(_with_traits)
+    )
     # By Good and Turing, the share of payees seen just once is the chance that the next payee is new.
     new_payee = "IF(is_one_off, -log(one_off_payees / (postings + 1D)), 0D)"
     timing = (_deviation("minute", bank), _rarity("weekend", bank), _rarity("late", bank))
@@ -67,6 +78,16 @@ def score_postings(books: Books) -> DataFrame:
     )
 
 
+def _with_traits(priced: DataFrame) -> DataFrame:
+    return priced.selectExpr("*", *(f"{sql} AS {trait}" for trait, sql in _TRAITS.items()))
+
+
+def _profiles(books: Books) -> DataFrame:
+    """The moments of each debited account's traits. Its currency comes along, which saves scoring a join."""
+    moments = exprs(*(f"{sql} AS {name}" for name, sql in _MOMENTS.items()))
+    return _with_traits(books.priced_debits()).groupBy("debet_account_rk", "debet_currency_rk").agg(*moments)
+
+
 def _usual(trait: str, moment: str, own: str, bank: Row) -> str:
     """A moment's mean over the account's other postings, pulled towards the bank's."""
     bank_mean = (bank[f"{trait}_{moment}"] or 0) / (bank[f"{trait}_n"] or 1)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.functions.accounts import ledger_prefix
 from ledgerspark.functions.dates import date_literal, day_array, on_days
 from ledgerspark.functions.money import native_total, rub_total, to_rub
 from ledgerspark.marts.books import Books
@@ -17,16 +16,14 @@ _DAY_KIND = "greatest(weekday(on_date), 4) AS day_kind"
 
 def daily_ledger_debits(books: Books, period: Period) -> DataFrame:
     """Roubles debited (``actual_rub``) per ledger account and day on which one of its accounts was debited."""
-    ledger_accounts = books.accounts.latest("account_number").selectExpr(
-        "account_rk", f"{ledger_prefix()} AS ledger_account"
-    )
     debits = (
         books.postings.where(on_days("oper_date", period))
         .groupBy(*exprs("oper_date AS on_date", "debet_account_rk AS account_rk"))
         .agg(*exprs(f"{native_total('debet_amount')} AS debet_amount"))
+        .join(books.accounts.latest("ledger_account"), "account_rk")
     )
     return (
-        with_day_rate(debits.join(ledger_accounts, "account_rk"), books.snapshots, books.rates, period)
+        with_day_rate(debits, books.snapshots, books.rates, period)
         .groupBy("ledger_account", "on_date")
         .agg(*exprs(f"{rub_total(to_rub('debet_amount'))} AS actual_rub"))
     )

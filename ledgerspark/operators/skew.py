@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key, such as a settlement account, holds much of a table.
 
 Two session settings tune them: ``spark.ledgerspark.broadcastRows`` is the size up to which a lookup is
-broadcast, and ``spark.ledgerspark.hotKeyRows`` the size from which a key is too much for one task.
+broadcast, and ``spark.ledgerspark.hotKeyRows`` the size below which a key is never worth splitting.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from ledgerspark.runtime import planned_bytes
 BROADCAST_ROWS = "spark.ledgerspark.broadcastRows"
 HOT_KEY_ROWS = "spark.ledgerspark.hotKeyRows"
 
-_DEFAULT_ROWS = "1000000"
 _KEY_BYTES = 8
 _SIGHTINGS_OF_A_HOT_KEY = 200
 
@@ -29,39 +28,34 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_ROWS))
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "500000"))
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Check a narrow table's size: from file sizes where those settle it, else by counting its rows."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS, _DEFAULT_ROWS))
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS, "1000000"))
     return planned_bytes(lookup) <= limit * _KEY_BYTES or lookup.count() <= limit
 
 
 def salts_needed(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """SQL for the number of pieces into which a key should be split, or ``None`` if no key is hot.
 
-    Key sizes are estimated from a thin sample. The answer only decides where rows are processed, so a key
-    that is missed, or that shares a hash with a hot one, cannot change a result.
+    A key is hot if it is large and would fill half a shuffle partition or more, which bounds their number.
+    Sizes are estimated from a thin sample. The answer only decides where rows are processed, so a key that is
+    missed, or that shares a hash with a hot one, cannot change a result.
     """
-    threshold, partitions = hot_key_rows(rows), shuffle_partitions(rows)
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / threshold)
+    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_key_rows(rows))
+    most_hot_keys = 2 * shuffle_partitions(rows)
     key_hash = f"xxhash64({', '.join(keys)})"
-    # Any key beyond these is smaller than an average shuffle partition, and so no outlier.
-    hot_keys = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.expr(key_hash))
-        .count()
-        .where(f"count >= {threshold * fraction}")
-        .orderBy(F.desc("count"))
-        .take(partitions)
-    )
+    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction, seed=0)
+    sightings = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(most_hot_keys + 1))
+    threshold = max(hot_key_rows(rows) * fraction, sightings.pop(None, 0) / most_hot_keys)
+
     # Sizes are rounded up to powers of four, which keeps the test to a few set lookups per row.
     by_salts = defaultdict(list)
-    for hashed, sightings in hot_keys:
-        salts = 4 ** math.ceil(1 + math.log(sightings / fraction / threshold, 4))
-        by_salts[min(salts, 4 * partitions)].append(f"{hashed}L")
+    for hashed, seen in sightings.items():
+        if seen >= threshold:
+            by_salts[4 ** math.ceil(1 + math.log(seen / threshold, 4))].append(f"{hashed}L")
     cases = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {salts}" for salts, hashes in by_salts.items()]
     return f"CASE {' '.join(cases)} ELSE 1 END" if cases else None
 
@@ -79,8 +73,9 @@ class LookupJoin:
     salts: str | None = None
 
     @classmethod
-    def plan(cls, facts: DataFrame, keys: Sequence[str], *lookups: DataFrame) -> LookupJoin:
-        if all(fits_broadcast(lookup) for lookup in lookups):
+    def plan(cls, facts: DataFrame, keys: Sequence[str], lookups_fit: bool) -> LookupJoin:
+        """``lookups_fit`` is what :func:`fits_broadcast` says of the lookups that will be joined."""
+        if lookups_fit:
             return cls(tuple(keys), broadcast=True)
         return cls(tuple(keys), salts=salts_needed(facts, keys))
 
@@ -112,5 +107,5 @@ class LookupJoin:
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Plan and apply a :class:`LookupJoin` for a single lookup."""
-    planned = LookupJoin.plan(facts, keys, lookup)
+    planned = LookupJoin.plan(facts, keys, fits_broadcast(lookup))
     return planned.join(facts, lookup, how).drop(planned.salt)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ledgerspark.functions import exprs
 from ledgerspark.functions.dates import date_literal, day_array
@@ -36,7 +36,7 @@ class Versions:
 
     def latest(self, *columns: str) -> DataFrame:
         """Each key's latest-starting version, whatever its dates."""
-        return self.rows.groupBy(self.key).agg(*exprs(*_greatest_by(self.start, columns)))
+        return self.rows.groupBy(self.key).agg(*self._latest_values(columns))
 
     def in_force(self, day: date, *columns: str) -> DataFrame:
         """Each key's version on one day; keys without one are left out."""
@@ -49,15 +49,22 @@ class Versions:
 
     def by_day(self, days: Days, *columns: str) -> DataFrame:
         """The version in force per key and ``on_date``, which turns a range join into an equi-join."""
-        return self.daily(days).groupBy(self.key, "on_date").agg(*exprs(*_greatest_by(self.start, columns)))
+        return self.daily(days).groupBy(self.key, "on_date").agg(*self._latest_values(columns))
 
     def known_by(self, days: Days, *columns: str) -> DataFrame:
         """Per key and ``on_date``, the latest version that had started by then, else the key's earliest."""
-        closeness = f"struct({self.start} <= on_date, -abs(datediff({self.start}, on_date)))"
+        version = f"struct({', '.join(columns)})"
+
+        def choice(day: str) -> str:
+            started = f"IF({self.start} <= {day}, {self.start}, NULL)"
+            return f"{day}, coalesce(max_by({version}, {started}), min_by({version}, {self.start}))"
+
+        choices = ", ".join(choice(date_literal(day)) for day in days)
         return (
-            self.rows.selectExpr("*", f"explode({day_array(days)}) AS on_date")
-            .groupBy(self.key, "on_date")
-            .agg(*exprs(*_greatest_by(closeness, columns)))
+            self.rows.groupBy(self.key)
+            .agg(*exprs(f"map({choices}) AS choices"))
+            .selectExpr(self.key, "explode(choices) AS (on_date, chosen)")
+            .selectExpr(self.key, "on_date", "chosen.*")
         )
 
     def spans(self, days: Days, *columns: str) -> DataFrame:
@@ -84,6 +91,5 @@ class Versions:
             nested.selectExpr(self.key, "on_date AS valid_from", "on_date AS valid_to", *columns)
         )
 
-
-def _greatest_by(order: str, columns: tuple[str, ...]) -> list[str]:
-    return [f"max_by({column}, {order}) AS {column}" for column in columns]
+    def _latest_values(self, columns: tuple[str, ...]) -> list[Column]:
+        return exprs(*(f"max_by({column}, {self.start}) AS {column}" for column in columns))

@@ -9,6 +9,7 @@ from ledgerspark.functions.money import applied_rate
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.rates import quoted_currencies, with_day_rate
 from ledgerspark.marts.turnover import native_turnover
+from ledgerspark.operators.skew import join_lookup
 from ledgerspark.operators.versions import Versions
 from ledgerspark.periods import Period
 
@@ -69,7 +70,7 @@ def fallback_exposure(books: Books, period: Period) -> DataFrame:
     return (
         with_day_rate(turnover, books.snapshots, books.rates, period)
         .where("rate IS NULL")
-        .join(quoted_currencies(books.rates), "currency_rk", "left")
+        .transform(join_lookup, quoted_currencies(books.rates), ["currency_rk"])
         .selectExpr(
             "on_date",
             "account_rk",

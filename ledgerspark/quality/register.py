@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs, labels_that_apply
-from ledgerspark.functions.accounts import is_rouble, ledger_prefix, side_sign
+from ledgerspark.functions.accounts import is_rouble, side_sign
 from ledgerspark.functions.dates import date_literal, day_array
 from ledgerspark.functions.fields import matches
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.turnover import posting_legs
+from ledgerspark.operators.skew import join_lookup
 from ledgerspark.operators.versions import Versions
 from ledgerspark.periods import Period
 
@@ -66,16 +67,10 @@ def version_conflicts(accounts: Versions) -> DataFrame:
         "currency": f"currency_rk != {_previous('currency_rk')}",
         "ledger_account": f"ledger_account != {_previous('ledger_account')}",
     }
-    return (
-        accounts.rows.selectExpr("*", f"{ledger_prefix()} AS ledger_account")
-        .selectExpr(
-            "account_rk",
-            "data_actual_date",
-            f"{labels_that_apply(issues)} AS issues",
-            f"{_previous('data_actual_date')} AS previous_start",
-        )
-        .selectExpr("account_rk", "data_actual_date", "explode(issues) AS issue", "previous_start")
+    compared = accounts.rows.selectExpr(
+        "*", f"{labels_that_apply(issues)} AS issues", f"{_previous('data_actual_date')} AS previous_start"
     )
+    return compared.selectExpr("account_rk", "data_actual_date", "explode(issues) AS issue", "previous_start")
 
 
 def compact_versions(accounts: Versions) -> DataFrame:
@@ -102,15 +97,15 @@ def chart_rule_breaches(accounts: Versions, chart: Versions) -> DataFrame:
     """One row per account and rule of the chart of accounts that its latest version breaks."""
     breaches = {
         "bad_number": f"NOT {matches('account_number', '[0-9]{20}')}",
-        "not_in_chart": "ledger_account IS NULL",
+        "not_in_chart": "is_in_chart IS NULL",
         "unknown_side": f"{side_sign()} IS NULL",
         "wrong_side": f"{side_sign()} != {side_sign('characteristic')}",
         "foreign_in_rub_only": f"is_rub_only = 1 AND NOT {is_rouble()}",
     }
-    (in_chart,) = exprs(f"{ledger_prefix()} = CAST(ledger_account AS string)")
+    entries = chart.latest("characteristic", "is_rub_only").selectExpr("*", "true AS is_in_chart")
     return (
-        accounts.latest("account_number", "char_type", "currency_code")
-        .join(chart.latest("characteristic", "is_rub_only"), in_chart, "left")
+        accounts.latest("account_number", "ledger_account", "char_type", "currency_code")
+        .transform(join_lookup, entries, ["ledger_account"])
         .selectExpr("account_rk", f"explode({labels_that_apply(breaches)}) AS breach", "account_number")
     )
 
@@ -132,13 +127,9 @@ def orphan_accounts(books: Books) -> DataFrame:
             )
         )
     )
-    registered = books.accounts.latest("account_number").selectExpr(
-        "account_rk", f"{ledger_prefix()} AS ledger_account"
-    )
-    charted = books.chart.rows.selectExpr("CAST(ledger_account AS string) AS ledger_account")
     return (
-        in_use.join(registered, "account_rk", "left")
-        .join(charted, "ledger_account", "left_anti")
+        in_use.join(books.accounts.latest("ledger_account"), "account_rk", "left")
+        .transform(join_lookup, books.chart.rows.select("ledger_account"), ["ledger_account"], "left_anti")
         .selectExpr(
             "account_rk",
             "IF(ledger_account IS NULL, 'no_account', 'no_ledger_account') AS reason",

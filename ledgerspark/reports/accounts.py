@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.functions.accounts import ledger_prefix
 from ledgerspark.functions.dates import date_literal, on_days
 from ledgerspark.functions.money import native
 from ledgerspark.marts.balances import account_sides
@@ -13,23 +12,26 @@ from ledgerspark.marts.books import Books
 from ledgerspark.marts.sheet import SHEET_FIGURES
 from ledgerspark.marts.turnover import posting_legs
 from ledgerspark.operators.running import blockwise_totals, running_totals
+from ledgerspark.operators.skew import join_lookup
 from ledgerspark.periods import Period
 
 
 def register_as_of(books: Books, day: date) -> DataFrame:
     """The accounts in force on a day, with the currency and chart versions in force with them."""
-    (in_chart,) = exprs(f"{ledger_prefix()} = CAST(ledger_account AS string)")
+    entries = books.chart.in_force(day, "chapter", "ledger_account_name").selectExpr(
+        "*", "CAST(ledger_account AS bigint) AS chart_number"
+    )
     return (
-        books.accounts.in_force(day, "account_number", "char_type", "currency_rk")
-        .join(books.currencies.in_force(day, "code_iso_char"), "currency_rk", "left")
-        .join(books.chart.in_force(day, "chapter", "ledger_account_name"), in_chart, "left")
+        books.accounts.in_force(day, "account_number", "ledger_account", "char_type", "currency_rk")
+        .transform(join_lookup, books.currencies.in_force(day, "code_iso_char"), ["currency_rk"])
+        .transform(join_lookup, entries, ["ledger_account"])
         .selectExpr(
             "account_rk",
             "account_number",
             "char_type",
             "currency_rk",
             "code_iso_char",
-            "ledger_account",
+            "chart_number AS ledger_account",
             "chapter",
             "ledger_account_name",
         )

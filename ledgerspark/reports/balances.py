@@ -10,6 +10,7 @@ from ledgerspark.marts.books import Books
 from ledgerspark.marts.rates import daily_rates
 from ledgerspark.marts.turnover import native_turnover
 from ledgerspark.operators.days import daily_levels
+from ledgerspark.operators.skew import join_lookup
 from ledgerspark.periods import Period
 
 # Each band's oldest age in days; a band starts where the one before it ends.
@@ -121,7 +122,7 @@ def revaluation(books: Books, period: Period) -> DataFrame:
     return (
         books.sheet(period)
         .selectExpr("*", "last_day(from_date) AS on_date")
-        .join(closing_rates, ["currency_rk", "on_date"])
+        .transform(join_lookup, closing_rates, ["currency_rk", "on_date"], "inner")
         .selectExpr(
             "on_date",
             "account_rk",

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.functions.accounts import ledger_prefix
 from ledgerspark.functions.dates import month_start
 from ledgerspark.functions.money import rub_total, to_rub
 from ledgerspark.marts.books import Books
@@ -31,11 +30,7 @@ def journal(books: Books) -> DataFrame:
 
 def correspondence_matrix(books: Books) -> DataFrame:
     """Monthly turnover between each debited and each credited ledger account."""
-    details = (
-        books.accounts.latest("account_number")
-        .selectExpr("account_rk", f"{ledger_prefix()} AS ledger_account")
-        .join(account_currencies(books.snapshots), "account_rk", "full")
-    )
+    details = books.accounts.latest("ledger_account").join(account_currencies(books.snapshots), "account_rk", "full")
     return (
         with_leg_details(books.postings, details, daily_rates(books.rates, books.posting_days))
         .groupBy(

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Decimal arithmetic costs much per byte, so even small shuffles are worth reading with many tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A year of daily partitions is listed sooner directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
 

@@ -18,6 +18,7 @@ from ledgerspark.marts.rates import account_currencies, daily_rates
 from ledgerspark.marts.sheet import figure_sums
 from ledgerspark.marts.turnover import TURNOVER_AMOUNTS, daily_turnover, native_turnover
 from ledgerspark.operators.days import distinct_days
+from ledgerspark.operators.skew import join_lookup
 from ledgerspark.periods import Days, Period
 from ledgerspark.runtime import session_settings
 from ledgerspark.schema import ARRIVALS, CURRENT_BALANCES, REPORT, TURNOVER
@@ -120,7 +121,7 @@ def _daily_changes(warehouse: Warehouse, accounts: DataFrame, batch: DataFrame,
     return (
         native_turnover(batch)
         .join(accounts, "account_rk")
-        .join(daily_rates(Books(warehouse).rates, days), ["currency_rk", "on_date"], "left")
+        .transform(join_lookup, daily_rates(Books(warehouse).rates, days), ["currency_rk", "on_date"])
         .selectExpr("*", *(f"{to_rub(amount)} AS {amount}_rub" for amount in ("debet_amount", "credit_amount")))
         .selectExpr(
             "*",

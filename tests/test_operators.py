@@ -8,7 +8,7 @@ import pytest
 
 from ledgerspark import Books, Period
 from ledgerspark.operators.running import blockwise_totals, running_totals
-from ledgerspark.operators.skew import BROADCAST_ROWS, LookupJoin
+from ledgerspark.operators.skew import BROADCAST_ROWS, LookupJoin, fits_broadcast
 from ledgerspark.operators.upsert import upsert
 from ledgerspark.runtime import session_settings
 from ledgerspark.schema import Field, Table
@@ -24,22 +24,22 @@ def facts(at_scale):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(at_scale, facts, how):
     lookup = at_scale.range(0, 1200, 3).selectExpr("id AS key", "id * 10 AS value")
-    planned = LookupJoin.plan(facts, ["key"], lookup)
+    planned = LookupJoin.plan(facts, ["key"], fits_broadcast(lookup))
     assert planned.salts and not planned.broadcast
     assert rows_of(planned.join(facts, lookup, how).drop(planned.salt)) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_even_identical_rows(at_scale, facts):
     lookup = at_scale.range(1200).toDF("key")
-    joined = LookupJoin.plan(facts, ["key"], lookup).join(facts, lookup)
+    joined = LookupJoin.plan(facts, ["key"], lookups_fit=False).join(facts, lookup)
     tasks = Counter(task for key, task in rows_of(joined, "key", "spark_partition_id()") if key == 0)
     assert tasks.total() == 600 and len(tasks) == 3
 
 
 def test_a_lookup_is_broadcast_only_up_to_its_limit(spark):
     with session_settings(spark, {BROADCAST_ROWS: "100"}):
-        plans = [LookupJoin.plan(spark.range(5), ["id"], spark.range(size)) for size in (100, 101)]
-    assert [plan.broadcast for plan in plans] == [True, False]
+        assert [fits_broadcast(spark.range(size)) for size in (100, 101)] == [True, False]
+        assert fits_broadcast(spark.range(10_000).where("id < 100"))
 
 
 @pytest.mark.parametrize(
