@@ -118,23 +118,25 @@ def backfill(warehouse: Warehouse, period: Period) -> date | None:
 
 
 def first_incomplete_day(warehouse: Warehouse, period: Period) -> date | None:
-    """The first day for which the audit trail shows no turnover, or no balances computed after it.
+    """The first day whose balances, by the audit trail, are missing or older than its turnover or the day before.
 
     Stored rows would prove nothing: they may be snapshots or part of a day, and a finished day may be empty.
     """
     messages = ", ".join(f"'{_day_message(day)}'" for day in period)
-
-    def last_logged(table: Table) -> str:
-        return f"max(IF(table_name = '{table.name}', end_time, NULL))"
-
-    logged = (
+    one_row_per_day = (
         warehouse.read(AUDIT_LOG)
         .where(f"message IN ({messages})")
         .groupBy("message")
-        .agg(*exprs(f"{last_logged(BALANCES)} >= {last_logged(TURNOVER)}"))
+        .agg(*exprs(*(f"max(IF(table_name = '{mart.name}', end_time, NULL))" for mart in (TURNOVER, BALANCES))))
     )
-    is_complete = dict(logged.collect())
-    return next((day for day in period if not is_complete.get(_day_message(day))), None)
+    computed_at = {message: times for message, *times in one_row_per_day.collect()}
+    day_before_at = datetime.min
+    for day in period:
+        turnover_at, balances_at = computed_at.get(_day_message(day), (None, None))
+        if turnover_at is None or balances_at is None or balances_at < max(turnover_at, day_before_at):
+            return day
+        day_before_at = balances_at
+    return None
 
 
 def daily_totals(warehouse: Warehouse, period: Period) -> DataFrame:

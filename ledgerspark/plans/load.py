@@ -54,7 +54,8 @@ def load_detail_layer(
 
     def report_unclaimed() -> None:
         headers = source.unclaimed_headers().selectExpr("*", "'header' AS reason")
-        _quarantine(warehouse, headers, f"{run_id}.unclaimed")
+        if files := _quarantine(warehouse, headers, f"{run_id}.unclaimed"):
+            logger.warning("%d files are meant for no known table: see %s", files, QUARANTINE.qualified_name)
 
     steps = [partial(load, extract) for extract in extracts if extract.table.name not in finished]
     steps.append(report_unclaimed)
@@ -95,8 +96,8 @@ def load_delivery(
             lambda: _with_retries(f"Quarantining lines of {name}", set_aside),
         )
         totals = delivery.totals
-        if totals.files_refused:
-            logger.warning("%d files for %s have bad lines: see %s", totals.files_refused, name, QUARANTINE.name)
+        if files := totals.files_refused:
+            logger.warning("%d files for %s have bad lines: see %s", files, name, QUARANTINE.qualified_name)
         messages.append(
             f"Loaded {rows_loaded} rows; {totals.files_accepted} files were clean and "
             f"{totals.files_refused} had bad lines {_run_tag(run_id)}"
@@ -129,8 +130,10 @@ def summarize(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFrame:
     return reduce(DataFrame.union, map(summary, results))
 
 
-def _quarantine(warehouse: Warehouse, lines: DataFrame, delivery: str) -> None:
-    warehouse.replace_partitions(QUARANTINE, lines.selectExpr("*", f"'{delivery}' AS delivery"), [delivery])
+def _quarantine(warehouse: Warehouse, lines: DataFrame, delivery: str) -> int:
+    """Store a delivery's bad lines in place of those from its earlier attempts, and count them."""
+    labelled = lines.selectExpr("*", f"'{delivery}' AS delivery")
+    return warehouse.replace_partitions(QUARANTINE, labelled, [delivery], tally="1")
 
 
 def _with_retries(what: str, step: Callable[[], T]) -> T:
@@ -156,5 +159,6 @@ def _run_tag(run_id: str) -> str:
 
 
 def _finished_tables(warehouse: Warehouse, run_id: str) -> set[str]:
+    """The tables, six at most, for which this run has an audit row."""
     logged = warehouse.read(AUDIT_LOG).where(f"endswith(message, '{_run_tag(run_id)}')")
     return {name for (name,) in logged.select("table_name").distinct().collect()}

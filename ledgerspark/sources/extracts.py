@@ -117,9 +117,10 @@ class CsvFolder:
         files = Files(self.spark, self.path)
         if not files.exists(self.path):
             raise FileNotFoundError(f"No extract folder at {self.path}")
-        if not files.count(self._pattern(extract)):
+        patterns = [self._pattern(extract, suffix) for suffix in ("", "_*")]
+        if not (found := [pattern for pattern in patterns if files.count(pattern)]):
             return self.spark.sql("SELECT 0L AS line_id, '' AS file_name, '' AS line_text WHERE false")
-        return self.batch_lines(extract, _raw(self.spark.read.text(self._pattern(extract), lineSep="\n")))
+        return self.batch_lines(extract, _raw(self.spark.read.text(found, lineSep="\n")))
 
     def unclaimed_headers(self) -> DataFrame:
         known = "|".join(extract.table.name for extract in EXTRACTS)
@@ -138,7 +139,7 @@ class CsvFolder:
 
     def stream(self, extract: Extract) -> DataFrame:
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
-        return _raw(reader.text(self._pattern(extract), lineSep="\n"))
+        return _raw(reader.text(self._pattern(extract, "{,_*}"), lineSep="\n"))
 
     def batch_lines(self, extract: Extract, batch: DataFrame) -> DataFrame:
         """Number the lines of files that many tasks read: count each split, then add the splits before it."""
@@ -153,8 +154,8 @@ class CsvFolder:
             "row_id + shift AS line_id", "file_name", f"{decode('line_bytes', extract.encoding)} AS line_text"
         )
 
-    def _pattern(self, extract: Extract) -> str:
-        return f"{self.path}/{extract.table.name}{{,_*}}.csv"
+    def _pattern(self, extract: Extract, suffix: str) -> str:
+        return f"{self.path}/{extract.table.name}{suffix}.csv"
 
 
 def _raw(text: DataFrame) -> DataFrame:

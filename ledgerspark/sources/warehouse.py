@@ -25,6 +25,7 @@ from ledgerspark.sources.folder import TableFolder
 from ledgerspark.staging import scratch_folder
 
 _WHOLE_COLUMN, _WHOLE_VALUE = "part", "all"
+_EVERY_VALUE = ("*",)
 _FILL_STARTED, _FILL_DONE = "_FILL_STARTED", "_FILL_DONE"
 _SMALL_INPUT_BYTES, _SMALL_INPUT_TASKS = 16 * 2**20, 8
 
@@ -75,8 +76,8 @@ class Warehouse:
         """Some days of a table that is partitioned by date, without listing the files of the others."""
         if not self.exists(table):
             return self.read(table).where(on_days(table.partition_by, days))
-        pattern = self._partition_pattern(table, days)
-        return self._scan(table, pattern) if self._files.count(pattern) else self._empty(table)
+        partitions = self._stored_partitions(table, days)
+        return self._scan(table, *partitions) if partitions else self._empty(table)
 
     def create(self, table: Table) -> None:
         """Create the table unless it exists."""
@@ -88,14 +89,16 @@ class Warehouse:
     def fill(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
         """Give an absent or empty table its first rows: all of them or, after a stop, none."""
         self._files.touch(f"{self.location(table)}/{_FILL_STARTED}")
-        total = self._overwrite(table, rows, ["*"], tally)
+        total = self._overwrite(table, rows, _EVERY_VALUE, tally)
         self._files.make_folder(self._data(table))
         self._files.touch(f"{self.location(table)}/{_FILL_DONE}")
         return total
 
     def replace(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
         """Replace all rows."""
-        return self._overwrite(table, rows, ["*"], tally) if self.exists(table) else self.fill(table, rows, tally)
+        if not self.exists(table):
+            return self.fill(table, rows, tally)
+        return self._overwrite(table, rows, _EVERY_VALUE, tally)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, values: Collection[date | str], tally: str | None = None
@@ -159,12 +162,14 @@ class Warehouse:
     def _data(self, table: Table) -> str:
         return self.location(table) + ("" if table.partition_by else f"/{_WHOLE_COLUMN}={_WHOLE_VALUE}")
 
-    def _partition_pattern(self, table: Table, values: Collection[date | str]) -> str:
-        return f"{self.location(table)}/{table.partition_by or _WHOLE_COLUMN}={{{','.join(map(str, values))}}}"
+    def _stored_partitions(self, table: Table, values: Collection[date | str]) -> list[str]:
+        folder, any_value = self.location(table), "{" + ",".join(map(str, values)) + "}"
+        names = self._files.names(f"{folder}/{table.partition_by or _WHOLE_COLUMN}={any_value}")
+        return [f"{folder}/{name}" for name in names]
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
+    def _scan(self, table: Table, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(table.ddl).option("basePath", self._data(table))
-        return reader.parquet(path).selectExpr(*table.columns)
+        return reader.parquet(*paths).selectExpr(*table.columns)
 
     def _empty(self, table: Table) -> DataFrame:
         nulls = (f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
@@ -178,9 +183,7 @@ class Warehouse:
     def _overwrite(
         self, table: Table, rows: DataFrame, values: Collection[date | str], tally: str | None
     ) -> int | None:
-        folder = self.location(table)
-        stored = [f"{folder}/{name}" for name in self._files.names(self._partition_pattern(table, values))]
-        old_files = {partition: self._files.any_data_file(partition) for partition in stored}
+        old_files = {folder: self._files.any_data_file(folder) for folder in self._stored_partitions(table, values)}
         total = self._write(table, rows, "overwrite", tally)
         # Spark swaps only the partitions that it has rows for. One that kept an old file still has to be emptied.
         for partition, old_file in old_files.items():

@@ -32,6 +32,9 @@ def test_a_range_equals_its_days_in_order_and_reruns_change_nothing(bank):
     assert not calculate.seed_balance_mart(day_by_day)
     assert marts(at_once) == marts(day_by_day)
     assert logged(day_by_day) == {TURNOVER.name: 3, BALANCES.name: 3}
+    assert calculate.first_incomplete_day(day_by_day, THREE_DAYS) is None
+    calculate.fill_balance_day(day_by_day, day("2018-01-02"))
+    assert calculate.first_incomplete_day(day_by_day, THREE_DAYS) == day("2018-01-03")
 
 
 def test_balances_are_refused_when_one_day_has_no_valid_account(bank):

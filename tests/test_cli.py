@@ -1,8 +1,16 @@
 """A month end from the command line, on made-up extract files."""
 
-from ledgerspark import Warehouse, schema
+from datetime import datetime
+from unittest.mock import ANY, create_autospec
+
+import pytest
+
+from ledgerspark import Period, Warehouse, schema
 from ledgerspark.cli import main
-from tests.support import rows_of
+from ledgerspark.plans import audit, calculate, exchange, load, restate
+from ledgerspark.sources.csv_files import CsvDialect
+from tests.small_bank import JANUARY
+from tests.support import day, rows_of
 
 FILES = {
     "ft_balance_f": "ON_DATE,ACCOUNT_RK,CURRENCY_RK,BALANCE_OUT\n31.12.2017,1,35,10\n",
@@ -35,3 +43,28 @@ def test_closing_twice_gives_the_same_report_and_each_exchange_appends_it(spark,
     capsys.readouterr()
     main([root, "sql", "SELECT ledger_account, balance_out_total, r_balance_out_val FROM dm.dm_f101_round_f_v2"])
     assert capsys.readouterr().out.replace(" ", "").count("|30114|690.0000000000|0.00|") == 2
+
+
+@pytest.mark.parametrize(
+    ("command", "module", "job", "arguments"),
+    [
+        ("load inbox --run-id night-1", load, "load_detail_layer", [ANY, "night-1"]),
+        ("seed", calculate, "seed_balance_mart", []),
+        ("turnover 2018-01-09", calculate, "fill_turnover", [Period.day(day("2018-01-09"))]),
+        ("balances 2018-01-01 2018-01-31", calculate, "fill_balances", [JANUARY]),
+        ("backfill 2018-01-01 2018-01-31", calculate, "backfill", [JANUARY]),
+        ("restate 2018-02-01 2018-01-01 2018-01-31", restate, "restate_late_postings", [JANUARY, datetime(2018, 2, 1)]),
+        ("resync 2018-01-01 2018-01-31", restate, "restate_stale_days", [JANUARY]),
+        ("form101 2018-02-01", calculate, "fill_form101", [day("2018-02-01")]),
+        ("round-form101 2018-02-01", calculate, "fill_rounded_figures", [day("2018-02-01"), 1000]),
+        ("export ft_posting_f out", exchange, "export_table", ["ft_posting_f", "out"]),
+        ("fill-nulls a.csv --delimiter ;", exchange, "fill_nulls", ["a.csv", CsvDialect(delimiter=";")]),
+        ("import a.csv ft_posting_f", exchange, "import_csv", ["a.csv", "ft_posting_f", CsvDialect()]),
+        ("publish ft_posting_f jdbc:made-up", exchange, "publish_table", ["ft_posting_f", ANY]),
+        ("purge a% %b", audit, "purge_log", [["a%", "%b"]]),
+    ],
+)
+def test_a_command_calls_its_job(spark, tmp_path, monkeypatch, command, module, job, arguments):
+    monkeypatch.setattr(module, job, create_autospec(getattr(module, job)))
+    main([str(tmp_path), *command.split()])
+    getattr(module, job).assert_called_once_with(ANY, *arguments)

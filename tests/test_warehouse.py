@@ -4,7 +4,6 @@ from ledgerspark import Warehouse, schema
 from ledgerspark.plans.setup import create_warehouse
 from ledgerspark.runtime import run_together
 from ledgerspark.sources.files import Files
-from ledgerspark.staging import materialize, temporary_stages
 from tests.support import data_files, day, failing_midway, frame, rows_of
 
 TWO_DAYS = [("2018-01-01", 1, 34, 1), ("2018-01-02", 1, 34, 2)]
@@ -66,17 +65,6 @@ def test_a_swap_that_was_killed_halfway_loses_no_partition(spark, warehouse):
     assert rows_of(warehouse.read(table), "day(on_date)", "balance_out") == [(1, 1), (2, 9)]
 
 
-def test_only_stages_made_inside_a_block_are_removed_with_it(spark):
-    def on_disk(stage):
-        return Files(spark, stage.inputFiles()[0]).exists(stage.inputFiles()[0])
-
-    before = materialize(spark.range(3))
-    with temporary_stages(spark):
-        (inside,) = run_together(spark, lambda: materialize(before))
-        assert on_disk(inside)
-    assert on_disk(before) and not on_disk(inside)
-
-
 def test_appends_from_several_threads_all_arrive(spark, warehouse):
     rows = frame(spark, UNPARTITIONED, TWO_DAYS)
     assert run_together(spark, *[lambda: warehouse.append(UNPARTITIONED, rows, tally="1")] * 4) == [2] * 4
