@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgerspark.functions import exprs, text_literal
 from ledgerspark.functions.dates import on_days
+from ledgerspark.operators.layout import clustered
 from ledgerspark.periods import Days
-from ledgerspark.runtime import input_bytes
 from ledgerspark.schema import DETAIL_TABLES, Table
 from ledgerspark.sources.files import Files
 from ledgerspark.sources.folder import TableFolder
 from ledgerspark.staging import scratch_folder
 
 _WHOLE_COLUMN, _WHOLE_VALUE = "part", "all"
-_EVERY_VALUE = ("*",)
 _FILL_STARTED, _FILL_DONE = "_FILL_STARTED", "_FILL_DONE"
-_SMALL_INPUT_BYTES, _SMALL_INPUT_TASKS = 16 * 2**20, 8
+
+PartitionValues = Collection[date | str]
 
 
 class Warehouse:
@@ -89,7 +89,7 @@ class Warehouse:
     def fill(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
         """Give an absent or empty table its first rows: all of them or, after a stop, none."""
         self._files.touch(f"{self.location(table)}/{_FILL_STARTED}")
-        total = self._overwrite(table, rows, _EVERY_VALUE, tally)
+        total = self._overwrite(table, rows, tally)
         self._files.make_folder(self._data(table))
         self._files.touch(f"{self.location(table)}/{_FILL_DONE}")
         return total
@@ -98,16 +98,16 @@ class Warehouse:
         """Replace all rows."""
         if not self.exists(table):
             return self.fill(table, rows, tally)
-        return self._overwrite(table, rows, _EVERY_VALUE, tally)
+        return self._overwrite(table, rows, tally)
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, values: Collection[date | str], tally: str | None = None
+        self, table: Table, rows: DataFrame, values: PartitionValues, tally: str | None = None
     ) -> int | None:
         """Replace the partitions with these values, clearing those that ``rows`` has nothing for."""
         if self._awaits_fill(table):
             others = self.read(table).where(f"NOT ({on_days(table.partition_by, values)})")
             return self._fill_beside(others, table, rows, tally)
-        return self._overwrite(table, rows, values, tally)
+        return self._overwrite(table, rows, tally, values)
 
     def append(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
         """Add rows, creating the table if it is absent."""
@@ -162,8 +162,9 @@ class Warehouse:
     def _data(self, table: Table) -> str:
         return self.location(table) + ("" if table.partition_by else f"/{_WHOLE_COLUMN}={_WHOLE_VALUE}")
 
-    def _stored_partitions(self, table: Table, values: Collection[date | str]) -> list[str]:
-        folder, any_value = self.location(table), "{" + ",".join(map(str, values)) + "}"
+    def _stored_partitions(self, table: Table, values: PartitionValues | None) -> list[str]:
+        folder = self.location(table)
+        any_value = "*" if values is None else "{" + ",".join(map(str, values)) + "}"
         names = self._files.names(f"{folder}/{table.partition_by or _WHOLE_COLUMN}={any_value}")
         return [f"{folder}/{name}" for name in names]
 
@@ -181,10 +182,11 @@ class Warehouse:
         return self.fill(table, counted.unionByName(kept, allowMissingColumns=True), tally and "_counted")
 
     def _overwrite(
-        self, table: Table, rows: DataFrame, values: Collection[date | str], tally: str | None
+        self, table: Table, rows: DataFrame, tally: str | None, values: PartitionValues | None = None
     ) -> int | None:
+        """Replace the partitions with these ``values``, or all of them."""
         old_files = {folder: self._files.any_data_file(folder) for folder in self._stored_partitions(table, values)}
-        total = self._write(table, rows, "overwrite", tally)
+        total = self._write(table, rows, "overwrite", tally, len(values) if values else None)
         # Spark swaps only the partitions that it has rows for. One that kept an old file still has to be emptied.
         for partition, old_file in old_files.items():
             if old_file and self._files.exists(old_file):
@@ -192,14 +194,16 @@ class Warehouse:
         self.register(table)
         return total
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, tally: str | None) -> int | None:
+    def _write(
+        self, table: Table, rows: DataFrame, mode: str, tally: str | None, partitions: int | None = None
+    ) -> int | None:
         given = set(rows.columns)
         rows = rows.selectExpr(
             *(f"CAST({f.name if f.name in given else 'NULL'} AS {f.type}) AS {f.name}" for f in table.fields),
             f"{tally or 0} AS _tally",
         )
         if partition := table.partition_by:
-            rows = _clustered(rows, partition)
+            rows = clustered(rows, partition, partitions)
         else:
             partition, rows = _WHOLE_COLUMN, rows.selectExpr("*", f"'{_WHOLE_VALUE}' AS {_WHOLE_COLUMN}")
         seen = Observation()
@@ -209,11 +213,3 @@ class Warehouse:
         writer = rows.drop("_tally").sortWithinPartitions(partition, *table.sort_by).write.partitionBy(partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location(table), mode)
         return seen.get["total"] if tally else None
-
-
-def _clustered(rows: DataFrame, partition: str) -> DataFrame:
-    """Lay rows out so that a small partition becomes one file and a large one is split among many tasks."""
-    if input_bytes(rows) > _SMALL_INPUT_BYTES:
-        return rows.hint("rebalance", partition)
-    # Rebalancing so little data would leave a single task to open every file.
-    return rows.repartition(_SMALL_INPUT_TASKS, partition)

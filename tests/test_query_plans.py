@@ -6,6 +6,7 @@ import pytest
 
 from ledgerspark import Books
 from ledgerspark.marts.balances import daily_balances
+from ledgerspark.operators.layout import clustered
 from ledgerspark.quality import queries as quality
 from ledgerspark.reports import queries as reports
 from tests.small_bank import JANUARY
@@ -60,3 +61,18 @@ def test_the_history_arrives_in_order_from_many_partitions(at_scale, awkward):
 )
 def test_nothing_is_crossed_gathered_into_one_task_or_sent_to_python(at_scale, awkward, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan_of(query(at_scale, awkward)))
+
+
+@pytest.mark.parametrize(
+    ("rows", "partitions", "shuffle"),
+    [
+        (10**3, 31, ["REPARTITION_BY_NUM"]),
+        (10**7, 31, ["REBALANCE"]),
+        (10**12, None, ["REBALANCE"]),
+        (10**7, 1, []),
+        (10**12, 31, []),
+    ],
+)
+def test_a_write_shuffles_only_to_avoid_small_files(spark, plan_of, rows, partitions, shuffle):
+    days = spark.range(rows).selectExpr("id", "id % 31 AS day")
+    assert re.findall("REPARTITION_BY_NUM|REBALANCE", plan_of(clustered(days, "day", partitions))) == shuffle
