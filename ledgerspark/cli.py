@@ -31,6 +31,7 @@ _ARGUMENTS = {
     "--source": {"help": "table folder from which new tables take their rows"},
     "--run-id": {"help": "reuse it to restart a stopped run"},
     "--line-tables": {"action": "store_true", "help": "the extracts are Parquet tables of lines"},
+    "--name": {"help": "the table's name in the database, if it differs"},
     "--unit": {"type": int, "default": 1000},
     "--encoding": {"default": "utf-8"},
     "--delimiter": {"default": ","},
@@ -52,7 +53,8 @@ _COMMANDS = {
     "fill-nulls": ("copy an export with 0 in its missing fields", "csv", "--encoding", "--delimiter"),
     "import": ("append a CSV to a table", "csv", "table", "--encoding", "--delimiter"),
     "exchange": ("export Form 101, fill its nulls and import it into its copy", "exports"),
-    "publish": ("copy a table to a database", "table", "url"),
+    "publish": ("copy a table to a database", "table", "url", "--name"),
+    "fetch": ("replace a table with its copy in a database", "table", "url", "--name"),
     "purge": ("delete audit rows by message", "patterns"),
     "sql": ("print the result of a query", "statement", "--rows"),
 }
@@ -119,7 +121,9 @@ def _run(warehouse: Warehouse, given: Namespace) -> None:
         case "exchange":
             exchange.round_trip(warehouse, given.exports)
         case "publish":
-            exchange.publish_table(warehouse, given.table, Database(spark, given.url))
+            exchange.publish_table(warehouse, given.table, Database(spark, given.url), given.name)
+        case "fetch":
+            exchange.fetch_table(warehouse, given.table, Database(spark, given.url), given.name)
         case "purge":
             audit.purge_log(warehouse, given.patterns)
         case "sql":

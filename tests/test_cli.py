@@ -60,7 +60,8 @@ def test_closing_twice_gives_the_same_report_and_each_exchange_appends_it(spark,
         ("export ft_posting_f out", exchange, "export_table", ["ft_posting_f", "out"]),
         ("fill-nulls a.csv --delimiter ;", exchange, "fill_nulls", ["a.csv", CsvDialect(delimiter=";")]),
         ("import a.csv ft_posting_f", exchange, "import_csv", ["a.csv", "ft_posting_f", CsvDialect()]),
-        ("publish ft_posting_f jdbc:made-up", exchange, "publish_table", ["ft_posting_f", ANY]),
+        ("publish ft_posting_f jdbc:made-up", exchange, "publish_table", ["ft_posting_f", ANY, None]),
+        ("fetch ft_posting_f jdbc:made-up --name ds.old", exchange, "fetch_table", ["ft_posting_f", ANY, "ds.old"]),
         ("purge a% %b", audit, "purge_log", [["a%", "%b"]]),
     ],
 )

@@ -112,6 +112,18 @@ def test_a_database_copy_is_read_evenly_however_keys_cluster(spark, bank):
     assert len(sizes) == database.connections and max(sizes) < (60,)
 
 
+def test_a_table_is_fetched_from_a_database_only_if_it_keeps_its_constraints(spark, bank):
+    accounts, warehouse = bank().read(schema.ACCOUNTS), bank(md_account_d=[])
+    database = Database.in_process(spark)
+    database.write(accounts, "md_account_d")
+    database.write(accounts.union(accounts), "doubled")
+    exchange.fetch_table(warehouse, "md_account_d", database)
+    with pytest.raises(ConstraintError):
+        exchange.fetch_table(warehouse, "md_account_d", database, "doubled")
+    assert rows_of(warehouse.read(schema.ACCOUNTS)) == rows_of(accounts)
+    assert logged(warehouse) == {"ds.md_account_d": 1}
+
+
 def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, monkeypatch):
     database, rows = Database.in_process(spark), spark.sql("SELECT explode(array(1L, 2L, NULL)) AS id")
     write = DataFrameWriter.jdbc
