@@ -12,7 +12,7 @@ from ledgerspark.functions import exprs
 from ledgerspark.functions.accounts import side_sign
 from ledgerspark.functions.dates import date_literal, on_days
 from ledgerspark.functions.money import native, rub, to_rub
-from ledgerspark.marts.rates import daily_rates, quoted_currencies
+from ledgerspark.marts.rates import quoted_currencies, with_rate
 from ledgerspark.marts.turnover import TURNOVER_AMOUNTS
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.operators.versions import Versions
@@ -31,7 +31,7 @@ def seed_balances(snapshots: DataFrame, rates: DataFrame, days: Days) -> DataFra
     """
     return (
         snapshots.where(on_days("on_date", days))
-        .transform(join_lookup, daily_rates(rates, days), ["currency_rk", "on_date"])
+        .transform(with_rate, rates, days)
         .transform(join_lookup, quoted_currencies(rates), ["currency_rk"])
         .where("day_is_quoted OR currency_is_quoted IS NULL")
         .selectExpr(

@@ -14,7 +14,7 @@ from ledgerspark.functions.accounts import ledger_prefix
 from ledgerspark.functions.money import to_rub
 from ledgerspark.marts.balances import account_sides, balance_spans, movements, opened_accounts, seed_balances
 from ledgerspark.marts.form101 import form101
-from ledgerspark.marts.rates import account_currencies, daily_rates, with_leg_details
+from ledgerspark.marts.rates import account_currencies, with_leg_details
 from ledgerspark.marts.sheet import sheet_from_turnover
 from ledgerspark.marts.turnover import daily_turnover
 from ledgerspark.operators.days import distinct_days
@@ -83,10 +83,9 @@ class Books:
 
     def priced_debits(self) -> DataFrame:
         """All postings with the currency, rate and rouble value (``debet_rub``) of their debit leg."""
-        currencies, rates = account_currencies(self.snapshots), daily_rates(self.rates, self.posting_days)
-        return with_leg_details(self.postings, currencies, rates, legs=["debet"]).selectExpr(
-            "*", f"{to_rub('debet_amount', 'debet_rate')} AS debet_rub"
-        )
+        currencies = account_currencies(self.snapshots)
+        rated = with_leg_details(self.postings, currencies, self.rates, self.posting_days, legs=["debet"])
+        return rated.selectExpr("*", f"{to_rub('debet_amount', 'debet_rate')} AS debet_rub")
 
     def turnover(self, days: Days) -> DataFrame:
         return daily_turnover(self.postings, self.snapshots, self.rates, days)

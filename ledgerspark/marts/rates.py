@@ -5,18 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup
+from ledgerspark.operators.skew import LookupJoin, fits_broadcast
 from ledgerspark.operators.versions import Versions
 from ledgerspark.periods import Days
 
 
-def daily_rates(rates: DataFrame, days: Days) -> DataFrame:
-    """The ``rate`` per currency and ``on_date`` for which a rate row is valid; the value itself may be null."""
-    return (
+def with_rate(rows: DataFrame, rates: DataFrame, days: Days) -> DataFrame:
+    """Add the ``rate`` of each row's ``currency_rk`` on its ``on_date``, which must be one of ``days``.
+
+    ``day_is_quoted`` is true where a rate row is valid on that day, even if its value is null.
+    """
+    daily = (
         Versions(rates, "currency_rk")
         .by_day(days, "reduced_cource")
         .selectExpr("currency_rk", "on_date", "reduced_cource AS rate", "true AS day_is_quoted")
     )
+    by_day = LookupJoin.plan(rows, ["currency_rk", "on_date"], fits_broadcast(daily, growth=len(days)))
+    return by_day.join(rows, daily).drop(by_day.salt)
 
 
 def quoted_currencies(rates: DataFrame) -> DataFrame:
@@ -35,23 +40,23 @@ def account_currencies(snapshots: DataFrame) -> DataFrame:
 
 def with_day_rate(account_days: DataFrame, snapshots: DataFrame, rates: DataFrame, days: Days) -> DataFrame:
     """Add ``currency_rk`` and ``rate`` to rows that are already reduced to one per account and day."""
-    with_currency = account_days.join(account_currencies(snapshots), "account_rk", "left")
-    return join_lookup(with_currency, daily_rates(rates, days), ["currency_rk", "on_date"])
+    return with_rate(account_days.join(account_currencies(snapshots), "account_rk", "left"), rates, days)
 
 
 def with_leg_details(
     postings: DataFrame,
     details: DataFrame,
-    day_rates: DataFrame,
+    rates: DataFrame,
+    days: Days,
     spans: DataFrame | None = None,
     legs: Sequence[str] = ("credit", "debet"),
 ) -> DataFrame:
-    """Describe the legs of every posting, in columns prefixed with ``credit_`` and ``debet_``.
+    """Describe the legs of the postings of ``days``, in columns prefixed with ``credit_`` and ``debet_``.
 
     ``details`` has a row per ``account_rk`` and includes ``currency_rk``, which brings the leg's ``rate``.
     ``spans`` adds the account's attributes that were valid on the posting's day.
     """
-    lookups_fit = fits_broadcast(details) and (spans is None or fits_broadcast(spans))
+    lookups_fit = fits_broadcast(details) and (spans is None or fits_broadcast(spans, growth=len(days)))
     described = postings
     for leg in legs:
         by_account = LookupJoin.plan(postings, [f"{leg}_account_rk"], lookups_fit)
@@ -59,14 +64,14 @@ def with_leg_details(
         if spans is not None:
             valid = f"oper_date BETWEEN {leg}_valid_from AND {leg}_valid_to"
             described = by_account.join(described, _prefixed(spans, leg), where=valid)
-        described = with_leg_rate(described.drop(by_account.salt), day_rates, leg)
+        described = with_leg_rate(described.drop(by_account.salt), rates, days, leg)
     return described
 
 
-def with_leg_rate(postings: DataFrame, day_rates: DataFrame, leg: str) -> DataFrame:
+def with_leg_rate(postings: DataFrame, rates: DataFrame, days: Days, leg: str) -> DataFrame:
     """Add ``<leg>_rate`` to postings that have ``<leg>_currency_rk``."""
-    rates = day_rates.selectExpr(f"currency_rk AS {leg}_currency_rk", "on_date AS oper_date", f"rate AS {leg}_rate")
-    return join_lookup(postings, rates, [f"{leg}_currency_rk", "oper_date"])
+    keyed = postings.selectExpr("*", f"{leg}_currency_rk AS currency_rk", "oper_date AS on_date")
+    return with_rate(keyed, rates, days).selectExpr(*postings.columns, f"rate AS {leg}_rate")
 
 
 def _prefixed(rows: DataFrame, leg: str) -> DataFrame:

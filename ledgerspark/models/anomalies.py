@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from ledgerspark.functions import exprs
 from ledgerspark.functions.money import to_rub
 from ledgerspark.marts.books import Books
-from ledgerspark.marts.rates import daily_rates, with_leg_rate
+from ledgerspark.marts.rates import with_leg_rate
 from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup
 from ledgerspark.runtime import run_together
 from ledgerspark.schema import STAMPED_POSTINGS
@@ -56,7 +56,7 @@ def score_postings(books: Books) -> DataFrame:
     flagged = join_lookup(books.postings, one_offs.selectExpr("*", "true AS is_one_off"), pair)
     by_account = LookupJoin.plan(books.postings, ["debet_account_rk"], fits_broadcast(profiles))
     profiled = (
-        with_leg_rate(by_account.join(flagged, accounts), daily_rates(books.rates, books.posting_days), "debet")
+        with_leg_rate(by_account.join(flagged, accounts), books.rates, books.posting_days, "debet")
         .selectExpr("*", f"{to_rub('debet_amount', 'debet_rate')} AS debet_rub")
         .transform(_with_traits)
     )

@@ -31,10 +31,13 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "500000"))
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Check a narrow table's size: from file sizes where those settle it, else by counting its rows."""
+def fits_broadcast(lookup: DataFrame, growth: int = 1) -> bool:
+    """Check a narrow table's size: from file sizes where those settle it, else by counting its rows.
+
+    File sizes say nothing about exploded rows, so ``growth`` must give the most that one input row can become.
+    """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS, "1000000"))
-    return planned_bytes(lookup) <= limit * _KEY_BYTES or lookup.count() <= limit
+    return planned_bytes(lookup) * growth <= limit * _KEY_BYTES or lookup.count() <= limit
 
 
 def salts_needed(rows: DataFrame, keys: Sequence[str]) -> str | None:

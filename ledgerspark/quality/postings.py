@@ -6,7 +6,7 @@ from ledgerspark.functions import exprs
 from ledgerspark.functions.money import native, rub, rub_total, to_rub
 from ledgerspark.marts.balances import account_sides, moved
 from ledgerspark.marts.books import Books
-from ledgerspark.marts.rates import account_currencies, daily_rates, with_leg_details
+from ledgerspark.marts.rates import account_currencies, with_leg_details
 from ledgerspark.marts.turnover import native_turnover
 from ledgerspark.schema import POSTINGS
 
@@ -30,7 +30,7 @@ def duplicate_postings(postings: DataFrame) -> DataFrame:
 def double_entry_check(books: Books, tolerance: int = 1) -> DataFrame:
     """Per day, debits against credits in roubles, and the postings whose legs differ by over ``tolerance``."""
     priced = with_leg_details(
-        books.postings, account_currencies(books.snapshots), daily_rates(books.rates, books.posting_days)
+        books.postings, account_currencies(books.snapshots), books.rates, books.posting_days
     ).selectExpr(
         "oper_date",
         f"{to_rub('coalesce(debet_amount, 0)', 'debet_rate')} AS debet_rub",

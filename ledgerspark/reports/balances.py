@@ -7,10 +7,9 @@ from ledgerspark.functions.dates import date_literal, month_start, on_days
 from ledgerspark.functions.money import native, native_total, rub, rub_total, to_rub
 from ledgerspark.marts.balances import moved
 from ledgerspark.marts.books import Books
-from ledgerspark.marts.rates import daily_rates
+from ledgerspark.marts.rates import with_rate
 from ledgerspark.marts.turnover import native_turnover
 from ledgerspark.operators.days import daily_levels
-from ledgerspark.operators.skew import join_lookup
 from ledgerspark.periods import Period
 
 # Each band's oldest age in days; a band starts where the one before it ends.
@@ -118,11 +117,11 @@ def ageing(books: Books, period: Period) -> DataFrame:
 
 def revaluation(books: Books, period: Period) -> DataFrame:
     """Month-end balances at the closing rate, beside their historical rouble value. No rate, no row."""
-    closing_rates = daily_rates(books.rates, [month.last for month in period.months()]).where("rate IS NOT NULL")
     return (
         books.sheet(period)
         .selectExpr("*", "last_day(from_date) AS on_date")
-        .transform(join_lookup, closing_rates, ["currency_rk", "on_date"], "inner")
+        .transform(with_rate, books.rates, [month.last for month in period.months()])
+        .where("rate IS NOT NULL")
         .selectExpr(
             "on_date",
             "account_rk",

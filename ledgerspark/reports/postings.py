@@ -6,7 +6,7 @@ from ledgerspark.functions import exprs
 from ledgerspark.functions.dates import month_start
 from ledgerspark.functions.money import rub_total, to_rub
 from ledgerspark.marts.books import Books
-from ledgerspark.marts.rates import account_currencies, daily_rates, with_leg_details
+from ledgerspark.marts.rates import account_currencies, with_leg_details
 from ledgerspark.operators.skew import hot_key_rows, shuffle_partitions
 from ledgerspark.schema import POSTINGS
 
@@ -17,7 +17,8 @@ def journal(books: Books) -> DataFrame:
     return with_leg_details(
         books.postings,
         account_currencies(books.snapshots),
-        daily_rates(books.rates, days),
+        books.rates,
+        days,
         spans=books.accounts.spans(days, "account_number"),
     ).selectExpr(
         *POSTINGS.columns,
@@ -32,7 +33,7 @@ def correspondence_matrix(books: Books) -> DataFrame:
     """Monthly turnover between each debited and each credited ledger account."""
     details = books.accounts.latest("ledger_account").join(account_currencies(books.snapshots), "account_rk", "full")
     return (
-        with_leg_details(books.postings, details, daily_rates(books.rates, books.posting_days))
+        with_leg_details(books.postings, details, books.rates, books.posting_days)
         .groupBy(
             *exprs(
                 f"{month_start('oper_date')} AS from_date",

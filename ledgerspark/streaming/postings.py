@@ -14,11 +14,10 @@ from ledgerspark.functions.money import to_rub
 from ledgerspark.marts.balances import moved, moved_rub
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.form101 import in_chart, report_accounts, roll_up, section_sums
-from ledgerspark.marts.rates import account_currencies, daily_rates
+from ledgerspark.marts.rates import account_currencies, with_rate
 from ledgerspark.marts.sheet import figure_sums
 from ledgerspark.marts.turnover import TURNOVER_AMOUNTS, daily_turnover, native_turnover
 from ledgerspark.operators.days import distinct_days
-from ledgerspark.operators.skew import join_lookup
 from ledgerspark.periods import Days, Period
 from ledgerspark.runtime import session_settings
 from ledgerspark.schema import ARRIVALS, CURRENT_BALANCES, REPORT, TURNOVER
@@ -121,7 +120,7 @@ def _daily_changes(warehouse: Warehouse, accounts: DataFrame, batch: DataFrame,
     return (
         native_turnover(batch)
         .join(accounts, "account_rk")
-        .transform(join_lookup, daily_rates(Books(warehouse).rates, days), ["currency_rk", "on_date"])
+        .transform(with_rate, Books(warehouse).rates, days)
         .selectExpr("*", *(f"{to_rub(amount)} AS {amount}_rub" for amount in ("debet_amount", "credit_amount")))
         .selectExpr(
             "*",

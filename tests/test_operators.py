@@ -40,6 +40,7 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark):
     with session_settings(spark, {BROADCAST_ROWS: "100"}):
         assert [fits_broadcast(spark.range(size)) for size in (100, 101)] == [True, False]
         assert fits_broadcast(spark.range(10_000).where("id < 100"))
+        assert not fits_broadcast(spark.range(10).selectExpr("explode(sequence(id, id + 30))"), growth=31)
 
 
 @pytest.mark.parametrize(

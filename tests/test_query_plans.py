@@ -76,3 +76,17 @@ def test_nothing_is_crossed_gathered_into_one_task_or_sent_to_python(at_scale, a
 def test_a_write_shuffles_only_to_avoid_small_files(spark, plan_of, rows, partitions, shuffle):
     days = spark.range(rows).selectExpr("id", "id % 31 AS day")
     assert re.findall("REPARTITION_BY_NUM|REBALANCE", plan_of(clustered(days, "day", partitions))) == shuffle
+
+
+@pytest.mark.parametrize(
+    ("query", "splitting"),
+    [
+        (quality.double_entry_check, "_salt_debet_account_rk"),
+        (reports.posting_journal, "_salt_debet_account_rk"),
+        (reports.correspondence_matrix, "_salt_debet_account_rk"),
+        (reports.account_statement, "_block"),
+    ],
+)
+def test_a_hot_account_is_split_once_it_is_large(spark, at_scale, awkward, plan_of, query, splitting):
+    assert re.search(rf"hashpartitioning\(.*{splitting}", plan_of(query(at_scale, awkward)))
+    assert splitting not in plan_of(query(spark, awkward))
