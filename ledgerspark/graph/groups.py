@@ -1,7 +1,7 @@
 """Groups of accounts tied together by postings in both directions."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -41,12 +41,13 @@ def linked_groups(postings: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, join: Callable[..., DataFrame] = join_lookup) -> DataFrame:
     """A ``component`` label for every ``node`` of the undirected links ``a`` to ``b``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a nearby node of
     higher random priority, and the links that are left form the next, smaller graph. Even a long chain takes
     only logarithmically many passes. Tasks look as far as the links they hold, not just one step.
+    ``join`` attaches the labels to the links.
     """
     merges = []
     for seed in count():
@@ -58,7 +59,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         merges.append(merged_into)
         links, remaining = materialize_counting(
-            _relabel(_relabel(links, "a", merged_into), "b", merged_into)
+            _relabel(_relabel(links, "a", merged_into, join), "b", merged_into, join)
             .where("a != b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
@@ -67,13 +68,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     while merges:
-        labels = materialize(_relabel(merges.pop(), "component", labels))
+        labels = materialize(_relabel(merges.pop(), "component", labels, join))
     return labels
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
-    labelled = join_lookup(rows, labels.selectExpr(f"node AS {column}", "component AS label"), [column])
+    labelled = join(rows, labels.selectExpr(f"node AS {column}", "component AS label"), [column])
     return labelled.selectExpr(
         *(f"coalesce(label, {name}) AS {name}" if name == column else name for name in rows.columns)
     )

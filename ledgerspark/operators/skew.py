@@ -112,3 +112,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """Plan and apply a :class:`LookupJoin` for a single lookup."""
     planned = LookupJoin.plan(facts, keys, fits_broadcast(lookup))
     return planned.join(facts, lookup, how).drop(planned.salt)
+
+
+def join_shuffled(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like :func:`join_lookup`, for a lookup that grows with the facts and so is never worth measuring."""
+    planned = LookupJoin.plan(facts, keys, lookups_fit=False)
+    return planned.join(facts, lookup, how).drop(planned.salt)
