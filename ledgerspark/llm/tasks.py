@@ -25,7 +25,8 @@ def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // size, prepend=-1))
     for start, stop in pairwise([*firsts, len(texts)]):
-        yield texts[start:stop].fill_null("").cast(pa.large_string())
+        # Copied, because some of Arrow's string kernels misread a slice that starts far into its buffer.
+        yield pa.concat_arrays([texts[start:stop]]).fill_null("").cast(pa.large_string())
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text") -> Column:

@@ -33,9 +33,9 @@ class Words(NamedTuple):
 
 def spaced_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, with only A to Z lower-cased."""
-    data, offsets = _lines(pc.ascii_lower(texts))
+    data, offsets = _lines(texts)
     starts, ends = _runs(data, _IS_SOLID)
-    return Words(_hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+    return Words(_hash_spans(data.lower(), starts, ends), np.searchsorted(starts, offsets))
 
 
 def plain_words(texts: pa.Array, marks: bytes = b"") -> Words:
