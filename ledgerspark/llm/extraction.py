@@ -24,6 +24,7 @@ _PARAGRAPHS = set("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre s
 _WRAPPERS = set("blockquote dl figure ol table ul".split())
 _BLOCKS = _PARAGRAPHS | _WRAPPERS | set("article aside body center details div fieldset footer form header".split())
 _BLOCKS |= set("html main menu nav section tbody td tfoot th thead tr".split())
+_WHOLE_PAGE = ("", "html", "body")
 # Elements whose start ends an open one of these kinds.
 _ENDS = {"a": {"a"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
@@ -73,7 +74,8 @@ def main_text(html: str) -> str:
         element.is_kept = True
     for element in page.elements[1:]:
         is_menu = element.tag not in _PARAGRAPHS and element.n_links > 1 and element.link_density > _MENU_LINKS
-        element.is_kept = (element.is_kept or element.parent.is_kept) and not is_menu
+        is_inside = element.parent.is_kept and element.parent.tag not in _WHOLE_PAGE
+        element.is_kept = (element.is_kept or is_inside) and not is_menu
     return " ".join(text for element, text, _ in blocks if element.is_kept)
 
 
@@ -130,7 +132,7 @@ class _Page(HTMLParser):
             self._end_block()
         given = {name: value or "" for name, value in attributes}
         naming = _DESCRIPTIVE_CLASS.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role")))
-        names = {word.lower() for word in _NAME_WORD.findall(naming)} if tag not in ("html", "body") else set()
+        names = {word.lower() for word in _NAME_WORD.findall(naming)} if tag not in _WHOLE_PAGE else set()
         is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
         element = _Element(tag, self.current, is_content=not _CONTENT_NAMES.isdisjoint({tag, *names}))
         element.block = element if tag in _BLOCKS else self.current.block
@@ -188,21 +190,25 @@ def _score(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) ->
 
 
 def _chosen(elements: list[_Element]) -> list[_Element]:
-    """The best element, widened to the article that it is a part of, and its siblings that belong with it."""
+    """The best element, widened to the article that it is a part of, and its siblings that belong with it.
+
+    The page as a whole is no article. Where it scores best, its children are weighed as if they were siblings.
+    """
     best = above = max(elements, key=lambda element: element.score)
     if not (needed := _SIBLING_SHARE * best.score):
         return []
     while above and above.tag != "article":
         above = above.parent
     best = above or best
-    while best.parent and best.parent.chars == best.chars:
+    while best.parent and best.parent.tag not in _WHOLE_PAGE and best.parent.chars == best.chars:
         best = best.parent
 
     def belongs(sibling: _Element) -> bool:
         if above:
             return sibling.is_content and sibling.score >= needed
-        if sibling.tag in _PARAGRAPHS | _WRAPPERS:
+        if sibling.tag in _PARAGRAPHS or sibling.tag in _WRAPPERS or sibling.tag not in _BLOCKS:
             return sibling.link_density < (_MENU_LINKS if sibling.chars >= _PARAGRAPH_CHARS else _PROSE_LINKS)
         return sibling.score >= needed or sibling.holds_content and sibling.link_density < _PROSE_LINKS
 
-    return [best, *(other for other in elements[1:] if other.parent is best.parent and belongs(other))]
+    parent = best if best.tag in _WHOLE_PAGE else best.parent
+    return [best, *(other for other in elements[1:] if other.parent is parent and belongs(other))]
