@@ -57,9 +57,10 @@ def with_leg_details(
     ``spans`` adds the account's attributes that were valid on the posting's day.
     """
     lookups_fit = fits_broadcast(details) and (spans is None or fits_broadcast(spans, growth=len(days)))
-    described = postings
+    accounts = postings.selectExpr(f"explode(array({', '.join(f'{leg}_account_rk' for leg in legs)})) AS account_rk")
+    by_any_leg, described = LookupJoin.plan(accounts, ["account_rk"], lookups_fit), postings
     for leg in legs:
-        by_account = LookupJoin.plan(postings, [f"{leg}_account_rk"], lookups_fit)
+        by_account = by_any_leg.on(f"{leg}_account_rk")
         described = by_account.join(described, _prefixed(details, leg))
         if spans is not None:
             valid = f"oper_date BETWEEN {leg}_valid_from AND {leg}_valid_to"

@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.runtime import planned_bytes
+from ledgerspark.runtime import input_rows
 
 BROADCAST_ROWS = "spark.ledgerspark.broadcastRows"
 HOT_KEY_ROWS = "spark.ledgerspark.hotKeyRows"
 
-_KEY_BYTES = 8
 _SIGHTINGS_OF_A_HOT_KEY = 200
 
 
@@ -32,12 +31,13 @@ def hot_key_rows(rows: DataFrame) -> int:
 
 
 def fits_broadcast(lookup: DataFrame, growth: int = 1) -> bool:
-    """Check a narrow table's size: from file sizes where those settle it, else by counting its rows.
+    """Check a narrow table's number of rows: from its files' footers where those settle it, else by counting.
 
-    File sizes say nothing about exploded rows, so ``growth`` must give the most that one input row can become.
+    Footers say nothing about exploded rows, so ``growth`` must give the most that one input row can become.
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_ROWS, "1000000"))
-    return planned_bytes(lookup) * growth <= limit * _KEY_BYTES or lookup.count() <= limit
+    stored = input_rows(lookup)
+    return (stored is not None and stored * growth <= limit) or lookup.count() <= limit
 
 
 def salts_needed(rows: DataFrame, keys: Sequence[str]) -> str | None:
@@ -82,6 +82,10 @@ class LookupJoin:
             return cls(tuple(keys), broadcast=True)
         return cls(tuple(keys), salts=salts_needed(facts, keys))
 
+    def on(self, key: str) -> LookupJoin:
+        """The same plan, with the same hot values, for a single key of another name."""
+        return LookupJoin((key,), self.broadcast, self.salts and self.salts.replace(f"({self.keys[0]})", f"({key})"))
+
     @property
     def salt(self) -> str:
         return "_".join(["_salt", *self.keys])

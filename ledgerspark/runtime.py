@@ -7,12 +7,17 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.sources.files import Files
+
 T = TypeVar("T")
 
+_FOOTERS_WORTH_READING = 16
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # An amount that overflows its decimal type must fail the job rather than turn null.
@@ -33,9 +38,14 @@ def session_builder(app_name: str = "ledgerspark") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-def planned_bytes(rows: DataFrame) -> int:
-    """The size that Spark expects ``rows`` to have, judging by the sizes of their files. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_rows(rows: DataFrame) -> int | None:
+    """The rows in the one small Parquet table that ``rows`` are computed from, else ``None``. Runs no job."""
+    if rows._jdf.queryExecution().analyzed().collectLeaves().size() != 1:
+        return None
+    paths = [unquote(uri) for uri in rows.inputFiles()]
+    if not 0 < len(paths) <= _FOOTERS_WORTH_READING or not all(path.endswith(".parquet") for path in paths):
+        return None
+    return sum(map(Files(rows.sparkSession, paths[0]).parquet_rows, paths))
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -1,5 +1,8 @@
 """The little that jobs need from the cluster's file system, whichever scheme a path has."""
 
+from contextlib import closing
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +10,10 @@ class Files:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -33,6 +38,23 @@ class Files:
         entries = self._system.globStatus(self._path(f"{folder}/[^_.]*"))
         return entries[0].getPath().toString() if entries else None
 
+    def parquet_rows(self, path: str) -> int:
+        """The number of rows that a Parquet file's footer states."""
+        file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path(path), self._settings)
+        options = self._java("org.apache.parquet.HadoopReadOptions").builder(self._settings).build()
+        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file, options)) as reader:
+            return reader.getRecordCount()
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file, which appears whole or not at all."""
+        with closing(self._system.create(self._path(f"{path}.partial"))) as stream:
+            stream.write(text.encode())
+        self.rename(f"{path}.partial", path)
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

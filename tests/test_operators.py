@@ -10,7 +10,7 @@ from ledgerspark import Books, Period
 from ledgerspark.operators.running import blockwise_totals, running_totals
 from ledgerspark.operators.skew import BROADCAST_ROWS, LookupJoin, fits_broadcast
 from ledgerspark.operators.upsert import upsert
-from ledgerspark.runtime import session_settings
+from ledgerspark.runtime import input_rows, session_settings
 from ledgerspark.schema import Field, Table
 from tests.support import day, rows_of
 
@@ -43,6 +43,13 @@ def test_a_lookup_is_broadcast_only_up_to_its_limit(spark):
         assert not fits_broadcast(spark.range(10).selectExpr("explode(sequence(id, id + 30))"), growth=31)
 
 
+def test_a_table_that_compresses_well_is_still_too_large_to_broadcast(spark, tmp_path):
+    spark.range(20_000_000, numPartitions=2).selectExpr("7L AS key").write.parquet(f"{tmp_path}/same keys")
+    lookup = spark.read.parquet(f"{tmp_path}/same keys")
+    assert input_rows(lookup) == 20_000_000
+    assert not fits_broadcast(lookup) and fits_broadcast(lookup.distinct())
+
+
 @pytest.mark.parametrize(
     ("totals", "keys"), [(running_totals, ["key"]), (blockwise_totals, ["key"]), (blockwise_totals, [])]
 )
