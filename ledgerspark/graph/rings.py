@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup
+from ledgerspark.operators.skew import LookupJoin, fits_broadcast, hot_key_rows
 from ledgerspark.staging import materialize
 
 
@@ -30,18 +30,22 @@ def circular_flows(postings: DataFrame) -> DataFrame:
     for end in ("payer", "payee"):
         degrees = relays.selectExpr("oper_date", f"account_rk AS {end}", f"degree AS {end}_degree")
         ranked = LookupJoin.plan(edges, ["oper_date", end], relays_fit).join(ranked, degrees, "inner")
-    ranked = materialize(
-        ranked.selectExpr(*edges.columns, "(payer_degree, payer) < (payee_degree, payee) AS uphill")
-    )
+    ranked = materialize(ranked.selectExpr(*edges.columns, "payer_degree", "payee_degree"))
 
-    paid = ranked.where("uphill").selectExpr("oper_date", "payer AS pivot_rk", "payee AS payer", "postings AS paid")
-    received = ranked.where("NOT uphill").selectExpr(
-        "oper_date", "payee AS pivot_rk", "payer AS payee", "postings AS received"
+    uphill = "(payer_degree, payer) < (payee_degree, payee)"
+    paid = ranked.where(uphill).selectExpr(
+        "oper_date", "payer AS pivot_rk", "payee AS payer", "payee_degree AS payer_degree", "postings AS paid"
+    )
+    received = ranked.where(f"NOT {uphill}").selectExpr(
+        "oper_date", "payee AS pivot_rk", "payer AS payee", "payer_degree AS payee_degree", "postings AS received"
     )
     # Each row now names the payer and payee of the one edge that would close its ring.
     open_rings = paid.join(received, ["oper_date", "pivot_rk"])
+    # No edge closes more rings than either of its ends has neighbours, which gives its salts without a sample.
+    edge, salts = ("oper_date", "payer", "payee"), f"ceil(least(payer_degree, payee_degree) / {hot_key_rows(edges)})"
+    by_edge = LookupJoin(edge, broadcast=True) if fits_broadcast(ranked) else LookupJoin(edge, salts=salts)
     return (
-        join_lookup(open_rings, ranked.drop("uphill"), ["oper_date", "payer", "payee"], "inner")
+        by_edge.join(open_rings, ranked, "inner")
         .selectExpr(
             "*",
             """least(

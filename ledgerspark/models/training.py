@@ -10,9 +10,9 @@ from ledgerspark.runtime import cached
 _ROWS_PER_TASK = 500_000
 
 
-def in_fixed_order(rows: DataFrame, keys: Sequence[str], at_most: int) -> AbstractContextManager[DataFrame]:
-    """Cache up to ``at_most`` rows in a layout that depends on nothing but their unique ``keys``.
+def in_fixed_order(rows: DataFrame, keys: Sequence[str], about: int) -> AbstractContextManager[DataFrame]:
+    """Cache all rows, of which there are ``about`` so many, in a layout that depends only on their unique ``keys``.
 
     Seeded sampling and floating-point sums both follow the layout, so a seed alone is not enough.
     """
-    return cached(rows.repartition(at_most // _ROWS_PER_TASK + 2, *keys).sortWithinPartitions(*keys))
+    return cached(rows.repartition(about // _ROWS_PER_TASK + 2, *keys).sortWithinPartitions(*keys))

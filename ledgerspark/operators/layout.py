@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerspark.operators.skew import shuffle_partitions
 from ledgerspark.runtime import input_bytes
 
 _SMALL_BYTES = 16 * 2**20
@@ -12,16 +11,12 @@ _TASKS_FOR_SMALL_INPUT = 8
 def clustered(rows: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
     """Prepare ``rows`` to be written partitioned by ``column``, which has ``partitions`` values if that is known.
 
-    As they come, rows give a file per task and partition. A shuffle is worth its cost only where that would
-    mean many small files.
+    As they come, rows give a file per task and partition, however few of a large input's rows are written.
     """
     if partitions == 1:
         return rows
-    size = input_bytes(rows)
-    if size <= _SMALL_BYTES:
+    if input_bytes(rows) <= _SMALL_BYTES:
         # Rebalancing so little data would leave a single task to open every file.
         return rows.repartition(_TASKS_FOR_SMALL_INPUT, column)
-    if partitions and size / (shuffle_partitions(rows) * partitions) > _SMALL_BYTES:
-        return rows
     # A small partition becomes one file, and a large one is split among many tasks.
     return rows.hint("rebalance", column)
