@@ -66,19 +66,24 @@ class Delivery:
         good = self.parsed.where("reason IS NULL AND NOT is_header")
         if self.lenient:
             return good
-        refused = self.parsed.where("reason IS NOT NULL").select("file_name").distinct()
-        return join_lookup(good, refused, ["file_name"], "left_anti")
+        return join_lookup(good, self.faulty_files(), ["file_name"], "left_anti")
+
+    def faulty_files(self) -> DataFrame:
+        return self.parsed.where("reason IS NOT NULL").select("file_name").distinct()
 
     def rows(self) -> DataFrame:
         """The delivered rows of a table without a key."""
         rows = self.usable.selectExpr(*self.extract.table.columns)
         return rows if self.extract.keep_repeats else rows.distinct()
 
+    def changes(self) -> DataFrame:
+        """The delivered changes to a keyed table. A file's repeated lines count only where they first stand."""
+        lines = self.usable.groupBy("file_name", "delivered", *self.extract.table.columns)
+        return lines.agg(*exprs("min(line_id) AS line_id"))
+
     def merged_into(self, stored: DataFrame) -> DataFrame:
-        """``stored`` after the upsert: files apply in name order, and a file's repeated lines only once."""
-        table = self.extract.table
-        changes = self.usable.groupBy("file_name", "delivered", *table.columns).agg(*exprs("min(line_id) AS line_id"))
-        return upsert(stored, changes, table, order=["file_name", "line_id"])
+        """``stored`` after the upsert, with files applied in name order."""
+        return upsert(stored, self.changes(), self.extract.table, order=["file_name", "line_id"])
 
     @property
     def takes_effect(self) -> bool:

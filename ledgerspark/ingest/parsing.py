@@ -8,14 +8,16 @@ from ledgerspark.operators.skew import join_lookup
 from ledgerspark.operators.upsert import column_bit
 from ledgerspark.schema import Table
 from ledgerspark.sources.extracts import Extract
+from ledgerspark.staging import materialize
 
 
 def read_headers(lines: DataFrame, delimiter: str) -> DataFrame:
     """Per file, its ``header_id`` and the lower-cased column ``names``, null if the header is malformed."""
-    return (
-        lines.groupBy("file_name")
-        .agg(*exprs("min(line_id) AS header_id", "min_by(line_text, line_id) AS header"))
-        .selectExpr("file_name", "header_id", f"{csv.without_carriage_return('header')} AS header")
+    # Finding the line by its number first keeps the text out of the aggregation, which would have to sort it.
+    firsts = lines.groupBy("file_name").agg(*exprs("min(line_id) AS line_id"))
+    return materialize(
+        join_lookup(lines, firsts, ["file_name", "line_id"], "left_semi")
+        .selectExpr("file_name", "line_id AS header_id", f"{csv.without_carriage_return('line_text')} AS header")
         .selectExpr(
             "file_name",
             "header_id",

@@ -4,6 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.functions import exprs
 from ledgerspark.ingest import previews
 from ledgerspark.ingest.delivery import Delivery
 from ledgerspark.ingest.inference import infer_columns
@@ -30,14 +31,27 @@ def validate_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_file_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per waiting file of a known table: its size, its verdict and its first bad line."""
+    """One row per waiting file: its size, its verdict and its first bad line. One for no known table is refused."""
     source = LineTables(spark, folder)
 
     def files(extract: Extract) -> DataFrame:
         delivery = Delivery(extract, parse_lines(source.lines(extract), extract))
         return delivery.files().selectExpr(f"'{extract.table.name}' AS table_name", "*")
 
-    return reduce(DataFrame.union, run_together(spark, *(partial(files, extract) for extract in EXTRACTS)))
+    is_filled = "line_bytes NOT IN (X'', X'0D')"
+    unclaimed = (
+        source.unclaimed_lines()
+        .groupBy("table_name", "file_name")
+        .agg(
+            *exprs(
+                f"count_if({is_filled}) - int(min_by({is_filled}, line_id)) AS data_lines",
+                "min(line_id) AS first_bad_line_id",
+            )
+        )
+        .selectExpr("*", "false AS accepted", "0L AS good_lines", "'header' AS first_reason")
+    )
+    claimed = run_together(spark, *(partial(files, extract) for extract in EXTRACTS))
+    return reduce(DataFrame.unionByName, [*claimed, unclaimed])
 
 
 def infer_extract_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,13 @@ class Books:
 
     @cached_property
     def postings(self) -> DataFrame:
-        postings = self.tables.read(schema.STAMPED_POSTINGS)
+        return self._received(self.tables.read(schema.STAMPED_POSTINGS))
+
+    def postings_on(self, days: Days) -> DataFrame:
+        """Some days' postings. Of a warehouse, only the folders of those days are listed."""
+        return self._received(self.tables.read_days(schema.STAMPED_POSTINGS, days))
+
+    def _received(self, postings: DataFrame) -> DataFrame:
         if self.received_before is None:
             return postings
         return postings.where(f"received_at IS NULL OR received_at < TIMESTAMP_NTZ '{self.received_before}'")
@@ -88,7 +94,7 @@ class Books:
         return rated.selectExpr("*", f"{to_rub('debet_amount', 'debet_rate')} AS debet_rub")
 
     def turnover(self, days: Days) -> DataFrame:
-        return daily_turnover(self.postings, self.snapshots, self.rates, days)
+        return daily_turnover(self.postings_on(days), self.snapshots, self.rates, days)
 
     def opening(self, period: Period) -> DataFrame:
         """The balances of the period's eve: the stored mart's if it has that day, else those of the snapshots."""

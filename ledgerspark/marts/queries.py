@@ -8,8 +8,9 @@ from ledgerspark.defaults import DAY, MONTH
 from ledgerspark.functions.dates import date_literal, on_days
 from ledgerspark.functions.money import applied_rate
 from ledgerspark.marts.books import Books
-from ledgerspark.marts.form101 import report_accounts, report_chart
+from ledgerspark.marts.form101 import form101, report_accounts, report_chart
 from ledgerspark.marts.rates import with_day_rate
+from ledgerspark.marts.sheet import sheet_from_turnover
 from ledgerspark.marts.turnover import native_turnover
 from ledgerspark.operators.skew import join_lookup
 from ledgerspark.periods import Period
@@ -53,20 +54,22 @@ def ledger_prefix_join(spark: SparkSession, folder: str, month: Period = MONTH)
 
 
 def form101_opening(spark: SparkSession, folder: str, month: Period = MONTH) -> DataFrame:
-    """The opening section of Form 101."""
-    return _report_section(spark, folder, month, "balance_in")
+    """The opening section of Form 101. It needs no posting of the month that it opens."""
+    books, last_start = Books.open(spark, folder), month.months()[-1].first
+    earlier = books.turnover([day for day in month if day < last_start])
+    sheet = sheet_from_turnover(books.opened_accounts(month), earlier, month)
+    return _section(form101(books.chart, books.accounts, sheet, month), "balance_in")
 
 
 def form101_turnover(spark: SparkSession, folder: str, month: Period = MONTH) -> DataFrame:
     """The debit and credit sections of Form 101."""
-    return _report_section(spark, folder, month, "turn")
+    return _section(Books.open(spark, folder).form101(month), "turn")
 
 
 def form101_closing(spark: SparkSession, folder: str, month: Period = MONTH) -> DataFrame:
     """The closing section of Form 101."""
-    return _report_section(spark, folder, month, "balance_out")
+    return _section(Books.open(spark, folder).form101(month), "balance_out")
 
 
-def _report_section(spark: SparkSession, folder: str, month: Period, prefix: str) -> DataFrame:
-    measures = [name for name in REPORT_MEASURES if name.startswith(prefix)]
-    return Books.open(spark, folder).form101(month).select(*REPORT_LINE, *measures)
+def _section(report: DataFrame, prefix: str) -> DataFrame:
+    return report.select(*REPORT_LINE, *(name for name in REPORT_MEASURES if name.startswith(prefix)))

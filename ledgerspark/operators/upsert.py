@@ -1,13 +1,13 @@
 """Insert-or-update on plain DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import exprs
 from ledgerspark.operators.skew import fits_broadcast
-from ledgerspark.schema import Table
+from ledgerspark.schema import Field, Table
 
 
 def column_bit(table: Table, column: str) -> int:
@@ -21,12 +21,55 @@ def upsert(stored: DataFrame, changes: DataFrame, table: Table, order: Sequence[
     A change overwrites exactly the columns in its ``delivered`` mask, even with null. The result has the
     table's columns and ``changes_applied``, the number of changes to each key.
     """
-    keys = changes.select(*table.key)
+    return _where_touched(stored, changes, table, lambda rows: _merge(rows, changes, table, order))
+
+
+def traced(table: Table) -> Table:
+    """The table with two more columns, which are stored beside its own, where its readers do not see them.
+
+    ``set_by`` names, for each column, the file that its value came from. ``original`` is the row as it was before
+    any of those files, or null if one of them added it. Both are null in rows that other writers have stored.
+    """
+    return table.with_field(Field("set_by", "array<string>")).with_field(Field("original", f"struct<{table.ddl}>"))
+
+
+def upsert_traced(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    """:func:`upsert` by ``file_name`` and ``line_id`` into a :func:`traced` table.
+
+    A stored value counts as a change from the file that set it. So files give the same table in whatever order and
+    batches they are applied, and however often.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        places = {column: n for n, column in enumerate(table.columns)}
+        sources = ", ".join(f"IF(delivered & {column_bit(table, column)} != 0, file_name, NULL)" for column in places)
+        original = f"IF(set_by IS NULL, struct({', '.join(places)}), original) AS original"
+        turn = "IF(line_id IS NULL OR set_by[{0}] IS NOT NULL, struct(set_by[{0}], line_id), NULL)"
+        latest = exprs(
+            *(f"max_by({column}, {turn.format(places[column])}) AS {column}" for column in table.value_columns),
+            f"array({', '.join(f'max(set_by[{n}])' for n in places.values())}) AS set_by",
+            "max(original) AS original",
+            "count(line_id) AS changes_applied",
+        )
+        return (
+            changes.selectExpr(*places, "line_id", f"array({sources}) AS set_by")
+            .unionByName(rows.selectExpr(*places, "set_by", original), allowMissingColumns=True)
+            .groupBy(*table.key)
+            .agg(*latest)
+        )
+
+    return _where_touched(stored, changes, traced(table), merge)
+
+
+def _where_touched(
+    stored: DataFrame, changes: DataFrame, table: Table, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """With few changes to a large table, the rows that they do not touch pass ``merge`` by without a shuffle."""
+    keys = changes.select(*table.key).distinct()
     if fits_broadcast(stored) or not fits_broadcast(keys):
-        return _merge(stored, changes, table, order)
-    # Few changes to a large table: the rows that they do not touch pass through without a shuffle.
+        return merge(stored)
     touched, untouched = (stored.join(F.broadcast(keys), list(table.key), how) for how in ("left_semi", "left_anti"))
-    return _merge(touched, changes, table, order).union(untouched.selectExpr(*table.columns, "0"))
+    return merge(touched).unionByName(untouched.selectExpr(*table.columns, "0 AS changes_applied"))
 
 
 def _merge(stored: DataFrame, changes: DataFrame, table: Table, order: Sequence[str]) -> DataFrame:

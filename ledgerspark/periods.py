@@ -41,6 +41,13 @@ class Period(Collection[date]):
         """From the start of one month to the end of another, each named by any of its days."""
         return cls(cls.month_of(first_month).first, cls.month_of(last_month).last)
 
+    @classmethod
+    def runs_of(cls, days: Days) -> list[Period]:
+        """The unbroken runs among some days, in order."""
+        days = set(days)
+        firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-ONE_DAY, ONE_DAY))
+        return [cls(first, last) for first, last in zip(firsts, lasts)]
+
     @property
     def eve(self) -> date:
         """The day before the period, whose closing balances open it."""

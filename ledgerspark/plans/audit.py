@@ -1,4 +1,4 @@
-"""The audit trail. A row is appended only after its step has succeeded, so it also marks finished work."""
+"""The audit trail. A row is appended only after its step has succeeded. No job depends on it."""
 
 import time
 from collections.abc import Iterator, Sequence

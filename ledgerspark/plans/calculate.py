@@ -13,10 +13,11 @@ from ledgerspark.marts.form101 import form101
 from ledgerspark.marts.rounding import round_report
 from ledgerspark.marts.sheet import sheet_from_marts
 from ledgerspark.operators.days import distinct_days
-from ledgerspark.periods import Days, Period
+from ledgerspark.periods import ONE_DAY, Days, Period
 from ledgerspark.plans.audit import audited
+from ledgerspark.plans.progress import COMPUTED, SEEDED, MartDays, mart_days, record
 from ledgerspark.runtime import run_together
-from ledgerspark.schema import AUDIT_LOG, BALANCES, REPORT, REPORT_LINE, REPORT_MEASURES, TURNOVER, Table
+from ledgerspark.schema import BALANCES, REPORT, REPORT_LINE, REPORT_MEASURES, TURNOVER, Table
 from ledgerspark.sources.warehouse import Warehouse
 
 
@@ -26,10 +27,37 @@ def seed_balance_mart(warehouse: Warehouse) -> bool:
         return False
     books = Books(warehouse)
     days = distinct_days(books.snapshots, "on_date")
-    warehouse.fill(BALANCES, balances.seed_balances(books.snapshots, books.rates, days))
+    seeds, _ = run_together(
+        warehouse.spark,
+        lambda: balances.seed_balances(books.snapshots, books.rates, days),
+        lambda: record(warehouse, BALANCES.name, SEEDED, days),
+    )
+    warehouse.fill(BALANCES, seeds)
     return True
 
 
+def renew_seeds(warehouse: Warehouse, only: Days | None = None) -> list[date]:
+    """Bring the days that hold snapshots in line with the current snapshots and rates; return those that changed.
+
+    Only a day that is recorded as seeded, or has neither a record nor rows, can change. A computed one never does.
+    """
+    books, marks = Books(warehouse), mart_days(warehouse)
+    unrecorded = set(distinct_days(books.snapshots, "on_date")) - marks.balances.keys()
+    empty = unrecorded - set(distinct_days(warehouse.read_days(BALANCES, unrecorded), "on_date"))
+    days = [day for day in marks.balances_that_were(SEEDED) | empty if only is None or day in only]
+
+    def whole_rows(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*BALANCES.key, f"struct({', '.join(BALANCES.value_columns)}) AS {name}")
+
+    stored = whole_rows(warehouse.read_days(BALANCES, days), "stored")
+    due = whole_rows(balances.seed_balances(books.snapshots, books.rates, days), "due")
+    if changed := distinct_days(stored.join(due, list(BALANCES.key), "full").where("NOT stored <=> due"), "on_date"):
+        # Recorded first, so that the days after these count as stale even if the job stops halfway.
+        record(warehouse, BALANCES.name, SEEDED, changed)
+        warehouse.replace_partitions(BALANCES, balances.seed_balances(books.snapshots, books.rates, changed), changed)
+    return changed
+
+
 def fill_turnover(warehouse: Warehouse, days: Days, received_before: datetime | None = None) -> None:
     """Replace these days of the turnover mart, optionally from only the postings received before a cut-off."""
     _replace_days(warehouse, TURNOVER, Books(warehouse, received_before).turnover(days), days)
@@ -117,25 +145,16 @@ def backfill(warehouse: Warehouse, period: Period) -> date | None:
     return resume
 
 
-def first_incomplete_day(warehouse: Warehouse, period: Period) -> date | None:
-    """The first day whose balances, by the audit trail, are missing or older than its turnover or the day before.
+def first_incomplete_day(warehouse: Warehouse, period: Period, marks: MartDays | None = None) -> date | None:
+    """The first day whose balances were never computed, or before its turnover or the day before last changed.
 
     Stored rows would prove nothing: they may be snapshots or part of a day, and a finished day may be empty.
     """
-    messages = ", ".join(f"'{_day_message(day)}'" for day in period)
-    one_row_per_day = (
-        warehouse.read(AUDIT_LOG)
-        .where(f"message IN ({messages})")
-        .groupBy("message")
-        .agg(*exprs(*(f"max(IF(table_name = '{mart.name}', end_time, NULL))" for mart in (TURNOVER, BALANCES))))
-    )
-    computed_at = {message: times for message, *times in one_row_per_day.collect()}
-    day_before_at = datetime.min
+    turnover, closings = marks or mart_days(warehouse)
     for day in period:
-        turnover_at, balances_at = computed_at.get(_day_message(day), (None, None))
-        if turnover_at is None or balances_at is None or balances_at < max(turnover_at, day_before_at):
+        own, inputs = closings.get(day), [turnover.get(day), closings.get(day - ONE_DAY)]
+        if day not in turnover or own is None or own.state != COMPUTED or own < max(filter(None, inputs)):
             return day
-        day_before_at = balances_at
     return None
 
 
@@ -163,8 +182,5 @@ def daily_totals(warehouse: Warehouse, period: Period) -> DataFrame:
 def _replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, days: Days) -> None:
     with audited(warehouse, mart.name) as messages:
         warehouse.replace_partitions(mart, rows, days)
-        messages += map(_day_message, days)
-
-
-def _day_message(day: date) -> str:
-    return f"Computed the day {day}"
+        messages += [f"Computed the day {day}" for day in days]
+    record(warehouse, mart.name, COMPUTED, days)

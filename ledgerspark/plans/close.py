@@ -2,11 +2,14 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from ledgerspark.periods import Period
-from ledgerspark.plans.calculate import fill_form101, fill_marts
+from ledgerspark.plans.calculate import fill_form101_months, fill_marts, first_incomplete_day, renew_seeds
 from ledgerspark.plans.exchange import export_table
 from ledgerspark.plans.load import load_detail_layer
-from ledgerspark.schema import REPORT
+from ledgerspark.plans.progress import COMPUTED, mart_days
+from ledgerspark.schema import BALANCES, REPORT
 from ledgerspark.sources.extracts import ExtractSource
 from ledgerspark.sources.warehouse import Warehouse
 
@@ -20,6 +23,34 @@ def close_month(
     before, so the close can simply be run again, and with the same ``run_id`` it skips finished loads.
     """
     load_detail_layer(warehouse, source, run_id)
-    fill_marts(warehouse, Period.month_before(run_date))
-    fill_form101(warehouse, run_date)
+    month = Period.month_before(run_date)
+    close_months(warehouse, month.first, month.last)
     return export_table(warehouse, REPORT, export_folder)
+
+
+def close_months(warehouse: Warehouse, first_month: date, last_month: date) -> None:
+    """Make the marts and these months' reports follow from the detail tables, whether or not they were closed before.
+
+    Corrected snapshots and rates renew the seeded days. The marts are then computed from the first of the months,
+    or from an earlier day that is stale, through the last day that was ever computed. Other reports stay as filed.
+    """
+    period = Period.whole_months(first_month, last_month)
+    if warehouse.exists(BALANCES):
+        renew_seeds(warehouse)
+    marks = mart_days(warehouse)
+    for run in Period.runs_of({*period, *marks.balances_that_were(COMPUTED)}):
+        start = min(first_incomplete_day(warehouse, run, marks) or date.max, max(period.first, run.first))
+        if start in run:
+            fill_marts(warehouse, Period(start, run.last))
+    fill_form101_months(warehouse, first_month, last_month)
+
+
+def against_filed(report: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each line of a report with its ``status``: new, changed or the same, compared with the report as filed."""
+
+    def keyed(lines: DataFrame, name: str) -> DataFrame:
+        # Within a struct, null equals null.
+        return lines.selectExpr(f"struct({', '.join(REPORT.key)}) AS key", f"struct(*) AS {name}")
+
+    status = "CASE WHEN filed IS NULL THEN 'new' WHEN filed = line THEN 'same' ELSE 'changed' END AS status"
+    return keyed(report, "line").join(keyed(filed, "filed"), "key", "left").selectExpr("line.*", status)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from ledgerspark.ingest.delivery import Delivery
 from ledgerspark.operators.days import distinct_days
 from ledgerspark.plans.audit import audited
+from ledgerspark.plans.progress import LOADED, loaded_tables, record
 from ledgerspark.runtime import run_together
-from ledgerspark.schema import AUDIT_LOG, QUARANTINE, table_named
-from ledgerspark.sources.extracts import EXTRACTS, Extract, ExtractSource
+from ledgerspark.schema import QUARANTINE, table_named
+from ledgerspark.sources.extracts import EXTRACTS, Extract, ExtractSource, extract_for
 from ledgerspark.sources.warehouse import Warehouse
 from ledgerspark.staging import temporary_stages
 
@@ -46,7 +47,7 @@ def load_detail_layer(
     are independent, so they load side by side unless ``parallel`` is off.
     """
     run_id = _usable_run_id(run_id)
-    finished = _finished_tables(warehouse, run_id)
+    finished = loaded_tables(warehouse, run_id)
 
     def load(extract: Extract) -> LoadResult:
         with temporary_stages(warehouse.spark):
@@ -63,6 +64,15 @@ def load_detail_layer(
     return results[:-1]
 
 
+def load_named_table(
+    warehouse: Warehouse, name: str, source: ExtractSource, lenient: bool = False, **dialect: str | bool
+) -> LoadResult:
+    """Load one of the six detail tables, with any ``dialect`` fields of its :class:`Extract` changed."""
+    extract = extract_for(name, **dialect)
+    with temporary_stages(warehouse.spark):
+        return load_table(warehouse, extract, source.lines(extract), lenient=lenient)
+
+
 def load_table(
     warehouse: Warehouse, extract: Extract, lines: DataFrame, run_id: str | None = None, lenient: bool = False
 ) -> LoadResult:
@@ -92,7 +102,7 @@ def load_delivery(
 
         rows_loaded, _ = run_together(
             warehouse.spark,
-            lambda: _with_retries(f"Loading {name}", lambda: write(delivery) if delivery.takes_effect else 0),
+            lambda: _with_retries(f"Loading {name}", lambda: write(delivery)),
             lambda: _with_retries(f"Quarantining lines of {name}", set_aside),
         )
         totals = delivery.totals
@@ -100,13 +110,16 @@ def load_delivery(
             logger.warning("%d files for %s have bad lines: see %s", files, name, QUARANTINE.qualified_name)
         messages.append(
             f"Loaded {rows_loaded} rows; {totals.files_accepted} files were clean and "
-            f"{totals.files_refused} had bad lines {_run_tag(run_id)}"
+            f"{totals.files_refused} had bad lines (run {run_id})"
         )
+    record(warehouse, name, LOADED, [run_id])
     return LoadResult(name, *totals, rows_loaded)
 
 
 def store(warehouse: Warehouse, delivery: Delivery) -> int:
     """Refresh a table without a key, or upsert a keyed one, rewriting only the partitions delivered."""
+    if not delivery.takes_effect:
+        return 0
     table = delivery.extract.table
     warehouse.recover(table)
     if not table.key:
@@ -152,13 +165,3 @@ def _usable_run_id(run_id: str | None) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", run_id):
         raise ValueError(f"A run id may hold only letters, digits, '_', '.' and '-', not {run_id!r}")
     return run_id
-
-
-def _run_tag(run_id: str) -> str:
-    return f"(run {run_id})"
-
-
-def _finished_tables(warehouse: Warehouse, run_id: str) -> set[str]:
-    """The tables, six at most, for which this run has an audit row."""
-    logged = warehouse.read(AUDIT_LOG).where(f"endswith(message, '{_run_tag(run_id)}')")
-    return {name for (name,) in logged.select("table_name").distinct().collect()}

@@ -5,14 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.functions.dates import on_days
 from ledgerspark.functions.money import rub, rub_total
-from ledgerspark.marts.balances import seed_balances
 from ledgerspark.marts.books import Books
 from ledgerspark.marts.turnover import TURNOVER_AMOUNTS, posting_legs
 from ledgerspark.operators.days import distinct_days
 from ledgerspark.periods import Period
-from ledgerspark.plans.calculate import fill_balances, fill_turnover, first_incomplete_day, stored_sheet
+from ledgerspark.plans.calculate import fill_balances, fill_turnover, first_incomplete_day, renew_seeds, stored_sheet
 from ledgerspark.plans.load import load_table
 from ledgerspark.runtime import run_together
 from ledgerspark.schema import BALANCES, TURNOVER
@@ -59,7 +57,7 @@ def restate_stale_days(warehouse: Warehouse, period: Period) -> DataFrame:
     stale = materialize(stale_turnover(warehouse, period))
     if days := distinct_days(stale, "on_date"):
         fill_turnover(warehouse, days)
-    # Asking the audit trail also finishes an earlier restatement that stopped between the two marts.
+    # Asking the record of progress also finishes an earlier restatement that stopped between the two marts.
     if resume := first_incomplete_day(warehouse, period):
         fill_balances(warehouse, Period(resume, period.last))
     return stale
@@ -70,9 +68,7 @@ def restate_late_postings(warehouse: Warehouse, period: Period, cut_off: datetim
 
     Only the turnover days that they touch are replaced, and the balances from the first such day on.
     """
-    late = Books(warehouse).postings.where(
-        f"received_at >= TIMESTAMP_NTZ '{cut_off}' AND {on_days('oper_date', period)}"
-    )
+    late = Books(warehouse).postings_on(period).where(f"received_at >= TIMESTAMP_NTZ '{cut_off}'")
     touched_days = distinct_days(late, "oper_date")
     touched_accounts = posting_legs(late).select("account_rk").distinct()
     stale = Period(touched_days[0], period.last) if touched_days else []
@@ -107,7 +103,6 @@ def restate_rate_corrections(warehouse: Warehouse, rate_lines: DataFrame, month:
 
     An opening that was seeded from snapshots is repriced too. One that closed an earlier month is left as it is.
     """
-    opens_from_snapshots = first_incomplete_day(warehouse, Period.day(month.eve)) is not None
     before = materialize(
         Books(warehouse)
         .sheet(month)
@@ -115,13 +110,7 @@ def restate_rate_corrections(warehouse: Warehouse, rate_lines: DataFrame, month:
         .selectExpr("account_rk", *(f"{figure} AS old_{figure}" for figure in _RATE_EFFECTS.values()))
     )
     load_table(warehouse, RATE_EXTRACT, rate_lines)
-
-    def reprice_opening() -> None:
-        if opens_from_snapshots:
-            books, eve = Books(warehouse), [month.eve]
-            warehouse.replace_partitions(BALANCES, seed_balances(books.snapshots, books.rates, eve), eve)
-
-    run_together(warehouse.spark, reprice_opening, lambda: fill_turnover(warehouse, month))
+    run_together(warehouse.spark, lambda: renew_seeds(warehouse, [month.eve]), lambda: fill_turnover(warehouse, month))
     fill_balances(warehouse, month)
     deltas = (
         f"{rub(f'coalesce({figure}, 0) - coalesce(old_{figure}, 0)')} AS {name}"

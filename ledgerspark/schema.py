@@ -6,6 +6,8 @@ surrogate keys, ``debet`` is debit and ``reduced_cource`` is roubles per unit of
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from ledgerspark.functions.money import AMOUNT, NATIVE, RATE, RUB
@@ -26,7 +28,8 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partition_by: str | None = None
-    sort_by: tuple[str, ...] = ()
+    # Whether a full replacement must show all of its partitions at once.
+    swapped_whole: bool = False
 
     @property
     def qualified_name(self) -> str:
@@ -49,8 +52,19 @@ class Table:
 
     def copy_as(self, qualified_name: str) -> Table:
         """A table with the same columns and types, but no constraints and no layout."""
-        layer, name = qualified_name.split(".")
-        return Table(layer, name, tuple(Field(field.name, field.type) for field in self.fields))
+        return plain_table(qualified_name, {field.name: field.type for field in self.fields})
+
+
+def plain_table(qualified_name: str, types: Mapping[str, str]) -> Table:
+    """A table without constraints or layout. Its names become folders and SQL, so they must be plain ones."""
+    layer, _, name = qualified_name.partition(".")
+    if unfit := [part for part in (layer, name, *types) if not is_plain_name(part)]:
+        raise ValueError(f"{qualified_name!r} needs a layer, a name and columns of a-z, 0-9 and '_', not {unfit}")
+    return Table(layer, name, tuple(Field(*column) for column in types.items()))
+
+
+def is_plain_name(name: str) -> bool:
+    return re.fullmatch("[a-z][a-z0-9_]*", name) is not None
 
 
 POSTINGS = Table(
@@ -63,7 +77,8 @@ POSTINGS = Table(
         Field("credit_amount", AMOUNT),
         Field("debet_amount", AMOUNT),
     ),
-    sort_by=("oper_date",),
+    partition_by="oper_date",
+    swapped_whole=True,
 )
 
 # Postings with their time of arrival, which reads as null for those loaded from CSV files.
@@ -222,8 +237,10 @@ CURRENT_BALANCES = Table(
         Field("balance_out_rub", RUB),
         Field("legs", "bigint"),
         Field("last_oper_date", "date"),
+        Field("bucket", "int"),
     ),
-    key=("account_rk",),
+    key=("bucket", "account_rk"),
+    partition_by="bucket",
 )
 
 AUDIT_LOG = Table(
@@ -238,6 +255,18 @@ AUDIT_LOG = Table(
     ),
 )
 
+# What the jobs have done to each day of a mart, or in each run of a load. Unlike the audit log it is never purged.
+PROGRESS = Table(
+    "logs",
+    "job_progress",
+    (
+        Field("table_name", "string"),
+        Field("unit", "string"),
+        Field("state", "string"),
+        Field("reached_at", "timestamp_ntz"),
+    ),
+)
+
 QUARANTINE = Table(
     "logs",
     "quarantine",
@@ -268,7 +297,7 @@ ARRIVALS = Table(
 
 DETAIL_TABLES = (SNAPSHOTS, POSTINGS, ACCOUNTS, CURRENCIES, RATES, CHART)
 MART_TABLES = (TURNOVER, BALANCES, REPORT)
-ALL_TABLES = (*DETAIL_TABLES, *MART_TABLES, REPORT_COPY, CURRENT_BALANCES, AUDIT_LOG, QUARANTINE, ARRIVALS)
+ALL_TABLES = (*DETAIL_TABLES, *MART_TABLES, REPORT_COPY, CURRENT_BALANCES, AUDIT_LOG, PROGRESS, QUARANTINE, ARRIVALS)
 
 
 def table_named(name: str) -> Table:

@@ -6,10 +6,11 @@ Both sources give the same three columns: ``file_name``, ``line_id``, which asce
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark import schema
 from ledgerspark.functions import exprs
@@ -31,6 +32,8 @@ class Extract:
     day_first: bool = False
     # For a table without a key: whether identical lines are separate rows or one row sent twice.
     keep_repeats: bool = False
+    # The encoding of any file that is not wholly valid in the first.
+    fallback_encoding: str | None = None
 
 
 SNAPSHOT_EXTRACT = Extract(schema.SNAPSHOTS, delimiter=",", day_first=True)
@@ -42,6 +45,14 @@ CHART_EXTRACT = Extract(schema.CHART)
 EXTRACTS = (SNAPSHOT_EXTRACT, POSTING_EXTRACT, ACCOUNT_EXTRACT, CURRENCY_EXTRACT, RATE_EXTRACT, CHART_EXTRACT)
 
 
+def extract_for(name: str, **dialect: str | bool) -> Extract:
+    """A detail table's extract, with any of its ``dialect`` fields changed."""
+    for extract in EXTRACTS:
+        if name in (extract.table.name, extract.table.qualified_name):
+            return replace(extract, **dialect)
+    raise ValueError(f"{name!r} is not one of the detail tables")
+
+
 class ExtractSource(Protocol):
     def lines(self, extract: Extract) -> DataFrame:
         """All lines of the extract's files."""
@@ -50,10 +61,10 @@ class ExtractSource(Protocol):
         """The first line of every file that is meant for no known table, with its ``table_name``."""
 
     def stream(self, extract: Extract) -> DataFrame:
-        """The extract's files as they arrive; a batch never holds part of a file."""
+        """The extract's files as they arrive, in batches of bounded size."""
 
     def batch_lines(self, extract: Extract, batch: DataFrame) -> DataFrame:
-        """The lines in one batch of :meth:`stream`."""
+        """All the lines that have landed of the files in one batch of :meth:`stream`."""
 
 
 def _line_table(name: str, *content: Field) -> Table:
@@ -74,50 +85,57 @@ class LineTables:
 
     spark: SparkSession
     path: str
+    parts_per_batch: int = 1000
 
     @staticmethod
     def line_table(extract: Extract) -> Table:
         return _TEXT_TABLES.get(extract.table.name, LOOKUP_LINES)
 
     def lines(self, extract: Extract) -> DataFrame:
-        return self.batch_lines(extract, TableFolder(self.spark, self.path).read(self.line_table(extract)))
+        landed = TableFolder(self.spark, self.path).read(self.line_table(extract))
+        if self.line_table(extract) != LOOKUP_LINES:
+            return landed
+        return _decoded(landed.where(f"table_name = '{extract.table.name}'"), extract)
 
-    def unclaimed_headers(self) -> DataFrame:
+    def unclaimed_lines(self) -> DataFrame:
+        """The raw lines of the files that are meant for no known table."""
         claimed = tuple(extract.table.name for extract in EXTRACTS if self.line_table(extract) == LOOKUP_LINES)
-        header = decode("min_by(line_bytes, line_id)", "utf-8")
-        return (
-            TableFolder(self.spark, self.path)
-            .read(LOOKUP_LINES)
-            .where(f"table_name NOT IN {claimed}")
-            .groupBy("table_name", "file_name")
-            .agg(*exprs("min(line_id) AS line_id", f"{header} AS line_text"))
-        )
+        return TableFolder(self.spark, self.path).read(LOOKUP_LINES).where(f"table_name NOT IN {claimed}")
+
+    def unclaimed_headers(self) -> DataFrame:
+        first_line = exprs("min(line_id) AS line_id", f"{decode('min_by(line_bytes, line_id)', 'utf-8')} AS line_text")
+        return self.unclaimed_lines().groupBy("table_name", "file_name").agg(*first_line)
 
     def stream(self, extract: Extract) -> DataFrame:
-        # One CSV file may be spread over several Parquet files, so a batch takes all that have landed.
-        return TableFolder(self.spark, self.path).stream(self.line_table(extract))
+        folder = TableFolder(self.spark, self.path)
+        return folder.stream(self.line_table(extract), maxFilesPerTrigger=str(self.parts_per_batch)).select("file_name")
 
     def batch_lines(self, extract: Extract, batch: DataFrame) -> DataFrame:
-        if self.line_table(extract) != LOOKUP_LINES:
-            return batch
-        return batch.where(f"table_name = '{extract.table.name}'").selectExpr(
-            "line_id", "file_name", f"{decode('line_bytes', extract.encoding)} AS line_text"
-        )
+        """One CSV file may be spread over several Parquet parts, so a batch only says which files to read."""
+        names = materialize(batch.distinct())
+        # The range lets the scan skip the parts that hold only other files.
+        low, high = names.selectExpr("min(file_name)", "max(file_name)").first()
+        in_range = self.lines(extract).where(F.col("file_name").between(low, high))
+        return join_lookup(in_range, names, ["file_name"], "left_semi")
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """Extracts as files named ``<table name>.csv`` or ``<table name>_<anything>.csv``."""
+    """Extracts as files named ``<table name>.csv`` or ``<table name>_<anything>.csv``.
+
+    To load a single table from files of other names, give a glob pattern for them as ``names``.
+    """
 
     spark: SparkSession
     path: str
     files_per_batch: int = 1000
+    names: str | None = None
 
     def lines(self, extract: Extract) -> DataFrame:
         files = Files(self.spark, self.path)
         if not files.exists(self.path):
             raise FileNotFoundError(f"No extract folder at {self.path}")
-        patterns = [self._pattern(extract, suffix) for suffix in ("", "_*")]
+        patterns = {self._pattern(extract, suffix) for suffix in ("", "_*")}
         if not (found := [pattern for pattern in patterns if files.count(pattern)]):
             return self.spark.sql("SELECT 0L AS line_id, '' AS file_name, '' AS line_text WHERE false")
         return self.batch_lines(extract, _raw(self.spark.read.text(found, lineSep="\n")))
@@ -145,17 +163,25 @@ class CsvFolder:
         """Number the lines of files that many tasks read: count each split, then add the splits before it."""
         raw = materialize(batch.selectExpr("*", "monotonically_increasing_id() AS row_id"))
         lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines"
-        offsets = (
+        offsets = materialize(
             raw.groupBy("file_name", "split_start")
             .agg(*exprs("count(1) AS lines", "min(row_id) AS first_row_id"))
             .selectExpr("file_name", "split_start", f"{lines_before} + 1 - first_row_id AS shift")
         )
-        return join_lookup(raw, offsets, ["file_name", "split_start"], "inner").selectExpr(
-            "row_id + shift AS line_id", "file_name", f"{decode('line_bytes', extract.encoding)} AS line_text"
-        )
+        numbered = join_lookup(raw, offsets, ["file_name", "split_start"], "inner")
+        return _decoded(numbered.selectExpr("row_id + shift AS line_id", "file_name", "line_bytes"), extract)
 
     def _pattern(self, extract: Extract, suffix: str) -> str:
-        return f"{self.path}/{extract.table.name}{suffix}.csv"
+        return f"{self.path}/{self.names or f'{extract.table.name}{suffix}.csv'}"
+
+
+def _decoded(raw: DataFrame, extract: Extract) -> DataFrame:
+    text = decode("line_bytes", extract.encoding)
+    if extract.fallback_encoding:
+        invalid = raw.where(f"{text} IS NULL").selectExpr("file_name", "true AS falls_back").distinct()
+        raw = join_lookup(raw, materialize(invalid), ["file_name"])
+        text = f"IF(falls_back, {decode('line_bytes', extract.fallback_encoding)}, {text})"
+    return raw.selectExpr("line_id", "file_name", f"{text} AS line_text")
 
 
 def _raw(text: DataFrame) -> DataFrame:

@@ -5,12 +5,17 @@ partitions only once all tasks have succeeded, so a job may read the table that
 fails or is stopped leaves the old rows in place. A table without a partition column lives in one fixed
 partition to get the same protection. The swap is a series of renames, not a transaction: let one application
 write a table at a time.
+
+A table that is ``swapped_whole`` has two slots. A full replacement goes into the spare one, and renaming a
+marker then makes all of its partitions live at once. The rows before it stay until the next replacement.
 """
 
 from __future__ import annotations
 
+import json
 import threading
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,15 +24,16 @@ from ledgerspark.functions import exprs, text_literal
 from ledgerspark.functions.dates import on_days
 from ledgerspark.operators.layout import clustered
 from ledgerspark.periods import Days
-from ledgerspark.schema import DETAIL_TABLES, Table
+from ledgerspark.schema import ALL_TABLES, DETAIL_TABLES, Table, is_plain_name, plain_table
 from ledgerspark.sources.files import Files
 from ledgerspark.sources.folder import TableFolder
 from ledgerspark.staging import scratch_folder
 
 _WHOLE_COLUMN, _WHOLE_VALUE = "part", "all"
 _FILL_STARTED, _FILL_DONE = "_FILL_STARTED", "_FILL_DONE"
+_LIVE_SLOT, _COLUMNS = "_LIVE_{}", "_COLUMNS.json"
 
-PartitionValues = Collection[date | str]
+PartitionValues = Collection[date | str | int]
 
 
 class Warehouse:
@@ -49,7 +55,7 @@ class Warehouse:
         self.catalog_prefix = catalog_prefix
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
-        self._append_lock = threading.Lock()
+        self._append_locks = defaultdict(threading.Lock)
         self._catalog_lock = threading.Lock()
 
     @classmethod
@@ -57,8 +63,21 @@ class Warehouse:
         """A new warehouse in shared scratch space that starts from the detail tables in ``folder``."""
         return cls(spark, scratch_folder(spark, "warehouse"), base=TableFolder(spark, folder))
 
+    def tables(self) -> Iterator[Table]:
+        """The standard tables, and then those that were created here under other names."""
+        yield from ALL_TABLES
+        for layer in filter(is_plain_name, self._files.names(f"{self.root}/*")):
+            for name in self._files.names(f"{self.root}/{layer}/*"):
+                if self._files.exists(columns := f"{self.root}/{layer}/{name}/{_COLUMNS}"):
+                    yield plain_table(f"{layer}.{name}", json.loads(self._files.read_text(columns)))
+
+    def find(self, name: str) -> Table | None:
+        """Look one of :meth:`tables` up by its name, with or without its layer."""
+        return next((table for table in self.tables() if name in (table.name, table.qualified_name)), None)
+
     def location(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+        """The folder of the table's partitions."""
+        return self._slot(table, self._live_slot(table)) if table.swapped_whole else self._folder(table)
 
     def exists(self, table: Table) -> bool:
         """Whether the table is stored here. One whose first fill was cut off counts as absent."""
@@ -76,7 +95,11 @@ class Warehouse:
         """Some days of a table that is partitioned by date, without listing the files of the others."""
         if not self.exists(table):
             return self.read(table).where(on_days(table.partition_by, days))
-        partitions = self._stored_partitions(table, days)
+        return self.read_partitions(table, days)
+
+    def read_partitions(self, table: Table, values: PartitionValues) -> DataFrame:
+        """The partitions with these values that are stored here."""
+        partitions = self._stored_partitions(table, values)
         return self._scan(table, *partitions) if partitions else self._empty(table)
 
     def create(self, table: Table) -> None:
@@ -84,14 +107,14 @@ class Warehouse:
         if self._awaits_fill(table):
             self.fill(table, self.read(table))
         self._files.make_folder(self._data(table))
-        self.register(table)
+        self._announce(table)
 
     def fill(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
         """Give an absent or empty table its first rows: all of them or, after a stop, none."""
-        self._files.touch(f"{self.location(table)}/{_FILL_STARTED}")
+        self._files.touch(f"{self._folder(table)}/{_FILL_STARTED}")
         total = self._overwrite(table, rows, tally)
         self._files.make_folder(self._data(table))
-        self._files.touch(f"{self.location(table)}/{_FILL_DONE}")
+        self._files.touch(f"{self._folder(table)}/{_FILL_DONE}")
         return total
 
     def replace(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
@@ -112,7 +135,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, tally: str | None = None) -> int | None:
         """Add rows, creating the table if it is absent."""
         # Appends to one folder share Spark's temporary directory, so they must take turns.
-        with self._append_lock:
+        with self._append_locks[table.qualified_name]:
             if self._awaits_fill(table):
                 return self._fill_beside(self.read(table), table, rows, tally)
             total = self._write(table, rows, "append", tally)
@@ -144,17 +167,44 @@ class Warehouse:
         self._files.make_folder(self._data(table))
         with self._catalog_lock:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.catalog_prefix}{table.layer} LOCATION {layer_folder}")
+            if table.swapped_whole and self._is_registered_at(name, self._slot(table, 1 - self._live_slot(table))):
+                # The entry is of an external table, so this touches no file.
+                self.spark.sql(f"DROP TABLE {name}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {partitioning} "
                 f"LOCATION {text_literal(self._data(table))}"
             )
             self.spark.sql(f"REPAIR TABLE {name}" if table.partition_by else f"REFRESH TABLE {name}")
 
+    def _is_registered_at(self, name: str, folder: str) -> bool:
+        if not self.spark.catalog.tableExists(name):
+            return False
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        return entry["type"] == "EXTERNAL" and self._files.qualified(entry["location"]) == folder
+
+    def _announce(self, table: Table) -> None:
+        """Let later runs, and SQL, find a table that has been written."""
+        is_standard = any(table.qualified_name == known.qualified_name for known in ALL_TABLES)
+        with self._catalog_lock:
+            if not is_standard and not self._is_marked(table, _COLUMNS):
+                columns = {field.name: field.type for field in table.fields}
+                self._files.write_text(f"{self._folder(table)}/{_COLUMNS}", json.dumps(columns))
+        self.register(table)
+
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
+
+    def _slot(self, table: Table, slot: int) -> str:
+        return f"{self._folder(table)}/slot{slot}"
+
+    def _live_slot(self, table: Table) -> int:
+        return int(self._is_marked(table, _LIVE_SLOT.format(1)))
+
     def _inherits(self, table: Table) -> bool:
         return self.base is not None and any(table.qualified_name == t.qualified_name for t in DETAIL_TABLES)
 
     def _is_marked(self, table: Table, marker: str) -> bool:
-        return self._files.exists(f"{self.location(table)}/{marker}")
+        return self._files.exists(f"{self._folder(table)}/{marker}")
 
     def _awaits_fill(self, table: Table) -> bool:
         return (self._inherits(table) or self._is_marked(table, _FILL_STARTED)) and not self.exists(table)
@@ -185,17 +235,34 @@ class Warehouse:
         self, table: Table, rows: DataFrame, tally: str | None, values: PartitionValues | None = None
     ) -> int | None:
         """Replace the partitions with these ``values``, or all of them."""
+        if values is None and table.swapped_whole:
+            return self._swap(table, rows, tally)
         old_files = {folder: self._files.any_data_file(folder) for folder in self._stored_partitions(table, values)}
         total = self._write(table, rows, "overwrite", tally, len(values) if values else None)
         # Spark swaps only the partitions that it has rows for. One that kept an old file still has to be emptied.
         for partition, old_file in old_files.items():
             if old_file and self._files.exists(old_file):
                 self._empty(table).drop(table.partition_by or _WHOLE_COLUMN).write.parquet(partition, "overwrite")
-        self.register(table)
+        self._announce(table)
+        return total
+
+    def _swap(self, table: Table, rows: DataFrame, tally: str | None) -> int | None:
+        live = self._live_slot(table)
+        total = self._write(table, rows, "overwrite", tally, spare=self._slot(table, 1 - live))
+        marker, new_marker = (f"{self._folder(table)}/{_LIVE_SLOT.format(slot)}" for slot in (live, 1 - live))
+        self._files.touch(marker)
+        self._files.rename(marker, new_marker)
+        self._announce(table)
         return total
 
     def _write(
-        self, table: Table, rows: DataFrame, mode: str, tally: str | None, partitions: int | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        mode: str,
+        tally: str | None,
+        partitions: int | None = None,
+        spare: str | None = None,
     ) -> int | None:
         given = set(rows.columns)
         rows = rows.selectExpr(
@@ -210,6 +277,6 @@ class Warehouse:
         if tally:
             # Observed in the writing stage, where Spark counts a retried task only once.
             rows = rows.observe(seen, *exprs("coalesce(sum(_tally), 0) AS total"))
-        writer = rows.drop("_tally").sortWithinPartitions(partition, *table.sort_by).write.partitionBy(partition)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location(table), mode)
+        writer = rows.drop("_tally").write.option("partitionOverwriteMode", "static" if spare else "dynamic")
+        writer.partitionBy(partition).parquet(spare or self.location(table), mode)
         return seen.get["total"] if tally else None

@@ -1,21 +1,26 @@
-"""Loading extract files as they land, with the checks, quarantine and audit rows of the nightly load."""
+"""Loading extract files as they land, with the checks, quarantine and audit rows of the nightly load.
+
+Rows remember the files that they came from, so the table does not depend on the order of arrival, the batch sizes
+or restarts. A file that lands in parts is judged and applied anew, whole, with each part. If a later part spoils
+it, what the earlier ones brought is taken out again.
+"""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions import exprs
-from ledgerspark.functions.dates import on_days
 from ledgerspark.ingest.delivery import Delivery
 from ledgerspark.operators.days import distinct_days
-from ledgerspark.operators.skew import fits_broadcast
-from ledgerspark.plans.load import load_delivery, store
-from ledgerspark.schema import POSTINGS, STAMPED_POSTINGS
+from ledgerspark.operators.skew import fits_broadcast, join_lookup
+from ledgerspark.operators.upsert import traced, upsert_traced
+from ledgerspark.plans.load import load_delivery
+from ledgerspark.schema import POSTINGS, STAMPED_POSTINGS, Table
 from ledgerspark.sources.extracts import POSTING_EXTRACT, Extract, ExtractSource
 from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.staging import materialize_counting
 from ledgerspark.streaming.sinks import for_each_batch
 
 
@@ -23,44 +28,83 @@ def ingest_postings(
     warehouse: Warehouse, source: ExtractSource, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every posting of an accepted file that the table does not hold yet."""
-    return _load_batches(warehouse, source, POSTING_EXTRACT, _append_new_postings, checkpoint, every)
+    return _load_batches(warehouse, source, POSTING_EXTRACT, traced(STAMPED_POSTINGS), _unseen, checkpoint, every)
 
 
 def upsert_files(
     warehouse: Warehouse, source: ExtractSource, extract: Extract, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert a keyed table's files in their order of arrival, and by name where they arrive together."""
+    """Upsert a keyed table's files. Of two values, that of the file with the later name wins, whenever it landed."""
     if not extract.table.key:
         raise ValueError(f"{extract.table.name} has no key to upsert by")
-    return _load_batches(warehouse, source, extract, store, checkpoint, every)
+
+    def merged(delivery: Delivery, stored: DataFrame) -> DataFrame:
+        return upsert_traced(stored, delivery.changes(), extract.table)
+
+    return _load_batches(warehouse, source, extract, traced(extract.table), merged, checkpoint, every)
 
 
 def _load_batches(
     warehouse: Warehouse,
     source: ExtractSource,
     extract: Extract,
-    write: Callable[[Warehouse, Delivery], int],
+    table: Table,
+    outcome: Callable[[Delivery, DataFrame], DataFrame],
     checkpoint: str,
     every: str | None,
 ) -> StreamingQuery:
+    """``outcome`` gives the rows that replace the stored ones of a keyed table, or are added to those of another."""
+
+    def write(delivery: Delivery) -> int:
+        warehouse.recover(table)
+        days = distinct_days(delivery.parsed, table.partition_by) if table.partition_by else None
+        stored = warehouse.read(table) if days is None else warehouse.read_days(table, days)
+        if (spoilt := _spoilt_sources(stored, delivery)) is not None:
+            # Values that a spoilt file displaced can only be had from the other files, so all are applied again.
+            restored = _restored(warehouse.read(table), spoilt)
+            rows = outcome(Delivery.check(source.lines(extract), extract), restored)
+            rows = rows if table.key else rows.unionByName(restored, allowMissingColumns=True)
+            return warehouse.replace(table, rows, tally="changes_applied")
+        if not delivery.takes_effect:
+            return 0
+        if not table.key:
+            return warehouse.append(table, outcome(delivery, stored), tally="changes_applied")
+        if days is None:
+            return warehouse.replace(table, outcome(delivery, stored), tally="changes_applied")
+        return warehouse.replace_partitions(table, outcome(delivery, stored), days, tally="changes_applied")
+
     def load(batch: DataFrame, batch_name: str) -> None:
-        load_delivery(warehouse, extract, source.batch_lines(extract, batch), partial(write, warehouse), batch_name)
+        load_delivery(warehouse, extract, source.batch_lines(extract, batch), write, batch_name)
 
     return for_each_batch(source.stream(extract), load, checkpoint, every)
 
 
-def _append_new_postings(warehouse: Warehouse, delivery: Delivery) -> int:
+def _spoilt_sources(stored: DataFrame, delivery: Delivery) -> DataFrame | None:
+    """The values of ``set_by`` that name a file which the delivery refuses, if there are any."""
+    if not delivery.totals.files_refused:
+        return None
+    named = stored.select("set_by").distinct().selectExpr("set_by", "explode(set_by) AS file_name")
+    refused = join_lookup(named, delivery.faulty_files(), ["file_name"], "left_semi")
+    spoilt, count = materialize_counting(refused.select("set_by").distinct())
+    return spoilt if count else None
+
+
+def _restored(stored: DataFrame, spoilt: DataFrame) -> DataFrame:
+    sound, tainted = (join_lookup(stored, spoilt, ["set_by"], how) for how in ("left_anti", "left_semi"))
+    return sound.unionByName(tainted.where("original IS NOT NULL").select("original.*"), allowMissingColumns=True)
+
+
+def _unseen(delivery: Delivery, stored: DataFrame) -> DataFrame:
     """The table itself remembers what was seen: a repeat can only be among the stored rows of its own day."""
-    stored = warehouse.read(POSTINGS).where(on_days("oper_date", distinct_days(delivery.usable, "oper_date")))
-    parties = ["oper_date", "credit_account_rk", "debet_account_rk"]
-    if fits_broadcast(delivery.usable.select(*parties)):
+    parties = delivery.usable.select("oper_date", "credit_account_rk", "debet_account_rk").distinct()
+    if fits_broadcast(parties):
         # A small batch then shuffles only the stored rows that could be its repeats, not their whole days.
-        stored = stored.join(F.broadcast(delivery.usable.select(*parties)), parties, "left_semi")
-    unseen = (
-        delivery.usable.selectExpr(*POSTINGS.columns, "false AS is_stored")
-        .union(stored.selectExpr(*POSTINGS.columns, "true AS is_stored"))
+        stored = stored.join(F.broadcast(parties), parties.columns, "left_semi")
+    return (
+        delivery.usable.select(*POSTINGS.columns, "file_name")
+        .unionByName(stored.select(*POSTINGS.columns), allowMissingColumns=True)
         .groupBy(*POSTINGS.columns)
-        .agg(*exprs("max(is_stored) AS is_stored"))
+        .agg(*exprs("any(file_name IS NULL) AS is_stored", "array(min(file_name)) AS set_by"))
         .where("NOT is_stored")
+        .selectExpr(*POSTINGS.columns, "set_by", "localtimestamp() AS received_at", "1 AS changes_applied")
     )
-    return warehouse.append(STAMPED_POSTINGS, unseen.selectExpr("*", "localtimestamp() AS received_at"), tally="1")

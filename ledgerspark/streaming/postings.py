@@ -6,6 +6,7 @@ Rates are read anew for every batch. Balances and Form 101 prepare the account r
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions import exprs
@@ -18,6 +19,7 @@ from ledgerspark.marts.rates import account_currencies, with_rate
 from ledgerspark.marts.sheet import figure_sums
 from ledgerspark.marts.turnover import TURNOVER_AMOUNTS, daily_turnover, native_turnover
 from ledgerspark.operators.days import distinct_days
+from ledgerspark.operators.skew import fits_broadcast
 from ledgerspark.periods import Days, Period
 from ledgerspark.runtime import session_settings
 from ledgerspark.schema import ARRIVALS, CURRENT_BALANCES, REPORT, TURNOVER
@@ -28,12 +30,21 @@ from ledgerspark.streaming.sinks import accumulate, for_each_batch
 
 # The monitor's state is one row per hour, summed before its shuffle, so a few partitions hold it.
 _MONITOR_PARTITIONS = "4"
+_ACCOUNTS_PER_BUCKET = 100_000
 
 
 def follow_turnover(
-    warehouse: Warehouse, postings: DataFrame, checkpoint: str, every: str | None = None
+    warehouse: Warehouse, postings: DataFrame, checkpoint: str, every: str | None = None, rebuild: bool = False
 ) -> StreamingQuery:
-    """Add each batch to the turnover mart, rewriting only the days that it touches, however old."""
+    """Add each batch to the turnover mart, rewriting only the days that it touches, however old.
+
+    A new checkpoint reads the feed from its start, and would count again what the mart already holds. So it is
+    refused on a mart with rows, unless ``rebuild`` allows emptying that first.
+    """
+    if _is_new(warehouse, checkpoint) and not warehouse.read(TURNOVER).isEmpty():
+        if not rebuild:
+            raise ValueError(f"A new checkpoint would double the rows of {TURNOVER.name}; pass rebuild=True")
+        warehouse.replace(TURNOVER, warehouse.read(TURNOVER).limit(0))
 
     def add(batch: DataFrame, batch_name: str) -> None:
         books, days = Books(warehouse), distinct_days(batch, "oper_date")
@@ -45,17 +56,25 @@ def follow_turnover(
 def follow_balances(
     warehouse: Warehouse, postings: DataFrame, first_day: date, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each account's live balance: that of the eve of ``first_day``, plus all postings since."""
+    """Keep each account's live balance: that of the eve of ``first_day``, plus all postings since.
+
+    Accounts are stored in buckets, and a batch rewrites only the buckets of those that it moves.
+    """
     accounts = materialize(_priced_accounts(Books(warehouse), Period.day(first_day)).where("sign IS NOT NULL"))
     if _is_new(warehouse, checkpoint):
         opening = ("coalesce(opening, 0) AS balance_out", "coalesce(opening_rub, 0) AS balance_out_rub")
-        warehouse.replace(CURRENT_BALANCES, accounts.selectExpr("account_rk", *opening, "0 AS legs"))
+        bucket = _bucket(accounts.count() // _ACCOUNTS_PER_BUCKET + 1)
+        warehouse.replace(CURRENT_BALANCES, accounts.selectExpr("account_rk", bucket, *opening, "0 AS legs"))
+    else:
+        bucket = _bucket(warehouse.read(CURRENT_BALANCES).selectExpr("coalesce(max(bucket), 0) + 1").first()[0])
 
     def add(batch: DataFrame, batch_name: str) -> None:
         if days := distinct_days(batch, "oper_date"):
             sums = exprs(*figure_sums("balance_out"), "sum(legs) AS legs", "max(on_date) AS last_oper_date")
-            changes = _daily_changes(warehouse, accounts, batch, days).groupBy("account_rk").agg(*sums)
-            accumulate(warehouse, CURRENT_BALANCES, changes, batch_name, maxima=["last_oper_date"])
+            by_account = _daily_changes(warehouse, accounts, batch, days).groupBy("account_rk").agg(*sums)
+            changes = materialize(by_account.selectExpr("*", bucket))
+            buckets = [number for (number,) in changes.select("bucket").distinct().collect()]
+            accumulate(warehouse, CURRENT_BALANCES, changes, batch_name, buckets, maxima=["last_oper_date"])
 
     return for_each_batch(postings.where(f"oper_date >= {date_literal(first_day)}"), add, checkpoint, every)
 
@@ -109,6 +128,10 @@ def monitor_arrivals(
         return for_each_batch(hourly, show, checkpoint, every, output_mode="complete")
 
 
+def _bucket(n_buckets: int) -> str:
+    return f"pmod(hash(account_rk), {n_buckets}) AS bucket"
+
+
 def _priced_accounts(books: Books, period: Period) -> DataFrame:
     """Every known account's sign, opening and the currency in which its turnover is priced."""
     opened = books.opened_accounts(period).drop("currency_rk")
@@ -117,9 +140,12 @@ def _priced_accounts(books: Books, period: Period) -> DataFrame:
 
 def _daily_changes(warehouse: Warehouse, accounts: DataFrame, batch: DataFrame, days: Days) -> DataFrame:
     """The batch's turnover per day for ``accounts``, with what it adds to their ``balance_out``."""
+    turnover = native_turnover(batch)
+    if not fits_broadcast(accounts) and fits_broadcast(turnover := materialize(turnover)):
+        # A small batch then picks its accounts out of a large register, instead of shuffling all of it.
+        turnover = F.broadcast(turnover)
     return (
-        native_turnover(batch)
-        .join(accounts, "account_rk")
+        turnover.join(accounts, "account_rk")
         .transform(with_rate, Books(warehouse).rates, days)
         .selectExpr("*", *(f"{to_rub(amount)} AS {amount}_rub" for amount in ("debet_amount", "credit_amount")))
         .selectExpr(

@@ -45,7 +45,7 @@ def stream_current_balance(spark: SparkSession, folder: str, first_day: date = M
     """Every account's live balance after the last posting."""
     warehouse = Warehouse.sandbox(spark, folder)
     postings.follow_balances(warehouse, _feed(spark, folder), first_day, _checkpoint(spark)).awaitTermination()
-    return warehouse.read(schema.CURRENT_BALANCES)
+    return warehouse.read(schema.CURRENT_BALANCES).drop("bucket")
 
 
 def stream_form101(spark: SparkSession, folder: str, month: Period = MONTH) -> DataFrame:

@@ -8,9 +8,8 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerspark.periods import Days
 from ledgerspark.schema import Field, Table
-from ledgerspark.sources.warehouse import Warehouse
+from ledgerspark.sources.warehouse import PartitionValues, Warehouse
 from ledgerspark.staging import temporary_stages
 
 # Stored beside a table's own columns, where readers of the table do not see it.
@@ -41,10 +40,10 @@ def accumulate(
     table: Table,
     increments: DataFrame,
     batch_name: str,
-    days: Days | None = None,
+    partitions: PartitionValues,
     maxima: Collection[str] = (),
 ) -> None:
-    """Add ``increments``, one row per key, to a table or to the partitions ``days``; ``maxima`` keep the larger.
+    """Add ``increments``, one row per key, to some ``partitions`` of a table; ``maxima`` keep the larger.
 
     The table is the only state, so however late a posting is, no watermark has to drop it. Every rewritten
     row is stamped with the batch's name and a stamped row is not changed again, which holds even if a stop
@@ -52,7 +51,7 @@ def accumulate(
     """
     warehouse.recover(table)
     stamped = table.with_field(_LAST_BATCH)
-    stored = warehouse.read(stamped) if days is None else warehouse.read_days(stamped, days)
+    stored = warehouse.read_partitions(stamped, partitions)
     changing = [column for column in table.value_columns if column in increments.columns]
 
     def updated(column: str) -> str:
@@ -66,7 +65,4 @@ def accumulate(
     rows = stored.join(more, list(table.key), "full").selectExpr(
         *map(updated, table.columns), f"'{batch_name}' AS {_LAST_BATCH.name}"
     )
-    if days is None:
-        warehouse.replace(stamped, rows)
-    else:
-        warehouse.replace_partitions(stamped, rows, days)
+    warehouse.replace_partitions(stamped, rows, partitions)

@@ -6,11 +6,12 @@ import pytest
 
 from ledgerspark import Books, Period, schema
 from ledgerspark.marts.balances import NoValidAccountError
-from ledgerspark.plans import calculate, restate
+from ledgerspark.plans import calculate, close, restate
 from ledgerspark.plans.audit import audited, purge_log
 from ledgerspark.schema import AUDIT_LOG, BALANCES, REPORT, TURNOVER
-from tests.small_bank import ACCOUNTS, POSTINGS, SNAPSHOTS
-from tests.support import data_files, day, failing_midway, logged, rows_of
+from ledgerspark.sources.extracts import CsvFolder
+from tests.small_bank import ACCOUNTS, JANUARY, POSTINGS, SNAPSHOTS
+from tests.support import data_files, day, failing_midway, frame, logged, rows_of
 
 EARLY_POSTINGS = [(f"2018-01-0{1 + n % 3}", *posting[1:]) for n, posting in enumerate(POSTINGS)]
 THREE_DAYS = Period(day("2018-01-01"), day("2018-01-03"))
@@ -72,6 +73,57 @@ def test_repricing_a_later_month_leaves_its_computed_opening_alone(spark, bank):
     assert opening and data_files(warehouse, BALANCES, "2018-01-31") == opening
 
 
+def test_repricing_keeps_computed_balances_after_a_rerun_day_a_purge_or_a_lost_record(spark, bank):
+    warehouse = bank()
+    calculate.fill_marts(warehouse, Period(JANUARY.first, FEBRUARY.last))
+    before, no_lines = marts(warehouse), spark.sql("SELECT 1L AS line_id, '' AS file_name, '' AS line_text LIMIT 0")
+    calculate.fill_turnover_day(warehouse, FEBRUARY.eve)
+    purge_log(warehouse, ["%"])
+    assert calculate.first_incomplete_day(warehouse, JANUARY) == FEBRUARY.eve
+    assert restate.restate_rate_corrections(warehouse, no_lines, FEBRUARY).isEmpty()
+    assert marts(warehouse) == before
+
+    warehouse.replace(schema.PROGRESS, frame(spark, schema.PROGRESS, []))
+    warehouse.append(schema.SNAPSHOTS, frame(spark, schema.SNAPSHOTS, [(FEBRUARY.eve, 1, 34, 5)]))
+    assert calculate.renew_seeds(warehouse) == []
+
+
+def test_a_second_close_with_corrected_snapshots_equals_a_first_one(spark, bank, tmp_path):
+    withdrawn = ("2017-12-15", 1, 34, 1)
+    filled, fresh = bank(ft_balance_f=[*SNAPSHOTS, withdrawn]), bank()
+    close.close_months(filled, JANUARY.first, FEBRUARY.first)
+    filed = rows_of(calculate.stored_report(filled, FEBRUARY))
+    filed_january = spark.createDataFrame(calculate.stored_report(filled, JANUARY).toArrow())
+
+    filled.replace(schema.SNAPSHOTS, fresh.read(schema.SNAPSHOTS))
+    (tmp_path / "ft_balance_f.csv").write_text(
+        "on_date,account_rk,balance_out\n31.12.2017,1,999999\n30.11.2017,1,3\n15.2.2018,1,4\n"
+    )
+    for warehouse in (filled, fresh):
+        close.close_month(warehouse, CsvFolder(spark, str(tmp_path)), FEBRUARY.first, str(tmp_path / "exports"))
+    calculate.fill_marts(fresh, FEBRUARY)
+    assert marts(filled) == marts(fresh)
+    assert rows_of(calculate.stored_report(filled, FEBRUARY)) == filed
+
+    report = calculate.stored_report(filled, JANUARY)
+    compared = close.against_filed(report, filed_january.where("ledger_account != '30114'"))
+    assert rows_of(compared, "ledger_account", "balance_in_rub", "status") == [
+        ("30102", 999_999, "changed"),
+        ("30111", 500, "same"),
+        ("30114", 0, "new"),
+        ("30199", 0, "same"),
+    ]
+
+
+def test_closing_a_month_first_restates_the_stale_months_before_it(spark, bank):
+    warehouse = bank()
+    close.close_months(warehouse, JANUARY.first, JANUARY.first)
+    warehouse.replace(schema.SNAPSHOTS, frame(spark, schema.SNAPSHOTS, [("2017-12-31", 1, 34, 2000)]))
+    close.close_months(warehouse, FEBRUARY.first, FEBRUARY.first)
+    line = warehouse.read(REPORT).where("ledger_account = '30102'")
+    assert rows_of(line, "month(from_date)", "balance_out_total") == [(1, 825), (2, 1825)]
+
+
 def test_a_backfill_resumes_at_the_first_incomplete_day(bank, monkeypatch):
     period = Period(day("2018-01-30"), day("2018-02-02"))
     tables = {

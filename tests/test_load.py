@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerspark import schema
+from ledgerspark.ingest.queries import extract_file_report
 from ledgerspark.plans.load import LoadResult, load_detail_layer, load_table
 from ledgerspark.runtime import session_settings
 from ledgerspark.sources import extracts
@@ -42,6 +43,12 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, inbox):
     assert lines[300:] == [("ft_posting_f_a +ж.csv", n, text) for n, text in enumerate(["1", "", "3"], 1)]
 
 
+def test_the_file_report_lists_a_file_for_no_known_table_as_refused(spark, ledger):
+    lines = [(n, "b.csv", "md_branch_d", line) for n, line in enumerate([b"id", b"1", b"\r", b"\xff"], 5)]
+    report = extract_file_report(spark, ledger(lookup_extract=lines))
+    assert rows_of(report) == [("md_branch_d", "b.csv", False, 2, 0, 5, "header")]
+
+
 def test_a_refresh_drops_repeats_and_refuses_a_file_whole(bank, inbox):
     warehouse = bank()
     source = inbox(

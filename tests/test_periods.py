@@ -31,3 +31,9 @@ def test_day_expressions_hold_exactly_their_days(spark, numbers):
     days, month = [day(f"2018-01-0{n}") for n in numbers], Period.month_of(day("2018-01-01"))
     found = spark.sql(f"SELECT {day_array(days)}, filter({day_array(month)}, d -> {on_days('d', days)})").first()
     assert list(found) == [sorted(set(days))] * 2
+
+
+def test_days_fall_into_unbroken_runs():
+    days = [day("2018-01-31"), day("2018-02-01"), day("2018-02-03")]
+    assert Period.runs_of(days[::-1]) == [Period(days[0], days[1]), Period.day(days[2])]
+    assert Period.runs_of([]) == []

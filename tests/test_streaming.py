@@ -1,5 +1,6 @@
 """Streams over several batches, stopped at the worst moment: after a write and before its commit."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerspark import Books, TableFolder, Warehouse, schema
 from ledgerspark.plain_sql import plain_sql
-from ledgerspark.plans.calculate import stored_report
-from ledgerspark.sources.extracts import SNAPSHOT_EXTRACT, CsvFolder
+from ledgerspark.plans.calculate import fill_turnover, stored_report
+from ledgerspark.plans.load import load_table
+from ledgerspark.sources.extracts import POSTING_EXTRACT, SNAPSHOT_EXTRACT, CsvFolder, LineTables
 from ledgerspark.streaming import files, postings
 from tests.small_bank import JANUARY
-from tests.support import assert_matches_sql, day, rows_of
+from tests.support import arrow_table, assert_matches_sql, data_files, day, rows_of
 
 
 def stop_after_next_write(monkeypatch, warehouse, method, table):
@@ -60,7 +62,7 @@ def test_batches_and_a_stop_do_not_change_the_result(
     pq.write_table(all_postings[200:203], landing / "second.parquet")
     pq.write_table(all_postings[203:], landing / "third.parquet")
     run_with_a_stop(monkeypatch, start, warehouse, "replace_partitions" if table.partition_by else "replace", table)
-    stored = stored_report(warehouse, JANUARY) if table == schema.REPORT else warehouse.read(table)
+    stored = stored_report(warehouse, JANUARY) if table == schema.REPORT else warehouse.read(table).drop("bucket")
     assert_matches_sql(stored, awkward, plain_sql(statement))
 
 
@@ -110,3 +112,88 @@ def test_later_balance_files_win(spark, bank, tmp_path, monkeypatch):
     run_with_a_stop(monkeypatch, start, warehouse, "replace_partitions", schema.SNAPSHOTS)
     stored = rows_of(warehouse.read(schema.SNAPSHOTS), "account_rk", "currency_rk", "balance_out")
     assert stored == [(1, 35, 3), (2, 34, None), (3, 35, 10), (4, 44, 20)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 1000])
+def test_files_that_land_in_reverse_order_give_the_table_of_the_nightly_load(
+    spark, bank, tmp_path, monkeypatch, files_per_batch
+):
+    streamed, loaded, inbox = bank(), bank(), tmp_path / "inbox"
+    land(inbox, "ft_balance_f_a", "on_date,account_rk,currency_rk,balance_out", "31.12.2017,1,7,111", "1.1.2018,9,7,1")
+    land(inbox, "ft_balance_f_b", "on_date,account_rk,balance_out", "31.12.2017,1,222", "31.12.2017,2,5")
+    land(inbox, "ft_balance_f_c", "on_date,account_rk,balance_out", "31.12.2017,2,", "1.1.2018,9,3")
+    for age, path in enumerate(sorted(inbox.iterdir())):
+        os.utime(path, (path.stat().st_mtime - 60 * age,) * 2)
+    source = CsvFolder(spark, str(inbox), files_per_batch)
+
+    def start():
+        return files.upsert_files(streamed, source, SNAPSHOT_EXTRACT, str(tmp_path / "checkpoint"))
+
+    run_with_a_stop(monkeypatch, start, streamed, "replace_partitions", schema.SNAPSHOTS)
+    load_table(loaded, SNAPSHOT_EXTRACT, source.lines(SNAPSHOT_EXTRACT))
+    stored = rows_of(streamed.read(schema.SNAPSHOTS))
+    assert stored == rows_of(loaded.read(schema.SNAPSHOTS)) and stored[0][1:] == (1, 7, 222)
+
+
+@pytest.mark.parametrize("is_spoilt", [False, True], ids=["clean", "spoilt by its last part"])
+@pytest.mark.parametrize("extract", [POSTING_EXTRACT, SNAPSHOT_EXTRACT], ids=["postings", "snapshots"])
+def test_a_file_that_lands_in_parts_is_loaded_whole_or_not_at_all(spark, bank, tmp_path, extract, is_spoilt):
+    streamed, loaded, source = bank(ft_posting_f=[]), bank(), LineTables(spark, str(tmp_path), parts_per_batch=1)
+    header = "on_date,account_rk,balance_out" if extract.table.key else "oper_date,credit_account_rk,debet_account_rk"
+    last_line = "a made-up bad line" if is_spoilt else "1.1.2018,1,8"
+    parts = [
+        [(1, "a", header), (2, "a", "31.12.2017,2,6"), (3, "a", "31.12.2017,3,6"), (4, "b", header)],
+        [(5, "b", "31.12.2017,1,7"), (6, "b", "31.12.2017,2,7"), (7, "b", "31.12.2017,9,7")],
+        [(8, "b", last_line)],
+    ]
+    landing = tmp_path / f"{source.line_table(extract).name}.parquet"
+    landing.mkdir()
+    for number, part in enumerate(parts):
+        lines = [(*place, line.replace(",", extract.delimiter)) for *place, line in part]
+        pq.write_table(arrow_table(source.line_table(extract), lines), landing / f"{number}.parquet")
+        if extract.table.key:
+            files.upsert_files(streamed, source, extract, str(tmp_path / "checkpoint")).awaitTermination()
+        else:
+            files.ingest_postings(streamed, source, str(tmp_path / "checkpoint")).awaitTermination()
+    assert load_table(loaded, extract, source.lines(extract)).files_refused == is_spoilt
+    assert rows_of(streamed.read(extract.table)) == rows_of(loaded.read(extract.table))
+
+
+def test_an_ingest_batch_opens_only_its_own_days(spark, bank, tmp_path):
+    warehouse = bank()
+    warehouse.create(schema.POSTINGS)
+    (other_day,) = data_files(warehouse, schema.POSTINGS, "2018-01-09")
+    other_day.write_text("corrupted on purpose, so that reading it would fail")
+    land(tmp_path / "inbox", "ft_posting_f", "oper_date;credit_account_rk;debet_account_rk", "10.1.2018;8;9")
+    source = CsvFolder(spark, str(tmp_path / "inbox"))
+    files.ingest_postings(warehouse, source, str(tmp_path / "checkpoint")).awaitTermination()
+    assert warehouse.read_days(schema.POSTINGS, [day("2018-01-10")]).count() == 3
+
+
+def test_a_new_checkpoint_cannot_double_stored_turnover(bank, tmp_path):
+    warehouse = bank()
+    fill_turnover(warehouse, JANUARY)
+    stored, feed = rows_of(warehouse.read(schema.TURNOVER)), warehouse.base.stream(schema.STAMPED_POSTINGS)
+    with pytest.raises(ValueError, match="would double"):
+        postings.follow_turnover(warehouse, feed, str(tmp_path))
+    postings.follow_turnover(warehouse, feed, str(tmp_path), rebuild=True).awaitTermination()
+    assert stored and rows_of(warehouse.read(schema.TURNOVER)) == stored
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_accounts(spark, bank, tmp_path, monkeypatch):
+    monkeypatch.setattr(postings, "_ACCOUNTS_PER_BUCKET", 50)
+    accounts = [("2018-01-01", "2018-01-31", key, "30102", "А", 34, "643") for key in range(200)]
+    warehouse, landing = bank(md_account_d=accounts), tmp_path / "ft_posting_f.parquet"
+    landing.mkdir()
+
+    def deliver(credited, debited):
+        posting = arrow_table(schema.STAMPED_POSTINGS, [("2018-01-09", credited, debited, 5, 5)])
+        pq.write_table(posting, landing / f"{credited}.parquet")
+        feed = TableFolder(spark, str(tmp_path)).stream(schema.STAMPED_POSTINGS)
+        postings.follow_balances(warehouse, feed, JANUARY.first, str(tmp_path / "checkpoint")).awaitTermination()
+        return data_files(warehouse, schema.CURRENT_BALANCES)
+
+    before, after = deliver(10, 11), deliver(12, 11)
+    assert len(after) == 5 and 1 <= len(after - before) <= 2
+    moved = warehouse.read(schema.CURRENT_BALANCES).where("account_rk BETWEEN 10 AND 12")
+    assert rows_of(moved, "account_rk", "balance_out") == [(10, -5), (11, 10), (12, -5)]

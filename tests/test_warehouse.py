@@ -1,6 +1,8 @@
+from dataclasses import replace
+
 import pytest
 
-from ledgerspark import Warehouse, schema
+from ledgerspark import Books, Warehouse, schema
 from ledgerspark.plans.setup import create_warehouse
 from ledgerspark.runtime import run_together
 from ledgerspark.sources.files import Files
@@ -8,6 +10,7 @@ from tests.support import data_files, day, failing_midway, frame, rows_of
 
 TWO_DAYS = [("2018-01-01", 1, 34, 1), ("2018-01-02", 1, 34, 2)]
 UNPARTITIONED = schema.SNAPSHOTS.copy_as("ds.plain")
+SWAPPED = replace(schema.SNAPSHOTS, swapped_whole=True)
 
 
 @pytest.fixture
@@ -15,7 +18,9 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "a warehouse"))
 
 
-@pytest.mark.parametrize("table", [schema.SNAPSHOTS, UNPARTITIONED], ids=["partitioned", "unpartitioned"])
+@pytest.mark.parametrize(
+    "table", [schema.SNAPSHOTS, UNPARTITIONED, SWAPPED], ids=["partitioned", "unpartitioned", "swapped whole"]
+)
 def test_replacing_a_table_is_all_or_nothing(spark, warehouse, table):
     assert warehouse.replace(table, frame(spark, table, TWO_DAYS), tally="1") == 2
     with pytest.raises(Exception, match="disk full"):
@@ -45,6 +50,24 @@ def test_reading_days_opens_only_their_files(spark, warehouse):
     assert "on_date=2018-01-02" in opened
 
 
+def test_a_days_turnover_opens_only_that_days_postings(bank):
+    warehouse = bank()
+    warehouse.create(schema.POSTINGS)
+    opened = [path for path in Books(warehouse).turnover([day("2018-01-10")]).inputFiles() if "ft_posting_f" in path]
+    assert opened and all("oper_date=2018-01-10" in path for path in opened)
+
+
+def test_a_refresh_shows_no_new_day_before_all_of_them(spark, warehouse, monkeypatch):
+    warehouse.replace(SWAPPED, frame(spark, SWAPPED, TWO_DAYS))
+    reader, other_days = warehouse.read(SWAPPED), frame(spark, SWAPPED, [("2018-01-02", 9), ("2018-01-03", 9)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Files, "rename", lambda *_: 1 / 0)
+        warehouse.replace(SWAPPED, other_days)
+    assert rows_of(warehouse.read(SWAPPED), "account_rk") == [(1,), (1,)]
+    warehouse.replace(SWAPPED, other_days)
+    assert rows_of(warehouse.read(SWAPPED)) == rows_of(other_days) and reader.count() == 2
+
+
 def test_a_first_fill_that_was_cut_off_counts_for_nothing(spark, warehouse, monkeypatch):
     table = schema.SNAPSHOTS
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -80,6 +103,8 @@ def test_setup_leaves_existing_tables_alone_and_keeps_the_catalog_current(spark,
     create_warehouse(warehouse, source)
     assert rows_of(spark.table("setup_ds.ft_balance_f"), "balance_out") == [(1,), (2,)]
     assert spark.table("setup_ds.ft_posting_f").isEmpty()
+    warehouse.replace(schema.POSTINGS, frame(spark, schema.POSTINGS, [("2018-03-01", 1, 2)]))
+    assert rows_of(spark.table("setup_ds.ft_posting_f"), "month(oper_date)") == [(3,)]
     assert len(spark.table("setup_dm.dm_f101_round_f").columns) == 29
 
 
