@@ -1,13 +1,12 @@
 """Run one warehouse job: ``python -m ledgerspark WAREHOUSE COMMAND ...``. Scheduling is left to the caller."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from ledgerspark.periods import Period
 from ledgerspark.plans import audit, calculate, close, exchange, load, restate, setup
 from ledgerspark.runtime import session_builder
-from ledgerspark.schema import ALL_TABLES
 from ledgerspark.sources.csv_files import CsvDialect
 from ledgerspark.sources.database import Database
 from ledgerspark.sources.extracts import CsvFolder, ExtractSource, LineTables
@@ -33,13 +32,24 @@ _ARGUMENTS = {
     "--line-tables": {"action": "store_true", "help": "the extracts are Parquet tables of lines"},
     "--name": {"help": "the table's name in the database, if it differs"},
     "--unit": {"type": int, "default": 1000},
-    "--encoding": {"default": "utf-8"},
-    "--delimiter": {"default": ","},
+    "--encoding": {"help": "UTF-8, or for an extract its table's usual one, if left out"},
+    "--delimiter": {"help": "a comma, or for an extract its table's usual one, if left out"},
+    "--fallback-encoding": {"help": "for files that are not wholly valid in the encoding"},
+    "--day-first": {"action": BooleanOptionalAction, "help": "dates are like 31.01.2018 instead of 2018-01-31"},
+    "--files": {"help": "a glob pattern for the files' names, if they are not named after the table"},
+    "--lenient": {"action": "store_true", "help": "set bad lines aside instead of refusing their files"},
+    "--overwrite": {"action": "store_true", "help": "replace the table's rows instead of adding to them"},
+    "--like": {"help": "the table whose columns a new table gets"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
 }
 _COMMANDS = {
     "setup": ("create the tables that are absent", "--source"),
     "load": ("load all extracts", "extracts", "--run-id", "--line-tables"),
+    "load-table": (
+        "load one detail table, in any dialect",
+        *("table", "extracts", "--files", "--line-tables", "--lenient"),
+        *("--delimiter", "--encoding", "--fallback-encoding", "--day-first"),
+    ),
     "seed": ("start the balance mart from the snapshots",),
     "turnover": ("compute days of the turnover mart", "first", "last"),
     "balances": ("compute days of the balance mart", "first", "last"),
@@ -49,12 +59,15 @@ _COMMANDS = {
     "form101": ("compute a month of Form 101", "run_date"),
     "round-form101": ("fill a month's rounded figures", "run_date", "--unit"),
     "close": ("load, compute and export a month", "extracts", "run_date", "exports", "--run-id", "--line-tables"),
+    "reclose": ("close whole months again from the detail tables as they are now", "first", "last"),
+    "clone": ("create an empty _v2 table with a table's columns", "table"),
     "export": ("export a table as CSV", "table", "exports"),
     "fill-nulls": ("copy an export with 0 in its missing fields", "csv", "--encoding", "--delimiter"),
-    "import": ("append a CSV to a table", "csv", "table", "--encoding", "--delimiter"),
-    "exchange": ("export Form 101, fill its nulls and import it into its copy", "exports"),
+    "import": ("append a CSV to a table", "csv", "table", "--encoding", "--delimiter", "--overwrite", "--like"),
+    "exchange": ("export Form 101, fill its nulls and import it into its copy", "exports", "--overwrite"),
     "publish": ("copy a table to a database", "table", "url", "--name"),
     "fetch": ("replace a table with its copy in a database", "table", "url", "--name"),
+    "export-database": ("export a database's table as CSV", "table", "url", "exports"),
     "purge": ("delete audit rows by message", "patterns"),
     "sql": ("print the result of a query", "statement", "--rows"),
 }
@@ -86,14 +99,23 @@ def _run(warehouse: Warehouse, given: Namespace) -> None:
     def period() -> Period:
         return Period(given.first, given.last or given.first)
 
-    def extracts() -> ExtractSource:
-        return (LineTables if given.line_tables else CsvFolder)(spark, given.extracts)
+    def extracts(names: str | None = None) -> ExtractSource:
+        return LineTables(spark, given.extracts) if given.line_tables else CsvFolder(spark, given.extracts, names=names)
+
+    def options(*names: str) -> dict:
+        return {name: value for name in names if (value := getattr(given, name)) is not None}
+
+    def dialect() -> CsvDialect:
+        return CsvDialect(**options("encoding", "delimiter"))
 
     match given.command:
         case "setup":
             setup.create_warehouse(warehouse, TableFolder(spark, given.source) if given.source else None)
         case "load":
             print(*load.load_detail_layer(warehouse, extracts(), given.run_id), sep="\n")
+        case "load-table":
+            changed = options("delimiter", "encoding", "fallback_encoding", "day_first")
+            print(load.load_named_table(warehouse, given.table, extracts(given.files), given.lenient, **changed))
         case "seed":
             calculate.seed_balance_mart(warehouse)
         case "turnover":
@@ -112,21 +134,27 @@ def _run(warehouse: Warehouse, given: Namespace) -> None:
             calculate.fill_rounded_figures(warehouse, given.run_date, given.unit)
         case "close":
             print(close.close_month(warehouse, extracts(), given.run_date, given.exports, given.run_id))
+        case "reclose":
+            close.close_months(warehouse, period().first, period().last)
+        case "clone":
+            print(exchange.clone_structure(warehouse, given.table).qualified_name)
         case "export":
             print(exchange.export_table(warehouse, given.table, given.exports))
         case "fill-nulls":
-            print(exchange.fill_nulls(spark, given.csv, CsvDialect(given.encoding, given.delimiter)))
+            print(exchange.fill_nulls(spark, given.csv, dialect()))
         case "import":
-            exchange.import_csv(warehouse, given.csv, given.table, CsvDialect(given.encoding, given.delimiter))
+            exchange.import_csv(warehouse, given.csv, given.table, dialect(), given.overwrite, given.like)
         case "exchange":
-            exchange.round_trip(warehouse, given.exports)
+            exchange.round_trip(warehouse, given.exports, overwrite=given.overwrite)
         case "publish":
             exchange.publish_table(warehouse, given.table, Database(spark, given.url), given.name)
         case "fetch":
             exchange.fetch_table(warehouse, given.table, Database(spark, given.url), given.name)
+        case "export-database":
+            print(exchange.export_from_database(warehouse, Database(spark, given.url), given.table, given.exports))
         case "purge":
             audit.purge_log(warehouse, given.patterns)
         case "sql":
-            for table in filter(warehouse.exists, ALL_TABLES):
+            for table in filter(warehouse.exists, warehouse.tables()):
                 warehouse.register(table)
             spark.sql(given.statement).show(given.rows, truncate=False)

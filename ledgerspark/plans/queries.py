@@ -6,6 +6,7 @@ Each runs in a new sandbox warehouse, leaves the folder untouched and returns wh
 import uuid
 from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +14,15 @@ from ledgerspark import schema
 from ledgerspark.defaults import CUT_OFF, DAY, MONTH, QUARTER, RUN_DATE
 from ledgerspark.periods import Period
 from ledgerspark.plans import audit, calculate, close, exchange, load, restate, setup
+from ledgerspark.quality.totals import control_totals
+from ledgerspark.runtime import run_together
 from ledgerspark.sources import extracts
 from ledgerspark.sources.csv_files import read_csv
 from ledgerspark.sources.database import Database
 from ledgerspark.sources.extracts import Extract, LineTables
 from ledgerspark.sources.folder import TableFolder
 from ledgerspark.sources.warehouse import Warehouse
-from ledgerspark.staging import scratch_folder
+from ledgerspark.staging import materialize, scratch_folder
 
 # Messages of routine steps: exports, imports of the 18-line report, daily mart loads and report runs.
 ROUTINE_MESSAGES = ("%экспортир%", "%18 строк%", "Загрузка данных%", "Расчет%")
@@ -81,6 +84,26 @@ def load_ledger_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(spark, folder, extracts.CHART_EXTRACT)
 
 
+def load_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshots and the chart after lenient loads of each alone. Chart files may be in Windows-1251."""
+    warehouse, source = Warehouse.sandbox(spark, folder), LineTables(spark, folder)
+    load_leniently = partial(load.load_named_table, warehouse, source=source, lenient=True)
+    run_together(
+        spark,
+        lambda: load_leniently(schema.SNAPSHOTS.name, delimiter=",", day_first=True),
+        lambda: load_leniently(schema.CHART.name, delimiter=";", day_first=False, fallback_encoding="windows-1251"),
+    )
+
+    def stored(table: schema.Table, number: str, day: str, *values: str) -> DataFrame:
+        key = (f"'{table.name}' AS table_name", f"{number} AS key_number", f"{day} AS key_date")
+        return warehouse.read(table).selectExpr(*key, *values)
+
+    return stored(schema.SNAPSHOTS, "account_rk", "on_date", "currency_rk", "balance_out").unionByName(
+        stored(schema.CHART, "ledger_account", "start_date", "chapter", "characteristic", "ledger_account_name"),
+        allowMissingColumns=True,
+    )
+
+
 def seed_balances(spark: SparkSession, folder: str) -> DataFrame:
     """The balance mart as started from all snapshots."""
     warehouse = Warehouse.sandbox(spark, folder)
@@ -129,6 +152,21 @@ def month_end_close(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
     return calculate.stored_report(warehouse, Period.month_before(run_date))
 
 
+def reclose_after_corrections(spark: SparkSession, folder: str, period: Period = QUARTER) -> DataFrame:
+    """Close some months, load all waiting corrections but the postings, close again, and mark what changed.
+
+    The audit log is emptied in between, which makes no difference.
+    """
+    warehouse = Warehouse.sandbox(spark, folder)
+    close.close_months(warehouse, period.first, period.last)
+    filed = materialize(calculate.stored_report(warehouse, period))
+    audit.purge_log(warehouse, ["%"])
+    corrected = (extracts.SNAPSHOT_EXTRACT, extracts.ACCOUNT_EXTRACT, extracts.RATE_EXTRACT, extracts.CHART_EXTRACT)
+    load.load_detail_layer(warehouse, LineTables(spark, folder), extracts=corrected)
+    close.close_months(warehouse, period.first, period.last)
+    return close.against_filed(calculate.stored_report(warehouse, period), filed)
+
+
 def restate_late_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Close the month at its cut-off, take the late postings in and list the balances that changed."""
     warehouse = Warehouse.sandbox(spark, folder)
@@ -163,17 +201,53 @@ def export_table_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, export, schema.STAMPED_POSTINGS)
 
 
+def backup_restore_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals of every column of the seven stored tables, as restored into clones from their CSV backups."""
+    warehouse, backups = Warehouse.sandbox(spark, folder), scratch_folder(spark, "exports")
+    warehouse.fill(schema.AUDIT_LOG, TableFolder(spark, folder).read(schema.AUDIT_LOG))
+
+    def restored(name: str) -> DataFrame:
+        backup, clone = exchange.export_table(warehouse, name, backups), exchange.clone_structure(warehouse, name).name
+        for overwrite in (False, True):
+            exchange.import_csv(warehouse, backup, clone, overwrite=overwrite)
+        reopened = Warehouse(spark, warehouse.root)
+        return control_totals(reopened.read(reopened.find(clone))).selectExpr(f"'{clone}' AS table_name", "*")
+
+    # The log goes first, because every export and import adds to it.
+    log = restored(schema.AUDIT_LOG.name)
+    others = run_together(spark, *(partial(restored, table.name) for table in schema.DETAIL_TABLES))
+    return reduce(DataFrame.union, others, log)
+
+
 def database_table_copy(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """The snapshots as read back from a database to which they were published.
 
     The JDBC URL defaults to ``spark.ledgerspark.databaseUrl``, and without one to an in-process database.
     """
-    url = url or spark.conf.get(DATABASE_URL, None)
-    database = Database(spark, url) if url else Database.in_process(spark)
+    database = _database(spark, url)
     exchange.publish_table(Warehouse.sandbox(spark, folder), schema.SNAPSHOTS, database)
     return database.read(schema.SNAPSHOTS.name, key="account_rk")
 
 
+def export_report_from_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Form 101 and the audit log as read back from CSV exports of a database to which they were published twice.
+
+    The database is chosen as for :func:`database_table_copy`.
+    """
+    warehouse, database = _with_report(spark, folder, RUN_DATE), _database(spark, url)
+    exports = scratch_folder(spark, "exports")
+
+    def exported(table: schema.Table, rows: DataFrame) -> DataFrame:
+        for _ in range(2):
+            database.write(rows, table.name)
+        export = exchange.export_from_database(warehouse, database, table.name, exports)
+        return read_csv(spark, export, table).selectExpr(f"'{table.name}' AS source_table", "*")
+
+    report = exported(schema.REPORT, warehouse.read(schema.REPORT))
+    log = exported(schema.AUDIT_LOG, TableFolder(spark, folder).read(schema.AUDIT_LOG))
+    return report.unionByName(log, allowMissingColumns=True)
+
+
 def purge_log(spark: SparkSession, folder: str, patterns: tuple[str, ...] = ROUTINE_MESSAGES) -> DataFrame:
     """The stored audit log after its routine rows are deleted."""
     warehouse = Warehouse.sandbox(spark, folder)
@@ -182,6 +256,11 @@ def purge_log(spark: SparkSession, folder: str, patterns: tuple[str, ...] = ROUT
     return warehouse.read(schema.AUDIT_LOG)
 
 
+def _database(spark: SparkSession, url: str | None) -> Database:
+    url = url or spark.conf.get(DATABASE_URL, None)
+    return Database(spark, url) if url else Database.in_process(spark)
+
+
 def _loaded(spark: SparkSession, folder: str, extract: Extract, lenient: bool = False) -> DataFrame:
     warehouse = Warehouse.sandbox(spark, folder)
     load.load_table(warehouse, extract, LineTables(spark, folder).lines(extract), lenient=lenient)

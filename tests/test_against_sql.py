@@ -11,11 +11,12 @@ import ledgerspark
 from ledgerspark.plain_sql import plain_sql
 from tests.support import assert_matches_sql
 
+LEDGER_PACKAGES = ("estimates", "graph", "ingest", "marts", "models", "plans", "quality", "reports", "streaming")
 QUERIES = {
     name: query
-    for module in sorted(Path(ledgerspark.__file__).parent.glob("*/queries.py"))
-    for name, query in inspect.getmembers(import_module(f"ledgerspark.{module.parent.name}.queries"), callable)
-    if (module.parent / "sql" / f"{name}.sql").exists()
+    for package in LEDGER_PACKAGES
+    for name, query in inspect.getmembers(import_module(f"ledgerspark.{package}.queries"), callable)
+    if Path(ledgerspark.__file__).with_name(package).joinpath("sql", f"{name}.sql").exists()
 }
 
 

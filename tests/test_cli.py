@@ -7,7 +7,7 @@ import pytest
 
 from ledgerspark import Period, Warehouse, schema
 from ledgerspark.cli import main
-from ledgerspark.plans import audit, calculate, exchange, load, restate
+from ledgerspark.plans import audit, calculate, close, exchange, load, restate
 from ledgerspark.sources.csv_files import CsvDialect
 from tests.small_bank import JANUARY
 from tests.support import day, rows_of
@@ -45,6 +45,25 @@ def test_closing_twice_gives_the_same_report_and_each_exchange_appends_it(spark,
     assert capsys.readouterr().out.replace(" ", "").count("|30114|690.0000000000|0.00|") == 2
 
 
+def test_one_table_is_loaded_in_a_dialect_of_its_own(spark, tmp_path):
+    root, header = str(tmp_path / "warehouse"), "ledger_account|start_date|ledger_account_name\n"
+    (tmp_path / "chart 1.txt").write_bytes(f"{header}1|31.1.2018|Касса \n2|2018-01-31|Банк\n".encode())
+    (tmp_path / "chart 2.txt").write_bytes(f"{header}3|1.2.2018|Счёт\n4|1.2.2018|".encode("windows-1251") + b"\x98")
+    dialect = ["--delimiter", "|", "--day-first", "--fallback-encoding", "windows-1251", "--files", "chart*.txt"]
+    main([root, "load-table", "md_ledger_account_s", str(tmp_path), *dialect, "--lenient"])
+
+    warehouse = Warehouse(spark, root)
+    chart = warehouse.read(schema.CHART)
+    assert rows_of(chart, "ledger_account", "ledger_account_name") == [(1, "Касса "), (3, "Счёт")]
+    assert rows_of(warehouse.read(schema.QUARANTINE), "file_name", "line_id", "reason") == [
+        ("chart 1.txt", 3, "type"),
+        ("chart 2.txt", 3, "shape"),
+    ]
+    assert [table for table in schema.DETAIL_TABLES if warehouse.exists(table)] == [schema.CHART]
+    with pytest.raises(ValueError, match="not one of the detail tables"):
+        main([root, "load-table", "dm_f101_round_f", str(tmp_path)])
+
+
 @pytest.mark.parametrize(
     ("command", "module", "job", "arguments"),
     [
@@ -59,7 +78,11 @@ def test_closing_twice_gives_the_same_report_and_each_exchange_appends_it(spark,
         ("round-form101 2018-02-01", calculate, "fill_rounded_figures", [day("2018-02-01"), 1000]),
         ("export ft_posting_f out", exchange, "export_table", ["ft_posting_f", "out"]),
         ("fill-nulls a.csv --delimiter ;", exchange, "fill_nulls", ["a.csv", CsvDialect(delimiter=";")]),
-        ("import a.csv ft_posting_f", exchange, "import_csv", ["a.csv", "ft_posting_f", CsvDialect()]),
+        ("import a.csv ft_posting_f", exchange, "import_csv", ["a.csv", "ft_posting_f", CsvDialect(), False, None]),
+        ("import a.csv ds.b --overwrite --like c", exchange, "import_csv", ["a.csv", "ds.b", CsvDialect(), True, "c"]),
+        ("clone ft_posting_f", exchange, "clone_structure", ["ft_posting_f"]),
+        ("reclose 2018-01-01 2018-02-01", close, "close_months", [day("2018-01-01"), day("2018-02-01")]),
+        ("export-database fees jdbc:made-up out", exchange, "export_from_database", [ANY, "fees", "out"]),
         ("publish ft_posting_f jdbc:made-up", exchange, "publish_table", ["ft_posting_f", ANY, None]),
         ("fetch ft_posting_f jdbc:made-up --name ds.old", exchange, "fetch_table", ["ft_posting_f", ANY, "ds.old"]),
         ("purge a% %b", audit, "purge_log", [["a%", "%b"]]),

@@ -1,13 +1,16 @@
 """CSV exports and imports, and database copies. The awkward texts are made up."""
 
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ledgerspark import schema
+from ledgerspark import Warehouse, schema
 from ledgerspark.operators.constraints import ConstraintError, constraint_report
-from ledgerspark.plans import exchange
+from ledgerspark.plans import exchange, queries
 from ledgerspark.quality.queries import check_constraints
 from ledgerspark.sources.csv_files import CsvDialect, read_csv
 from ledgerspark.sources.database import Database
@@ -31,7 +34,7 @@ def test_an_export_comes_back_unchanged_and_filling_touches_only_missing_fields(
     exported = contents(export)
     filled = exchange.fill_nulls(spark, export)
     assert filled.endswith("logs.data_load_logs_v2.csv") and contents(export) == exported
-    assert rows_of(read_csv(spark, export, schema.AUDIT_LOG)) == rows_of(log([*TEXTS, None, None, None]))
+    assert rows_of(read_csv(spark, export, schema.AUDIT_LOG)) == rows_of(log([*TEXTS, None, "", "N/A"]))
     assert rows_of(read_csv(spark, filled, schema.AUDIT_LOG)) == rows_of(log([*TEXTS, "0", "0", "0"]))
 
 
@@ -88,6 +91,68 @@ def test_an_import_that_does_not_fit_adds_nothing(bank, tmp_path, text, error):
     assert warehouse.read(schema.SNAPSHOTS).count() == 4 and not logged(warehouse)
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "2018-01-01,1,1.239",
+        "2018-01-01,1,1,234.50",
+        "2018-01,1,1",
+        "2018-01-01,1.5,1",
+        "2018-01-01,1",
+        '2018-01-01,1,"1"2',
+    ],
+)
+def test_a_ragged_line_or_an_inexact_value_fails_before_any_write(bank, tmp_path, line):
+    warehouse = bank()
+    (tmp_path / "bad.csv").write_text(f"on_date,account_rk,balance_out\n2018-01-02,2,1.500\n{line}\n")
+    with pytest.raises(Exception, match="cannot hold exactly|FAILED_READ_FILE"):
+        exchange.import_csv(warehouse, str(tmp_path / "bad.csv"), "ds.ft_balance_f_v2")
+    assert warehouse.find("ft_balance_f_v2") is None and not logged(warehouse)
+
+
+def test_filling_refuses_a_ragged_line_and_keeps_its_last_copy(spark, tmp_path):
+    (tmp_path / "sums.csv").write_text("month,sum\n2018-01,\n")
+    filled = exchange.fill_nulls(spark, str(tmp_path / "sums.csv"))
+    (tmp_path / "sums.csv").write_text("month,sum\n2018-01,1,234.50\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        exchange.fill_nulls(spark, str(tmp_path / "sums.csv"))
+    assert list(contents(filled).values()) == [b"month,sum\n2018-01,0\n"]
+
+
+def test_a_later_run_finds_an_imported_table_by_its_name(spark, tmp_path):
+    root, path = str(tmp_path / "warehouse"), tmp_path / "fees.csv"
+    path.write_text("ID,Code,fee,due,seen,note\n1,036,1.5,2018-01-31,2018-01-31 10:00:00.5,\n-2,840,NA,,2018-02-01,\n")
+    exchange.import_csv(Warehouse(spark, root), str(path), "extra.fees")
+
+    later = Warehouse(spark, root)
+    export, clone = exchange.export_table(later, "fees", str(tmp_path)), exchange.clone_structure(later, "extra.fees")
+    assert clone.ddl == "id bigint, code string, fee decimal(38,1), due date, seen timestamp_ntz, note string"
+    for overwrite, count in ((False, 2), (False, 4), (True, 2)):
+        exchange.import_csv(later, export, "fees_v2", overwrite=overwrite)
+        assert later.read(clone).count() == count
+    assert rows_of(later.read(clone)) == rows_of(later.read(later.find("fees")))
+    for name in ("no_layer", "../outside.fees"):
+        with pytest.raises(ValueError):
+            exchange.import_csv(later, export, name)
+
+
+def test_restored_backups_have_the_control_totals_of_their_tables(spark, awkward):
+    def measure(value):
+        if isinstance(value, datetime):
+            return Decimal((value - datetime(1970, 1, 1)) // timedelta(microseconds=1)).scaleb(-6)
+        if isinstance(value, date):
+            return (value - date(1970, 1, 1)).days
+        return len(value) if isinstance(value, str) else value
+
+    expected = []
+    for table in (*schema.DETAIL_TABLES, schema.AUDIT_LOG):
+        for name, values in pq.read_table(f"{awkward}/{table.name}.parquet", columns=table.columns).to_pydict().items():
+            given = [value for value in values if value is not None]
+            counts = len(values), len(values) - len(given), len(set(given))
+            expected.append((f"{table.name}_v2", name, *counts, sum(map(measure, given))))
+    assert rows_of(queries.backup_restore_tables(spark, awkward)) == sorted(expected)
+
+
 def test_constraints_count_the_rows_that_break_them(spark, awkward):
     good = ("2018-01-01", "2018-01-31", 1, "30102", "А", 34, "643")
     rows = frame(spark, schema.ACCOUNTS, [good, good, good[:6], (*good[:2], 2, "x" * 21, *good[4:])])
@@ -129,10 +194,41 @@ def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, monkeypatch):
     write = DataFrameWriter.jdbc
 
     def write_twice(writer, url, name, **options):
-        monkeypatch.undo()
         write(writer, url, name, **options)
-        write(writer, url, name, mode="append")
+        if options["mode"] == "overwrite":
+            monkeypatch.undo()
+            write(writer, url, name, mode="append")
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
     database.write(rows, "numbers")
     assert rows_of(database.read("numbers", key="id")) == [(None,), (1,), (2,)]
+
+
+def test_publishing_keeps_a_tables_key_and_after_a_failure_its_rows(spark):
+    database = Database.in_process(spark)
+    database.execute("CREATE TABLE fees (code VARCHAR(3) PRIMARY KEY, note VARCHAR(5), fee DECIMAL(6, 1))")
+
+    def fees(values):
+        rows = spark.sql(f"VALUES {values} AS fees (code, note, fee)")
+        return rows.selectExpr("code", "string(note)", "CAST(fee AS decimal(8,2))")
+
+    for _ in range(2):
+        assert database.write(fees("('a', 'Счёт', 1.5), ('b', NULL, NULL)"), "fees") == 2
+    for unfit in ("('c', '', 1), ('c', '', 2)", "('c', 'too long', 1)", "('c', '', 1.25)"):
+        with pytest.raises(Exception, match="duplicate key|truncation|exactly"):
+            database.write(fees(unfit), "fees", attempts=1)
+        assert rows_of(database.read("fees")) == [("a", "Счёт", 1.5), ("b", None, None)]
+
+
+def test_tables_without_an_integer_column_survive_publishing_and_fetching(spark, bank):
+    warehouse, other, database = bank(), bank(), Database.in_process(spark)
+    line = {"from_date": "2018-01-01", "balance_in_rub": "-1E-10", "balance_out_total": "999999999999999999.0000000001"}
+    messages = enumerate([*TEXTS, "", None])
+    log = [(f"2018-03-25 02:30:00.00000{n % 3}", "2018-01-01", n, "t", text) for n, text in messages]
+    for table, rows in ((schema.REPORT, [line, {"from_date": "2018-02-01"}]), (schema.AUDIT_LOG, log)):
+        warehouse.replace(table, frame(spark, table, rows))
+        exchange.publish_table(warehouse, table.qualified_name, database)
+        exchange.fetch_table(other, table.qualified_name, database)
+        fetched = other.read(table).where("table_name = 't'" if table == schema.AUDIT_LOG else "true")
+        assert rows_of(fetched) == rows_of(frame(spark, table, rows))
+    assert database.read(schema.AUDIT_LOG.name).rdd.getNumPartitions() > 1
