@@ -1,75 +1,76 @@
-"""How unusual each posting is for the account that it debits.
+"""How unusual each posting is for the account that it debits and the one that it credits.
 
-Each account has a profile of its amounts, counterparties and timing. A posting is measured against the
-profile of all the account's *other* postings, so that an outlier cannot make itself look normal. Profiles
-are blended with the bank-wide one, so an account with few postings is judged mostly by the bank's habits.
+Each account has a profile of its amounts, counterparties and timing as a payer, and another as a payee. A leg is
+measured against the profile of the account's *other* legs, so that an outlier cannot make itself look normal.
+Profiles are blended with that of the ledger account, and that with the bank's, so an account with few postings
+is judged mostly by the habits of its kind.
 """
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, GroupedData
 
 from ledgerspark.functions import exprs
 from ledgerspark.functions.money import to_rub
 from ledgerspark.marts.books import Books
-from ledgerspark.marts.rates import with_leg_rate
+from ledgerspark.marts.rates import account_currencies, with_leg_details
 from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup
-from ledgerspark.runtime import run_together
 from ledgerspark.schema import STAMPED_POSTINGS
 from ledgerspark.staging import materialize
 
-# The bank-wide profile counts for as much as this many of the account's own postings.
+# The wider profile counts for as much as this many of one's own postings.
 _PRIOR_POSTINGS = 5
+_LEGS = ("debet", "credit")
+_PAIR = ["debet_account_rk", "credit_account_rk"]
 
 # Traits are whole numbers, so that their sums, and with them the scores, do not depend on the row order.
 # ``size`` is in hundredths of the logarithm of the rouble value; ``minute`` is the time of arrival.
 # Null, zero and negative values have no size: they are ``irregular``, and as surprising as they are rare.
 _TRAITS = {
-    "size": "CAST(100 * log1p(IF(debet_rub > 0, debet_rub, NULL)) AS bigint)",
+    "size": "CAST(100 * log1p(IF({leg}_rub > 0, {leg}_rub, NULL)) AS bigint)",
     "minute": "CAST(60 * hour(received_at) + minute(received_at) AS bigint)",
-    "irregular": "CAST((debet_rub > 0) IS NOT TRUE AS bigint)",
+    "irregular": "CAST(({leg}_rub > 0) IS NOT TRUE AS bigint)",
     "weekend": "CAST(weekday(oper_date) >= 5 AS bigint)",
     "late": "CAST(CAST(received_at AS date) > oper_date AS bigint)",
 }
 _LEAST_SPREAD = {"size": 25, "minute": 30}
+# Each sum of a profile, with the trait whose count it is divided by.
+_SUMS = {f"{trait}_sum": trait for trait in _TRAITS} | {f"{trait}_squares": trait for trait in _LEAST_SPREAD}
 _MOMENTS = {
-    "postings": "count(1)",
     **{f"{trait}_n": f"count({trait})" for trait in _TRAITS},
-    **{f"{trait}_sum": f"sum({trait})" for trait in _TRAITS},
-    **{f"{trait}_squares": f"sum({trait} * {trait})" for trait in _LEAST_SPREAD},
+    **{f"{trait}_sum": f"coalesce(sum({trait}), 0)" for trait in _TRAITS},
+    **{f"{trait}_squares": f"coalesce(sum({trait} * {trait}), 0)" for trait in _LEAST_SPREAD},
 }
 
 
 def score_postings(books: Books) -> DataFrame:
     """Every posting with a ``score``, its three parts and the ``main_reason``, which is the largest part.
 
-    Scores are surprise in nats: one more point means e times less likely for this account.
+    Scores are surprise in nats: one more point means e times less likely. Each part is that of the leg for which
+    it is larger.
     """
-    pair = ["debet_account_rk", "credit_account_rk"]
-    one_offs, profiles = run_together(
-        books.spark,
-        lambda: materialize(books.postings.groupBy(*pair).count().where("count = 1").select(*pair)),
-        lambda: materialize(_profiles(books)),
-    )
-    bank = profiles.agg(*exprs(*(f"sum({name}) AS {name}" for name in _MOMENTS))).first()
-    payees = one_offs.groupBy("debet_account_rk").agg(*exprs("count(1) AS one_off_payees"))
-    accounts = profiles.join(payees, "debet_account_rk", "left")
-
-    flagged = join_lookup(books.postings, one_offs.selectExpr("*", "true AS is_one_off"), pair)
-    by_account = LookupJoin.plan(books.postings, ["debet_account_rk"], fits_broadcast(profiles))
-    profiled = (
-        with_leg_rate(by_account.join(flagged, accounts), books.rates, books.posting_days, "debet")
-        .selectExpr("*", f"{to_rub('debet_amount', 'debet_rate')} AS debet_rub")
-        .transform(_with_traits)
-    )
-    # By Good and Turing, the share of payees seen just once is the chance that the next payee is new.
-    new_payee = "IF(is_one_off, -log(one_off_payees / (postings + 1D)), 0D)"
-    timing = (_deviation("minute", bank), _rarity("weekend", bank), _rarity("late", bank))
-    return profiled.selectExpr(
-        *STAMPED_POSTINGS.columns,
-        "debet_rub",
-        f"{_deviation('size', bank)} + {_rarity('irregular', bank)} AS amount_score",
-        f"{new_payee} AS counterparty_score",
-        f"{' + '.join(timing)} AS timing_score",
-    ).selectExpr(
+    rated = with_leg_details(books.postings, account_currencies(books.snapshots), books.rates, books.posting_days)
+    roubles = (f"{to_rub(f'{leg}_amount', f'{leg}_rate')} AS {leg}_rub" for leg in _LEGS)
+    priced = materialize(rated.selectExpr(*STAMPED_POSTINGS.columns, *roubles))
+    pairs = materialize(priced.groupBy(*_PAIR).agg(*exprs("count(1) AS pair_postings")))
+    profiles = materialize(_profiles(books, priced, pairs))
+
+    accounts = priced.selectExpr(f"explode(array({', '.join(_PAIR)})) AS account_rk")
+    by_any_leg = LookupJoin.plan(accounts, ["account_rk"], fits_broadcast(profiles))
+    scored = join_lookup(priced, pairs, _PAIR)
+    for leg in _LEGS:
+        own = profiles.where(f"leg = '{leg}'").withColumnRenamed("account_rk", f"{leg}_account_rk")
+        profiled = by_any_leg.on(f"{leg}_account_rk").join(scored, own).selectExpr("*", *_traits(leg))
+        scored = profiled.selectExpr(
+            *scored.columns,
+            f"{_deviation('size')} + {_rarity('irregular')} AS {leg}_amount_score",
+            # A counterparty surprises only in so far as it is rarer than the account's others are on average.
+            f"greatest(usual_familiarity - ln(pair_postings), 0D) AS {leg}_counterparty_score",
+            f"{_deviation('minute')} + {_rarity('weekend')} + {_rarity('late')} AS {leg}_timing_score",
+        )
+    parts = (f"{part}_score" for part in ("amount", "counterparty", "timing"))
+    larger = (f"greatest(debet_{part}, credit_{part}) AS {part}" for part in parts)
+    return scored.selectExpr(*priced.columns, *larger).selectExpr(
         "*",
         "amount_score + counterparty_score + timing_score AS score",
         """CASE greatest(amount_score, counterparty_score, timing_score)
@@ -78,29 +79,55 @@ def score_postings(books: Books) -> DataFrame:
     )
 
 
-def _with_traits(priced: DataFrame) -> DataFrame:
-    return priced.selectExpr("*", *(f"{sql} AS {trait}" for trait, sql in _TRAITS.items()))
+def _traits(leg: str) -> list[str]:
+    return [f"{sql.format(leg=leg)} AS {trait}" for trait, sql in _TRAITS.items()]
+
+
+def _by_leg(rows: DataFrame, columns: Callable[[str], list[str]]) -> GroupedData:
+    """Both legs of every row, each with its ``columns``, grouped by account and leg."""
+    legs = (f"struct('{leg}' AS leg, {leg}_account_rk AS account_rk, {', '.join(columns(leg))})" for leg in _LEGS)
+    return rows.selectExpr(f"inline(array({', '.join(legs)}))").groupBy("account_rk", "leg")
 
 
-def _profiles(books: Books) -> DataFrame:
-    """The moments of each debited account's traits. Its currency comes along, which saves scoring a join."""
-    moments = exprs(*(f"{sql} AS {name}" for name, sql in _MOMENTS.items()))
-    return _with_traits(books.priced_debits()).groupBy("debet_account_rk", "debet_currency_rk").agg(*moments)
+def _profiles(books: Books, priced: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per account and leg: the moments of its traits, their ``prior_`` means, and how well it knows a counterparty."""
+    familiarity = "sum(pair_postings * floor(1000 * ln(pair_postings))) / sum(1000D * pair_postings)"
+    ledgers = books.accounts.rows.groupBy("account_rk").agg(
+        *exprs(f"max_by(ledger_account, {books.accounts.start}) AS ledger_account")
+    )
+    accounts = materialize(
+        _by_leg(priced, _traits)
+        .agg(*exprs(*(f"{sql} AS {name}" for name, sql in _MOMENTS.items())))
+        .join(
+            _by_leg(pairs, lambda _: ["pair_postings"]).agg(*exprs(f"{familiarity} AS usual_familiarity")),
+            ["account_rk", "leg"],
+        )
+        .join(ledgers, "account_rk", "left")
+        .fillna({"ledger_account": ""})
+    )
+
+    bank = accounts.selectExpr(*(f"sum({name}) / greatest(sum({trait}_n), 1)" for name, trait in _SUMS.items())).first()
+    priors = (
+        f"(sum({name}) + {_PRIOR_POSTINGS * (bank_mean or 0)}D) / (sum({trait}_n) + {_PRIOR_POSTINGS}) AS prior_{name}"
+        for (name, trait), bank_mean in zip(_SUMS.items(), bank)
+    )
+    kind = ["ledger_account", "leg"]
+    return join_lookup(accounts, accounts.groupBy(*kind).agg(*exprs(*priors)), kind)
 
 
-def _usual(trait: str, moment: str, own: str, bank: Row) -> str:
-    """A moment's mean over the account's other postings, pulled towards the bank's."""
-    bank_mean = (bank[f"{trait}_{moment}"] or 0) / (bank[f"{trait}_n"] or 1)
-    return f"(({trait}_{moment} - {own} + {_PRIOR_POSTINGS * bank_mean}D) / ({trait}_n - 1 + {_PRIOR_POSTINGS}))"
+def _usual(trait: str, moment: str, own: str) -> str:
+    """A moment's mean over the account's other legs, pulled towards that of its ledger account."""
+    name = f"{trait}_{moment}"
+    return f"(({name} - {own} + {_PRIOR_POSTINGS} * prior_{name}) / ({trait}_n - 1 + {_PRIOR_POSTINGS}))"
 
 
-def _deviation(trait: str, bank: Row) -> str:
+def _deviation(trait: str) -> str:
     """Surprise at a value's distance from the usual one, under a normal curve; 0 without a value."""
-    mean = _usual(trait, "sum", trait, bank)
-    variance = f"{_usual(trait, 'squares', f'{trait} * {trait}', bank)} - pow({mean}, 2)"
+    mean = _usual(trait, "sum", trait)
+    variance = f"{_usual(trait, 'squares', f'{trait} * {trait}')} - pow({mean}, 2)"
     return f"coalesce(pow({trait} - {mean}, 2) / (2 * greatest({variance}, {_LEAST_SPREAD[trait] ** 2})), 0D)"
 
 
-def _rarity(trait: str, bank: Row) -> str:
+def _rarity(trait: str) -> str:
     """Surprise at a flag being set, by how often it usually is; 0 if it is not set."""
-    return f"IF({trait} = 1, -log({_usual(trait, 'sum', trait, bank)}), 0D)"
+    return f"IF({trait} = 1, -log({_usual(trait, 'sum', trait)}), 0D)"

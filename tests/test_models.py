@@ -97,21 +97,33 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, at_scale, s
 
 
 def test_planted_outliers_rank_high_for_the_right_reason(spark, sample, tmp_path):
-    # A made-up account that pays the same rent at noon every weekday, and then three odd postings.
+    # A made-up account that pays the same rent at noon every weekday, and then some odd postings.
     weekdays = [d for d in queries.FEBRUARY if d.weekday() < 5] * 10
     usual = [(d, 2, 1, 1000, 1000 + d.day, f"{d} 12:00") for d in weekdays]
-    planted = {
-        "amount": ("2018-02-05", 2, 1, 1, 90_000_000, "2018-02-05 12:00"),
-        "counterparty": ("2018-02-05", 3, 1, 2, 1000, "2018-02-05 12:00"),
-        "timing": ("2018-02-04", 2, 1, 3, 1000, "2018-02-04 03:00"),
-    }
-    extra = arrow_table(schema.STAMPED_POSTINGS, [*usual, *planted.values()])
+    planted = [
+        ("amount", ("2018-02-05", 2, 1, 997, 90_000_000, "2018-02-05 12:00")),
+        ("counterparty", ("2018-02-05", 3, 1, 998, 1000, "2018-02-05 12:00")),
+        *[("counterparty", ("2018-02-05", 4, 1, 998, 1000, "2018-02-05 12:00"))] * 2,
+        ("timing", ("2018-02-04", 2, 1, 999, 1000, "2018-02-04 03:00")),
+        ("amount", ("2018-02-05", 2, 1, 90_000_000, 1000, "2018-02-05 12:00")),
+    ]
+    extra = arrow_table(schema.STAMPED_POSTINGS, [*usual, *(posting for _, posting in planted)])
     folder = altered(sample, tmp_path, ft_posting_f=lambda table: pa.concat_tables([table, extra]))
     scored = queries.score_unusual_postings(spark, folder).toPandas()
     assert len(scored) == pq.read_metadata(f"{folder}/ft_posting_f.parquet").num_rows
     own = scored[scored.debet_account_rk == 1].sort_values("credit_amount")
-    assert list(own.main_reason[:3]) == list(planted)
-    assert own.score[:3].min() > scored.score.quantile(0.8) > scored.score.median() > own.score[3:].max()
+    odd, rent = own[own.credit_amount != 1000], own[own.credit_amount == 1000]
+    assert list(odd.main_reason) == [reason for reason, _ in planted]
+    assert odd.score.min() > scored.score.quantile(0.8) > scored.score.median() > rent.score.max()
+
+
+def test_a_first_posting_is_judged_by_the_habits_of_its_ledger_account(spark, ledger):
+    numbers = {1: "20202", 2: "20202", 3: "30102", 4: "30102"}
+    accounts = [("2018-01-01", "2018-03-31", key, number, "А", 34, "643") for key, number in numbers.items()]
+    amounts = [(1, 100)] * 300 + [(3, 10**8)] * 300 + [(2, 10**8), (4, 10**8)]
+    folder = ledger(md_account_d=accounts, ft_posting_f=[("2018-02-05", 9, key, 1, amount) for key, amount in amounts])
+    scores = dict(rows_of(queries.score_unusual_postings(spark, folder), "debet_account_rk", "amount_score"))
+    assert scores[2] > 10 > 1 > scores[4]
 
 
 @pytest.mark.parametrize(

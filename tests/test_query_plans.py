@@ -3,9 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerspark import Books
+from ledgerspark.graph import queries as graph
+from ledgerspark.ingest import queries as ingest
+from ledgerspark.marts import queries as marts
 from ledgerspark.marts.balances import daily_balances
+from ledgerspark.models import queries as models
 from ledgerspark.operators.layout import clustered
 from ledgerspark.quality import queries as quality
 from ledgerspark.reports import queries as reports
@@ -21,6 +26,47 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run(spark, plan_of, monkeypatch):
+    """Runs a query, and gives the plan of everything that it writes, counts or collects, and then of its result."""
+    plans = []
+
+    def note(owner, action, rows_of):
+        act = getattr(owner, action)
+
+        def noted(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return act(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, noted)
+
+    note(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for action in ("count", "collect"):
+        note(type(spark.range(0)), action, lambda rows: rows)
+
+    def run(query, *arguments):
+        last = plan_of(query(*arguments))
+        return "\n\n".join([*plans, last])
+
+    return run
+
+
+def test_the_opening_section_reads_no_posting(spark, awkward, plans_run):
+    assert "ft_posting_f" not in plans_run(marts.form101_opening, spark, awkward)
+
+
+def test_scoring_reads_the_postings_once_for_their_days_and_once_to_price_them(spark, awkward, plans_run):
+    assert plans_run(models.score_unusual_postings, spark, awkward).count("ft_posting_f") == 2
+
+
+def test_open_rings_are_joined_only_once(at_scale, awkward, plans_run):
+    assert len(re.findall(r"Left keys.*pivot_rk", plans_run(graph.circular_flows, at_scale, awkward))) == 1
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, awkward, plans_run):
+    assert "min_by(line_text" not in plans_run(ingest.validate_extracts, spark, awkward)
+
+
 def test_turnover_reads_the_postings_once_and_only_what_it_needs(spark, awkward, plan_of):
     plan = plan_of(Books.open(spark, awkward).turnover(JANUARY))
     (scan,) = [step for step in plan.split("\n\n") if "ft_posting_f" in step]
@@ -70,10 +116,10 @@ def test_nothing_is_crossed_gathered_into_one_task_or_sent_to_python(at_scale, a
         (10**7, 31, ["REBALANCE"]),
         (10**12, None, ["REBALANCE"]),
         (10**7, 1, []),
-        (10**12, 31, []),
+        (10**12, 31, ["REBALANCE"]),
     ],
 )
-def test_a_write_shuffles_only_to_avoid_small_files(spark, plan_of, rows, partitions, shuffle):
+def test_a_write_to_several_partitions_avoids_small_files(spark, plan_of, rows, partitions, shuffle):
     days = spark.range(rows).selectExpr("id", "id % 31 AS day")
     assert re.findall("REPARTITION_BY_NUM|REBALANCE", plan_of(clustered(days, "day", partitions))) == shuffle
 
