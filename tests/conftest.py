@@ -12,6 +12,9 @@ from tests.awkward import awkward_ledger
 from tests.small_bank import SMALL_BANK
 from tests.support import write_folder
 
+# The tests compile thousands of plans and run each once, which never repays the optimising compiler.
+_FOR_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,7 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         session_builder("ledgerspark tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
+        .config("spark.driver.extraJavaOptions", f"{_FOR_SHORT_JOBS} -Dderby.stream.error.file={scratch}/derby.log")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         .config("spark.ui.showConsoleProgress", "false")

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from ledgerspark.defaults import QUARTER
-from ledgerspark.estimates import queries
+from ledgerspark.estimates import queries, sketches
 from ledgerspark.plain_sql import plain_sql
 from tests.support import ask_duckdb, rows_of
 
@@ -58,6 +58,23 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(tables):
             assert any(abs(place - share * len(amounts)) <= 0.002 * len(amounts) + 1 for place in places)
 
 
+def test_sketches_from_several_branches_merge_into_one(spark, ledger, tmp_path, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 1)
+    folder = ledger(md_account_d=[("2018-01-01", "2018-03-31", 1, "30102", "А", 34, "643")])
+    (tmp_path / "md_account_d.parquet").symlink_to(f"{folder}/md_account_d.parquet")
+    # Each of four files, and so each branch, holds its own quarter of the amounts.
+    spark.range(1, 101, numPartitions=4).selectExpr(
+        "DATE '2018-01-09' AS oper_date",
+        "2L AS credit_account_rk",
+        "1L AS debet_account_rk",
+        "CAST(id AS decimal(18,2)) AS debet_amount",
+    ).write.parquet(f"{tmp_path}/ft_posting_f.parquet")
+    assert spark.read.parquet(f"{tmp_path}/ft_posting_f.parquet").rdd.getNumPartitions() > 1
+    assert rows_of(queries.approx_amount_quantiles(spark, str(tmp_path))) == [("30102", "643", 100, 50, 90, 99)]
+    busiest = rows_of(queries.approx_busiest_accounts(spark, str(tmp_path)))
+    assert [row[1:] for row in busiest] == [(1, 100, 200), (2, 100, 200)]
+
+
 def test_a_draw_that_falls_exactly_on_a_boundary_takes_the_earlier_posting(spark, ledger):
     folder = ledger(ft_posting_f=[("2018-01-09", 2, 1, 0, 1), ("2018-01-09", 3, 1, 0, 2), ("2018-01-10", 2, 1, 0, 397)])
     assert rows_of(queries.audit_sample(spark, folder), "draw_no", "debet_amount") == [
