@@ -2,7 +2,8 @@
 
 1. Equal texts become one node.
 2. A node's *keys* are the rarest quarter of its shingles, so that linked nodes must share a key (Bayardo, Ma
-   and Srikant, 2007). Most nodes share none, and are done.
+   and Srikant, 2007). The later that key stands, the smaller the other node must be (Xiao, Wang, Lin and Yu,
+   2008). Most nodes share no key with one of a fitting size, and are done.
 3. The rest gather around their most shared key, and are cut by size band into blocks of bounded size.
 4. A *tile* is two blocks of the same or neighbouring bands, reduced to the nodes that share a key across them.
    In a tile, bitmap signatures bound each overlap from above (Sandes, Teodoro and Melo, 2020), and the pairs
@@ -30,6 +31,7 @@ from ledgerspark.llm.stages import text_digest, whole_row, workspace
 from ledgerspark.llm.tasks import per_text, text_chunks
 from ledgerspark.llm.words import offsets_of, positions_in
 from ledgerspark.operators.skew import LookupJoin, join_shuffled
+from ledgerspark.runtime import run_together
 from ledgerspark.staging import materialize, materialize_counting
 
 BLOCK_NODES = 128
@@ -89,7 +91,7 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity, count_links: bool, b
         .select("*", text_digest(), F.monotonically_increasing_id().alias("node"))
     )
     nodes = materialize(_with_keys(texts, similarity))
-    keys = _shared_keys(nodes)
+    keys = _shared_keys(nodes, similarity)
     homes = keys.groupBy("node", "n_shingles").agg(*exprs("max(struct(holders, key)).key AS home"))
     candidates = materialize(texts.select("node", "copies", "text").join(homes, "node"))
 
@@ -159,10 +161,14 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     return shingles[order], np.append(np.log2(commonest["repeats"].to_numpy()[order]), 0).astype(np.uint8)
 
 
-def _shared_keys(nodes: DataFrame) -> DataFrame:
-    """Each node's keys that some other node has too, with their number of ``holders``."""
-    keys = nodes.selectExpr("node", "n_shingles", "explode(keys) AS key")
-    shared = materialize(keys.groupBy("key").agg(*exprs("count(1) AS holders")).where("holders > 1"))
+def _shared_keys(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The keys through which each node may link, with their number of ``holders`` and the node's ``reach`` there."""
+    keys = nodes.selectExpr("node", "n_shingles", "posexplode(keys) AS (place, key)").selectExpr(
+        "node", "key", "n_shingles", f"{similarity.reach} AS reach"
+    )
+    # The smaller node of a link must reach at least its own size.
+    held = keys.groupBy("key").agg(*exprs("count(1) AS holders", "any(reach >= n_shingles) AS is_early"))
+    shared = materialize(held.where("holders > 1 AND is_early").drop("is_early"))
     return materialize(join_shuffled(keys, shared, ["key"], "inner"))
 
 
@@ -186,22 +192,25 @@ def _crowd_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
 def _banded_tiles(members: DataFrame, keys: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Put each node in a tile with every block that holds one of its keys, fits its size and is not of its crowd."""
     banded = materialize(
-        members.selectExpr("*", f"{similarity.band} AS band").selectExpr(
-            "*", "xxhash64(crowd IS NULL, coalesce(crowd, home), band) AS shelf"
-        )
+        members.selectExpr("*", f"xxhash64(crowd IS NULL, coalesce(crowd, home), {similarity.band}) AS shelf")
     )
     blocks = _with_parts(banded, "shelf", block_nodes).selectExpr(
-        "node", "crowd", "band", "shelf", "xxhash64(shelf, pmod(xxhash64(node), parts)) AS block"
+        "node", "crowd", "shelf", "xxhash64(shelf, pmod(xxhash64(node), parts)) AS block"
+    )
+    placed = materialize(keys.drop("holders").join(blocks, "node"))
+    theirs = exprs("crowd AS other_crowd", "shelf AS other_shelf")
+    extremes = exprs("min(n_shingles) AS smallest", "max(reach) AS furthest")
+    fitting = "reach >= smallest AND furthest >= n_shingles"
+    shelves, their_blocks = run_together(
+        keys.sparkSession,
+        lambda: materialize(placed.groupBy("key", *theirs).agg(*extremes)),
+        lambda: materialize(placed.selectExpr("key", "shelf AS its_shelf", "block AS other_block").distinct()),
     )
-    placed = materialize(keys.select("node", "key").join(blocks, "node"))
-    holders = placed.selectExpr("key", *(f"{name} AS other_{name}" for name in ("crowd", "band", "shelf", "block")))
     # A key meets whole shelves first, so that a crowd's own blocks are ruled out before they are listed.
     by_key = LookupJoin.plan(placed, ["key"], lookups_fit=False)
-    fitting = "abs(band - other_band) <= 1 AND coalesce(crowd != other_crowd, true)"
-    shelves = by_key.join(placed, materialize(holders.drop("other_block").distinct()), "inner", fitting)
-    their_blocks = materialize(holders.selectExpr("key", "other_shelf AS its_shelf", "other_block").distinct())
+    meetings = by_key.join(placed, shelves, "inner", f"{fitting} AND coalesce(crowd != other_crowd, true)")
     return materialize(
-        by_key.join(shelves, their_blocks, "inner", "other_shelf = its_shelf")
+        by_key.join(meetings, their_blocks, "inner", "other_shelf = its_shelf")
         .selectExpr("node", "block", "sort_array(array(block, other_block)) AS tile")
         .distinct()
     )
@@ -218,11 +227,12 @@ def _tile_results(
             yield from zip(*(batch[name].to_pylist() for name in ("tile", "node", "copies", "block")), sets)
 
     def results() -> Iterator[dict[str, np.ndarray]]:
-        for _, tile in groupby(members(), itemgetter(0)):
+        for (low_block, high_block), tile in groupby(members(), itemgetter(0)):
             _, nodes, copies, blocks, sets = zip(*tile)
-            links = TileLinks(np.array(nodes), np.array(copies))
-            similarity.compare(sets, np.array(blocks), links, every_link)
-            yield links.result()
+            if len(nodes) > 1:
+                links = TileLinks(np.array(nodes), np.array(copies))
+                similarity.compare(sets, np.array(nodes if low_block == high_block else blocks), links, every_link)
+                yield links.result()
 
     for tiles in batched(results(), _TILES_PER_BATCH):
         yield pa.record_batch({name: np.concatenate([tile[name] for tile in tiles]) for name in tiles[0]})

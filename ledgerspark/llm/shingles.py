@@ -31,6 +31,12 @@ class Similarity:
         """SQL for the size band of ``n_shingles``. Linked sets lie in the same band or in neighbouring ones."""
         return f"floor(ln(n_shingles) / {math.log(1.001 / self.threshold)}D)"
 
+    @property
+    def reach(self) -> str:
+        """SQL for the size of the largest set that links with one whose first shared key stands at ``place``."""
+        share, whole = self.threshold.as_integer_ratio()
+        return f"(n_shingles - place) * {share + whole} DIV {share} - n_shingles"
+
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """A text with too few words has their whole sequence as its one shingle; one without words has none."""
         hashes, bounds = spaced_words(texts)
@@ -49,20 +55,16 @@ class Similarity:
     def reached(self, overlap: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
         return overlap * self.threshold.denominator >= (size + other_sizes - overlap) * self.threshold.numerator
 
-    def compare(self, sets: Sequence[np.ndarray], blocks: np.ndarray, links: TileLinks, every_link: bool) -> None:
-        """Link the sets of a tile: those of different ``blocks``, or all of them if there is just one block.
+    def compare(self, sets: Sequence[np.ndarray], sides: np.ndarray, links: TileLinks, every_link: bool) -> None:
+        """Link the sets of a tile that are on different ``sides``.
 
         Unless ``every_link`` is wanted, sets that other links already connect are not compared.
         """
         sizes = np.array([len(shingles) for shingles in sets])
         signatures = bitmaps(sets)
-        is_one_block = (blocks == blocks[0]).all()
         for one in range(len(sets) - 1):
-            others = np.arange(one + 1, len(sets))
-            others = others[
-                (is_one_block | (blocks[others] != blocks[one]))
-                & (every_link | (links.leaders[others] != links.leaders[one]))
-            ]
+            is_open = (sides != sides[one]) & (every_link | (links.leaders != links.leaders[one]))
+            others = one + np.flatnonzero(is_open[one:])
             at_most = overlap_bound(signatures[one], signatures[others], sizes[one], sizes[others])
             others = others[self.reached(at_most, sizes[one], sizes[others])]
             if len(others):
