@@ -6,8 +6,8 @@
    2008). Most nodes share no key with one of a fitting size, and are done.
 3. The rest gather around their most shared key, and are cut by size band into blocks of bounded size.
 4. A *tile* is two blocks of the same or neighbouring bands, reduced to the nodes that share a key across them.
-   In a tile, bitmap signatures bound each overlap from above (Sandes, Teodoro and Melo, 2020), and the pairs
-   that are left are intersected as sorted arrays.
+   It first gets only their bitmap signatures, whose bit counts bound each overlap from above (Sandes, Teodoro
+   and Melo, 2020). Texts follow for the nodes that may still link, to be intersected as sorted arrays.
 5. A tile reports a leader per node instead of pairs, and connected components join the tiles' groups.
 
 A crowd of near copies would need tiles in proportion to the square of its size. So crowds are first connected
@@ -15,7 +15,8 @@ through two tiles per node, and afterwards only compared with the nodes outside
 since a link inside a connected crowd changes no group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions import exprs
 from ledgerspark.llm.groups import TILE_RESULT, TileLinks, components, grouped_nodes
-from ledgerspark.llm.shingles import Similarity
+from ledgerspark.llm.shingles import Similarity, signature
 from ledgerspark.llm.stages import text_digest, whole_row, workspace
 from ledgerspark.llm.tasks import per_text, text_chunks
 from ledgerspark.llm.words import offsets_of, positions_in
@@ -40,6 +41,11 @@ _BLOCK_SHINGLES = 1_000_000
 _RANKED_SHINGLES = 500_000
 _COUNTING_BYTES = 8 << 20
 _TILES_PER_BATCH = 256
+_TILE_MEMBER = "low_block bigint, high_block bigint, block bigint, node bigint"
+_PLACE = ("low_block", "high_block", "block", "node")
+
+_Batches = Iterator[pa.RecordBatch]
+_Columns = dict[str, np.ndarray]
 
 
 def near_duplicate_groups(
@@ -93,30 +99,28 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity, count_links: bool, b
     nodes = materialize(_with_keys(texts, similarity))
     keys = _shared_keys(nodes, similarity)
     homes = keys.groupBy("node", "n_shingles").agg(*exprs("max(struct(holders, key)).key AS home"))
-    candidates = materialize(texts.select("node", "copies", "text").join(homes, "node"))
+    members = materialize(nodes.select("node", "signature").join(homes, "node"))
+
+    def screened(tiles: DataFrame) -> tuple[DataFrame, int]:
+        return materialize_counting(_by_tile(tiles, partial(_screen_tiles, similarity), _TILE_MEMBER))
 
     def compared(tiles: DataFrame) -> DataFrame:
-        members = join_shuffled(tiles, candidates.select("node", "copies", "text"), ["node"], "inner")
-        return (
-            members.repartition("tile")
-            .sortWithinPartitions("tile")
-            .mapInArrow(lambda batches: _tile_results(batches, similarity, count_links), TILE_RESULT)
-        )
+        with_texts = join_shuffled(tiles, texts.select("node", "copies", "text"), ["node"], "inner")
+        return _by_tile(with_texts, partial(_compare_tiles, similarity, count_links), TILE_RESULT)
 
-    members, found = candidates.select("node", "n_shingles", "home"), []
-    crowded, n_crowded = (None, 0) if count_links else materialize_counting(_crowd_tiles(members, block_nodes))
+    placed, found = members.selectExpr("node", "n_shingles", "home", "CAST(NULL AS bigint) AS crowd"), []
+    crowded, n_crowded = (None, 0) if count_links else screened(_crowd_tiles(members, block_nodes))
     if n_crowded:
         # Small groups stay with their home, or a key that many of them share would meet too many blocks.
         found.append(materialize(compared(crowded).where(f"together >= {block_nodes // 8}")))
-        members = members.join(components(found[0]).withColumnRenamed("component", "crowd"), "node", "left")
-    else:
-        members = members.selectExpr("*", "CAST(NULL AS bigint) AS crowd")
-    found.append(materialize(compared(_banded_tiles(members, keys, similarity, block_nodes))))
-    return grouped_nodes(nodes.drop("keys"), found[0].unionByName(found[1]) if n_crowded else found[0])
+        placed = placed.drop("crowd").join(components(found[0]).withColumnRenamed("component", "crowd"), "node", "left")
+    tiles, _ = screened(join_shuffled(_banded_tiles(placed, keys, similarity, block_nodes), members, ["node"], "inner"))
+    found.append(materialize(compared(tiles)))
+    return grouped_nodes(nodes.drop("keys", "signature"), reduce(DataFrame.unionByName, found))
 
 
 def _with_keys(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace each text by ``n_shingles`` and its ``keys``: first by rarity, then by hash."""
+    """Replace each text by ``n_shingles``, its ``signature`` and its ``keys``: first by rarity, then by hash."""
     ranking = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
 
     def choose(chunk: pa.Array) -> pa.Array:
@@ -127,9 +131,10 @@ def _with_keys(texts: DataFrame, similarity: Similarity) -> DataFrame:
             for shingles in sets
         ]
         lists = pa.ListArray.from_arrays(offsets_of([*map(len, keys)]), np.concatenate(keys).view(np.int64))
-        return pa.StructArray.from_arrays([pa.array(map(len, sets), pa.int64()), lists], ["n_shingles", "keys"])
+        columns = [pa.array(map(len, sets)), pa.array(map(signature, sets)), lists]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "signature", "keys"])
 
-    chosen = per_text(choose, "n_shingles bigint, keys array<bigint>").alias("chosen")
+    chosen = per_text(choose, "n_shingles bigint, signature binary, keys array<bigint>").alias("chosen")
     return texts.select("*", chosen).select("node", "digest", "first_id", "copies", "chosen.*")
 
 
@@ -139,7 +144,7 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     The list has a fixed size, and only keeps boilerplate out of the keys. The join is exact with any list.
     """
 
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def recurring(batches: _Batches) -> _Batches:
         for batch in batches:
             for stretch in text_chunks(batch["text"], _COUNTING_BYTES):
                 sets = [shingles for chunk in text_chunks(stretch) for shingles in similarity.sets(chunk)]
@@ -184,8 +189,8 @@ def _crowd_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
         _with_parts(members, "home", block_nodes)
         .where("parts > 1")
         .selectExpr("*", "explode(array(0, 1)) AS deal")
-        .selectExpr("node", "xxhash64(home, deal, pmod(xxhash64(deal, node), parts)) AS block")
-        .selectExpr("*", "array(block, block) AS tile")
+        .withColumn("block", F.expr("xxhash64(home, deal, pmod(xxhash64(deal, node), parts))"))
+        .selectExpr("block AS low_block", "block AS high_block", "block", "node", "n_shingles", "signature")
     )
 
 
@@ -211,28 +216,49 @@ def _banded_tiles(members: DataFrame, keys: DataFrame, similarity: Similarity, b
     meetings = by_key.join(placed, shelves, "inner", f"{fitting} AND coalesce(crowd != other_crowd, true)")
     return materialize(
         by_key.join(meetings, their_blocks, "inner", "other_shelf = its_shelf")
-        .selectExpr("node", "block", "sort_array(array(block, other_block)) AS tile")
+        .selectExpr("*", "least(block, other_block) AS low_block", "greatest(block, other_block) AS high_block")
+        .select(*_PLACE)
         .distinct()
     )
 
 
-def _tile_results(
-    batches: Iterator[pa.RecordBatch], similarity: Similarity, every_link: bool
-) -> Iterator[pa.RecordBatch]:
-    """Compare tile after tile. Most are tiny, so their texts are shingled a whole chunk at a time."""
+def _by_tile(members: DataFrame, work: Callable[[_Batches], Iterator[_Columns]], returns: str) -> DataFrame:
+    """Have ``work`` go through a task's tiles in turn. Most are tiny, so Python is not called for each by itself."""
+
+    def in_batches(batches: _Batches) -> _Batches:
+        for results in batched(work(batches), _TILES_PER_BATCH):
+            yield pa.record_batch({name: np.concatenate([result[name] for result in results]) for name in results[0]})
+
+    return members.repartition(*_PLACE[:2]).sortWithinPartitions(*_PLACE[:2]).mapInArrow(in_batches, returns)
+
+
+def _tiles(members: Iterator[tuple]) -> Iterator[tuple]:
+    """For each tile of several members: their places, their sides, and then each of their further columns.
 
+    In a tile of one block, every node is a side by itself.
+    """
+    for (low_block, high_block), tile in groupby(members, itemgetter(0, 1)):
+        columns = list(zip(*tile))
+        if len(columns[0]) > 1:
+            places = dict(zip(_PLACE, map(np.array, columns)))
+            yield places, places["node" if low_block == high_block else "block"], *columns[len(_PLACE) :]
+
+
+def _screen_tiles(similarity: Similarity, batches: _Batches) -> Iterator[_Columns]:
+    names = (*_PLACE, "signature", "n_shingles")
+    members = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in names)))
+    for places, sides, signatures, sizes in _tiles(members):
+        may_link = similarity.screen(signatures, np.array(sizes), sides)
+        yield {name: column[may_link] for name, column in places.items()}
+
+
+def _compare_tiles(similarity: Similarity, every_link: bool, batches: _Batches) -> Iterator[_Columns]:
     def members() -> Iterator[tuple]:
         for batch in batches:
             sets = (shingles for chunk in text_chunks(batch["text"]) for shingles in similarity.sets(chunk))
-            yield from zip(*(batch[name].to_pylist() for name in ("tile", "node", "copies", "block")), sets)
-
-    def results() -> Iterator[dict[str, np.ndarray]]:
-        for (low_block, high_block), tile in groupby(members(), itemgetter(0)):
-            _, nodes, copies, blocks, sets = zip(*tile)
-            if len(nodes) > 1:
-                links = TileLinks(np.array(nodes), np.array(copies))
-                similarity.compare(sets, np.array(nodes if low_block == high_block else blocks), links, every_link)
-                yield links.result()
-
-    for tiles in batched(results(), _TILES_PER_BATCH):
-        yield pa.record_batch({name: np.concatenate([tile[name] for tile in tiles]) for name in tiles[0]})
+            yield from zip(*(batch[name].to_pylist() for name in (*_PLACE, "copies")), sets)
+
+    for places, sides, copies, sets in _tiles(members()):
+        links = TileLinks(places["node"], np.array(copies))
+        similarity.compare(sets, sides, links, every_link)
+        yield links.result()

@@ -1,9 +1,10 @@
 """Sets of word shingles as sorted arrays of 64-bit hashes, and comparing the sets of one tile."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pyarrow as pa
 from ledgerspark.llm.groups import TileLinks
 from ledgerspark.llm.words import GOLDEN, distinct, offsets_of, positions_in, spaced_words
 
-_BITS_PER_SHINGLE = 4
+_BITS_PER_SHINGLE = 2
 
 
 @dataclass(frozen=True)
@@ -55,36 +56,59 @@ class Similarity:
     def reached(self, overlap: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
         return overlap * self.threshold.denominator >= (size + other_sizes - overlap) * self.threshold.numerator
 
+    def screen(self, signatures: Sequence[bytes], sizes: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """Which of a tile's sets may, to judge by their signatures, link with one on another of the ``sides``."""
+        plausible, may_link = self._sieve(signatures, sizes), np.zeros(len(sizes), bool)
+        for one in range(len(sizes) - 1):
+            others = plausible(one, sides != sides[one])
+            may_link[others] = True
+            may_link[one] |= len(others) > 0
+        return may_link
+
     def compare(self, sets: Sequence[np.ndarray], sides: np.ndarray, links: TileLinks, every_link: bool) -> None:
         """Link the sets of a tile that are on different ``sides``.
 
         Unless ``every_link`` is wanted, sets that other links already connect are not compared.
         """
-        sizes = np.array([len(shingles) for shingles in sets])
-        signatures = bitmaps(sets)
+        sizes = np.array([*map(len, sets)])
+        plausible = self._sieve([*map(signature, sets)], sizes)
         for one in range(len(sets) - 1):
             is_open = (sides != sides[one]) & (every_link | (links.leaders != links.leaders[one]))
-            others = one + np.flatnonzero(is_open[one:])
-            at_most = overlap_bound(signatures[one], signatures[others], sizes[one], sizes[others])
-            others = others[self.reached(at_most, sizes[one], sizes[others])]
-            if len(others):
+            if len(others := plausible(one, is_open)):
                 is_shared = positions_in(sets[one], np.concatenate([sets[other] for other in others])) >= 0
                 overlap = np.add.reduceat(is_shared, offsets_of(sizes[others])[:-1], dtype=int)
                 links.link(one, others[self.reached(overlap, sizes[one], sizes[others])])
 
+    def _sieve(self, signatures: Sequence[bytes], sizes: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A function that gives the open sets after one which neither their sizes nor their bitmaps rule out."""
+        widths, at_width = np.array([*map(len, signatures)]), cache(partial(folded, signatures))
+
+        def plausible(one: int, is_open: np.ndarray) -> np.ndarray:
+            size, others = sizes[one], one + np.flatnonzero(is_open[one:])
+            others = others[self.reached(np.minimum(size, sizes[others]), size, sizes[others])]
+            if not len(others):
+                return others
+            bitmaps = at_width(widths[others].min(initial=widths[one]))
+            at_most = overlap_bound(bitmaps[one], bitmaps[others], size, sizes[others])
+            return others[self.reached(at_most, size, sizes[others])]
+
+        return plausible
+
+
+def signature(shingles: np.ndarray) -> bytes:
+    """A bitmap in which every shingle sets one bit. Its width is a power of two that suits the set's size."""
+    bits = np.zeros(max(1 << (_BITS_PER_SHINGLE * len(shingles)).bit_length(), 64), bool)
+    bits[shingles & (len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
 
-def bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """A row of 64-bit words per set, in which every shingle sets one bit. The width suits the largest set."""
-    width = 64 * (_BITS_PER_SHINGLE * max(map(len, sets)) // 64 + 1)
-    signatures = np.empty((len(sets), width // 8), np.uint8)
-    for signature, shingles in zip(signatures, sets):
-        bits = np.zeros(width, bool)
-        bits[shingles % width] = True
-        signature[:] = np.packbits(bits)
-    return signatures.view(np.uint64)
+def folded(signatures: Sequence[bytes], width: int) -> np.ndarray:
+    """The signatures as they would be at ``width`` bytes, in rows of 64-bit words. Narrower ones are left empty."""
+    rows = (np.frombuffer(own if len(own) >= width else b"", np.uint64) for own in signatures)
+    return np.array([np.bitwise_or.reduce(row.reshape(-1, width // 8)) for row in rows])
 
 
-def overlap_bound(signature: np.ndarray, others: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
-    """Every bit in which two signatures differ stands for a shingle that only one of the sets has."""
-    differing = np.bitwise_count(others ^ signature).sum(axis=1, dtype=int)
-    return np.minimum((size + other_sizes - differing) // 2, np.minimum(size, other_sizes))
+def overlap_bound(bitmap: np.ndarray, others: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
+    """Every bit that only one of two bitmaps has stands for a shingle that only its set has."""
+    only_own, only_theirs = (np.bitwise_count(bits).sum(1, dtype=int) for bits in (bitmap & ~others, others & ~bitmap))
+    return np.minimum(size - only_own, other_sizes - only_theirs)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ledgerspark.llm import jaccard
 from ledgerspark.llm.queries import near_duplicate_documents
-from ledgerspark.llm.shingles import Similarity, bitmaps, overlap_bound
+from ledgerspark.llm.shingles import Similarity, folded, overlap_bound, signature
 from tests.llm.corpus import Writer, assert_equals_its_sql, in_order, spread, with_clashes
 from tests.llm.graphs import links_among, smallest_reachable
 from tests.support import rows_of
@@ -85,14 +85,15 @@ def test_an_empty_table_has_no_groups(at_scale):
 @given(st.sets(st.integers(0, 300), min_size=1), st.sets(st.integers(0, 300), min_size=1))
 @settings(deadline=None)
 def test_bit_counts_never_underestimate_an_overlap(one, other):
-    signatures = bitmaps([np.array(sorted(members), np.uint64) for members in (one, other)])
-    assert overlap_bound(signatures[0], signatures[1:], len(one), np.array([len(other)])) >= len(one & other)
+    bitmaps = folded([signature(np.array(sorted(members), np.uint64)) for members in (one, other)], width=8)
+    assert overlap_bound(bitmaps[0], bitmaps[1:], len(one), np.array([len(other)])) >= len(one & other)
 
 
-def test_bit_counts_rule_out_unrelated_sets():
-    signatures = bitmaps(list(np.random.default_rng(0).integers(0, 2**63, (50, 200), np.uint64)))
-    sizes = np.full(49, 200)
-    assert not Similarity().reached(overlap_bound(signatures[0], signatures[1:], 200, sizes), 200, sizes).any()
+def test_bit_counts_rule_out_all_but_the_related_sets():
+    sets = list(np.random.default_rng(0).integers(0, 2**63, (50, 300), np.uint64))
+    sets.append(sets[7][:225])
+    may_link = Similarity().screen([*map(signature, sets)], np.array([*map(len, sets)]), np.arange(len(sets)))
+    assert np.flatnonzero(may_link).tolist() == [7, 50]
 
 
 @pytest.mark.parametrize("arguments", [(0, 0.5), (5, 0), (5, 1.5)])
