@@ -1,5 +1,6 @@
 """Groups of accounts tied together by postings in both directions."""
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 from itertools import count
@@ -49,7 +50,7 @@ def connected_components(links: DataFrame, join: Callable[..., DataFrame] = join
     only logarithmically many passes. Tasks look as far as the links they hold, not just one step.
     ``join`` attaches the labels to the links.
     """
-    merges = []
+    merges, remaining = [], math.inf
     for seed in count():
         merged_into = materialize(
             links.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_rank", f"xxhash64({seed}, b) AS b_rank")
@@ -58,6 +59,8 @@ def connected_components(links: DataFrame, join: Callable[..., DataFrame] = join
             .agg(*exprs("min_by(leader, leader_rank) AS component"))
         )
         merges.append(merged_into)
+        if remaining < _LINKS_PER_CHUNK:
+            break
         links, remaining = materialize_counting(
             _relabel(_relabel(links, "a", merged_into, join), "b", merged_into, join)
             .where("a != b")
@@ -66,6 +69,8 @@ def connected_components(links: DataFrame, join: Callable[..., DataFrame] = join
         )
         if not remaining:
             break
+        # Fuller tasks contract further, and once what is left fits one chunk, the next pass is the last.
+        links = links.coalesce(remaining // _LINKS_PER_CHUNK + 1)
     labels = merges.pop()
     while merges:
         labels = materialize(_relabel(merges.pop(), "component", labels, join))
