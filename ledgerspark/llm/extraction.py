@@ -20,7 +20,8 @@ from ledgerspark.llm.tasks import per_text
 
 # HTML elements that have no content, that hold one block of text, and that hold other blocks.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_PARAGRAPHS = set("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | set("address caption dd dt figcaption li p pre summary".split())
 _WRAPPERS = set("blockquote dl figure ol table ul".split())
 _BLOCKS = _PARAGRAPHS | _WRAPPERS | set("article aside body center details div fieldset footer form header".split())
 _BLOCKS |= set("html main menu nav section tbody td tfoot th thead tr".split())
@@ -33,11 +34,11 @@ _FURNITURE_TAGS = set(
     "aside button dialog footer form header iframe menu nav noscript object script select style svg template "
     "textarea title".split()
 )
-_FURNITURE_NAMES = set(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored "
-    "subscribe toolbar".split()
+_COMMENT_NAMES = set("comment commentlist comments disqus replies".split())
+_FURNITURE_NAMES = _COMMENT_NAMES | set(
+    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related share sidebar social sponsor sponsored subscribe toolbar".split()
 )
 # Words that mark the content, and classes that only describe a page, such as "has-sidebar" or "tag-social".
 _CONTENT_NAMES = set("article content entry main post story".split())
@@ -64,9 +65,11 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     page = _Page(html)
+    root = page.elements[0]
     for element in page.elements[1:]:
         # Some sites wrap everything in a form, or name the wrapper after the sidebar beside the article.
-        wraps_page = element.holds_content and 2 * element.all_chars > page.elements[0].all_chars
+        holds_article = element.holds_content or element.n_articles == root.n_articles > 0
+        wraps_page = holds_article and 2 * element.all_chars > root.all_chars
         element.is_dropped = element.parent.is_dropped or element.is_dropped and not (element.may_wrap and wraps_page)
     blocks = [block for block in page.blocks if not block[0].is_dropped]
     _score(page.elements, blocks)
@@ -94,6 +97,7 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     n_links: int = 0
+    n_articles: int = 0
     points: float = 0.0
 
     @property
@@ -114,6 +118,7 @@ class _Page(HTMLParser):
         self.current.block = self.current
         self.elements, self.blocks = [self.current], []
         self.open, self.parts, self.link_chars = Counter(), [], 0
+        # The parser raises at marked sections that it does not know, which browsers read as comments.
         self.feed(html.replace("<![", "<!-["))
         self.close()
         while self.current.parent:
@@ -130,16 +135,7 @@ class _Page(HTMLParser):
             self.handle_endtag(ended.tag)
         if tag in _BLOCKS:
             self._end_block()
-        given = {name: value or "" for name, value in attributes}
-        naming = _DESCRIPTIVE_CLASS.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role")))
-        names = {word.lower() for word in _NAME_WORD.findall(naming)} if tag not in _WHOLE_PAGE else set()
-        is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
-        element = _Element(tag, self.current, is_content=not _CONTENT_NAMES.isdisjoint({tag, *names}))
-        element.block = element if tag in _BLOCKS else self.current.block
-        element.is_dropped = bool(is_hidden or tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES)
-        element.is_silent = tag not in _BLOCKS and (element.is_dropped or self.current.is_silent)
-        element.may_wrap = not is_hidden and tag in ("form", "div", "article", "main")
-        element.holds_content, element.n_links = tag in ("main", "h1"), int(tag == "a")
+        element = self._new_element(tag, {name: value or "" for name, value in attributes})
         self.elements.append(element)
         self.current = element
         self.open[tag] += 1
@@ -156,6 +152,22 @@ class _Page(HTMLParser):
             self.parts.append(data)
             self.link_chars += len(data.strip()) if self.open["a"] else 0
 
+    def _new_element(self, tag: str, attributes: dict[str, str]) -> _Element:
+        # A heading's id repeats its words, and classes in a code listing only colour it.
+        naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+        naming = () if tag in _WHOLE_PAGE or self.open["pre"] else naming
+        labels = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
+        names = {word.lower() for word in _NAME_WORD.findall(labels)}
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+
+        element = _Element(tag, self.current, n_links=int(tag == "a"), n_articles=int(tag == "article"))
+        element.block = element if tag in _BLOCKS else self.current.block
+        element.is_content, element.holds_content = bool({tag, *names} & _CONTENT_NAMES), tag in ("main", "h1")
+        element.is_dropped = bool(is_hidden or tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES)
+        element.is_silent = tag not in _BLOCKS and (element.is_dropped or self.current.is_silent)
+        element.may_wrap = tag in ("form", "div", "article", "main") and not (is_hidden or names & _COMMENT_NAMES)
+        return element
+
     def _close(self) -> None:
         element = self.current
         if element.block is element:
@@ -164,6 +176,7 @@ class _Page(HTMLParser):
         self.current = element.parent
         self.current.all_chars += element.all_chars
         self.current.n_links += element.n_links
+        self.current.n_articles += element.n_articles
         self.current.holds_content |= element.holds_content
 
     def _end_block(self) -> None:

@@ -33,6 +33,7 @@ LINKS = "".join(f"<a href='/{n}'>Another story, well worth reading, number {n}</
         f"<div class='cookie-notice'>{CHATTER}</div>",
         f"<div class='box ad'>{CHATTER}</div>",
         f"<section id='comments'><article><p>{CHATTER}</p></article></section>",
+        f"<div class='comments'><article><p>{CHATTER * 9}</p></article></div>",
         f"<form><p>{CHATTER}</p><input name=q><button>Go</button></form>",
         f"<div style='display: none'><p>{CHATTER}</p></div><p hidden>{CHATTER}</p>",
         f"<script>write('</p>{CHATTER}')</script><style>p {{}}</style><!-- <p>{CHATTER}</p> -->",
@@ -59,8 +60,10 @@ def test_furniture_goes_wherever_it_stands(furniture, container):
         ("just words, 1 < 2", "just words, 1 < 2"),
         (f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", ""),
         ("<div>" * 20_000 + ONE, ONE),
+        (f"<div class='layout-sidebar'><article><p>{ONE}</p></article><div class='sidebar'>More</div></div>", ONE),
+        (f"<article><h2 id='related-work'>Work</h2><p>{ONE}<pre><i class=comment># x</i></pre>", f"Work {ONE} # x"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_the_best_container_and_its_siblings_are_kept(page, text):
     assert main_text(page) == text
