@@ -7,7 +7,7 @@ tiles. And within a tile the first few coordinates, with the norms of the rest,
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from ledgerspark.staging import materialize
 
 _MAX_ROTATED_DIMENSIONS = 4096
 _LEADING_DIMENSIONS = 8
+_BLOCK_VALUES = 4_000_000
+_ROWS_AT_ONCE = 1024
 # What rounding may take from a cosine that is exactly at the threshold.
 _ROUNDING = 1e-14
 
@@ -33,7 +35,7 @@ _IS_COMPARABLE = (
 )
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, block_rows: int = 1024) -> DataFrame:
+def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, block_rows: int = 8192) -> DataFrame:
     """For every row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows link if they have the same ``label`` and the cosine of their ``embedding``, in double precision, is
@@ -137,7 +139,8 @@ def _tiles(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
         f"floor(coalesce(get(vector, 1), 0) / {reach}D) AS y",
     )
     cell = ["label", "dimensions", "x", "y"]
-    cells = materialize(placed.groupBy(*cell).agg(*exprs(f"ceil(count(1) / {block_rows}) AS parts")))
+    parts = f"ceil(greatest(count(1) / {block_rows}, sum(dimensions) / {_BLOCK_VALUES})) AS parts"
+    cells = materialize(placed.groupBy(*cell).agg(*exprs(parts)))
     neighbours = (
         cells.selectExpr("*", "x AS other_x", "y AS other_y")
         .withColumn("x", F.expr("explode(sequence(x - 1, x + 1))"))
@@ -162,10 +165,17 @@ def _tile_result(tile: pa.Table, threshold: float) -> pa.Table:
     links = TileLinks(tile["node"].to_numpy(), tile["copies"].to_numpy())
     vectors = pc.list_flatten(tile["vector"]).to_numpy().reshape(len(tile), -1)
     blocks, low, high = tile["block"].to_numpy(), tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    ones, others = close_pairs(vectors[left], vectors[right], threshold)
-    is_new = (low != high) | (ones < others)
-    ones, others = left[ones[is_new]], right[others[is_new]]
-    for start, stop in pairwise([*np.flatnonzero(np.diff(ones, prepend=-1)), len(ones)]):
-        links.link(ones[start], others[start:stop])
+    for left, right in product(_pieces(blocks == low), _pieces(blocks == high)):
+        if low != high or left[0] <= right[0]:
+            ones, others = close_pairs(vectors[left], vectors[right], threshold)
+            is_new = (low != high) | (left[ones] < right[others])
+            ones, others = left[ones[is_new]], right[others[is_new]]
+            for start, stop in pairwise([*np.flatnonzero(np.diff(ones, prepend=-1)), len(ones)]):
+                links.link(ones[start], others[start:stop])
     return pa.table(links.result())
+
+
+def _pieces(is_member: np.ndarray) -> list[np.ndarray]:
+    """A block's rows in pieces. Large blocks keep the shuffle small, and small pieces the matrices of products."""
+    rows = np.flatnonzero(is_member)
+    return [rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE)]

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerspark.llm import embeddings
 from ledgerspark.llm.embeddings import close_pairs, near_duplicate_vectors
 from ledgerspark.llm.queries import near_duplicate_embeddings
 from tests.llm.corpus import assert_equals_its_sql, in_order, spread, table, with_clashes
@@ -52,7 +53,8 @@ def test_links_and_groups_equal_brute_force_across_many_tiles(at_scale):
     assert rows_of(near_duplicate_vectors(rows, block_rows=8)) == brute_force(ROWS + extremes)
 
 
-def test_the_query_equals_its_sql(at_scale, tmp_path):
+def test_the_query_equals_its_sql_when_tiles_are_compared_in_pieces(at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(embeddings, "_ROWS_AT_ONCE", 5)
     pq.write_table(table(ROWS, EMBEDDINGS), tmp_path / "embeddings.parquet")
     assert_equals_its_sql(near_duplicate_embeddings, at_scale, tmp_path, "embeddings")
 
