@@ -21,12 +21,21 @@ _UNKNOWN_SIZE = 1 << 60
 
 
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, with nulls as empty. A run is at most ``size`` bytes plus its first text."""
+    """Consecutive runs of whole texts, each of at most ``size`` bytes plus its first text.
+
+    Nulls become empty, and bytes that are not UTF-8 become U+FFFD.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // size, prepend=-1))
     for start, stop in pairwise([*firsts, len(texts)]):
         # Copied, because some of Arrow's string kernels misread a slice that starts far into its buffer.
-        yield pa.concat_arrays([texts[start:stop]]).fill_null("").cast(pa.large_string())
+        chunk = pa.concat_arrays([texts[start:stop]]).fill_null("").cast(pa.large_string())
+        try:
+            chunk.validate(full=True)
+        except pa.ArrowInvalid:
+            raw = chunk.view(pa.large_binary()).to_pylist()
+            chunk = pa.array([text.decode(errors="replace") for text in raw], chunk.type)
+        yield chunk
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text") -> Column:

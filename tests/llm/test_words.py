@@ -51,6 +51,12 @@ def test_chunks_hold_every_text_whole():
     assert len(chunks) > 1 and all(sum(map(len, chunk[1:])) <= 100 for chunk in chunks)
 
 
+def test_bytes_that_are_not_utf8_are_replaced():
+    # Corrupted on purpose.
+    (chunk,) = text_chunks(pa.array([b"caf\xe9 au lait", "thé".encode()]).view(pa.string()))
+    assert chunk.to_pylist() == ["caf\ufffd au lait", "thé"]
+
+
 @pytest.mark.parametrize("split", [spaced_words, plain_words])
 def test_words_do_not_depend_on_the_chunks(split):
     texts = pa.array([f"Wörd {n} AND more " * (n % 50) for n in range(2000)])
