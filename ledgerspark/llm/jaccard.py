@@ -31,7 +31,7 @@ from ledgerspark.llm.shingles import Similarity, signature
 from ledgerspark.llm.stages import text_digest, whole_row, workspace
 from ledgerspark.llm.tasks import per_text, text_chunks
 from ledgerspark.llm.words import offsets_of, positions_in
-from ledgerspark.operators.skew import LookupJoin, join_shuffled
+from ledgerspark.operators.skew import LookupJoin, join_lookup, join_shuffled
 from ledgerspark.runtime import run_together
 from ledgerspark.staging import materialize, materialize_counting
 
@@ -105,7 +105,8 @@ def _grouped_texts(docs: DataFrame, similarity: Similarity, count_links: bool, b
         return materialize_counting(_by_tile(tiles, partial(_screen_tiles, similarity), _TILE_MEMBER))
 
     def compared(tiles: DataFrame) -> DataFrame:
-        with_texts = join_shuffled(tiles, texts.select("node", "copies", "text"), ["node"], "inner")
+        wanted = join_lookup(texts, tiles.select("node").distinct(), ["node"], "left_semi")
+        with_texts = join_shuffled(tiles, wanted.select("node", "copies", "text"), ["node"], "inner")
         return _by_tile(with_texts, partial(_compare_tiles, similarity, count_links), TILE_RESULT)
 
     placed, found = members.selectExpr("node", "n_shingles", "home", "CAST(NULL AS bigint) AS crowd"), []
