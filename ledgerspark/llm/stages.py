@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from ledgerspark.runtime import session_settings
 from ledgerspark.staging import materialize, temporary_stages
 
+_SETTINGS = {
+    # Every pass ends in shared storage, so its shuffle files are not needed afterwards.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove what the block stages when it ends, except the rows passed to the function that it is given.
-
-    Every pass inside ends in shared storage, so its shuffle files are dropped at once as well.
-    """
+    """Remove what the block stages when it ends, except the rows passed to the function that it is given."""
     outside = copy_context()
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(spark, cleanup), temporary_stages(spark):
+    with session_settings(spark, _SETTINGS), temporary_stages(spark):
         yield partial(outside.run, materialize)
 
 
