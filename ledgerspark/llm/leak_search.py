@@ -11,8 +11,9 @@ import numpy as np
 from ledgerspark.llm.latent import STRIDE, WINDOW, LatentSpace, half_passages, tfidf_norms, tfidf_products
 from ledgerspark.llm.words import Words
 
-_HALVES_AT_ONCE = 256
-# Cosines are first estimated in the latent space, which may get them wrong by this much.
+_HALVES_AT_ONCE = 1024
+_TIERS = 8
+# Cosines are first estimated in the latent space, where this share of the needed one is enough.
 _LATENT_SLACK = 0.8
 _WORDS_BEYOND_CHANCE = 8
 _CLOSING_WORDS = 4
@@ -67,14 +68,15 @@ class LeakSearch:
         self.queries = Queries.covering(items)
         passages = self.queries.passages
         # A short query can only match its share of a full passage.
-        cosines = thresholds.cosine * np.sqrt(np.count_nonzero(passages, axis=1) / WINDOW)
+        self.needed = thresholds.cosine * np.sqrt(np.count_nonzero(passages, axis=1) / WINDOW)
         self.query_norms = tfidf_norms(passages, space.idf)
-        self.needed = cosines * self.query_norms
-        latent = space.project(passages)
-        lengths = np.linalg.norm(latent, axis=1).clip(1e-9)
-        self.directions = latent / lengths[:, None]
-        # Even an exact copy keeps only as much of its length in the latent space as its query does.
-        self.latent_needed = (_LATENT_SLACK * cosines * lengths / self.query_norms).astype(np.float32)
+        latent = space.project(passages) / self.query_norms[:, None]
+        # Even an exact copy only reaches the share of its query that the space keeps. Probes are scaled to pass at 1.
+        kept = (latent**2).sum(axis=1).clip(1e-9)
+        probes = (latent / (kept * self.needed * _LATENT_SLACK)[:, None]).astype(np.float32)
+        lengths = np.linalg.norm(probes, axis=1)
+        tiers = np.array_split(np.argsort(lengths), min(_TIERS, len(lengths)))
+        self.tiers = [(queries, probes[queries].T.copy(), lengths[queries].max()) for queries in tiers]
 
     def leaks(self, terms: Words) -> Iterator[tuple[int, int, float, float, bool]]:
         """Each text and item that it holds, with the best stretch's LCS share, cosine and whether it has the answer."""
@@ -93,33 +95,28 @@ class LeakSearch:
         """The text and first word of each passage that is close to a query, with that query and their cosine."""
         halves, firsts = half_passages(terms)
         idf = self.space.idf
-        for at, latent in self._near_the_space(halves):
-            passages = np.hstack([halves[at], halves[at + 1]])
-            norms = tfidf_norms(passages, idf)
-            near, queries = np.nonzero((latent / norms[:, None]) @ self.directions.T >= self.latent_needed)
-            products = tfidf_products(passages[near], self.queries.passages[queries], idf) / norms[near]
-            is_close = products >= self.needed[queries]
-            at, queries = at[near[is_close]], queries[is_close]
+        for first in range(0, len(halves) - 1, _HALVES_AT_ONCE):
+            near, queries = self._near_in_space(halves[first : first + _HALVES_AT_ONCE + 1])
+            passages = np.hstack([halves[first + near], halves[first + near + 1]])
+            products = tfidf_products(passages, self.queries.passages[queries], idf)
+            cosines = products / tfidf_norms(passages, idf) / self.query_norms[queries]
+            is_close = cosines >= self.needed[queries]
+            at = first + near[is_close]
             texts = np.searchsorted(firsts, at, side="right") - 1
-            starts, cosines = (at - firsts[texts] - 1) * STRIDE, products[is_close] / self.query_norms[queries]
-            yield from zip(texts.tolist(), starts.tolist(), queries.tolist(), cosines.clip(max=1).tolist())
-
-    def _near_the_space(self, halves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Project every passage, and pass on, in batches, those that keep enough length to match any query."""
-        # Repeated terms can only add to a passage's norm, so leaving them out loses no candidate.
-        squares = (self.space.idf[halves] ** 2).sum(axis=1)
-        least = (squares[:-1] + squares[1:]) * self.latent_needed.min() ** 2
-        places, vectors, n_waiting = [], [], 0
-        for first in range(0, len(least), _HALVES_AT_ONCE):
-            projected = self.space.project(halves[first : first + _HALVES_AT_ONCE + 1])
-            latent = projected[:-1] + projected[1:]
-            kept = np.flatnonzero(np.einsum("ij,ij->i", latent, latent) > least[first : first + _HALVES_AT_ONCE])
-            places.append(first + kept)
-            vectors.append(latent[kept])
-            n_waiting += len(kept)
-            if n_waiting >= _HALVES_AT_ONCE or first + _HALVES_AT_ONCE >= len(least):
-                yield np.concatenate(places), np.concatenate(vectors)
-                places, vectors, n_waiting = [], [], 0
+            found = texts, (at - firsts[texts] - 1) * STRIDE, queries[is_close], cosines[is_close].clip(max=1)
+            yield from zip(*(column.tolist() for column in found))
+
+    def _near_in_space(self, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passages and queries whose cosine, as estimated in the latent space, may be high enough."""
+        projected, squares = self.space.project(halves), tfidf_products(halves, halves, self.space.idf)
+        # Terms in both halves can only add to a passage's norm, so leaving that out loses no candidate.
+        latent = (projected[:-1] + projected[1:]) / np.sqrt(squares[:-1] + squares[1:]).clip(1e-9)[:, None]
+        lengths, found = np.sqrt(np.einsum("ij,ij->i", latent, latent)), []
+        for queries, probes, longest in self.tiers:
+            long_enough = np.flatnonzero(lengths * longest >= 1)
+            rows, columns = np.divmod(np.flatnonzero(latent[long_enough] @ probes >= 1), len(queries))
+            found.append([long_enough[rows], queries[columns]])
+        return tuple(np.hstack(found))
 
     def _check(self, item: Item, text: np.ndarray, start: int) -> tuple[float, bool] | None:
         """The LCS share and whether the answer is there, if the item stands in ``text`` about word ``start``."""
