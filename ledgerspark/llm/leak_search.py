@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +21,17 @@ _CLOSING_WORDS = 4
 class Thresholds(NamedTuple):
     """When a stretch of text counts as a benchmark item.
 
-    One of its passages must reach ``cosine`` with one of the item's, and it must hold ``content`` of the item's
-    IDF weight. Then ``copied`` of the item's words must stand in it in order, or ``paraphrased`` of them along
-    with the item's answer. Items of fewer than ``min_words`` words cannot be told from ordinary text.
+    One of its passages must reach ``cosine`` with one of the item's. Then it must hold ``content`` of the item's
+    IDF weight, and ``copied`` of the item's words in order, or ``paraphrased`` of them along with the item's
+    answer. Of a long item, ``excerpt_words`` in a row are enough. Items of fewer than ``min_words`` words cannot
+    be told from ordinary text.
     """
 
     cosine: float = 0.4
     content: float = 0.5
     copied: float = 0.6
     paraphrased: float = 0.4
+    excerpt_words: int = 30
     min_words: int = 4
 
 
@@ -124,12 +125,18 @@ class LeakSearch:
         margin = WINDOW + size // 2
         stretch = text[max(start - margin, 0) : max(start + size + len(item.answer) + margin, 0)].tolist()
         present, weights = set(stretch), self.space.idf[item.terms]
-        if weights[[term in present for term in item.terms]].sum() < limits.content * weights.sum():
-            return None
+        has_content = weights[[term in present for term in item.terms]].sum() >= limits.content * weights.sum()
         in_order = lcs_length(item.terms, stretch)
-        has_answer = item.answer[0] in present and set(pairwise(item.answer)) <= set(pairwise(stretch))
+        has_answer = item.answer[0] in present and _runs(item.answer, 2) <= _runs(stretch, 2)
         needed = max(size * (limits.paraphrased if has_answer else limits.copied), min(size, _WORDS_BEYOND_CHANCE))
-        return (in_order / size, has_answer) if in_order >= needed else None
+        is_whole, run = has_content and in_order >= needed, limits.excerpt_words
+        if is_whole or in_order >= run and _runs(item.terms, run) & _runs(stretch, run):
+            return in_order / size, has_answer
+        return None
+
+
+def _runs(terms: Sequence[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(terms[skip:] for skip in range(length))))
 
 
 def lcs_length(first: Sequence[int], second: Sequence[int]) -> int:

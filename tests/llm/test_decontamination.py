@@ -49,8 +49,9 @@ def test_reworded_items_are_found_as_by_brute_force_in_any_block(spark):
 
 def test_odd_rows_and_answers(at_scale):
     writer = Writer()
-    item, short = writer.text(30), "zebras juggle quartz on tuesdays"
-    benchmark = [(1, item), (2, item), (2, item), (3, None), (4, ""), (5, "th er"), (6, QUESTION), (7, short)]
+    item, long, short = writer.text(30), writer.text(3000), "zebras juggle quartz on tuesdays"
+    benchmark = [(1, item), (2, item), (2, item), (3, None), (4, ""), (5, "th er")]
+    benchmark += [(6, QUESTION), (7, short), (8, long)]
     texts = {
         1: (f"{writer.text(200_000)} {item}", [1, 2]),
         2: (item.upper().replace(" ", ",\n“"), [1, 2]),
@@ -61,6 +62,7 @@ def test_odd_rows_and_answers(at_scale):
         7: (None, []),
         8: ("", []),
         9: ("th er " * 300, []),
+        10: (f"{writer.text(9)} {' '.join(long.split()[2000:2035])}", [8]),
         None: (item, [1, 2]),
     }
     rows = [(doc_id, text) for doc_id, (text, _) in texts.items()]
@@ -68,7 +70,7 @@ def test_odd_rows_and_answers(at_scale):
     items = with_clashes(spread(at_scale, benchmark, BENCHMARK), "block", "bytes")
 
     found = rows_of(contamination(docs, items), "doc_id", "item_ids", "contaminated")
-    assert found == [(n, texts[n][1], bool(texts[n][1])) for n in (None, 1, 2, 2, 3, 4, 5, 5, 6, 7, 8, 9)]
+    assert found == [(n, texts[n][1], bool(texts[n][1])) for n in (None, 1, 2, 2, 3, 4, 5, 5, 6, 7, 8, 9, 10)]
     kept = decontaminate(docs, items)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(5,), (5,), (6,), (7,), (8,), (9,)]
 
