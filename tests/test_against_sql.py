@@ -9,7 +9,8 @@ import pytest
 
 import ledgerspark
 from ledgerspark.plain_sql import plain_sql
-from tests.support import assert_matches_sql
+from ledgerspark.plans.queries import reclose_after_corrections
+from tests.support import ask_duckdb, assert_matches_sql, rows_of, write_folder
 
 LEDGER_PACKAGES = ("estimates", "graph", "ingest", "marts", "models", "plans", "quality", "reports", "streaming")
 QUERIES = {
@@ -39,3 +40,21 @@ def comparisons(request, spark, at_scale, data_dir, awkward):
 @pytest.mark.parametrize("tables", ["sample", "awkward_at_scale"])
 def test_query_equals_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+def test_a_reclosed_quarter_equals_the_sql_on_the_corrected_tables(spark, awkward, tmp_path):
+    loads = {
+        "ft_balance_f": "load_balances",
+        "md_account_d": "load_accounts",
+        "md_exchange_rate_d": "load_exchange_rates",
+        "md_ledger_account_s": "load_ledger_accounts",
+    }
+    loaded = {table: ask_duckdb(awkward, plain_sql(load))[1] for table, load in loads.items()}
+    corrected = write_folder(tmp_path, ft_posting_f=ask_duckdb(awkward, "FROM ft_posting_f")[1], **loaded)
+    report = reclose_after_corrections(spark, awkward)
+    assert_matches_sql(report.drop("status"), corrected, plain_sql("form101_quarter"))
+
+    filed = {(line[0], *line[3:5]): line for line in ask_duckdb(awkward, plain_sql("form101_quarter"))[1]}
+    for *line, status in rows_of(report):
+        old = filed.get((line[0], *line[3:5]))
+        assert status == ("new" if old is None else "same" if old == tuple(line) else "changed")
