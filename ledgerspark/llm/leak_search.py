@@ -21,10 +21,10 @@ _CLOSING_WORDS = 4
 class Thresholds(NamedTuple):
     """When a stretch of text counts as a benchmark item.
 
-    One of its passages must reach ``cosine`` with one of the item's. Then it must hold ``content`` of the item's
-    IDF weight, and ``copied`` of the item's words in order, or ``paraphrased`` of them along with the item's
-    answer. Of a long item, ``excerpt_words`` in a row are enough. Items of fewer than ``min_words`` words cannot
-    be told from ordinary text.
+    One of its passages must reach ``cosine`` with one of the item's. Then it must hold ``copied`` of the item's
+    words in order, or ``paraphrased`` of them along with the item's answer; and as much of the item's IDF weight,
+    up to ``content``, so that common words prove nothing. Of a long item, ``excerpt_words`` in a row are enough.
+    Items of fewer than ``min_words`` words cannot be told from ordinary text.
     """
 
     cosine: float = 0.4
@@ -125,11 +125,12 @@ class LeakSearch:
         margin = WINDOW + size // 2
         stretch = text[max(start - margin, 0) : max(start + size + len(item.answer) + margin, 0)].tolist()
         present, weights = set(stretch), self.space.idf[item.terms]
-        has_content = weights[[term in present for term in item.terms]].sum() >= limits.content * weights.sum()
-        in_order = lcs_length(item.terms, stretch)
+        in_order, run = lcs_length(item.terms, stretch), limits.excerpt_words
         has_answer = item.answer[0] in present and _runs(item.answer, 2) <= _runs(stretch, 2)
-        needed = max(size * (limits.paraphrased if has_answer else limits.copied), min(size, _WORDS_BEYOND_CHANCE))
-        is_whole, run = has_content and in_order >= needed, limits.excerpt_words
+        share = limits.paraphrased if has_answer else limits.copied
+        content = weights[[term in present for term in item.terms]].sum() / weights.sum()
+        is_whole = in_order >= max(size * share, min(size, _WORDS_BEYOND_CHANCE))
+        is_whole &= content >= min(share, limits.content)
         if is_whole or in_order >= run and _runs(item.terms, run) & _runs(stretch, run):
             return in_order / size, has_answer
         return None
