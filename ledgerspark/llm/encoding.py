@@ -1,10 +1,11 @@
 """Token ids for chunks of text, asking the tokenizer about each distinct word only once."""
 
 import json
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ledgerspark.llm.words import offsets_of, ranges, utf8
@@ -41,16 +42,25 @@ class Encoder:
 
     def _numbers(self, pieces: pa.Array) -> np.ndarray:
         """Each piece's place among those remembered, once the new ones have been encoded and added."""
-        n_known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for new in batched(numbered.dictionary[n_known:].to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
-            encoded = self._tokenizer.encode(list(new), is_pretokenized=True, add_special_tokens=False)
+        # The remembered pieces are looked up among the chunk's, so the hash table stays as small as a chunk.
+        numbered = pieces.dictionary_encode()
+        places = pc.index_in(self._pieces, numbered.dictionary).fill_null(-1).to_numpy()
+        numbers, known = np.full(len(numbered.dictionary), -1), np.flatnonzero(places >= 0)
+        numbers[places[known]] = known
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._pieces) + np.arange(len(new))
+        self._remember(numbered.dictionary.take(new))
+        return numbers[numbered.indices.to_numpy()]
+
+    def _remember(self, pieces: pa.Array) -> None:
+        ids, ends = [self._ids], [self._offsets]
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            words = pieces[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(new)))
-        self._pieces, self._ids = numbered.dictionary, np.concatenate(ids)
-        self._offsets = offsets_of(np.concatenate(lengths))
-        return numbered.indices.to_numpy()[n_known:]
+            ends.append(ends[-1][-1] + np.bincount(np.array(encoded.word_ids, int), minlength=len(words)).cumsum())
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(ends)
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_string())

@@ -36,6 +36,8 @@ def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
             raw = chunk.view(pa.large_binary()).to_pylist()
             chunk = pa.array([text.decode(errors="replace") for text in raw], chunk.type)
         yield chunk
+    # Workers outlive their tasks, and would otherwise keep the most that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text") -> Column:

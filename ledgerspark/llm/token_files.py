@@ -29,7 +29,7 @@ from ledgerspark.operators.running import blockwise_totals
 from ledgerspark.sources.files import Files
 from ledgerspark.staging import materialize
 
-_ENCODED_BYTES = 4 << 20
+_ENCODED_BYTES = 2 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
