@@ -1,8 +1,9 @@
 """Exact near-duplicate detection among embeddings, by tiled comparison along their principal axes.
 
 Unit vectors are rotated so that their leading coordinates carry the most. That keeps every cosine, and helps
-twice. Close vectors lie in neighbouring cells of a grid on the first two axes, so only those cells meet in
-tiles. And within a tile the first few coordinates, with the norms of the rest, rule out nearly every pair.
+twice. Close vectors lie in neighbouring cells of a grid on the first two axes, so of a large label only those
+cells meet in tiles. And within a tile the first few coordinates, with the norms of the rest, rule out nearly
+every pair.
 """
 
 import math
@@ -20,13 +21,15 @@ from ledgerspark.llm.groups import TILE_RESULT, TileLinks, grouped_nodes
 from ledgerspark.llm.stages import workspace
 from ledgerspark.llm.tasks import summed
 from ledgerspark.llm.words import offsets_of
-from ledgerspark.operators.skew import LookupJoin, join_shuffled
+from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup, join_shuffled
 from ledgerspark.staging import materialize
 
 _MAX_ROTATED_DIMENSIONS = 4096
 _LEADING_DIMENSIONS = 8
 _BLOCK_VALUES = 4_000_000
-_ROWS_AT_ONCE = 1024
+_ROWS_AT_ONCE = 512
+# The grid sends a vector to nine tiles or more, which does not pay for a label of so few blocks.
+_BLOCKS_WITHOUT_GRID = 4
 # What rounding may take from a cosine that is exactly at the threshold.
 _ROUNDING = 1e-14
 
@@ -82,9 +85,11 @@ def close_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[
         return np.sqrt(np.einsum("ij,ij->i", vectors[:, start:], vectors[:, start:]))
 
     floor, done = threshold - _ROUNDING, _LEADING_DIMENSIONS
-    products = left[:, :done] @ right[:, :done].T
-    ones, others = np.nonzero(products + np.outer(rest(left, done), rest(right, done)) >= floor)
-    products = products[ones, others]
+    # With the suffix norm as one more coordinate, a single matrix product gives every pair's first bound.
+    ours, theirs = (np.column_stack([side[:, :done], rest(side, done)]) for side in (left, right))
+    bounds = ours @ theirs.T
+    ones, others = np.divmod(np.flatnonzero(bounds >= floor), len(right))
+    products = bounds[ones, others] - ours[ones, -1] * theirs[others, -1]
     while len(ones) and done < left.shape[1]:
         ours, theirs = left[:, done : 2 * done], right[:, done : 2 * done]
         # Where many pairs are left, one matrix product is quicker and smaller than gathering their coordinates.
@@ -129,17 +134,30 @@ def _unit_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values / np.repeat(np.sqrt(np.add.reduceat(values * values, starts)), lengths), lengths
 
 
+def _reach(threshold: float) -> float:
+    """How far apart linked unit vectors can be along any axis."""
+    return math.sqrt(2 - 2 * threshold) + 1e-6
+
+
 def _tiles(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Cut every cell into blocks, and put each node in a tile with each block of the nine cells around it."""
-    reach = math.sqrt(2 - 2 * threshold) + 1e-6
-    placed = nodes.selectExpr(
-        "*",
-        "size(vector) AS dimensions",
-        f"floor(vector[0] / {reach}D) AS x",
-        f"floor(coalesce(get(vector, 1), 0) / {reach}D) AS y",
-    )
-    cell = ["label", "dimensions", "x", "y"]
+    """Cut every cell into blocks, and put each node in a tile with each block of the nine cells around it.
+
+    A small label is a single cell.
+    """
+    group, cell = ["label", "dimensions"], ["label", "dimensions", "x", "y"]
     parts = f"ceil(greatest(count(1) / {block_rows}, sum(dimensions) / {_BLOCK_VALUES})) AS parts"
+    sized = nodes.withColumn("dimensions", F.size("vector"))
+    large = materialize(
+        sized.groupBy(*group)
+        .agg(*exprs(parts))
+        .where(f"parts > {_BLOCKS_WITHOUT_GRID}")
+        .selectExpr(*group, "true AS has_grid")
+    )
+    placed = join_lookup(sized, large, group).selectExpr(
+        *sized.columns,
+        f"IF(has_grid, floor(vector[0] / {_reach(threshold)}D), 0) AS x",
+        f"IF(has_grid, floor(coalesce(get(vector, 1), 0) / {_reach(threshold)}D), 0) AS y",
+    )
     cells = materialize(placed.groupBy(*cell).agg(*exprs(parts)))
     neighbours = (
         cells.selectExpr("*", "x AS other_x", "y AS other_y")
@@ -147,7 +165,7 @@ def _tiles(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
         .withColumn("y", F.expr("explode(sequence(y - 1, y + 1))"))
         .withColumnRenamed("parts", "other_parts")
     )
-    by_cell = LookupJoin.plan(placed, cell, lookups_fit=False)
+    by_cell = LookupJoin.plan(placed, cell, fits_broadcast(neighbours, growth=9))
     carried = ["node", "copies", "vector", "label", "dimensions"]
     return (
         by_cell.join(by_cell.join(placed, cells, "inner"), neighbours, "inner")
@@ -162,11 +180,15 @@ def _tiles(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
 
 
 def _tile_result(tile: pa.Table, threshold: float) -> pa.Table:
+    """Compare the tile's pieces, taken in order along the first axis so that distant ones can be passed over."""
+    tile = tile.take(pc.sort_indices(pc.list_element(tile["vector"], 0)))
     links = TileLinks(tile["node"].to_numpy(), tile["copies"].to_numpy())
     vectors = pc.list_flatten(tile["vector"]).to_numpy().reshape(len(tile), -1)
     blocks, low, high = tile["block"].to_numpy(), tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    along, reach = vectors[:, 0], _reach(threshold)
     for left, right in product(_pieces(blocks == low), _pieces(blocks == high)):
-        if low != high or left[0] <= right[0]:
+        gap = max(along[left[0]] - along[right[-1]], along[right[0]] - along[left[-1]])
+        if gap <= reach and (low != high or left[0] <= right[0]):
             ones, others = close_pairs(vectors[left], vectors[right], threshold)
             is_new = (low != high) | (left[ones] < right[others])
             ones, others = left[ones[is_new]], right[others[is_new]]

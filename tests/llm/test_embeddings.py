@@ -59,6 +59,16 @@ def test_the_query_equals_its_sql_when_tiles_are_compared_in_pieces(at_scale, tm
     assert_equals_its_sql(near_duplicate_embeddings, at_scale, tmp_path, "embeddings")
 
 
+def test_labels_with_and_without_a_grid_equal_brute_force(spark):
+    assert rows_of(near_duplicate_vectors(spread(spark, ROWS, EMBEDDINGS), block_rows=30)) == brute_force(ROWS)
+
+
+def test_a_label_that_fits_a_block_sends_each_vector_to_one_tile(spark):
+    on_circle = "array(cos(id), sin(id)) AS vector"
+    nodes = spark.range(100).selectExpr("id AS node", "1L AS copies", "id % 2 AS label", on_circle)
+    assert embeddings._tiles(nodes, 0.98, block_rows=50).count() == 100
+
+
 def test_a_cosine_of_exactly_the_threshold_links(at_scale):
     rows = [(1, [7, 1, 0], 0), (2, [7, 0, 1], 0), (3, [7, 1, 0], 1), (4, [7, 0, 1.000000001], 1)]
     found = near_duplicate_vectors(spread(at_scale, rows, EMBEDDINGS))
