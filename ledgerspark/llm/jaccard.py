@@ -39,7 +39,7 @@ BLOCK_NODES = 128
 
 _BLOCK_SHINGLES = 1_000_000
 _RANKED_SHINGLES = 500_000
-_COUNTING_BYTES = 8 << 20
+_CHUNKS_COUNTED_TOGETHER = 20
 _TILES_PER_BATCH = 256
 _TILE_MEMBER = "low_block bigint, high_block bigint, block bigint, node bigint"
 _PLACE = ("low_block", "high_block", "block", "node")
@@ -146,11 +146,10 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     """
 
     def recurring(batches: _Batches) -> _Batches:
-        for batch in batches:
-            for stretch in text_chunks(batch["text"], _COUNTING_BYTES):
-                sets = [shingles for chunk in text_chunks(stretch) for shingles in similarity.sets(chunk)]
-                shingles, counts = np.unique(np.concatenate(sets).view(np.int64), return_counts=True)
-                yield pa.record_batch({"shingle": shingles[counts > 1], "repeats": counts[counts > 1] - 1})
+        sets = (np.concatenate(similarity.sets(chunk)) for batch in batches for chunk in text_chunks(batch["text"]))
+        for stretch in batched(sets, _CHUNKS_COUNTED_TOGETHER):
+            shingles, counts = np.unique(np.concatenate(stretch).view(np.int64), return_counts=True)
+            yield pa.record_batch({"shingle": shingles[counts > 1], "repeats": counts[counts > 1] - 1})
 
     commonest = (
         texts.select("text")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from ledgerspark.llm.stages import workspace
 from ledgerspark.llm.tasks import per_text, summed, text_chunks, with_fields
 from ledgerspark.llm.words import offsets_of
 
@@ -50,7 +51,8 @@ class LanguageModel:
                     for buckets in _ngram_buckets(_letters(texts)[0]):
                         row[1:] += np.bincount(buckets, minlength=len(row))[1:]
 
-        counts = summed(labelled, add, (len(languages), 1 << _BUCKET_BITS))
+        with workspace(labelled.sparkSession):
+            counts = summed(labelled, add, (len(languages), 1 << _BUCKET_BITS))
         # Buckets that no language has filled stay at 0, or they would favour the smallest language.
         seen = counts.any(axis=0)
         log_probabilities = np.zeros(counts.shape, np.float32)

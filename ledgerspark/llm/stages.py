@@ -14,8 +14,10 @@ from ledgerspark.staging import materialize, temporary_stages
 _SETTINGS = {
     # Every pass ends in shared storage, so its shuffle files are not needed afterwards.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch of texts is held several times over, outside the executor's heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A batch of texts is held several times over outside the executor's heap, rounded up to a power of two.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    # Vectored reads also keep buffers outside the heap, and gain little where one column is nearly all of a file.
+    "parquet.hadoop.vectored.io.enabled": "false",
 }
 
 
