@@ -11,10 +11,14 @@ from ledgerspark.ingest import queries as ingest
 from ledgerspark.marts import queries as marts
 from ledgerspark.marts.balances import daily_balances
 from ledgerspark.models import queries as models
+from ledgerspark.operators import layout
 from ledgerspark.operators.layout import clustered
+from ledgerspark.plans import calculate
 from ledgerspark.quality import queries as quality
 from ledgerspark.reports import queries as reports
+from ledgerspark.schema import BALANCES, TURNOVER
 from tests.small_bank import JANUARY
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -80,6 +84,34 @@ def test_daily_balances_are_expanded_after_the_last_shuffle(spark, awkward, plan
     assert re.findall(r"Generate|Window|Exchange", plan)[:3] == ["Generate", "Window", "Exchange"]
 
 
+def test_large_marts_are_written_by_the_tasks_that_compute_them(bank, plans_run, monkeypatch):
+    small, large = bank(), bank()
+    calculate.fill_marts(small, JANUARY)
+    calculate.seed_balance_mart(large)
+    monkeypatch.setattr(layout, "input_bytes", lambda _: 2**40)
+    assert "REBALANCE" not in plans_run(lambda: calculate.fill_marts(large, JANUARY) or large.read(BALANCES))
+    assert all(rows_of(large.read(mart)) == rows_of(small.read(mart)) != [] for mart in (TURNOVER, BALANCES))
+
+
+def test_writing_tasks_grow_with_the_rows_to_write(spark):
+    assert layout.writing_tasks(spark.range(10**6), "count(1)") is None
+    assert layout.writing_tasks(spark.range(10**6), "4000 * count(1)") == 1001
+
+
+def test_turnover_is_priced_in_the_tasks_that_were_asked_for(spark, awkward):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert Books.open(session, awkward).turnover(JANUARY, tasks=2).rdd.getNumPartitions() == 2
+
+
+def test_amounts_of_any_size_survive_their_narrow_shuffle(spark):
+    values = f"explode(array(NULL, '0', '-1.25', '1.2500000001', '{'9' * 18}.99'))"
+    rows = spark.range(1).selectExpr("id AS account_rk", f"{values} AS a").selectExpr("*", f"{values} AS b")
+    rows = rows.selectExpr("CAST(a AS decimal(20,2)) AS fee", "account_rk", "CAST(b AS decimal(32,10)) AS fee_rub")
+    shuffled = layout.by_account(rows, "fee", tasks=3)
+    assert shuffled.dtypes == rows.dtypes and rows_of(shuffled) == rows_of(rows)
+
+
 def test_top_accounts_are_cut_down_before_their_shuffle(spark, awkward, plan_of):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(reports.top_accounts_per_ledger(spark, awkward)))
 
