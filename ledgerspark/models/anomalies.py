@@ -6,15 +6,14 @@ Profiles are blended with that of the ledger account, and that with the bank's,
 is judged mostly by the habits of its kind.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
 from ledgerspark.functions.money import to_rub
 from ledgerspark.marts.books import Books
-from ledgerspark.marts.rates import account_currencies, with_leg_details
-from ledgerspark.operators.skew import LookupJoin, fits_broadcast, join_lookup
+from ledgerspark.marts.rates import account_currencies, with_leg_rate
+from ledgerspark.operators.skew import LookupJoin, hot_key_rows, join_lookup, salts_needed
+from ledgerspark.runtime import input_rows
 from ledgerspark.schema import STAMPED_POSTINGS
 from ledgerspark.staging import materialize
 
@@ -22,6 +21,8 @@ from ledgerspark.staging import materialize
 _PRIOR_POSTINGS = 5
 _LEGS = ("debet", "credit")
 _PAIR = ["debet_account_rk", "credit_account_rk"]
+_IS_PAIR = " AND ".join(f"{key} IS NOT NULL" for key in _PAIR)
+_KIND = ["ledger_account", "leg"]
 
 # Traits are whole numbers, so that their sums, and with them the scores, do not depend on the row order.
 # ``size`` is in hundredths of the logarithm of the rouble value; ``minute`` is the time of arrival.
@@ -49,28 +50,37 @@ def score_postings(books: Books) -> DataFrame:
     Scores are surprise in nats: one more point means e times less likely. Each part is that of the leg for which
     it is larger.
     """
-    rated = with_leg_details(books.postings, account_currencies(books.snapshots), books.rates, books.posting_days)
-    roubles = (f"{to_rub(f'{leg}_amount', f'{leg}_rate')} AS {leg}_rub" for leg in _LEGS)
-    priced = materialize(rated.selectExpr(*STAMPED_POSTINGS.columns, *roubles))
-    pairs = materialize(priced.groupBy(*_PAIR).agg(*exprs("count(1) AS pair_postings")))
-    profiles = materialize(_profiles(books, priced, pairs))
-
-    accounts = priced.selectExpr(f"explode(array({', '.join(_PAIR)})) AS account_rk")
-    by_any_leg = LookupJoin.plan(accounts, ["account_rk"], fits_broadcast(profiles))
-    scored = join_lookup(priced, pairs, _PAIR)
+    by_leg, hot_pairs = _plan_joins(books.postings)
+    currencies = materialize(account_currencies(books.snapshots))
+
+    def rated(rows: DataFrame, leg: str) -> DataFrame:
+        own = currencies.toDF(f"{leg}_account_rk", f"{leg}_currency_rk")
+        with_rates = with_leg_rate(by_leg[leg].join(rows, own), books.rates, books.posting_days, leg)
+        return with_rates.drop(f"{leg}_currency_rk")
+
+    paired = _with_pair_postings(books.postings, by_leg["debet"], hot_pairs)
+    debits = materialize(rated(paired, "debet").drop(by_leg["debet"].salt), compression="zstd")
+    credits = rated(_gathered(debits, by_leg["credit"]), "credit")
+    profiles, priors = _profiles(books, {"debet": debits, "credit": credits})
+
+    scored = debits
     for leg in _LEGS:
+        # All lookups of a leg share one shuffle, and only its three scores and its rate travel on.
+        scored = _gathered(scored, by_leg[leg])
+        if f"{leg}_rate" not in scored.columns:
+            scored = rated(scored, leg)
         own = profiles.where(f"leg = '{leg}'").withColumnRenamed("account_rk", f"{leg}_account_rk")
-        profiled = by_any_leg.on(f"{leg}_account_rk").join(scored, own).selectExpr("*", *_traits(leg))
-        scored = profiled.selectExpr(
-            *scored.columns,
+        profiled = join_lookup(by_leg[leg].join(scored, own), priors, _KIND)
+        scored = _with_traits(profiled, leg).selectExpr(
+            *scored.drop(by_leg[leg].salt).columns,
             f"{_deviation('size')} + {_rarity('irregular')} AS {leg}_amount_score",
             # A counterparty surprises only in so far as it is rarer than the account's others are on average.
-            f"greatest(usual_familiarity - ln(pair_postings), 0D) AS {leg}_counterparty_score",
+            f"IF({_IS_PAIR}, greatest(usual_familiarity - ln(pair_postings), 0D), 0D) AS {leg}_counterparty_score",
             f"{_deviation('minute')} + {_rarity('weekend')} + {_rarity('late')} AS {leg}_timing_score",
         )
     parts = (f"{part}_score" for part in ("amount", "counterparty", "timing"))
     larger = (f"greatest(debet_{part}, credit_{part}) AS {part}" for part in parts)
-    return scored.selectExpr(*priced.columns, *larger).selectExpr(
+    return scored.selectExpr(*STAMPED_POSTINGS.columns, *map(_roubles, _LEGS), *larger).selectExpr(
         "*",
         "amount_score + counterparty_score + timing_score AS score",
         """CASE greatest(amount_score, counterparty_score, timing_score)
@@ -79,29 +89,68 @@ def score_postings(books: Books) -> DataFrame:
     )
 
 
-def _traits(leg: str) -> list[str]:
-    return [f"{sql.format(leg=leg)} AS {trait}" for trait, sql in _TRAITS.items()]
+def _plan_joins(postings: DataFrame) -> tuple[dict[str, LookupJoin], str | None]:
+    """How each leg meets its account's lookups, which grow with the ledger; and the salts of hot pairs, if any."""
+    stored = input_rows(postings)
+    may_be_hot = stored is None or stored >= hot_key_rows(postings)
+
+    def salts(*keys: str) -> str | None:
+        return salts_needed(postings, keys) if may_be_hot else None
+
+    return {leg: LookupJoin((key,), salts=salts(key)) for leg, key in zip(_LEGS, _PAIR)}, salts(*_PAIR)
+
+
+def _gathered(postings: DataFrame, by_account: LookupJoin) -> DataFrame:
+    return by_account.salted(postings).repartition(*by_account.join_keys)
+
 
+def _with_pair_postings(postings: DataFrame, by_payer: LookupJoin, hot_pairs: str | None) -> DataFrame:
+    """Gather the postings by payer, and add how many of them go to the same payee.
 
-def _by_leg(rows: DataFrame, columns: Callable[[str], list[str]]) -> GroupedData:
-    """Both legs of every row, each with its ``columns``, grouped by account and leg."""
-    legs = (f"struct('{leg}' AS leg, {leg}_account_rk AS account_rk, {', '.join(columns(leg))})" for leg in _LEGS)
-    return rows.selectExpr(f"inline(array({', '.join(legs)}))").groupBy("account_rk", "leg")
+    A hot payer is split by payee, so that its pairs stay whole. Hot pairs are split too, and counted beforehand.
+    """
+    is_hot = f"{hot_pairs} > 1" if hot_pairs else "false"
+    rows = postings
+    if by_payer.salts:
+        piece = f"IF({is_hot}, spark_partition_id(), xxhash64(credit_account_rk))"
+        rows = rows.selectExpr("*", f"pmod({piece}, {by_payer.salts}) AS {by_payer.salt}")
+    together = f"count(1) OVER (PARTITION BY {', '.join(by_payer.join_keys)}, credit_account_rk)"
+    pair = f"struct({', '.join(_PAIR)}) AS pair"
+    counted, total = _gathered(rows, by_payer).selectExpr("*", f"{together} AS together"), "together"
+    if hot_pairs:
+        totals = postings.where(is_hot).groupBy(*exprs(pair)).agg(*exprs("count(1) AS in_all"))
+        counted = counted.selectExpr("*", pair).join(totals.hint("broadcast"), "pair", "left")
+        total = "coalesce(in_all, together)"
+    return counted.selectExpr(*rows.columns, f"{total} AS pair_postings")
+
+
+def _roubles(leg: str) -> str:
+    return f"{to_rub(f'{leg}_amount', f'{leg}_rate')} AS {leg}_rub"
+
+
+def _with_traits(rated: DataFrame, leg: str) -> DataFrame:
+    traits = (f"{sql.format(leg=leg)} AS {trait}" for trait, sql in _TRAITS.items())
+    return rated.selectExpr("*", _roubles(leg)).selectExpr("*", *traits)
 
 
-def _profiles(books: Books, priced: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per account and leg: the moments of its traits, their ``prior_`` means, and how well it knows a counterparty."""
-    familiarity = "sum(pair_postings * floor(1000 * ln(pair_postings))) / sum(1000D * pair_postings)"
+def _profiles(books: Books, rated: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Per account and leg, the moments of its traits and how well it knows a counterparty; and ``prior_`` means.
+
+    Those are per ledger account and leg. ``rated`` holds, for each leg, the postings with that leg's rate.
+    """
+    familiarity = "sum(floor(1000 * ln(pair_postings))) / (1000D * count(1)) AS usual_familiarity"
     ledgers = books.accounts.rows.groupBy("account_rk").agg(
         *exprs(f"max_by(ledger_account, {books.accounts.start}) AS ledger_account")
     )
+    payers, payees = (
+        _with_traits(rated[leg], leg)
+        .groupBy(*exprs(f"{leg}_account_rk AS account_rk"))
+        .agg(*exprs(f"'{leg}' AS leg", *(f"{sql} AS {name}" for name, sql in _MOMENTS.items()), familiarity))
+        for leg in _LEGS
+    )
     accounts = materialize(
-        _by_leg(priced, _traits)
-        .agg(*exprs(*(f"{sql} AS {name}" for name, sql in _MOMENTS.items())))
-        .join(
-            _by_leg(pairs, lambda _: ["pair_postings"]).agg(*exprs(f"{familiarity} AS usual_familiarity")),
-            ["account_rk", "leg"],
-        )
+        payers.unionByName(payees)
+        .where("account_rk IS NOT NULL")
         .join(ledgers, "account_rk", "left")
         .fillna({"ledger_account": ""})
     )
@@ -111,8 +160,7 @@ def _profiles(books: Books, priced: DataFrame, pairs: DataFrame) -> DataFrame:
         f"(sum({name}) + {_PRIOR_POSTINGS * (bank_mean or 0)}D) / (sum({trait}_n) + {_PRIOR_POSTINGS}) AS prior_{name}"
         for (name, trait), bank_mean in zip(_SUMS.items(), bank)
     )
-    kind = ["ledger_account", "leg"]
-    return join_lookup(accounts, accounts.groupBy(*kind).agg(*exprs(*priors)), kind)
+    return accounts, materialize(accounts.groupBy(*_KIND).agg(*exprs(*priors)))
 
 
 def _usual(trait: str, moment: str, own: str) -> str:

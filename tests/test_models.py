@@ -1,6 +1,7 @@
 """Models against held-out months, simple baselines and planted outliers."""
 
 import math
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -9,9 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerspark import schema
 from ledgerspark.models import queries
+from ledgerspark.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
 from ledgerspark.plain_sql import plain_sql
 from tests.support import INPUT_TABLES, arrow_table, ask_duckdb, day, rows_of
 
@@ -126,6 +129,31 @@ def test_a_first_posting_is_judged_by_the_habits_of_its_ledger_account(spark, le
     assert scores[2] > 10 > 1 > scores[4]
 
 
+def test_scoring_many_accounts_shuffles_whole_postings_three_times_with_the_same_scores(
+    spark, ledger, monkeypatch, capsys
+):
+    # Made-up postings with a hot payer, a hot payee and a hot pair.
+    pairs = [(n % 150, n * 7 % 149) for n in range(600)] + [(n % 40, 1) for n in range(400)] + [(2, 1)] * 400
+    folder = ledger(
+        ft_posting_f=[(f"2018-02-{1 + n % 9:02}", *pair, n, 2 * n) for n, pair in enumerate(pairs)],
+        ft_balance_f=[("2018-01-31", n, 34 + n % 2, 0) for n in range(150)],
+    )
+    large, write = spark.newSession(), DataFrameWriter.parquet
+    for name, value in {BROADCAST_ROWS: 50, HOT_KEY_ROWS: 20, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
+        large.conf.set(name, value)
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    expected = rows_of(queries.score_unusual_postings(spark, folder))
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    scored = queries.score_unusual_postings(large, folder)
+    scored.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*credit_amount#.*debet_amount#", capsys.readouterr().out)) == 3
+    assert rows_of(scored) == expected and len(expected) == len(pairs)
+
+
 @pytest.mark.parametrize(
     ("query", "column", "highest"),
     [
