@@ -3,10 +3,10 @@
 Every text is cut into overlapping passages, weighted by TF-IDF and projected into a latent space. Passages
 close to one of an item's are candidates, and the longest common subsequence and the item's answer decide.
 
-The space is fitted on the benchmark's passages and, with the same total weight, a bounded sample of the
-corpus's. So it spans what is searched for, and every passage of the corpus is then searched in it. The
-benchmark is taken in blocks of bounded size, each with its own space. A pass over the corpus searches for
-several blocks, and shuffles no text.
+The space is fitted on the benchmark's passages and, with the same total weight, all of the corpus's. So it spans
+what is searched for, and every passage of the corpus is then searched in it. The benchmark is taken in blocks of
+bounded size, each with its own space, which takes one pass over the corpus to fit. A further pass searches for
+several blocks. No text is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,20 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerspark.functions import exprs
-from ledgerspark.llm.latent import (
-    LatentSpace,
-    as_lists,
-    fit_latent_space,
-    inverse_frequencies,
-    sampled_passages,
-    terms_of,
-)
+from ledgerspark.llm.latent import LatentSpace, as_lists, fit_latent_space, inverse_frequencies, terms_of
 from ledgerspark.llm.leak_search import Item, LeakSearch, Queries, Thresholds
 from ledgerspark.llm.stages import text_digest, whole_row, workspace
 from ledgerspark.llm.tasks import text_chunks
 from ledgerspark.operators.running import blockwise_totals
 from ledgerspark.operators.skew import join_lookup, join_shuffled
-from ledgerspark.staging import materialize, materialize_counting
+from ledgerspark.staging import materialize
 
 _LEAKS = "digest binary, item_id bigint, lcs_share double, cosine double, has_answer boolean"
 _COMMON_TERMS = 2048
@@ -77,36 +70,34 @@ def leaked_items(
     benchmark: DataFrame,
     thresholds: Thresholds = Thresholds(),
     rank: int = 128,
-    corpus_passages: int = 4096,
     block_bytes: int = 1 << 17,
 ) -> DataFrame:
     """Each ``item_id`` that a whole ``text`` holds, with the evidence and the text's ``digest``.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; without that, the answer is what follows
     "Answer:" or the last question mark. Items that are null or too short match nothing, as does an empty
-    benchmark. A latent space has ``rank`` dimensions, and is fitted on at most ``corpus_passages`` passages of
-    the corpus and a block of the benchmark: ``block_bytes`` plus one item at most.
+    benchmark. A latent space has ``rank`` dimensions, and is fitted on every passage of the corpus and a block of
+    the benchmark: ``block_bytes`` plus one item at most.
     """
     spark = docs.sparkSession
     with workspace(spark) as keep:
         idf = inverse_frequencies(docs)
-        sample, n_sampled = materialize_counting(sampled_passages(docs, corpus_passages))
         found = [spark.createDataFrame([], _LEAKS).limit(0)]
         blocks = (
-            (item_ids, items, _latent_space(items, sample, n_sampled, idf, rank))
+            (item_ids, items, _latent_space(items, docs, idf, rank))
             for item_ids, items in _item_blocks(benchmark, block_bytes, thresholds.min_words)
         )
         found += [_search(docs, some, thresholds) for some in batched(blocks, _BLOCKS_PER_PASS)]
         return keep(reduce(DataFrame.unionByName, found).distinct())
 
 
-def _latent_space(items: list[Item], sample: DataFrame, n_sampled: int, idf: np.ndarray, rank: int) -> LatentSpace:
-    """The space of the items' passages and the corpus ``sample``, over the items' terms and the commonest others."""
+def _latent_space(items: list[Item], docs: DataFrame, idf: np.ndarray, rank: int) -> LatentSpace:
+    """The space of the items' passages and those of all ``docs``, over the items' terms and the commonest others."""
     queries = Queries.covering(items).passages
-    own = sample.sparkSession.createDataFrame(pa.table({"terms": as_lists(queries), "weight": np.ones(len(queries))}))
-    passages = own.unionByName(sample.selectExpr("terms", f"sqrt({len(queries)} / {max(n_sampled, 1)}) AS weight"))
+    own = docs.sparkSession.createDataFrame(pa.table({"terms": as_lists(queries), "weight": np.ones(len(queries))}))
     vocabulary = np.union1d(queries, np.argpartition(idf, _COMMON_TERMS)[:_COMMON_TERMS])
-    return fit_latent_space(passages, idf, vocabulary[vocabulary > 0], rank)
+    vocabulary = vocabulary[np.argsort(idf[vocabulary], kind="stable")]
+    return fit_latent_space(own, idf, vocabulary[vocabulary > 0], rank, corpus=docs)
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int, min_words: int) -> Iterator[tuple[list[int], list[Item]]]:

@@ -3,16 +3,17 @@
 A passage is a row of ``WINDOW`` term numbers. Term 0 pads it and weighs nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerspark.llm.tasks import summed, text_chunks
+from ledgerspark.llm.tasks import in_summing_tasks, summed, text_chunks
 from ledgerspark.llm.words import Words, offsets_of, plain_words, ranges
+from ledgerspark.staging import materialize, temporary_stages
 
 WINDOW = 16
 STRIDE = WINDOW // 2
@@ -22,6 +23,14 @@ _OVERSAMPLING = 8
 _POWER_ITERATIONS = 2
 _NEGLIGIBLE = 1e-6
 
+# A task sums the pairs of the first 4,096 terms in a table, and lists the others until it has a piece to hand on.
+_TABLE_CELLS = 4096 * 4097 // 2
+_CELLS_PER_PIECE = 1 << 19
+_PASSAGES_AT_ONCE = 1 << 12
+_GRAM_ROWS = "term int, others binary, products binary, weight double"
+
+WeightedPassages = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def terms_of(texts: pa.Array) -> Words:
     """The chunk's words as term numbers."""
@@ -56,23 +65,6 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return idf
 
 
-def sampled_passages(docs: DataFrame, size: int) -> DataFrame:
-    """The ``terms`` of the middle passage of at most ``size`` different texts, chosen by their hashes."""
-
-    def middles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_chunks(batch["text"]):
-                halves, firsts = half_passages(terms_of(texts))
-                middle = (firsts + np.append(firsts[1:], len(halves) - 1)) // 2
-                yield pa.record_batch({"terms": as_lists(np.hstack([halves[middle], halves[middle + 1]]))})
-
-    around_middle = f"substring(text, greatest(length(text) DIV 2 - {16 * WINDOW}, 1), {32 * WINDOW}) AS text"
-    # Thinned out first, so that the tasks together send little more than the sample to the one that cuts it.
-    thinned = docs.where(f"pmod(xxhash64(text), {docs.count() // max(size, 1) + 1}) = 0")
-    chosen = thinned.selectExpr(around_middle).distinct().orderBy(F.xxhash64("text")).limit(size)
-    return chosen.mapInArrow(middles, "terms array<bigint>")
-
-
 def as_lists(passages: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(passages) + 1) * WINDOW, passages.ravel())
 
@@ -105,38 +97,134 @@ class LatentSpace(NamedTuple):
         return (self.idf[passages][:, None, :] @ self.basis.take(self.rows[passages], axis=0))[:, 0]
 
 
-def fit_latent_space(passages: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int) -> LatentSpace:
+def fit_latent_space(
+    passages: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int, corpus: DataFrame | None = None
+) -> LatentSpace:
     """A randomised SVD (Halko, Martinsson and Tropp, 2011) of the passages' ``terms``, each row of length ``weight``.
 
-    The matrix A has a column for each term of ``vocabulary`` and stays distributed. Every pass has the tasks
-    multiply a thin random sketch by their share of AᵀA, and only that sketch is orthonormalised in one place.
+    Every passage of every ``text`` of a ``corpus`` is a row too, and together these weigh as much as ``passages``.
+    The matrix A has a column for each term of ``vocabulary``, which is best given commonest first. One pass
+    stores AᵀA, which stays distributed. The tasks then multiply a thin random sketch by their share of it, and
+    only that sketch is orthonormalised in one place.
     """
     rows = np.zeros(len(idf), np.int32)
     rows[vocabulary] = np.arange(1, len(vocabulary) + 1)
     width = min(rank + _OVERSAMPLING, len(vocabulary))
-
-    def times_gram_matrix(sketch: np.ndarray) -> np.ndarray:
-        shared = passages.sparkSession.sparkContext.broadcast((idf, rows, sketch))
-
-        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            space = LatentSpace(*shared.value)
-            terms = batch["terms"].flatten().to_numpy().reshape(-1, WINDOW)
-            scales = (batch["weight"].to_numpy() / tfidf_norms(terms, space.idf)) ** 2
-            sketched = space.project(terms) * scales[:, None]
-            places, entries = space.rows[terms].ravel(), space.idf[terms]
-            for sums, coordinates in zip(total.T, sketched.T):
-                sums += np.bincount(places, (entries * coordinates[:, None]).ravel(), len(total))
-
-        product = summed(passages, add, sketch.shape)
-        shared.destroy()
-        return product
-
-    product = np.random.default_rng(0).standard_normal((len(vocabulary) + 1, width))
-    for _ in range(1 + _POWER_ITERATIONS):
-        # Row 0 takes all other terms, and stays empty.
-        sketch = np.vstack([np.zeros(width), np.linalg.qr(product[1:]).Q]).astype(np.float32)
-        product = times_gram_matrix(sketch)
+    term_weights = np.append(0, idf[vocabulary]).astype(np.float32)[:, None]
+
+    with temporary_stages(passages.sparkSession):
+        gram, weight = _gram_matrix(passages, _listed_passages, idf, rows)
+        gram = gram.selectExpr("*", "1D AS scale")
+        if corpus is not None:
+            more, more_weight = _gram_matrix(corpus.select("text"), _all_passages, idf, rows)
+            gram = gram.unionByName(more.selectExpr("*", f"{weight / max(more_weight, 1)}D AS scale"))
+        product = np.random.default_rng(0).standard_normal((len(vocabulary) + 1, width))
+        for _ in range(1 + _POWER_ITERATIONS):
+            # Row 0 takes all other terms, and stays empty.
+            sketch = np.vstack([np.zeros(width), np.linalg.qr(product[1:]).Q]).astype(np.float32)
+            product = term_weights * _times(gram, term_weights * sketch)
     squares, vectors = np.linalg.eigh(sketch.T @ product)
     leading = np.flatnonzero(squares > _NEGLIGIBLE)[::-1][:rank]
     # A direction weaker than one whole passage is not blown up.
     return LatentSpace(idf, rows, (sketch @ vectors[:, leading] / np.sqrt(squares[leading].clip(1))).astype(np.float32))
+
+
+def _listed_passages(batch: pa.RecordBatch) -> WeightedPassages:
+    yield batch["terms"].flatten().to_numpy().reshape(-1, WINDOW), batch["weight"].to_numpy()
+
+
+def _all_passages(batch: pa.RecordBatch) -> WeightedPassages:
+    for texts in text_chunks(batch["text"]):
+        halves, _ = half_passages(terms_of(texts))
+        for first in range(0, len(halves) - 1, _PASSAGES_AT_ONCE):
+            some = halves[first : first + _PASSAGES_AT_ONCE + 1]
+            passages = np.hstack([some[:-1], some[1:]])
+            yield passages, passages.any(axis=1).astype(float)
+
+
+def _gram_matrix(
+    source: DataFrame, passages_of: Callable[[pa.RecordBatch], WeightedPassages], idf: np.ndarray, rows: np.ndarray
+) -> tuple[DataFrame, float]:
+    """Sparse rows that add up to the lower triangle of AᵀA, and the sum of the passages' squared weights.
+
+    The diagonal is halved, and the two IDF factors of each cell are left to the caller.
+    """
+    shared = source.sparkSession.sparkContext.broadcast((idf, rows))
+
+    def own_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        idf, rows = shared.value
+        row_starts = offsets_of(np.arange(rows.max() + 1) + 1)
+        table = np.zeros(min(row_starts[-1], _TABLE_CELLS))
+        listed, n_listed, weight = [], 0, 0.0
+        for terms, weights in (found for batch in batches for found in passages_of(batch)):
+            weight += (weights**2).sum()
+            for cells, products in _pairs(rows[terms], (weights / tfidf_norms(terms, idf)) ** 2, row_starts):
+                if (is_rare := cells >= len(table)).any():
+                    listed.append((cells[is_rare], products[is_rare]))
+                    n_listed += np.count_nonzero(is_rare)
+                    cells, products = cells[~is_rare], products[~is_rare]
+                np.add.at(table, cells, products)
+            if n_listed >= _CELLS_PER_PIECE:
+                yield _sparse_rows(*_added_up(listed), row_starts)
+                listed, n_listed = [], 0
+        if listed:
+            yield _sparse_rows(*_added_up(listed), row_starts)
+        for first in range(0, len(table), _CELLS_PER_PIECE):
+            if len(cells := first + np.flatnonzero(table[first : first + _CELLS_PER_PIECE])):
+                yield _sparse_rows(cells, table[cells], row_starts)
+        yield _sparse_rows(np.zeros(1, int), np.zeros(1), row_starts, weight)
+
+    gram = materialize(in_summing_tasks(source).mapInArrow(own_sums, _GRAM_ROWS))
+    shared.destroy()
+    return gram.drop("weight"), gram.selectExpr("coalesce(sum(weight), 0)").first()[0]
+
+
+def _pairs(passages: np.ndarray, scales: np.ndarray, row_starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cell of the triangle for every two words of each passage, and what they add to it."""
+    places = np.ascontiguousarray(np.sort(passages, axis=1).T, np.int64)
+    products = np.concatenate([np.tile(scales, WINDOW - 1), scales / 2])
+    for last, terms in enumerate(places):
+        cells = (row_starts[terms] + places[: last + 1]).ravel()
+        yield cells, products[len(products) - len(cells) :]
+
+
+def _added_up(listed: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    cells, products = map(np.concatenate, zip(*listed))
+    cells, which = np.unique(cells, return_inverse=True)
+    return cells, np.bincount(which, products)
+
+
+def _sparse_rows(cells: np.ndarray, sums: np.ndarray, row_starts: np.ndarray, weight: float = 0.0) -> pa.RecordBatch:
+    """Sorted cells of the triangle, as a row for each term that has any."""
+    terms = np.searchsorted(row_starts, cells, side="right") - 1
+    others, products = (cells - row_starts[terms]).astype(np.int32), sums.astype(np.float32)
+    firsts = np.flatnonzero(np.diff(terms, prepend=-1))
+    spans = [slice(*span) for span in pairwise([*firsts, len(cells)])]
+    return pa.record_batch(
+        {
+            "term": terms[firsts].astype(np.int32),
+            "others": [others[span].tobytes() for span in spans],
+            "products": [products[span].tobytes() for span in spans],
+            "weight": np.full(len(spans), weight),
+        }
+    )
+
+
+def _times(gram: DataFrame, sketch: np.ndarray) -> np.ndarray:
+    """The product with ``sketch`` of the symmetric matrix whose triangle ``gram`` holds, each row times ``scale``."""
+    shared = gram.sparkSession.sparkContext.broadcast(sketch)
+    rows_at_once = _CELLS_PER_PIECE // len(sketch) + 1
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for first in range(0, len(batch), rows_at_once):
+            some = batch.slice(first, rows_at_once).to_pydict()
+            terms, reach = some["term"], max(some["term"]) + 1
+            tile = np.zeros((len(terms), reach), np.float32)
+            for row, others, products, scale in zip(tile, some["others"], some["products"], some["scale"]):
+                row[np.frombuffer(others, np.int32)] = np.frombuffer(products, np.float32) * scale
+            np.add.at(total, terms, tile @ shared.value[:reach])
+            total[:reach] += tile.T @ shared.value[terms]
+
+    product = summed(gram, add, sketch.shape)
+    shared.destroy()
+    return product

@@ -67,6 +67,11 @@ def tasks_for(rows: DataFrame, bytes_each: int) -> int:
     return max(by_size, 2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def in_summing_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in few and large tasks, for work in which every task hands on a large total."""
+    return rows.coalesce(tasks_for(rows, _BYTES_PER_PARTIAL_SUM))
+
+
 def summed(
     rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]
 ) -> np.ndarray:
@@ -91,7 +96,7 @@ def summed(
         yield from _pieces(pieces)
 
     layout = "at bigint, cells binary"
-    partial = rows.coalesce(tasks_for(rows, _BYTES_PER_PARTIAL_SUM)).mapInArrow(own_totals, layout)
+    partial = in_summing_tasks(rows).mapInArrow(own_totals, layout)
     total = np.zeros(shape)
     for at, cells in partial.repartition("at").mapInArrow(merged, layout).collect():
         total.ravel()[at : at + _CELLS_PER_PIECE] = np.frombuffer(cells)

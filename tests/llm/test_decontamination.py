@@ -4,9 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerspark.llm import decontamination
 from ledgerspark.llm.decontamination import contamination, decontaminate
-from ledgerspark.llm.latent import WINDOW, as_lists, fit_latent_space
-from ledgerspark.llm.leak_search import lcs_length
+from ledgerspark.llm.latent import WINDOW, as_lists, fit_latent_space, half_passages, terms_of
+from ledgerspark.llm.leak_search import Queries, lcs_length
 from ledgerspark.llm.queries import benchmark_contamination
 from ledgerspark.llm.tables import read_table
 from tests.llm.corpus import Writer, spread, with_clashes
@@ -102,6 +103,38 @@ def test_the_randomised_svd_captures_as_much_as_an_exact_one(spark):
     assert np.allclose(1 / np.linalg.norm(basis, axis=0), np.linalg.svd(matrix).S[:6], rtol=0.01)
 
 
+def assert_fitted_on_every_passage(monkeypatch, run, texts):
+    """A space makes exactly those passages orthonormal that it was fitted on: the items', and all of ``texts``."""
+    searched, search = [], decontamination._search
+
+    def noted(docs, blocks, thresholds):
+        searched.extend(blocks)
+        return search(docs, blocks, thresholds)
+
+    monkeypatch.setattr(decontamination, "_search", noted)
+    run()
+    ((_, items, space),) = searched
+
+    def latent(passages):
+        counted = (np.unique(terms, return_counts=True) for terms in passages)
+        norms = np.array([np.linalg.norm(space.idf[terms] * times) for terms, times in counted])
+        return space.project(passages).astype(float)[norms > 0] / norms[norms > 0, None]
+
+    halves, _ = half_passages(terms_of(pa.array([text or "" for text in texts], pa.large_string())))
+    own, corpus = latent(Queries.covering(items).passages), latent(np.hstack([halves[:-1], halves[1:]]))
+    products = own.T @ own + corpus.T @ corpus * len(own) / len(corpus)
+    assert np.allclose(products, np.eye(len(products)), atol=1e-4)
+
+
+def test_the_space_is_fitted_on_every_passage_of_every_text(spark, monkeypatch):
+    # Made-up items with more different words than a task's table of term pairs takes.
+    writer = Writer()
+    items = [" ".join(writer.vocabulary[first : first + 50]) for first in range(0, 5000, 50)]
+    texts = [writer.text(n % 90) for n in range(300)] + items[::7] * 2 + [writer.text(40_000), None]
+    docs, benchmark = spread(spark, list(enumerate(texts))), spread(spark, list(enumerate(items)), BENCHMARK)
+    assert_fitted_on_every_passage(monkeypatch, lambda: contamination(docs, benchmark), texts)
+
+
 @given(st.lists(st.integers(0, 4), max_size=80), st.lists(st.integers(0, 4), max_size=80))
 @settings(deadline=None)
 def test_the_bit_parallel_lcs_equals_the_table(first, second):
