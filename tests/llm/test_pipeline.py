@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgerspark.llm.token_files import default_tokenizer, read_token_files
 from tests.llm.corpus import Writer, spread, table, with_clashes
-from tests.llm.test_decontamination import BENCHMARK
+from tests.llm.test_decontamination import BENCHMARK, assert_fitted_on_every_passage
 from tests.support import rows_of
 
 
@@ -32,5 +32,13 @@ def test_every_stage_takes_effect_and_clean_texts_reach_the_files(spark, tmp_pat
     assert {times[n] for n in range(90)} == {0, 1} and {times[row[0]] for row in clean[90:]} == {1, 2}
 
 
+def test_the_search_for_leaks_learns_from_all_of_the_texts(spark, tmp_path, monkeypatch):
+    writer = Writer()
+    texts = [writer.text(300) for _ in range(60)]
+    pq.write_table(table([(n, writer.text(30)) for n in range(400)], BENCHMARK), tmp_path / "benchmark.parquet")
+    stage, docs = dict(corpus_pipeline.STAGES)["decontamination"], spread(spark, list(enumerate(texts)))
+    assert_fitted_on_every_passage(monkeypatch, lambda: stage(spark, docs, str(tmp_path)), texts)
+
+
 def test_an_empty_corpus_passes_through(at_scale, tmp_path):
     assert run(at_scale, tmp_path, [], []).isEmpty()
