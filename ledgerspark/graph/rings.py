Rank only the hubs in circular_flows

Symptom: circular_flows cost more per posting on a large ledger than on a small one, and its broadcasts grew with the ledger.
Evidence: It looked up the degree of every account that pays and is paid on a day. From 0.35 to 3.5 million postings the largest broadcast grew from 13 to 111 MB, and past the broadcast limit three joins turned into further shuffles of the edges.
Fix: Look up only the day's hubs and rank all other accounts by key. The three steps of a ring then share one shuffle of the edges, which are no longer staged; an edge between two hot accounts is still salted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 580 -> 522 s, shuffle 2.56 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.73 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 436 -> 604 MB; at 6 GB of input CPU 2982 -> 2300 s, shuffle 14.59 -> 10.03 GB, spill 3.59 -> 0.00 GB, read 11.46 -> 4.38 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 1476 -> 604 MB; with hot keys, at 1 GB of input CPU 557 -> 460 s, shuffle 2.21 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 0.70 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 604 MB.

@@ -6,31 +6,36 @@ from ledgerspark.functions import exprs
 from ledgerspark.operators.skew import LookupJoin, fits_broadcast, hot_key_rows
 from ledgerspark.staging import materialize
 
+# Up to this many postings a day, an account has too few pairs of a payer and a payee to be worth ranking.
+_HUB_DEGREE = 32
+
 
 def circular_flows(postings: DataFrame) -> DataFrame:
     """Every directed ring of three accounts per day, written from its smallest key.
 
-    A ring is looked for only at its least connected account (Suri and Vassilvitskii, 2011). An account has at
-    most the square root of twice the day's edges as better-connected neighbours, so a hub's payers are never
-    paired with its payees.
+    A ring is looked for only at its lowest-ranking account (Suri and Vassilvitskii, 2011). Hubs rank by their
+    postings of the day, above all other accounts, which rank by key and so need no lookup. A hub has at most the
+    square root of twice the day's postings as busier neighbours, and its other payers and payees are never paired.
     """
-    edges = materialize(
-        postings.where("debet_amount > 0 AND debet_account_rk != credit_account_rk")
-        .groupBy("oper_date", *exprs("debet_account_rk AS payer", "credit_account_rk AS payee"))
-        .agg(*exprs("count(1) AS postings"))
-    )
-    # Only an account that both pays and is paid on a day can be part of a ring.
-    relays = materialize(
-        edges.selectExpr("oper_date", "stack(2, payer, true, payee, false) AS (account_rk, pays)")
+    # A null day is in no ring. Dropping it before the joins do lets all three steps share one shuffle of the edges.
+    transfers = postings.where(
+        "debet_amount > 0 AND debet_account_rk != credit_account_rk AND oper_date IS NOT NULL"
+    ).selectExpr("oper_date", "debet_account_rk AS payer", "credit_account_rk AS payee")
+    edge = ("oper_date", "payer", "payee")
+    edges = transfers.groupBy(*edge).agg(*exprs("count(1) AS postings"))
+    hubs = materialize(
+        transfers.selectExpr("oper_date", "stack(2, payer, payee) AS account_rk")
         .groupBy("oper_date", "account_rk")
-        .agg(*exprs("count(1) AS degree", "min(pays) != max(pays) AS is_relay"))
-        .where("is_relay")
+        .agg(*exprs("count(1) AS degree"))
+        .where(f"degree > {_HUB_DEGREE}")
     )
-    ranked, relays_fit = edges, fits_broadcast(relays)
+    ranked, hubs_fit = edges, fits_broadcast(hubs)
     for end in ("payer", "payee"):
-        degrees = relays.selectExpr("oper_date", f"account_rk AS {end}", f"degree AS {end}_degree")
-        ranked = LookupJoin.plan(edges, ["oper_date", end], relays_fit).join(ranked, degrees, "inner")
-    ranked = materialize(ranked.selectExpr(*edges.columns, "payer_degree", "payee_degree"))
+        degrees = hubs.selectExpr("oper_date", f"account_rk AS {end}", f"degree AS {end}_degree")
+        ranked = LookupJoin.plan(transfers, ["oper_date", end], hubs_fit).join(ranked, degrees)
+    ranked = ranked.selectExpr(
+        *edges.columns, "coalesce(payer_degree, 1) AS payer_degree", "coalesce(payee_degree, 1) AS payee_degree"
+    )
 
     uphill = "(payer_degree, payer) < (payee_degree, payee)"
     paid = ranked.where(uphill).selectExpr(
@@ -41,23 +46,24 @@ def circular_flows(postings: DataFrame) -> DataFrame:
     )
     # Each row now names the payer and payee of the one edge that would close its ring.
     open_rings = paid.join(received, ["oper_date", "pivot_rk"])
-    # No edge closes more rings than either of its ends has neighbours, which gives its salts without a sample.
-    edge, salts = ("oper_date", "payer", "payee"), f"ceil(least(payer_degree, payee_degree) / {hot_key_rows(edges)})"
-    by_edge = LookupJoin(edge, broadcast=True) if fits_broadcast(ranked) else LookupJoin(edge, salts=salts)
-    return (
-        by_edge.join(open_rings, ranked, "inner")
-        .selectExpr(
-            "*",
-            """least(
-                array(pivot_rk, payer, payee), array(payer, payee, pivot_rk), array(payee, pivot_rk, payer)
-            ) AS ring""",
-        )
-        .selectExpr(
-            "oper_date",
-            "ring[0] AS first_rk",
-            "ring[1] AS second_rk",
-            "ring[2] AS third_rk",
-            "paid + postings + received AS postings",
-            "least(paid, postings, received) AS full_turns",
-        )
+    # No edge closes more rings than either of its ends has postings, which gives its salts without a sample.
+    # Salts cost another shuffle of the edges, and only an edge between two hot accounts can need them.
+    hot = hot_key_rows(edges)
+    if hubs.where(f"degree > {hot}").groupBy("oper_date").count().where("count > 1").isEmpty():
+        rings = LookupJoin(edge).join(open_rings, edges, "inner")
+    else:
+        salts = f"ceil(least(payer_degree, payee_degree) / {hot})"
+        rings = LookupJoin(edge, salts=salts).join(open_rings, ranked, "inner")
+    return rings.selectExpr(
+        "*",
+        """least(
+            array(pivot_rk, payer, payee), array(payer, payee, pivot_rk), array(payee, pivot_rk, payer)
+        ) AS ring""",
+    ).selectExpr(
+        "oper_date",
+        "ring[0] AS first_rk",
+        "ring[1] AS second_rk",
+        "ring[2] AS third_rk",
+        "paid + postings + received AS postings",
+        "least(paid, postings, received) AS full_turns",
     )

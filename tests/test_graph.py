@@ -7,9 +7,11 @@ import pytest
 
 from ledgerspark.graph import queries
 from ledgerspark.graph.groups import connected_components
+from ledgerspark.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
 from ledgerspark.plain_sql import plain_sql
+from ledgerspark.runtime import session_settings
 from tests.small_bank import ACCOUNTS
-from tests.support import ask_duckdb, day, rows_of
+from tests.support import ask_duckdb, assert_matches_sql, day, rows_of
 
 
 def rank_by_matrix(folder):
@@ -71,3 +73,35 @@ def test_a_hub_does_not_pair_its_payers_with_its_payees(spark, ledger):
     transfers = [*((0, key) for key in spokes), *((key, 0) for key in spokes), (5, 6), (5, 6), (6, 5)]
     folder = ledger(ft_posting_f=[("2018-01-09", payee, payer, 1, 1) for payer, payee in transfers])
     assert rows_of(queries.circular_flows(spark, folder).drop("oper_date")) == [(0, 5, 6, 4, 1), (0, 6, 5, 3, 1)]
+
+
+def test_ordinary_accounts_beyond_the_broadcast_limit_add_no_shuffle(spark, ledger, capsys):
+    transfers = [(3 * ring + n, 3 * ring + (n + 1) % 3) for ring in range(200) for n in range(3)]
+    folder = ledger(ft_posting_f=[("2018-01-09", payee, payer, 1, 1) for payer, payee in transfers + [(0, 1)] * 50])
+    with session_settings(spark, {BROADCAST_ROWS: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rings = queries.circular_flows(spark, folder)
+        assert len(rings.collect()) == 200
+    rings.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert [plan.count(step) for step in ("SortMergeJoin", "partial_count", "_salt")] == [2, 1, 0]
+
+
+@pytest.mark.parametrize(
+    ("settings", "salted"),
+    [({}, False), ({HOT_KEY_ROWS: "20"}, True), ({BROADCAST_ROWS: "0", HOT_KEY_ROWS: "20"}, True)],
+    ids=["few hubs", "hot hubs", "too many hubs to broadcast"],
+)
+def test_rings_among_hubs_repeats_and_nulls_equal_their_sql(spark, ledger, capsys, settings, salted):
+    pick, accounts = random.Random(5).choice, [*range(-30, 30), None, *[-7, 0, 11] * 8]
+    days, amounts = ["2018-01-09", "2018-01-10", None], [1, 1, 1, 1, 0, -1, None]
+    postings = [(pick(days), pick(accounts), pick(accounts), 1, pick(amounts)) for _ in range(3000)]
+    folder = ledger(ft_posting_f=postings + postings[:300])
+    with session_settings(spark, settings):
+        rings = queries.circular_flows(spark, folder)
+        assert_matches_sql(rings, folder, plain_sql("circular_flows"))
+    rings.explain()
+    assert ("_salt_oper_date_payer_payee" in capsys.readouterr().out) == salted and not rings.isEmpty()
+
+
+def test_no_postings_make_no_rings(spark, ledger):
+    assert queries.circular_flows(spark, ledger()).isEmpty()
