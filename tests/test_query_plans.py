@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ledgerspark import Books
+from ledgerspark import Books, Period
 from ledgerspark.graph import queries as graph
 from ledgerspark.ingest import queries as ingest
+from ledgerspark.ingest.delivery import Delivery
 from ledgerspark.marts import queries as marts
 from ledgerspark.marts.balances import daily_balances
 from ledgerspark.models import queries as models
@@ -17,8 +18,9 @@ from ledgerspark.plans import calculate
 from ledgerspark.quality import queries as quality
 from ledgerspark.reports import queries as reports
 from ledgerspark.schema import BALANCES, TURNOVER
+from ledgerspark.sources.extracts import SNAPSHOT_EXTRACT
 from tests.small_bank import JANUARY
-from tests.support import rows_of
+from tests.support import day, frame, rows_of
 
 
 @pytest.fixture
@@ -98,6 +100,60 @@ def test_writing_tasks_grow_with_the_rows_to_write(spark):
     assert layout.writing_tasks(spark.range(10**6), "4000 * count(1)") == 1001
 
 
+def test_marts_are_sized_without_a_pass_of_their_own(bank, plans_run, monkeypatch):
+    warehouse = bank()
+    monkeypatch.setattr(layout, "input_bytes", lambda _: 2**40)
+    plans = plans_run(lambda: calculate.fill_marts(warehouse, JANUARY) or warehouse.read(BALANCES))
+    assert (plans.count("ft_posting_f"), plans.count("md_account_d")) == (1, 2)
+
+
+def test_footers_size_a_write_unless_they_ask_for_too_many_tasks(spark, tmp_path, monkeypatch):
+    spark.range(40_000, numPartitions=40).write.parquet(str(tmp_path), "append")
+    (tmp_path / "empty.parquet").touch()
+    stored = spark.read.schema("id bigint").parquet(str(tmp_path))
+    assert layout.most_rows_from(stored, growth=2) == pytest.approx(80_000, rel=0.05)
+    assert layout.most_rows_from(spark.range(10), growth=2) == "2 * count(1)"
+    monkeypatch.setattr(layout, "_ROWS_PER_WRITING_TASK", 1000)
+    assert layout.most_rows_from(stored.where("id < 10"), growth=2) == "2 * count(1)"
+
+
+def test_a_filled_mart_is_told_from_an_emptied_one_without_a_scan(spark, bank, monkeypatch):
+    warehouse = bank()
+    assert calculate.seed_balance_mart(warehouse)
+    warehouse.replace(BALANCES, frame(spark, BALANCES, []))
+    assert calculate.seed_balance_mart(warehouse)
+    warehouse.replace(BALANCES, frame(spark, BALANCES, [(None, 1)]))
+    monkeypatch.setattr(warehouse, "read", lambda table: pytest.fail(f"{table.name} was scanned"))
+    assert not calculate.seed_balance_mart(warehouse)
+
+
+def test_a_month_end_is_read_once_to_close_its_month_and_open_the_next(spark, bank, plan_of):
+    warehouse, twice = bank(), [("2018-01-31", 1, 34, 2, 20)] * 2
+    others = [("2017-12-31", 1, 34, 1, 10), ("2018-02-10", 1, 34, 9, 90), ("2018-02-28", None, None, 3, None)]
+    warehouse.fill(BALANCES, frame(spark, BALANCES, [*twice, *others]))
+    sheet = calculate.stored_sheet(warehouse, Period(JANUARY.first, day("2018-02-28")))
+    figures = ("balance_in", "balance_in_rub", "balance_out", "balance_out_rub")
+    assert rows_of(sheet, "account_rk", "month(from_date)", *figures) == [
+        (None, 2, None, None, 3, None),
+        (1, 1, 1, 10, 4, 40),
+        (1, 2, 4, 40, None, None),
+    ]
+    assert plan_of(sheet).count("Location:") == 1
+
+
+def test_usable_lines_take_one_pass_over_the_checked_ones(spark, plan_of):
+    # Made-up files: a clean one with a repeated line, one with a null line, one without data and one without a name.
+    header, line = "on_date,account_rk", "31.12.2017,1"
+    files = {"a": [header, line, line], "b": [header, line, None], "c": [header], None: [header, line]}
+    numbered = [(n, name, text) for name, texts in files.items() for n, text in enumerate(texts)]
+    lines = spark.createDataFrame(numbered, "line_id bigint, file_name string, line_text string")
+    delivery = Delivery.check(lines, SNAPSHOT_EXTRACT)
+    assert delivery.totals == (2, 1, 2)
+    assert rows_of(delivery.usable, "file_name", "line_id") == [("a", 1), ("a", 2)]
+    assert rows_of(delivery.set_aside()) == [(2, "b", None, "shape")]
+    assert len(re.findall("ReadSchema.*reason", plan_of(delivery.usable))) == 1
+
+
 def test_turnover_is_priced_in_the_tasks_that_were_asked_for(spark, awkward):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
