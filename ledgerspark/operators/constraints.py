@@ -38,9 +38,13 @@ def constraint_report(rows: DataFrame, table: Table) -> DataFrame:
     ).selectExpr(f"'{table.name}' AS table_name", "inline(findings)", "rows_checked")
 
 
+def has_constraints(table: Table) -> bool:
+    return bool(table.key or _row_rules(table))
+
+
 def enforce_constraints(rows: DataFrame, table: Table) -> None:
     """Raise :class:`ConstraintError` unless ``rows`` could be the whole of ``table``."""
-    if not table.key and not _row_rules(table):
+    if not has_constraints(table):
         return
     broken = constraint_report(rows, table).where("violations > 0").collect()
     if broken:

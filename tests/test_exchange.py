@@ -12,9 +12,10 @@ from ledgerspark import Warehouse, schema
 from ledgerspark.operators.constraints import ConstraintError, constraint_report
 from ledgerspark.plans import exchange, queries
 from ledgerspark.quality.queries import check_constraints
+from ledgerspark.runtime import session_settings
 from ledgerspark.sources.csv_files import CsvDialect, read_csv
 from ledgerspark.sources.database import Database
-from tests.support import day, frame, logged, rows_of
+from tests.support import data_files, day, frame, logged, rows_of
 
 TEXTS = ["a\r\nb", "a\rb", "\n", " x ", '"', 'a\\"b\\', "#c", "a,b", "Счёт", " NA", "a\r"]
 
@@ -110,6 +111,37 @@ def test_a_ragged_line_or_an_inexact_value_fails_before_any_write(bank, tmp_path
     assert warehouse.find("ft_balance_f_v2") is None and not logged(warehouse)
 
 
+@pytest.mark.parametrize("texts", [[*TEXTS, None, "", "N/A"] * 2, []], ids=["odd and repeated rows", "no rows"])
+def test_a_clone_is_filled_straight_from_the_csv(spark, bank, tmp_path, monkeypatch, texts):
+    warehouse, log = bank(), frame(spark, schema.AUDIT_LOG, [(None, None, None, None, text) for text in texts])
+    warehouse.fill(schema.AUDIT_LOG, log)
+    export = exchange.export_table(warehouse, schema.AUDIT_LOG, str(tmp_path))
+    copy = exchange.clone_structure(warehouse, schema.AUDIT_LOG)
+    monkeypatch.setattr(exchange, "materialize", lambda _: pytest.fail("The rows were written twice"))
+    for overwrite in (False, True):
+        assert exchange.import_csv(warehouse, export, copy.name, overwrite=overwrite) == len(texts)
+        assert rows_of(warehouse.read(copy)) == rows_of(log)
+
+
+@pytest.mark.parametrize("overwrite", [False, True])
+@pytest.mark.parametrize("line", ["1,1.239", "1,1,1"])
+def test_a_bad_line_in_the_last_file_leaves_a_filled_clone_untouched(spark, bank, tmp_path, line, overwrite):
+    warehouse = bank()
+    copy = exchange.clone_structure(warehouse, schema.SNAPSHOTS)
+    warehouse.append(copy, warehouse.read(schema.SNAPSHOTS))
+    before = data_files(warehouse, copy)
+    # A task per file, the smallest last, so that good files are finished when the made-up bad line is reached.
+    for n in range(2 * spark.sparkContext.defaultParallelism):
+        (tmp_path / f"good_{n}.csv").write_text("account_rk,balance_out\n2,1.50\n3,1.50\n")
+    (tmp_path / "bad.csv").write_text(f"account_rk,balance_out\n{line}\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "1k", "mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    with session_settings(spark, settings), pytest.raises(Exception, match="cannot hold exactly|FAILED_READ_FILE"):
+        exchange.import_csv(warehouse, str(tmp_path), copy, overwrite=overwrite)
+    assert before and data_files(warehouse, copy) == before and not logged(warehouse)
+    assert exchange.import_csv(warehouse, str(tmp_path / "good_0.csv"), copy) == 2
+    assert warehouse.read(copy).count() == 6
+
+
 def test_filling_refuses_a_ragged_line_and_keeps_its_last_copy(spark, tmp_path):
     (tmp_path / "sums.csv").write_text("month,sum\n2018-01,\n")
     filled = exchange.fill_nulls(spark, str(tmp_path / "sums.csv"))
